@@ -1,5 +1,7 @@
 """Small expressions that several models share."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,10 +24,10 @@ def rounded_rate(part: Column, whole: Column) -> Column:
     return F.when(whole != 0, F.call_function("div", part * 2000 + whole, whole * 2) / 1000)
 
 
-def unpack(struct: Column) -> Column:
-    """Select a struct's fields as columns, evaluating it once per row.
+def derive_once(costly: Column, columns: Callable[[Column], Sequence[Column]]) -> Column:
+    """Select named columns derived from a costly value, which is evaluated once per row.
 
     Spark copies a projected expression into every filter that uses it, which would parse each
-    payload many times. It cannot push a filter through a generator.
+    payload many times over. It cannot push a filter through a generator.
     """
-    return F.inline(F.array(struct))
+    return F.inline(F.transform(F.array(costly), lambda value: F.struct(*columns(value))))

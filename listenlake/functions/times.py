@@ -22,6 +22,11 @@ def epoch_micros(moment: date | datetime) -> int:
     return (moment - _EPOCH) // timedelta(microseconds=1)
 
 
+def from_epoch_micros(micros: int) -> datetime:
+    """The moment, in UTC, that `epoch_micros` maps to this number."""
+    return _EPOCH + timedelta(microseconds=micros)
+
+
 def instant(moment: date | datetime) -> Column:
     """A literal to compare with load times; see `epoch_micros` for how the moment is read."""
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
@@ -32,6 +37,11 @@ def clock_time(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal. Unlike `lit`, it takes the ancient dates that wrong clocks can produce."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def utc_clock_time(timestamp: Column) -> Column:
     """What a clock in UTC shows at an instant."""
     return clock_time(_EPOCH.date()) + F.unix_micros(timestamp) * interval(timedelta.resolution)

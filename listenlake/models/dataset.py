@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listenlake.models import staging
 from listenlake.models.dimensions import chosen_rows
 from listenlake.models.marts import distinct_events
 from listenlake.models.sessions import int_user_sessions
-from listenlake.sources.inputs import read_input
+from listenlake.sources.inputs import read_input, spread
 
 
 @dataclass(frozen=True)
@@ -23,14 +24,7 @@ class Dataset:
 
     @property
     def raw_events(self) -> DataFrame:
-        """The raw event table, ready for parsing.
-
-        Payloads compress so well that a small table may have fewer splits than there are cores,
-        while parsing it takes far longer than reading it. Only such a table is shuffled.
-        """
-        raw = self.table("raw_event_files")
-        cores = self.spark.sparkContext.defaultParallelism
-        return raw.repartition(cores, "data") if raw.rdd.getNumPartitions() * 2 <= cores else raw
+        return spread(self.table("raw_event_files"))
 
     @property
     def parsed_events(self) -> DataFrame:
@@ -46,6 +40,10 @@ class Dataset:
         """Distinct events, under staging column names."""
         return distinct_events(self.events)
 
+    def fact_of(self, *event_types: str) -> DataFrame:
+        """The fact's events of some types. Copies share their type, so others skip the shuffle."""
+        return distinct_events(self.events.where(F.col("event_type").isin(*event_types)))
+
     @property
     def sessions(self) -> DataFrame:
         return int_user_sessions(self.events)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions import parsing
-from listenlake.functions.common import surrogate_key, unpack
+from listenlake.functions.common import derive_once, surrogate_key
 from listenlake.functions.json_text import as_written, text_fields
 
 # The keys that every payload should have, and the event types that the warehouse accepts.
@@ -25,6 +25,10 @@ ISSUE_TYPES = (
 )
 
 EVENT_COLUMNS = ("event_id", "user_id", "episode_id", "event_ts", "event_type", "duration")
+PARSED_EVENTS = (
+    "data string, user_id string, episode_id string, timestamp string, event_type string, "
+    "duration string, event_ts timestamp_ntz, typed_duration int, issue_type string"
+)
 
 # The types that an extra payload field can be read as.
 FIELD_READERS: Mapping[str, Callable[[Column], Column]] = {
@@ -43,20 +47,23 @@ def parse_events(
     Adds the payload's fields as text, the typed `event_ts` and `typed_duration`, and `issue_type`,
     which is null on valid rows. `valid_events` and `invalid_events` split the result.
     """
-    names = (*PAYLOAD_FIELDS, *extra_fields)
-    parsed = raw.withColumn("_payload", text_fields(F.col("data"), names))
-    fields = parsed.select(*raw.columns, unpack(_payload_values(names)))
+    fields = raw.select("*", _payload_columns((*PAYLOAD_FIELDS, *extra_fields)))
     return fields.withColumn("issue_type", _issue_type(tuple(event_types)))
 
 
-def valid_events(parsed: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
-    """The parsed rows without an issue as keyed events, followed by the columns in `keep`.
+def event_key() -> Column:
+    """The id of a valid parsed row.
 
-    The key hashes the timestamp's text, so two spellings of one time are two events. It leaves out
-    the duration, so an event that is sent again with another duration is still the same event.
+    It hashes the timestamp's text, so two spellings of one time are two events. It leaves out the
+    duration, so an event that is sent again with another duration is still the same event.
     """
+    return surrogate_key("user_id", "episode_id", "timestamp", "event_type")
+
+
+def valid_events(parsed: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """The parsed rows without an issue as keyed events, followed by the columns in `keep`."""
     return parsed.where(F.col("issue_type").isNull()).select(
-        surrogate_key("user_id", "episode_id", "timestamp", "event_type").alias("event_id"),
+        event_key().alias("event_id"),
         "user_id",
         "episode_id",
         "event_ts",
@@ -118,13 +125,17 @@ def stg_episodes(raw_episodes: DataFrame) -> DataFrame:
 
 
 @cache
-def _payload_values(names: tuple[str, ...]) -> Column:
-    payload = F.col("_payload")
-    return F.struct(
-        *(as_written(payload[name], F.col("data"), name).alias(name) for name in names),
-        parsing.to_clock_time(payload["timestamp"]).alias("event_ts"),
-        parsing.to_int(payload["duration"]).alias("typed_duration"),
-    )
+def _payload_columns(names: tuple[str, ...]) -> Column:
+    data = F.col("data")
+
+    def columns(payload: Column) -> list[Column]:
+        return [
+            *(as_written(payload[name], data, name).alias(name) for name in names),
+            parsing.to_clock_time(payload["timestamp"]).alias("event_ts"),
+            parsing.to_int(payload["duration"]).alias("typed_duration"),
+        ]
+
+    return derive_once(text_fields(data, names), columns)
 
 
 @cache

@@ -17,27 +17,26 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: str | list[str] | Column, how: str = "left"
+    rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join rows, in which one key may be very frequent, to a dimension of any size.
 
     Nothing is forced to be broadcast: Spark does so while the dimension is under its size limit.
-    Beyond it, adaptive execution splits the hot key's partition, but only if both sides come
-    straight from a shuffle. A dimension that was just grouped by its key would not, and the split
-    would silently be skipped. Rebalancing it first makes sure that it does.
+    Beyond it, adaptive execution splits the hot key's partition over many tasks.
     """
-    return rows.join(dimension.hint("rebalance"), on, how)
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return rows.join(dimension.withColumns({key: _splittable(key) for key in keys}), keys, how)
 
 
 def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
-    """Add the columns of the type-2 version that was valid at each row's time; nulls if none."""
-    versions = history.withColumnRenamed(key, "_version_key")
+    """Like `lookup`, with the type-2 version that was valid at each row's time; nulls if none."""
+    versions = history.withColumn("_version_key", _splittable(key)).drop(key)
     valid = (
         (F.col(key) == F.col("_version_key"))
         & (F.col("valid_from") <= F.col(time))
         & (F.col("valid_to").isNull() | (F.col(time) < F.col("valid_to")))
     )
-    return lookup(rows, versions, valid).drop("_version_key", "valid_to")
+    return rows.join(versions, valid, "left").drop("_version_key", "valid_to")
 
 
 def not_stored_yet(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,3 +83,12 @@ def with_nearest(
         .join(handed_on, slot_keys, "left")
         .select(*rows.columns, F.coalesce(name, "_handed_on").alias(name))
     )
+
+
+def _splittable(key: str) -> Column:
+    """A dimension's key, unchanged but no longer known to Spark as its partitioning.
+
+    A skewed join is split only if both sides come straight from a shuffle. A dimension that was
+    just grouped by its key would not be shuffled again, and the split would silently be skipped.
+    """
+    return F.when(F.col(key).isNotNull(), F.col(key))

@@ -1,12 +1,15 @@
 """The raw tables that the warehouse starts from, and their columns."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from listenlake.functions.times import instant
 from listenlake.sources.location import Location
 
 RAW_EVENTS = "data string, source_file_loaded_at timestamp, source_file_name string"
@@ -33,6 +36,28 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table.literal)
 
 
+def loaded_between(
+    raw: DataFrame, since: date | datetime | None = None, before: date | datetime | None = None
+) -> DataFrame:
+    """The raw event rows loaded from `since` up to, but not at, `before`. Either may be open."""
+    loaded_at = F.col("source_file_loaded_at")
+    if since is not None:
+        raw = raw.where(loaded_at >= instant(since))
+    if before is not None:
+        raw = raw.where(loaded_at < instant(before))
+    return raw
+
+
+def spread(raw: DataFrame) -> DataFrame:
+    """Raw event rows, divided so that parsing them keeps every core busy.
+
+    Payloads compress so well that a small table may have far fewer splits than there are cores,
+    while parsing it takes much longer than reading it. Only such a table is shuffled.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    return raw.repartition(cores, "data") if raw.rdd.getNumPartitions() * 2 <= cores else raw
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of job metadata as a DataFrame. Going through Arrow starts no Python worker."""
     struct = StructType.fromDDL(schema)

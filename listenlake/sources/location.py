@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
@@ -45,6 +46,10 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def require(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+
     def glob(self, pattern: str, reverse: bool = False) -> Iterator[Location]:
         """What matches the pattern below this folder, in order of path."""
         wanted = Location(self.spark, self.literal) / pattern
@@ -52,9 +57,22 @@ class Location:
         for status in reversed(statuses) if reverse else statuses:
             yield Location(self.spark, status.getPath().toString())
 
+    def make_folder(self) -> None:
+        self.file_system.mkdirs(self.hadoop_path)
+
     def touch(self) -> None:
         """Create an empty file, with any folders that lead to it."""
-        self.file_system.create(self.hadoop_path, True).close()
+        self.write_text("")
+
+    def write_text(self, text: str) -> None:
+        """Create or replace a small file."""
+        with closing(self.file_system.create(self.hadoop_path, True)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
 
     def move_to(self, target: Location) -> None:
         """Rename to a path that does not exist yet."""

@@ -17,16 +17,15 @@ def checkpoint_root(spark: SparkSession) -> Location:
     if not path:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="listenlake-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="listenlake-"))
+        path = context.getCheckpointDir()
     return Location(spark, path)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder of its own, which is removed when the application ends."""
     folder = checkpoint_root(spark) / f"listenlake-{purpose}-{uuid.uuid4().hex}"
-    folder.file_system.mkdirs(folder.hadoop_path)
+    folder.make_folder()
     folder.file_system.deleteOnExit(folder.hadoop_path)
     return folder
 
@@ -56,12 +55,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of an iterative job with a reliable checkpoint."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def _copy(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)

@@ -207,8 +207,7 @@ class KeyedTable(CommittedTable):
             same = [rows[name].eqNullSafe(matching[name]) for name in matching.columns]
             rows = rows.join(matching, same, "left_semi")
         if len(live) > 1:
-            values = [name for name in self.columns if name not in self.keys]
-            latest = F.max(F.struct("commit", "_deleted", *values)).alias("_latest")
+            latest = F.max(F.struct("commit", "_deleted", *self._values)).alias("_latest")
             rows = rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_latest.*")
         return rows.where("NOT _deleted").select(*self.columns)
 
@@ -220,6 +219,26 @@ class KeyedTable(CommittedTable):
         changes = flagged.select(*self.columns, "_deleted").sortWithinPartitions(self.sort)
         self._commit(changes, token, "changes")
 
+    def merge_difference(self, before: DataFrame, after: DataFrame, token: str) -> None:
+        """Turn the stored rows `before` into `after`, writing only those that differ."""
+        values = F.struct(*self._values)
+        old = before.select(*self.keys, values.alias("_old"))
+        new = after.select(*self.keys, values.alias("_new"))
+        changed = old.join(new, self.keys, "full").where("NOT (_old <=> _new)")
+        rows = changed.withColumn("_row", F.coalesce("_new", "_old")).select("*", "_row.*")
+        self.merge(rows, token, delete=F.isnull("_new"))
+
+    def add_counts(
+        self,
+        counts: DataFrame,
+        token: str,
+        derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    ) -> None:
+        """Add to the stored counts of some keys. `derive` fills in columns that are not counts."""
+        stored = self.read(matching=counts.select(*self.keys)).select(*counts.columns)
+        sums = [F.sum(name).alias(name) for name in counts.columns if name not in self.keys]
+        self.merge(derive(stored.union(counts).groupBy(*self.keys).agg(*sums)), token)
+
     def compact(self) -> None:
         """Save the current rows as a snapshot, in files that each cover a range of `sort`."""
         live = self._live_commits()
@@ -228,6 +247,10 @@ class KeyedTable(CommittedTable):
             in_order = current.orderBy(*dict.fromkeys([self.sort, *self.keys]))
             self._commit(in_order, f"through-{live[0].number}", "snapshot")
 
+    @property
+    def _values(self) -> list[str]:
+        return [name for name in self.columns if name not in self.keys]
+
     @property
     def _log_schema(self) -> str:
         return f"{self.schema}, _deleted boolean, commit string"
