@@ -1,7 +1,5 @@
 """Small expressions that several models share."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,10 +22,10 @@ def rounded_rate(part: Column, whole: Column) -> Column:
     return F.when(whole != 0, F.call_function("div", part * 2000 + whole, whole * 2) / 1000)
 
 
-def derive_once(costly: Column, columns: Callable[[Column], Sequence[Column]]) -> Column:
-    """Select named columns derived from a costly value, which is evaluated once per row.
+def evaluated_once(*columns: Column) -> Column:
+    """Select named columns that are costly to compute.
 
-    Spark copies a projected expression into every filter that uses it, which would parse each
-    payload many times over. It cannot push a filter through a generator.
+    Spark copies a projected expression into every filter that uses it, and so evaluates it several
+    times per row. It cannot push a filter through a generator.
     """
-    return F.inline(F.transform(F.array(costly), lambda value: F.struct(*columns(value))))
+    return F.inline(F.array(F.struct(*columns)))

@@ -1,6 +1,8 @@
 """Expressions over JSON documents that are stored as text."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,33 +31,27 @@ def is_json(text: Column) -> Column:
     return F.coalesce(closed & (F.json_array_length(element) == 1), F.lit(False))
 
 
-def text_fields(document: Column, names: Sequence[str]) -> Column:
-    """A struct with the named top-level keys as text.
+def text_fields(document: Column, names: Sequence[str], verbatim: Sequence[str]) -> Column:
+    """Select the named top-level keys as text columns, parsing each document once.
 
     Strings are unescaped and the last of a repeated key wins. A field is null if the key is
     absent, its value is null or the document is no object.
-    """
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return F.from_json(document, schema, _STRICT)
 
+    The JSON reader respells other values: 1.50 as 1.5, -0 as 0, [1, 2] as [1,2]. The `verbatim`
+    fields are given as written instead, unless a member up to theirs is nested over six deep.
+    """
 
-def as_written(field: Column, document: Column, name: str) -> Column:
-    """A field of `text_fields`, spelled as in the document.
+    def restore_spelling(fields: Column) -> Column:
+        suspect = {name: _maybe_respelled(fields[name]) for name in verbatim}
+        restored = {name: fields[name] for name in names} | {
+            name: F.coalesce(F.when(suspect[name], _spelling(document, name)), fields[name])
+            for name in verbatim
+        }
+        rebuilt = F.struct(*(value.alias(name) for name, value in restored.items()))
+        return F.when(reduce(or_, suspect.values(), F.lit(False)), rebuilt).otherwise(fields)
 
-    The JSON reader respells values that are not strings: 1.50 as 1.5, -0 as 0, [1, 2] as [1,2].
-    Only fields that look like such a value are looked up again, since that costs more than the
-    parse. From the first member nested over six deep onwards, the reader's spelling stays.
-    """
-    maybe_respelled = (
-        F.substring(field, 1, 1).isin("{", "[", '"')
-        | (field == "0")
-        | (field.contains(".") & ~field.contains(":"))
-    )
-    keys = F.json_object_keys(document)
-    last = F.size(keys) - F.array_position(F.reverse(keys), name).cast("int")
-    spellings = F.regexp_extract_all(document, F.lit(_member_pattern()), 1)
-    written = F.coalesce(F.nullif(F.get(spellings, last), F.lit("")), field)
-    return F.when(maybe_respelled, written).otherwise(field)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return F.inline(F.transform(F.array(F.from_json(document, schema, _STRICT)), restore_spelling))
 
 
 def shape(document: Column) -> Column:
@@ -83,9 +79,19 @@ def member_types(shaped: Column) -> Column:
     return F.transform(F.map_entries(F.from_json(shaped, "map<string,string>", _STRICT)), describe)
 
 
-def _member_pattern() -> str:
-    """Matches top-level members one after another and captures values that are not strings."""
+def _maybe_respelled(text: Column) -> Column:
+    """A cheap test that holds for the reader's text of any fraction, zero, array or object."""
+    number = (text < ":") & (text.contains(".") | (text == "0") | text.endswith('Infinity"'))
+    return number | text.startswith("[") | text.startswith("{")
+
+
+def _spelling(document: Column, name: str) -> Column:
+    """A top-level key's last value as written; null if it is a string."""
     nested = "(?!)"
     for _ in range(_SPELLING_DEPTH):
         nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
-    return rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{_STRING}|([\w.+-]++|{nested}))"
+    next_member = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{_STRING}|([\w.+-]++|{nested}))"
+    values = F.reverse(F.regexp_extract_all(document, F.lit(next_member), 1))
+    place = F.array_position(F.reverse(F.json_object_keys(document)), name).cast("int")
+    value = F.get(values, place - 1)
+    return F.when(value != "", value)

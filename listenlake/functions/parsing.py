@@ -6,9 +6,9 @@ Spark's own casts are more lenient: they read `2025` as a date and `12.5` as an
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"\d{4}-\d{2}-\d{2}"
-_DATE_TIME = _DATE + r"T\d{2}:\d{2}:\d{2}"
-_OFFSET = r"([+-])(\d{2})(?::?(\d{2}))?"
+_DATE = r"\d\d\d\d-\d\d-\d\d"
+_DATE_TIME = _DATE + r"T\d\d:\d\d:\d\d"
+_OFFSET = r"([+-])(\d\d)(?::?(\d\d))?"
 _NOT_YEAR_ZERO = "(?!0000)"
 
 
@@ -29,8 +29,8 @@ def starts_like_timestamp(text: Column) -> Column:
 
 def to_clock_time(text: Column) -> Column:
     """The written date and time of an ISO 8601 timestamp. A zone is dropped, not converted."""
-    pattern = rf"\A{_NOT_YEAR_ZERO}({_DATE_TIME}(?:\.\d+)?)(?:Z|{_OFFSET})?\z"
-    return F.regexp_extract(text, pattern, 1).try_cast("timestamp_ntz")
+    pattern = rf"\A{_NOT_YEAR_ZERO}{_DATE_TIME}(?:\.\d++)?+(?=Z?\z|{_OFFSET}\z)"
+    return F.regexp_extract(text, pattern, 0).try_cast("timestamp_ntz")
 
 
 def zone_offset_minutes(text: Column) -> Column:

@@ -12,12 +12,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from listenlake.functions.times import calendar_day, midnight
 from listenlake.models.dimensions import chosen_rows
 from listenlake.models.staging import stg_episodes, stg_users
-from listenlake.sources.inputs import literal_rows
+from listenlake.sources.csv_files import read_text_csv
+from listenlake.sources.inputs import literal_rows, parse_schema
 from listenlake.sources.location import Location
 from listenlake.sources.tables import KeyedTable
 
@@ -34,12 +34,17 @@ class Dimension:
 
     @property
     def attributes(self) -> list[str]:
-        return StructType.fromDDL(self.attribute_schema).names
+        return parse_schema(self.attribute_schema).fieldNames()
 
     @property
     def schema(self) -> str:
         return f"{self.key} string, {self.attribute_schema}"
 
+    def read_extract(self, source: Location, night: date) -> DataFrame:
+        """One night's CSV copy, as an extract."""
+        rows = read_text_csv(source, self.schema)
+        return rows.select(calendar_day(night).alias("extract_date"), "*")
+
     def reduce(self, extracts: DataFrame) -> DataFrame:
         """One typed row per night and non-null id."""
         return chosen_rows(self.stage(extracts), self.key, within=["extract_date"])

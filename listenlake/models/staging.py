@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions import parsing
-from listenlake.functions.common import derive_once, surrogate_key
-from listenlake.functions.json_text import as_written, text_fields
+from listenlake.functions.common import evaluated_once, surrogate_key
+from listenlake.functions.json_text import text_fields
 
 # The keys that every payload should have, and the event types that the warehouse accepts.
 PAYLOAD_FIELDS = ("user_id", "episode_id", "timestamp", "event_type", "duration")
@@ -27,7 +27,7 @@ ISSUE_TYPES = (
 EVENT_COLUMNS = ("event_id", "user_id", "episode_id", "event_ts", "event_type", "duration")
 PARSED_EVENTS = (
     "data string, user_id string, episode_id string, timestamp string, event_type string, "
-    "duration string, event_ts timestamp_ntz, typed_duration int, issue_type string"
+    "event_ts timestamp_ntz, duration int, issue_type string"
 )
 
 # The types that an extra payload field can be read as.
@@ -44,11 +44,17 @@ def parse_events(
 ) -> DataFrame:
     """Every raw row with its payload read and validated.
 
-    Adds the payload's fields as text, the typed `event_ts` and `typed_duration`, and `issue_type`,
-    which is null on valid rows. `valid_events` and `invalid_events` split the result.
+    Adds the payload's fields as text, but `duration` as an integer, the typed `event_ts`, and
+    `issue_type`, which is null on valid rows. `valid_events` and `invalid_events` split the result.
     """
-    fields = raw.select("*", _payload_columns((*PAYLOAD_FIELDS, *extra_fields)))
-    return fields.withColumn("issue_type", _issue_type(tuple(event_types)))
+    verbatim = ("user_id", "episode_id", *extra_fields)
+    return (
+        raw.select("*", _fields((*PAYLOAD_FIELDS, *extra_fields), verbatim))
+        .select("*", _typed_fields())
+        .withColumn("issue_type", _issue_type(tuple(event_types)))
+        .drop("duration")
+        .withColumnRenamed("typed_duration", "duration")
+    )
 
 
 def event_key() -> Column:
@@ -62,21 +68,14 @@ def event_key() -> Column:
 
 def valid_events(parsed: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """The parsed rows without an issue as keyed events, followed by the columns in `keep`."""
-    return parsed.where(F.col("issue_type").isNull()).select(
-        event_key().alias("event_id"),
-        "user_id",
-        "episode_id",
-        "event_ts",
-        "event_type",
-        F.col("typed_duration").alias("duration"),
-        *keep,
-    )
+    valid = parsed.where(F.col("issue_type").isNull())
+    return valid.withColumn("event_id", event_key()).select(*EVENT_COLUMNS, *keep)
 
 
 def invalid_events(parsed: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
-    """The parsed rows with an issue: the payload, its fields as text and the reason."""
+    """The parsed rows with an issue: the payload, its fields as written and the reason."""
     return parsed.where(F.col("issue_type").isNotNull()).select(
-        "data", *PAYLOAD_FIELDS, "issue_type", *keep
+        "data", _fields(PAYLOAD_FIELDS, verbatim=PAYLOAD_FIELDS), "issue_type", *keep
     )
 
 
@@ -124,18 +123,18 @@ def stg_episodes(raw_episodes: DataFrame) -> DataFrame:
     )
 
 
+# These three expressions take hundreds of calls into the JVM to build, and every job needs them.
 @cache
-def _payload_columns(names: tuple[str, ...]) -> Column:
-    data = F.col("data")
+def _fields(names: tuple[str, ...], verbatim: tuple[str, ...]) -> Column:
+    return text_fields(F.col("data"), names, verbatim)
 
-    def columns(payload: Column) -> list[Column]:
-        return [
-            *(as_written(payload[name], data, name).alias(name) for name in names),
-            parsing.to_clock_time(payload["timestamp"]).alias("event_ts"),
-            parsing.to_int(payload["duration"]).alias("typed_duration"),
-        ]
 
-    return derive_once(text_fields(data, names), columns)
+@cache
+def _typed_fields() -> Column:
+    return evaluated_once(
+        parsing.to_clock_time(F.col("timestamp")).alias("event_ts"),
+        parsing.to_int(F.col("duration")).alias("typed_duration"),
+    )
 
 
 @cache

@@ -17,26 +17,31 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "left"
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    condition: str = "true",
 ) -> DataFrame:
     """Join rows, in which one key may be very frequent, to a dimension of any size.
 
     Nothing is forced to be broadcast: Spark does so while the dimension is under its size limit.
-    Beyond it, adaptive execution splits the hot key's partition over many tasks.
+    Beyond it, adaptive execution splits the hot key's partition over many tasks. It silently skips
+    that if the join shares its partitioning with a step before or after it, such as the grouping
+    that made the dimension unique. So the join is on `greatest(key, key)`, which equals the key but
+    is not recognised as it.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    return rows.join(dimension.withColumns({key: _splittable(key) for key in keys}), keys, how)
+    keys = [keys] if isinstance(keys, str) else keys
+    twins = {key: f"_dimension_key_{number}" for number, key in enumerate(keys)}
+    same = (f"greatest(`{key}`, `{key}`) = greatest({twin}, {twin})" for key, twin in twins.items())
+    match = F.expr(" AND ".join([*same, f"({condition})"]))
+    return rows.join(dimension.withColumnsRenamed(twins), match, how).drop(*twins.values())
 
 
 def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
     """Like `lookup`, with the type-2 version that was valid at each row's time; nulls if none."""
-    versions = history.withColumn("_version_key", _splittable(key)).drop(key)
-    valid = (
-        (F.col(key) == F.col("_version_key"))
-        & (F.col("valid_from") <= F.col(time))
-        & (F.col("valid_to").isNull() | (F.col(time) < F.col("valid_to")))
-    )
-    return rows.join(versions, valid, "left").drop("_version_key", "valid_to")
+    valid = f"valid_from <= {time} AND (valid_to IS NULL OR {time} < valid_to)"
+    return lookup(rows, history, key, condition=valid).drop("valid_to")
 
 
 def not_stored_yet(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -83,12 +88,3 @@ def with_nearest(
         .join(handed_on, slot_keys, "left")
         .select(*rows.columns, F.coalesce(name, "_handed_on").alias(name))
     )
-
-
-def _splittable(key: str) -> Column:
-    """A dimension's key, unchanged but no longer known to Spark as its partitioning.
-
-    A skewed join is split only if both sides come straight from a shuffle. A dimension that was
-    just grouped by its key would not be shuffled again, and the split would silently be skipped.
-    """
-    return F.when(F.col(key).isNotNull(), F.col(key))

@@ -1,6 +1,7 @@
 """The five kinds of data check, and a report that evaluates any number of them together."""
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -19,26 +20,32 @@ CHECK_KEY = ("model", "column_name", "check_name")
 CHECK_REPORT = "model string, column_name string, check_name string, failures bigint, status string"
 
 
+# The ways of counting failures, from a tally of suspect `rows` per value.
+_COUNTS = {
+    "rows": "sum(rows)",
+    "values": "count(*)",
+    "repeated_values": "count_if(rows > 1)",
+    "rows_without_parent": "sum(if(in_parent, 0, rows))",
+}
+
+
 @dataclass(frozen=True)
 class Check(ABC):
     """A rule about one column of one model."""
 
     name: ClassVar[str]
+    counts: ClassVar[str] = "rows"
     model: str
     column: str
 
     @property
     def value(self) -> Column:
-        return F.col(f"`{self.column}`")
+        return F.expr(f"`{self.column}`")
 
     @abstractmethod
     def suspect(self) -> Column:
         """Whether a row could count against the check."""
 
-    def failures(self, rows: Column, in_parent: Column) -> Column:
-        """The failures owed to one value, given its number of suspect rows."""
-        return rows
-
     def failing_rows(self, models: Models) -> DataFrame:
         """One row per failure, to find out what went wrong."""
         return models[self.model].where(self.suspect())
@@ -63,13 +70,11 @@ class Unique(Check):
     """Fails once per non-null value that repeats."""
 
     name = "unique"
+    counts = "repeated_values"
 
     def suspect(self) -> Column:
         return self.value.isNotNull()
 
-    def failures(self, rows: Column, in_parent: Column) -> Column:
-        return (rows > 1).cast("bigint")
-
     def failing_rows(self, models: Models) -> DataFrame:
         return self._suspect_values(models).where(F.col("n_records") > 1)
 
@@ -79,14 +84,12 @@ class AcceptedValues(Check):
     """Fails once per non-null value outside the list."""
 
     name = "accepted_values"
+    counts = "values"
     values: tuple[str, ...]
 
     def suspect(self) -> Column:
         return ~self.value.isin(*self.values)
 
-    def failures(self, rows: Column, in_parent: Column) -> Column:
-        return F.lit(1)
-
     def failing_rows(self, models: Models) -> DataFrame:
         return self._suspect_values(models)
 
@@ -115,23 +118,16 @@ class Relationships(Check):
     """Fails once per row whose non-null value is missing from the parent model's column."""
 
     name = "relationships"
+    counts = "rows_without_parent"
     parent: str
     parent_column: str
 
-    @property
-    def parent_value(self) -> Column:
-        return F.col(f"`{self.parent_column}`")
-
     def suspect(self) -> Column:
         return self.value.isNotNull()
 
-    def failures(self, rows: Column, in_parent: Column) -> Column:
-        return F.when(in_parent, 0).otherwise(rows)
-
     def failing_rows(self, models: Models) -> DataFrame:
-        parents = models[self.parent].select(self.parent_value.alias(self.column)).distinct()
-        children = super().failing_rows(models)
-        return lookup(children, parents, self.column, "left_anti").select(*children.columns)
+        parents = models[self.parent].select(f"`{self.parent_column}`").toDF(self.column)
+        return lookup(super().failing_rows(models), parents.distinct(), self.column, "left_anti")
 
 
 def check_report(models: Models, checks: Sequence[Check]) -> DataFrame:
@@ -140,27 +136,28 @@ def check_report(models: Models, checks: Sequence[Check]) -> DataFrame:
     However many checks there are, each model is scanned once and nothing large is joined: suspect
     values and parent keys are tallied in one aggregation, which also absorbs hot keys.
     """
-    findings = stack(
-        found for name, rows in models.items() if (found := _findings(name, rows, checks))
-    )
-    tallies = findings.groupBy("check", "value").agg(
-        F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("in_parent")
-    )
-    rows, in_parent = F.col("rows"), F.col("in_parent")
-    failures = F.coalesce(
-        *(
-            F.when(F.col("check") == number, check.failures(rows, in_parent))
-            for number, check in enumerate(checks)
-        )
+    roles = defaultdict(list)
+    for number, check in enumerate(checks):
+        roles[check.model].append(F.when(check.suspect(), _finding(number, check.column)))
+        if isinstance(check, Relationships):
+            roles[check.parent].append(_finding(number, check.parent_column, is_parent=True))
+    findings = stack(models[name].select(F.inline(F.array(*each))) for name, each in roles.items())
+    counts = ", ".join(f"'{way}', {aggregate}" for way, aggregate in _COUNTS.items())
+    totals = (
+        findings.where("number IS NOT NULL")
+        .groupBy("number", "value")
+        .agg(F.expr("count_if(NOT is_parent) AS rows"), F.expr("bool_or(is_parent) AS in_parent"))
+        .groupBy("number")
+        .agg(F.expr(f"map({counts}) AS totals"))
     )
-    totals = tallies.groupBy("check").agg(F.sum(failures).alias("failures"))
     listed = literal_rows(
         findings.sparkSession,
-        [(number, check.model, check.column, check.name) for number, check in enumerate(checks)],
-        "check int, model string, column_name string, check_name string",
+        [(n, check.model, check.column, check.name, check.counts) for n, check in enumerate(checks)],
+        "number int, model string, column_name string, check_name string, counts string",
     )
-    report = listed.join(totals, "check", "left").fillna({"failures": 0})
-    return report.select(*CHECK_KEY, "failures", verdict(F.col("failures") > 0))
+    failures = F.expr("coalesce(totals[counts], 0)")
+    report = listed.join(totals, "number", "left")
+    return report.select(*CHECK_KEY, failures.alias("failures"), verdict(failures > 0))
 
 
 def verdict(failed: Column) -> Column:
@@ -168,22 +165,7 @@ def verdict(failed: Column) -> Column:
     return F.when(failed, "fail").otherwise("pass").alias("status")
 
 
-def _findings(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame | None:
-    """What one model contributes to the checks, numbered by position; None if it has no part."""
-
-    def finding(number: int, value: Column, is_parent: bool) -> Column:
-        return F.struct(
-            F.lit(number).alias("check"),
-            value.cast("string").alias("value"),
-            F.lit(is_parent).alias("is_parent"),
-        )
-
-    found = []
-    for number, check in enumerate(checks):
-        if check.model == model:
-            found.append(F.when(check.suspect(), finding(number, check.value, False)))
-        if isinstance(check, Relationships) and check.parent == model:
-            found.append(finding(number, check.parent_value, True))
-    if not found:
-        return None
-    return rows.select(F.inline(F.array(*found))).where(F.col("check").isNotNull())
+def _finding(number: int, column: str, is_parent: bool = False) -> Column:
+    """A value that the check with this number has to tally."""
+    value = f"string(`{column}`)"
+    return F.expr(f"struct({number} AS number, {value} AS value, {is_parent} AS is_parent)")

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+from listenlake.sources.inputs import parse_schema
 from listenlake.sources.location import Location
 
 _DIALECT = {
@@ -25,7 +26,7 @@ def read_text_csv(source: Location, schema: str) -> DataFrame:
     source.require()
     first_line = source.spark.read.text(source.literal, lineSep="\n").first()
     header = first_line.value if first_line else ""
-    found, declared = next(csv.reader([header])), StructType.fromDDL(schema).names
+    found, declared = next(csv.reader([header])), parse_schema(schema).names
     if missing := [name for name in declared if name not in found]:
         raise MissingColumnsError(f"{source.path} lacks the columns {missing}")
     columns = StructType([StructField(name, StringType()) for name in found])
@@ -43,7 +44,7 @@ def write_csv(rows: DataFrame, target: Location) -> None:
 def read_written_csv(source: Location, schema: str) -> DataFrame:
     """Read back what `write_csv` wrote, telling empty text from null."""
     # The reader turns the null marker into null even when quoted, so it must not be empty text.
-    return _read(source, StructType.fromDDL(schema), "\n", nullValue=uuid.uuid4().hex)
+    return _read(source, parse_schema(schema), "\n", nullValue=uuid.uuid4().hex)
 
 
 def _read(source: Location, columns: StructType, line_end: str, **options: str) -> DataFrame:

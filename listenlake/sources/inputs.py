@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,12 @@ SCHEMAS = {
 }
 
 
+@cache
+def parse_schema(schema: str) -> StructType:
+    """Column declarations as a Spark type. The result is shared, so it must not be changed."""
+    return StructType.fromDDL(schema)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The raw table stored as `<name>.parquet` in a folder."""
     table = Location(spark, str(data_dir)) / f"{name}.parquet"
@@ -60,6 +67,6 @@ def spread(raw: DataFrame) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of job metadata as a DataFrame. Going through Arrow starts no Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = parse_schema(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

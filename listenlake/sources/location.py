@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,11 +36,11 @@ class Location:
         """The path to give to a reader."""
         return escape_glob(self.path)
 
-    @property
+    @cached_property
     def hadoop_path(self) -> JavaObject:
         return self._java_class("org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def file_system(self) -> JavaObject:
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 

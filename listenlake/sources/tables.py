@@ -11,9 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from listenlake.sources.inputs import literal_rows
+from listenlake.sources.inputs import literal_rows, parse_schema
 from listenlake.sources.location import Location, escape_glob
 
 
@@ -39,10 +38,7 @@ class Table:
         self.spark = location.spark
         self.location = location
         self.schema = schema
-
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+        self.columns = parse_schema(schema).fieldNames()
 
     def read(self) -> DataFrame:
         return self._scan([self.location] if self.location.exists() else [], self.schema)
@@ -52,7 +48,7 @@ class Table:
             return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.location.path)
         rows = reader.parquet(*(folder.literal for folder in folders))
-        return rows.select(*StructType.fromDDL(schema).names)
+        return rows.to(parse_schema(schema))
 
 
 class PartitionedTable(Table):
@@ -113,7 +109,7 @@ class PartitionedTable(Table):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows. Rebalancing splits a large partition over many tasks."""
-        return rows.select(*self.columns).hint("rebalance", self.partition)
+        return rows.to(parse_schema(self.schema)).hint("rebalance", self.partition)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.sortWithinPartitions(self.partition, *self.sort).write
@@ -163,7 +159,7 @@ class LogTable(CommittedTable):
     """An append-only table. Any Parquet reader can read its folder."""
 
     def append(self, rows: DataFrame, token: str) -> None:
-        self._commit(rows.select(*self.columns), token, "rows")
+        self._commit(rows.to(parse_schema(self.schema)), token, "rows")
 
     def read_commits(self, tokens: Collection[str]) -> DataFrame:
         """The rows that were appended under some tokens."""
@@ -216,8 +212,8 @@ class KeyedTable(CommittedTable):
         if len(self._live_commits()) > self.compact_after:
             self.compact()
         flagged = rows.withColumn("_deleted", F.lit(False) if delete is None else delete)
-        changes = flagged.select(*self.columns, "_deleted").sortWithinPartitions(self.sort)
-        self._commit(changes, token, "changes")
+        changes = flagged.to(parse_schema(f"{self.schema}, _deleted boolean"))
+        self._commit(changes.sortWithinPartitions(self.sort), token, "changes")
 
     def merge_difference(self, before: DataFrame, after: DataFrame, token: str) -> None:
         """Turn the stored rows `before` into `after`, writing only those that differ."""

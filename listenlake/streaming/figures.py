@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from listenlake.functions.times import clock_hour, interval, utc_hour
 from listenlake.models.dimensions import with_country
 from listenlake.models.staging import ISSUE_TYPES, valid_events
-from listenlake.operators.joins import with_nearest
+from listenlake.operators.joins import lookup, with_nearest
 from listenlake.sources.location import Location
 from listenlake.sources.scratch import materialized
 from listenlake.sources.tables import KeyedTable
@@ -80,7 +80,7 @@ class PlayMatches(FactFeed):
         events = valid_events(parsed).where(F.col("event_type").isin("play", "complete"))
         days = _widen(self.append(events, token), -(-self.window // timedelta(days=1)))
         touched = events.select(*pair).distinct()
-        nearby = self.fact.read_partitions(days).join(touched, pair, "left_semi")
+        nearby = lookup(self.fact.read_partitions(days), touched, pair, "left_semi")
 
         is_play = F.col("event_type") == "play"
         complete = F.when(~is_play, F.struct("event_ts", "batch"))
@@ -156,7 +156,7 @@ def _new_activity(stored: DataFrame, token: str, groups: Sequence[str]) -> DataF
             F.count_if(F.col("event_type") == "complete").alias("completes"),
         )
     )
-    counted = stored.where(~in_batch).select(*keys).join(added, keys, "left_semi").distinct()
+    counted = lookup(stored.where(~in_batch).select(*keys), added, keys, "left_semi").distinct()
     marked = added.join(counted.withColumn("listeners", F.lit(0)), keys, "left")
     return marked.fillna({"listeners": 1})
 

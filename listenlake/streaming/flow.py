@@ -16,9 +16,9 @@ class RecordsToDashboard:
     def __init__(self, folder: Location):
         landing = folder / "landing"
         self.raw = RawEventTable(folder / "raw" / "raw_event_files")
-        self.landing = RecordLanding(folder / "record_landing", landing)
-        self.ingestion = FileIngestion(folder / "file_ingestion", landing, self.raw)
-        self.dashboard = DailyDashboard(folder / "daily_dashboard")
+        self.landing = RecordLanding(folder / "streams" / "land", landing)
+        self.ingestion = FileIngestion(folder / "streams" / "ingest", landing, self.raw)
+        self.dashboard = DailyDashboard(folder / "streams" / "dashboard")
 
     def start(self, records: DataFrame, interval: str = DEFAULT_INTERVAL) -> list[StreamingQuery]:
         """Run all three streams in the background."""

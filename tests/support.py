@@ -2,11 +2,17 @@
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from listenlake.models.staging import stg_user_events
@@ -55,6 +61,27 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
     assert actual.num_rows == wanted.num_rows, f"{actual.num_rows} rows, not {wanted.num_rows}"
 
 
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, method: str, after: bool = False, call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped just before, or after, the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stop("stopped by the test")
+
+    with patch.object(owner, method, stopping):
+        with pytest.raises((Stop, StreamingQueryException), match="stopped by the test"):
+            yield
+
+
 def data_files(folder) -> dict[Path, int]:
     """The visible files below a folder, with their modification times."""
     root = Path(getattr(folder, "path", folder))

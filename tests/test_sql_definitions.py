@@ -1,19 +1,10 @@
 """Every query with a SQL definition returns the same as that definition does in DuckDB."""
 
-import importlib
-import inspect
-
 import pytest
 
+from listenlake.registry import QUERIES
 from tests.support import DEFINITIONS, assert_same, expected
 
-QUERIES = {
-    name: function
-    for package in ("models", "quality", "analytics", "incremental", "learning", "plans")
-    for module in [importlib.import_module(f"listenlake.{package}.queries")]
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 # Estimates, learned models and a report with file times. Each has tests of its own.
 WITHOUT_DEFINITION = {
     "approx_podcast_reach",
