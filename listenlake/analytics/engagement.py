@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.models.dimensions import with_country, with_podcast
-from listenlake.models.marts import with_completion_rate
+from listenlake.models.marts import best_rate_first, with_completion_rate
 from listenlake.operators.ranking import top, top_per_group
 
 
@@ -40,7 +40,7 @@ def episode_engagement(fact: DataFrame) -> DataFrame:
 
 def top_episodes_by_rate(mart: DataFrame, k: int = 10) -> DataFrame:
     """The `k` episodes of the episode mart with the highest completion rate."""
-    return top(mart, [F.desc("completion_rate"), "episode_id"], k)
+    return top(mart, best_rate_first(), k)
 
 
 def top_completed_episodes(mart: DataFrame, episodes: DataFrame, k: int = 10) -> DataFrame:

@@ -18,7 +18,7 @@ def completion_scores(engagement: DataFrame, episodes: DataFrame, cutoff: date)
     """Score the rows of `episode_engagement` that were first played from `cutoff` on.
 
     The model learns from earlier plays as they stood at the cut-off. It uses the track records of
-    the listener, the episode and its show, and the episode's length.
+    the listener, the episode and its show, the episode's length and the time of day.
     """
     is_past = F.col("first_play_ts") < clock_time(cutoff)
     finished = is_past & F.coalesce(F.col("first_complete_ts") < clock_time(cutoff), F.lit(False))
@@ -27,6 +27,7 @@ def completion_scores(engagement: DataFrame, episodes: DataFrame, cutoff: date)
             *PRIOR_PLAYS,
             "completed",
             F.when(F.col("duration_seconds") > 0, F.col("duration_seconds")).alias("length"),
+            F.radians(F.hour("first_play_ts") * 15).alias("time_of_day"),
             is_past.cast("int").alias("past"),
             finished.cast("int").alias("finished"),
         )
@@ -36,7 +37,8 @@ def completion_scores(engagement: DataFrame, episodes: DataFrame, cutoff: date)
         F.coalesce(F.avg("finished"), F.lit(0.5)), F.coalesce(F.avg(F.log("length")), F.lit(0.0))
     ).first()
 
-    features = [F.coalesce(F.log("length"), F.lit(usual_log_length))]
+    log_length = F.coalesce(F.log("length"), F.lit(usual_log_length))
+    features = [log_length, F.sin("time_of_day"), F.cos("time_of_day")]
     for key, prior_plays in PRIOR_PLAYS.items():
         record = past.groupBy(key).agg(
             F.count("*").alias(f"{key}_plays"), F.sum("finished").alias(f"{key}_finished")

@@ -36,7 +36,7 @@ def listening_habits(events: DataFrame) -> DataFrame:
     )
 
 
-def listener_segments(events: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
+def listener_segments(events: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
     """Add a `segment` from 0 to `listening_habits`, by k-means over the standardised habits.
 
     K-means can settle in a poor split, so the best of several seeded `starts` is kept.
@@ -47,7 +47,7 @@ def listener_segments(events: DataFrame, segments: int = 4, starts: int = 4) ->
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
     attempts = [
-        KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment")
+        KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment")
         for seed in range(starts)
     ]
     models = run_together(events.sparkSession, [partial(each.fit, points) for each in attempts])

@@ -99,6 +99,11 @@ def mart_top_episodes(events: DataFrame) -> DataFrame:
     )
 
 
+def best_rate_first() -> list[Column]:
+    """The order in which the episode mart is shown. The id lets ties spread over several tasks."""
+    return [F.desc("completion_rate"), F.asc("episode_id")]
+
+
 def mart_user_session_metrics(sessions: DataFrame) -> DataFrame:
     """Each listener's mean session duration, number of sessions, and first and last date."""
     return sessions.groupBy("user_id").agg(

@@ -84,9 +84,21 @@ def without_valid_payloads(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("data", F.when(F.col("issue_type").isNotNull(), F.col("data")))
 
 
-def stg_user_events(raw: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
-    """One typed event per valid raw row. Repeats stay, and so do unknown and empty ids."""
-    return valid_events(parse_events(raw), keep)
+def stg_user_events(
+    raw: DataFrame, keep: Sequence[str | Column] = (), strict: bool = False
+) -> DataFrame:
+    """One typed event per valid raw row. Repeats stay, and so do unknown and empty ids.
+
+    If `strict`, a row whose only flaw is an impossible time or an unreadable duration fails the job
+    instead of being left to the quarantine.
+    """
+    parsed = parse_events(raw)
+    if strict:
+        issue = F.col("issue_type")
+        failure = F.raise_error(F.concat(F.lit("Unreadable time or duration in "), "data"))
+        checked = F.when(issue == "other_issue", failure).otherwise(issue)
+        parsed = parsed.withColumn("issue_type", checked)
+    return valid_events(parsed, keep)
 
 
 def stg_user_events_invalid(raw: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ from listenlake.sources.scratch import materialize
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 4e-4, steps_per_save: int = 8
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4, steps_per_save: int = 6
 ) -> DataFrame:
     """The `score` of every `node`, from edges with `source`, `target` and `share`.
 
     A source's shares must add up to 1; nodes without outgoing edges pass their score to all nodes
     alike. The scores are the solution of x = 1 + damping * inflow(x), scaled to add up to 1, which
-    spares a global sum in every step. Once no x moves by more than `tolerance` in a step, every
-    score is within about twice that fraction of its exact value.
+    spares a global sum in every step. Once the moves of all x in a step lie within `tolerance` of
+    each other and of 0, every score is within about that fraction of its exact value.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
@@ -39,7 +39,7 @@ def page_rank(
             F.count("*"),
             F.sum("score"),
             F.sum(F.when(F.col("passes_on"), F.col("score"))),
-            F.max(F.abs(F.col("score") - F.col("previous"))),
+            F.expr("greatest(max(score - previous), 0) - least(min(score - previous), 0)"),
         ).first()
         if nodes == 0 or movement <= tolerance:
             return scores.select("source", F.col("score") / F.lit(total)).toDF("node", "score")

@@ -83,26 +83,27 @@ def load_reconciliation(parsed: DataFrame) -> DataFrame:
     An event is credited to the file of its earliest loaded copy. Every row is entered twice in one
     aggregation, under its file and under its event, so the payloads are parsed only once.
     """
-    valid = F.col("issue_type").isNull()
-    entries = parsed.select(
-        *PROVENANCE,
-        valid.alias("valid"),
-        F.posexplode(F.array("source_file_name", F.when(valid, event_key()))).alias("side", "key"),
-    ).where(F.col("key").isNotNull())
-    ledger = entries.groupBy((F.col("side") == 1).alias("is_event"), "key").agg(
-        F.min(F.struct(*PROVENANCE)).alias("first"),
-        F.max("source_file_loaded_at").alias("last_loaded_at"),
-        F.count_if(F.col("side") == 0).alias("raw_rows"),
-        F.count_if(~F.col("valid")).alias("invalid_rows"),
+    valid, is_file = F.col("issue_type").isNull(), F.col("side") == 0
+    keys = F.array("source_file_name", F.when(valid, event_key()))
+    entries = (
+        parsed.select("*", F.posexplode(keys).alias("side", "key"))
+        .where(F.col("key").isNotNull())
+        .groupBy("side", "key")
+        .agg(
+            F.min(F.struct(*PROVENANCE)).alias("first"),
+            F.max("source_file_loaded_at").alias("last"),
+            F.count("*").alias("rows"),
+            F.count("issue_type").alias("invalid"),
+        )
     )
-    raw_rows, invalid_rows, new = F.sum("raw_rows"), F.sum("invalid_rows"), F.count_if("is_event")
-    return ledger.groupBy("first.source_file_name").agg(
+    raw_rows, new_events = F.sum(F.when(is_file, F.col("rows"))), F.count_if(~is_file)
+    return entries.groupBy("first.source_file_name").agg(
         raw_rows.alias("raw_rows"),
-        invalid_rows.alias("invalid_rows"),
-        (raw_rows - invalid_rows - new).alias("duplicate_rows"),
-        new.alias("new_events"),
+        F.sum("invalid").alias("invalid_rows"),
+        (raw_rows - F.sum("invalid") - new_events).alias("duplicate_rows"),
+        new_events.alias("new_events"),
         F.min("first.source_file_loaded_at").alias("first_loaded_at"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
+        F.max(F.when(is_file, F.col("last"))).alias("last_loaded_at"),
     )
 
 

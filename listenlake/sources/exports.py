@@ -1,8 +1,13 @@
 """Marts for use outside the warehouse."""
 
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.models.marts import best_rate_first
+from listenlake.session import run_together
 from listenlake.sources.csv_files import write_csv
 from listenlake.sources.location import Location
 from listenlake.sources.tables import PartitionedTable
@@ -11,8 +16,7 @@ from listenlake.sources.tables import PartitionedTable
 def export_top_episodes(mart: DataFrame, folder: Location) -> None:
     """Write the episode mart as CSV, best completion rate first, rates with three decimals."""
     shown = mart.withColumn("completion_rate", F.col("completion_rate").cast("decimal(4,3)"))
-    # Sorting by id as well lets episodes that tie on the rate spread over several tasks.
-    write_csv(shown.orderBy(F.desc("completion_rate"), "episode_id"), folder)
+    write_csv(shown.orderBy(best_rate_first()), folder)
 
 
 EXPORTS = {"mart_top_episodes": export_top_episodes, "mart_user_session_metrics": write_csv}
@@ -20,15 +24,21 @@ EXPORTS = {"mart_top_episodes": export_top_episodes, "mart_user_session_metrics"
 
 def export_marts(marts: dict[str, DataFrame], folder: Location) -> None:
     """Write both KPI marts as CSV, each to a subfolder of its name, replacing earlier exports."""
-    for name, export in EXPORTS.items():
-        export(marts[name], folder / name)
+    exports = [partial(export, marts[name], folder / name) for name, export in EXPORTS.items()]
+    run_together(folder.spark, exports)
 
 
 def unload(mart: DataFrame, condition: Column | str, target: Location, by: str) -> DataFrame:
     """Replace `target` by the rows of a mart that meet a condition, and return them as stored.
 
-    The rows are written as Parquet, in one subfolder per value of the column `by`.
+    The rows are written as Parquet, in one subfolder per value of the column `by`. A target that
+    holds anything but an earlier unload by that column is refused.
     """
+    if target.is_file():
+        raise FileExistsError(target.path)
+    for entry in target.glob("*"):
+        if not unquote(entry.name).startswith((f"{by}=", "_SUCCESS", "_temporary")):
+            raise FileExistsError(f"{entry.path} is no part of an unload by {by}")
     table = PartitionedTable(target, mart.schema.toNullable().toDDL(), partition=by)
     table.replace(mart.where(condition))
     return table.read()

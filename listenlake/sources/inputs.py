@@ -56,13 +56,16 @@ def loaded_between(
 
 
 def spread(raw: DataFrame) -> DataFrame:
-    """Raw event rows, divided so that parsing them keeps every core busy.
+    """A scan of raw event rows, divided so that parsing them keeps every core busy.
 
     Payloads compress so well that a small table may have far fewer splits than there are cores,
-    while parsing it takes much longer than reading it. Only such a table is shuffled.
+    while parsing it takes much longer than reading it. Only such a table is shuffled, in runs of
+    neighbouring rows.
     """
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores, "data") if raw.rdd.getNumPartitions() * 2 <= cores else raw
+    if raw.rdd.getNumPartitions() * 2 > cores or not raw.inputFiles():
+        return raw
+    return raw.repartitionById(cores, F.expr("int(_metadata.row_index div 2048)"))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

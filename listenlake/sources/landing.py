@@ -29,7 +29,7 @@ _UNLISTED_NAMES = ("_*", ".*", "*._COPYING_")
 def list_files(source: Location, pattern: str = "*") -> DataFrame:
     """The `path` and `arrived_at` of a file, or of all non-empty files at any depth in a folder."""
     source.require()
-    return _list_with_spark(source, pattern).union(list_unlisted_files(source, pattern)).distinct()
+    return _list_with_spark(source, pattern).union(list_unlisted_files(source, pattern))
 
 
 def list_unlisted_files(source: Location, pattern: str = "*") -> DataFrame:

@@ -47,6 +47,9 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def is_file(self) -> bool:
+        return self.file_system.isFile(self.hadoop_path)
+
     def require(self) -> None:
         if not self.exists():
             raise FileNotFoundError(self.path)

@@ -173,7 +173,7 @@ class KeyedTable(CommittedTable):
     A batch changes rows all over a table that is keyed by listener or episode, so rewriting the
     touched files would mean rewriting everything. Here a write costs only as much as it changes.
     After `compact_after` writes, the current rows are saved as a snapshot, and reading starts from
-    there; the folders before the latest snapshot are then free to expire.
+    there; the data files before the latest snapshot are then free to expire.
     """
 
     def __init__(
@@ -189,23 +189,22 @@ class KeyedTable(CommittedTable):
         self.sort = sort or self.keys[0]
         self.compact_after = compact_after
 
-    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, where: Column | str = "true", matching: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally narrowed before anything is shuffled.
 
         `matching` holds values of columns that never change for a key. `where` is pushed into the
         scan; if it holds for one version of a row, it must hold for all later versions.
         """
         live = self._live_commits()
-        rows = self._scan([commit.folder for commit in live], self._log_schema)
-        if where is not None:
-            rows = rows.where(where)
         if matching is not None:
-            same = [rows[name].eqNullSafe(matching[name]) for name in matching.columns]
-            rows = rows.join(matching, same, "left_semi")
-        if len(live) > 1:
-            latest = F.max(F.struct("commit", "_deleted", *self._values)).alias("_latest")
-            rows = rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_latest.*")
-        return rows.where("NOT _deleted").select(*self.columns)
+            rows = _join_null_safe(self._versions(live, where), matching, "left_semi")
+            rows = self._latest(rows) if len(live) > 1 else rows
+        else:
+            # The oldest write holds most of the rows, so it is only filtered and not regrouped.
+            base, changes = self._versions(live[-1:], where), self._versions(live[:-1], where)
+            unchanged = _join_null_safe(base, changes.select(*self.keys), "left_anti")
+            rows = unchanged.unionByName(self._latest(changes) if len(live) > 2 else changes)
+        return rows.where("NOT _deleted").drop("_deleted", "commit")
 
     def merge(self, rows: DataFrame, token: str, delete: Column | None = None) -> None:
         """Insert or replace rows with distinct keys; those for which `delete` holds are removed."""
@@ -247,9 +246,13 @@ class KeyedTable(CommittedTable):
     def _values(self) -> list[str]:
         return [name for name in self.columns if name not in self.keys]
 
-    @property
-    def _log_schema(self) -> str:
-        return f"{self.schema}, _deleted boolean, commit string"
+    def _versions(self, commits: Sequence[Commit], where: Column | str) -> DataFrame:
+        schema = f"{self.schema}, _deleted boolean, commit string"
+        return self._scan([commit.folder for commit in commits], schema).where(where)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("commit", "_deleted", *self._values)).alias("_latest")
+        return versions.groupBy(*self.keys).agg(latest).select(*self.keys, "_latest.*")
 
     def _live_commits(self) -> list[Commit]:
         live = []
@@ -258,3 +261,9 @@ class KeyedTable(CommittedTable):
             if commit.kind == "snapshot":
                 break
         return live
+
+
+def _join_null_safe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi- or anti-join on all columns of `keys`, in which null matches null."""
+    same = " AND ".join(f"stored.`{name}` <=> wanted.`{name}`" for name in keys.columns)
+    return rows.alias("stored").join(keys.alias("wanted"), F.expr(same), how)

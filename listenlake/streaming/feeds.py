@@ -14,7 +14,6 @@ from listenlake.incremental.sessions import TimedSessions
 from listenlake.models import staging
 from listenlake.operators.sessionize import SPAN_COLUMNS
 from listenlake.session import run_together
-from listenlake.sources.inputs import spread
 from listenlake.sources.location import Location
 from listenlake.sources.scratch import materialized
 from listenlake.sources.tables import LogTable
@@ -46,7 +45,7 @@ class EventFeed(StreamJob):
         """The job's result so far."""
 
     def apply(self, batch: DataFrame, token: str) -> None:
-        parsed = staging.without_valid_payloads(staging.parse_events(spread(batch)))
+        parsed = staging.without_valid_payloads(staging.parse_events(batch))
         with materialized(parsed) as stored:
             invalid = staging.invalid_events(stored, ["source_file_loaded_at"]).hint("rebalance")
             quarantine = partial(self.quarantine.append, invalid, token)

@@ -74,7 +74,7 @@ class RecordLanding(StreamJob):
         outbox = self.landing / "outbox"
         written = outbox / f"_{token}"
         if not written.exists():
-            lines = records.select("day", F.translate("payload", "\r\n", "  "))
+            lines = records.select("day", F.regexp_replace("payload", "[\r\n]", " "))
             writer = lines.hint("rebalance", "day").write.partitionBy("day").mode("overwrite")
             writer.options(maxRecordsPerFile=self.lines_per_file, partitionOverwriteMode="static")
             writer.text(outbox.path)

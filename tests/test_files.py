@@ -105,3 +105,12 @@ def test_unload_leaves_only_the_slice(spark, folder):
     assert {file.parent.name for file in data_files(folder / "out")} == {
         f"last_session_date={day}" for day in days[1:]
     }
+
+
+def test_unload_does_not_replace_other_files(spark, folder):
+    mart = literal_rows(spark, [], USER_SESSION_METRICS)
+    (folder / "notes.txt").write_text("keep")
+    for target in (folder, folder / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            unload(mart, "true", target, by="last_session_date")
+    assert (folder / "notes.txt").read_text() == "keep"

@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 from hashlib import md5
 
 import pytest
+from pyspark.errors import PySparkException
 
 from listenlake.models import marts, staging
 from listenlake.models.catalog import define_models
@@ -61,6 +62,13 @@ def test_quarantine_shows_values_as_written(spark):
     ]
 
 
+def test_strict_staging_fails_only_on_values_that_cannot_be_typed(spark):
+    lenient = [data for data, issue in INVALID.items() if issue != "other_issue"]
+    assert staging.stg_user_events(raw_rows(spark, VALID + lenient), strict=True).count() == 11
+    with pytest.raises(PySparkException, match="120.0"):
+        staging.stg_user_events(raw_rows(spark, [payload(duration=120.0)]), strict=True).count()
+
+
 def test_keys_hash_the_written_texts(models):
     event_id = md5(b"user_1-ep_1-2025-03-01T10:00:00Z-play").hexdigest()
     fact_row = (event_id, datetime(2025, 3, 1, 10), "user_1", "ep_1", "play", 100)

@@ -1,14 +1,14 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from listenlake.models.staging import parse_events
 from listenlake.quality import checks, queries
-from listenlake.quality.audits import invalid_row_gate
+from listenlake.quality.audits import invalid_row_gate, load_reconciliation
 from listenlake.quality.monitoring import CheckHistory
 from listenlake.quality.suite import ChecksFailedError
 from listenlake.sources.inputs import literal_rows
-from tests.support import payload, raw_rows, rows
+from tests.support import LOADED_AT, payload, raw_rows, rows
 
 
 @pytest.mark.parametrize(
@@ -41,6 +41,16 @@ def test_gate_passes_exactly_at_its_limit(spark):
     assert [row.issue_type for row in outcome.failed] == ["missing_event_type"]
 
 
+def test_a_later_copy_in_another_file_is_that_files_duplicate(spark):
+    later = LOADED_AT + timedelta(days=1)
+    first = raw_rows(spark, [payload(), payload(kind=None)], LOADED_AT, "b")
+    second = raw_rows(spark, [payload(), payload(user="v")], later, "a")
+    assert rows(load_reconciliation(parse_events(first.union(second)))) == [
+        ("a", 2, 0, 1, 1, later, later),
+        ("b", 2, 1, 0, 1, LOADED_AT, LOADED_AT),
+    ]
+
+
 def test_strict_gate_raises(spark, awkward_dir):
     with pytest.raises(ChecksFailedError, match="invalid_event_type"):
         queries.invalid_row_gate(spark, awkward_dir, strict=True)
