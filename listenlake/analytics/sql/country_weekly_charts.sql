@@ -9,8 +9,9 @@ WITH audiences AS (
 charts AS (
     SELECT
         week_start, country,
-        row_number() OVER (PARTITION BY week_start, country ORDER BY listeners DESC, episode_id)::INT
-            AS rank,
+        row_number() OVER (
+            PARTITION BY week_start, country ORDER BY listeners DESC, episode_id
+        )::INT AS rank,
         episode_id, listeners
     FROM audiences
     QUALIFY rank <= 10

@@ -24,7 +24,7 @@ from listenlake.quality.audits import invalid_row_gate
 from listenlake.quality.suite import ChecksFailedError, run_checks
 from listenlake.registry import QUERIES
 from listenlake.session import build_session
-from listenlake.sources.exports import EXPORTS, export_marts, unload
+from listenlake.sources.exports import unload
 from listenlake.sources.inputs import PRODUCER_RECORDS
 from listenlake.sources.location import Location
 from listenlake.streaming import feeds, figures
@@ -158,8 +158,7 @@ def gate(spark: SparkSession, args: Namespace) -> None:
 @command("warehouse", "--exports", "--incremental")
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write both KPI marts as CSV."""
-    warehouse = _warehouse(spark, args)
-    export_marts({name: warehouse.mart(name) for name in EXPORTS}, Location(spark, args.exports))
+    _warehouse(spark, args).export(Location(spark, args.exports))
 
 
 @command("warehouse", "mart", "--where", "--by", "--target", "--incremental")
@@ -243,6 +242,12 @@ def stream_flow(spark: SparkSession, args: Namespace) -> None:
     _show(flow.read())
 
 
+@command("warehouse", "feed", "--first", "--last")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files in a range of days of a stopped feed's fact."""
+    feeds.FactFeed(_stream_folder(spark, args, args.feed)).fact.compact(args.first, args.last)
+
+
 @command("warehouse", "statement", "--incremental", "--save")
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Query a built warehouse."""

@@ -1,5 +1,7 @@
 """Small expressions that several models share."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def total(column: str) -> Column:
     return F.sum(F.coalesce(column, F.lit(0)))
 
 
+def exact(threshold: float) -> Column:
+    """A decimal literal, so that a count right at a threshold is not pushed over it by rounding."""
+    return F.lit(Decimal(str(threshold)))
+
+
 def rounded_rate(part: Column, whole: Column) -> Column:
     """A ratio of two counts to three decimals, exact halves up; null if the whole is 0.
 

@@ -32,7 +32,7 @@ class LoadProgress:
         """Call `update(events, token)` for the rows loaded since the last run and before `before`.
 
         Without `before`, that is all of them. The events are staged, stored and carry `loaded_at`.
-        A cut-off must lie in the past: rows that turn up later with an earlier load time are missed.
+        All loads before a cut-off must be complete, since no later run looks there again.
         """
         cutoffs = sorted(int(marker.name) for marker in (self._folder / "started").glob("*"))
         cutoff = _after_last_load(raw) if before is None else epoch_micros(before)

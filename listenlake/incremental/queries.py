@@ -88,7 +88,7 @@ def backfill_fact_days(
     cutoff: date = date(2025, 6, 15),
     out: str | None = None,
 ) -> DataFrame:
-    """Rebuild some days of a fact last loaded at `cutoff`; give each day's size before and after."""
+    """Rebuild some days of a fact last loaded at `cutoff`, and compare each day's size."""
     data = Dataset(spark, data_dir)
     fact = _stored_fact(loaded_between(data.raw_events, before=cutoff), out)
     before = materialize(fact.read().groupBy("event_date").agg(F.count("*").alias("events_before")))
@@ -158,6 +158,15 @@ def episodes_history_snapshot(
     return table.read()
 
 
+def dim_users_upsert(
+    spark: SparkSession, data_dir: str, cutoff: date = FIRST_MERGED_NIGHT, out: str | None = None
+) -> DataFrame:
+    """Every user ever extracted, with their latest attributes and when they were seen."""
+    table = history.LatestDimension(output_folder(spark, out) / "latest_users", history.USERS)
+    _apply_nightly(table, read_input(spark, data_dir, "user_extracts"), cutoff)
+    return table.with_presence()
+
+
 def dim_episodes_upsert(
     spark: SparkSession, data_dir: str, cutoff: date = FIRST_MERGED_NIGHT, out: str | None = None
 ) -> DataFrame:
@@ -172,6 +181,11 @@ def user_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.change_feed(read_input(spark, data_dir, "user_extracts"), history.USERS)
 
 
+def episode_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts, updates and deletes between successive extracts of the episodes file."""
+    return history.change_feed(read_input(spark, data_dir, "episode_extracts"), history.EPISODES)
+
+
 def _stored_fact(raw: DataFrame, out: str | None) -> DailyFact:
     fact = DailyFact(output_folder(raw.sparkSession, out) / "fact_by_day")
     fact.rebuild(stg_user_events(raw))

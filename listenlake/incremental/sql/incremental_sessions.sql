@@ -14,7 +14,8 @@ first_table AS (
     ASOF JOIN (
         SELECT
             *,
-            md5(user_id || '-' || rank() OVER (PARTITION BY user_id ORDER BY event_ts)) AS session_id
+            md5(user_id || '-' || rank() OVER (PARTITION BY user_id ORDER BY event_ts))
+                AS session_id
         FROM openings
     ) USING (user_id, event_ts)
     GROUP BY ALL

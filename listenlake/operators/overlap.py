@@ -1,10 +1,9 @@
 """An exact join of sets that overlap strongly."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listenlake.functions.common import exact
 from listenlake.operators.joins import lookup
 from listenlake.sources.scratch import materialize
 
@@ -23,7 +22,7 @@ def similar_sets(
     prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning"
     (2006). Held-back members are counted afterwards, for just the pairs that they could help.
     """
-    threshold = F.lit(Decimal(str(min_jaccard)))
+    threshold = exact(min_jaccard)
     members = materialize(_hold_back(memberships, min_shared, threshold, common_above))
     size_a, size_b = F.col("size_a"), F.col("size_b")
 

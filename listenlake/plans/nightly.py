@@ -29,8 +29,8 @@ class IncompleteLoadError(RuntimeError):
 class IncrementalWarehouse(Warehouse):
     """A warehouse whose event models follow the raw table load by load, under `incremental/`.
 
-    Parsed rows are stored too, so that each payload is parsed once in its life and the checks of the
-    staging models scan typed columns.
+    Parsed rows are stored too, so that each payload is parsed once in its life and the checks of
+    the staging models scan typed columns.
     """
 
     def __init__(self, root: Location):

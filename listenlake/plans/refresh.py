@@ -13,7 +13,7 @@ from listenlake.plans.observability import record_build
 from listenlake.plans.warehouse import RAW_TABLES, Warehouse
 from listenlake.quality.suite import ChecksFailedError
 from listenlake.sources.event_files import LoadReport
-from listenlake.sources.exports import EXPORTS, export_marts
+from listenlake.sources.exports import EXPORTS
 from listenlake.sources.inputs import literal_rows
 from listenlake.sources.landing import list_files
 from listenlake.sources.location import Location
@@ -47,12 +47,30 @@ class Refresh:
 
     def run_task(self, task: str) -> None:
         """Do one task, unless this run has finished it."""
-        if task not in TASKS:
-            raise ValueError(f"The tasks are {TASKS}, not {task!r}")
-        if not self.finished(task):
-            logger.info("Run %s: starting %s", self.run_id, task)
-            getattr(self, f"_{task}")()
-            self._marker(task).touch()
+        if self.finished(task):
+            return
+        logger.info("Run %s: starting %s", self.run_id, task)
+        warehouse = self.warehouse
+        match task:
+            case "truncate":
+                # A mistyped path must not cost the warehouse its raw data.
+                for source in (self.events, self.users_csv, self.episodes_csv):
+                    source.require()
+                warehouse.truncate_raw()
+            case "load_csv":
+                warehouse.load_reference_files(self.users_csv, self.episodes_csv)
+            case "load_events":
+                files = list_files(self.events)
+                warehouse.raw_events.load_once(files, self.files_per_load, self.on_load)
+            case "build_and_test":
+                build_and_test(warehouse).checks.raise_if_failed()
+            case "record_checks":
+                record_build(warehouse, Build.last(warehouse))
+            case "export":
+                warehouse.export(self.exports)
+            case _:
+                raise ValueError(f"The tasks are {TASKS}, not {task!r}")
+        self._marker(task).touch()
 
     def finished(self, task: str) -> bool:
         return self._marker(task).exists()
@@ -72,28 +90,6 @@ class Refresh:
         schema = "stage string, name string, row_count bigint, status string"
         return literal_rows(self.warehouse.spark, rows, schema)
 
-    def _truncate(self) -> None:
-        # A mistyped path must not cost the warehouse its raw data.
-        for source in (self.events, self.users_csv, self.episodes_csv):
-            source.require()
-        self.warehouse.truncate_raw()
-
-    def _load_csv(self) -> None:
-        self.warehouse.load_reference_files(self.users_csv, self.episodes_csv)
-
-    def _load_events(self) -> None:
-        files = list_files(self.events)
-        self.warehouse.raw_events.load_once(files, self.files_per_load, self.on_load)
-
-    def _build_and_test(self) -> None:
-        build_and_test(self.warehouse).checks.raise_if_failed()
-
-    def _record_checks(self) -> None:
-        record_build(self.warehouse, Build.last(self.warehouse))
-
-    def _export(self) -> None:
-        export_marts({name: self.warehouse.mart(name) for name in EXPORTS}, self.exports)
-
     def _marker(self, task: str) -> Location:
         return self.warehouse.root / "refreshes" / self.run_id / f"{task}.done"
 

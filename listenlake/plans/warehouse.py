@@ -9,6 +9,7 @@ from listenlake.models.staging import parse_events
 from listenlake.session import run_together
 from listenlake.sources.csv_files import read_text_csv
 from listenlake.sources.event_files import RawEventTable
+from listenlake.sources.exports import EXPORTS, export_marts
 from listenlake.sources.inputs import SCHEMAS, read_input, spread
 from listenlake.sources.location import Location
 from listenlake.sources.tables import Table, publish, truncate
@@ -67,6 +68,10 @@ class Warehouse:
         ]
         run_together(self.spark, loads)
 
+    def export(self, folder: Location) -> None:
+        """Write both KPI marts as CSV."""
+        export_marts({name: self.mart(name) for name in EXPORTS}, folder)
+
     def truncate_raw(self) -> None:
         """Empty the three raw tables, as far as they exist."""
         self.raw_events.truncate()

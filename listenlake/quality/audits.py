@@ -1,12 +1,11 @@
 """Audits that explain invalid, repeated and implausible events."""
 
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.functions.common import total
+from listenlake.functions.common import exact, total
 from listenlake.functions.times import clock_time
 from listenlake.models.staging import ISSUE_TYPES, event_key
 from listenlake.operators.joins import lookup
@@ -40,7 +39,7 @@ def invalid_row_gate(parsed: DataFrame, max_share: float = 0.01) -> Outcome:
         for reason in ISSUE_TYPES
     ]
     counts = parsed.agg(F.count("*").alias("raw_rows"), F.array(*per_reason).alias("reasons"))
-    limit = F.col("raw_rows") * F.lit(Decimal(str(max_share)))
+    limit = F.col("raw_rows") * exact(max_share)
     return Outcome.of(
         counts.select("raw_rows", F.inline("reasons")).select(
             "issue_type",

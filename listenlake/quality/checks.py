@@ -152,7 +152,10 @@ def check_report(models: Models, checks: Sequence[Check]) -> DataFrame:
     )
     listed = literal_rows(
         findings.sparkSession,
-        [(n, check.model, check.column, check.name, check.counts) for n, check in enumerate(checks)],
+        [
+            (number, check.model, check.column, check.name, check.counts)
+            for number, check in enumerate(checks)
+        ],
         "number int, model string, column_name string, check_name string, counts string",
     )
     failures = F.expr("coalesce(totals[counts], 0)")

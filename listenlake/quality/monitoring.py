@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listenlake.functions.common import exact
 from listenlake.functions.json_text import member_types, shape
 from listenlake.functions.times import epoch_micros, seconds_between, utc_clock_time, utc_date
 from listenlake.operators.joins import stack
@@ -39,6 +40,25 @@ def source_freshness(load_times: Mapping[str, DataFrame], as_of: date | datetime
     return latest.withColumn("age_seconds", age)
 
 
+def extract_completeness(extract_ids: Mapping[str, DataFrame], max_loss: float = 0.1) -> DataFrame:
+    """Flag the nightly extracts with more than a share of `max_loss` fewer ids than the one before.
+
+    Such a copy was probably cut short, and a change feed would take the missing ids for deletes.
+    Each source is given as two columns, the extract date and the id.
+    """
+    nights = stack(
+        ids.toDF("extract_date", "id")
+        .groupBy(F.lit(source).alias("source"), "extract_date")
+        .agg(F.count("*").alias("raw_rows"), F.count_distinct("id").alias("ids"))
+        for source, ids in extract_ids.items()
+    )
+    previous = F.lag("ids").over(Window.partitionBy("source").orderBy("extract_date"))
+    shrank = previous - F.col("ids") > previous * exact(max_loss)
+    return nights.withColumns(
+        {"previous_ids": previous, "cut_short": F.coalesce(shrank, F.lit(False))}
+    )
+
+
 def daily_volume_anomalies(raw: DataFrame, baseline_days: int = 14, sigmas: float = 3) -> DataFrame:
     """Compare each UTC day's loaded rows with the days before it. A day without loads counts as 0.
 

@@ -117,6 +117,14 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.daily_volume_anomalies(Dataset(spark, data_dir).table("raw_event_files"))
 
 
+def extract_completeness(spark: SparkSession, data_dir: str, max_loss: float = 0.1) -> DataFrame:
+    """The size of every nightly extract, with those that look cut short flagged."""
+    data = Dataset(spark, data_dir)
+    keys = {"user_extracts": "user_id", "episode_extracts": "episode_id"}
+    ids = {name: data.table(name).select("extract_date", key) for name, key in keys.items()}
+    return monitoring.extract_completeness(ids, max_loss)
+
+
 def source_freshness(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 8, 2)
 ) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.functions.common import exact
 from listenlake.functions.times import clock_hour, interval, utc_hour
 from listenlake.models.dimensions import with_country
 from listenlake.models.staging import ISSUE_TYPES, valid_events
@@ -106,7 +106,7 @@ class InvalidMonitor(EventFeed):
 
     def __init__(self, folder: Location, max_share: float = 0.1):
         super().__init__(folder)
-        self.max_share = Decimal(str(max_share))
+        self.max_share = max_share
         self.figures = KeyedTable(
             folder / "hourly_invalid",
             "hour_start timestamp, raw_rows bigint, invalid_rows bigint, invalid_share double, "
@@ -138,7 +138,7 @@ class InvalidMonitor(EventFeed):
                 "invalid_rows": invalid,
                 "invalid_share": invalid / F.col("raw_rows"),
                 "top_issue": F.when(invalid > 0, most_frequent["issue"]),
-                "alert": invalid > F.col("raw_rows") * F.lit(self.max_share),
+                "alert": invalid > F.col("raw_rows") * exact(self.max_share),
             }
         )
 

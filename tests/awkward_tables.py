@@ -63,7 +63,7 @@ FILE_PATHS = [
     "raw_events/20250804/a.JSONL", "raw_events/20250804/a.jsonl.tmp", "raw_events_old/a.jsonl",
     "replay/raw_events/a.jsonl", "_manifest.txt",
 ]
-NIGHTS = [date(2025, 6, 1), date(2025, 6, 15), date(2025, 7, 1), date(2025, 7, 31), date(2025, 8, 1)]
+NIGHTS = [date(2025, *day) for day in [(6, 1), (6, 15), (7, 1), (7, 31), (8, 1)]]
 
 _TEXT, _INSTANT = pa.string(), pa.timestamp("us", "UTC")
 _USER = dict.fromkeys(["user_id", "signup_date", "country"], _TEXT)
@@ -71,7 +71,9 @@ _EPISODE = dict.fromkeys(
     ["episode_id", "podcast_id", "title", "release_date", "duration_seconds"], _TEXT
 )
 COLUMNS = {
-    "raw_event_files": {"data": _TEXT, "source_file_loaded_at": _INSTANT, "source_file_name": _TEXT},
+    "raw_event_files": {
+        "data": _TEXT, "source_file_loaded_at": _INSTANT, "source_file_name": _TEXT,
+    },
     "landing_lines": {
         "file_path": _TEXT, "line_no": pa.int64(), "line": _TEXT, "arrived_at": _INSTANT,
     },
@@ -139,8 +141,9 @@ def _tables(seed: int) -> dict[str, list[tuple]]:
     ]
     return {
         "raw_event_files": [
-            (text, near((5, 2), (6, 1), (6, 15), (7, 1), (7, 25), (8, 1)), pick(["a", "B", "é", ""]))
+            (text, loaded_at, pick(["", "B", "é", f"month-{loaded_at.month}"]))
             for text in payloads(seed)
+            for loaded_at in [near((5, 2), (6, 1), (6, 15), (7, 1), (7, 25), (8, 1))]
         ],
         "landing_lines": [
             (path, number, text, arrivals[path])

@@ -14,6 +14,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # Off UTC by hours and minutes, with daylight saving: no result may depend on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -30,8 +30,9 @@ def is_strict_json(text: str) -> bool:
 def test_is_json_agrees_with_a_strict_parser(spark):
     chance = random.Random(1)
     texts = [*NOT_JSON, *ODD_PAYLOADS, "NaN", "-Infinity", '1,"closed":true}', "1]}", "[1,]", "1."]
+    originals = ['{"a":[1,-2.5e3,{"b":null}],"c":"x\\n\\u00e9"}', "10", "true"]
     for _ in range(5_000):
-        letters = list(chance.choice(['{"a":[1,-2.5e3,{"b":null}],"c":"x\\n\\u00e9"}', "10", "true"]))
+        letters = list(chance.choice(originals))
         for _ in range(chance.randint(1, 2)):
             place = chance.randrange(len(letters) + 1)
             letters[place : place + chance.randint(0, 1)] = chance.choice('{}[],:"\'\\ \t01.e-+/x')

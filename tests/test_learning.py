@@ -55,9 +55,10 @@ def test_without_history_churn_is_a_coin_toss(spark):
 
 def test_completion_is_predicted(spark, sample_dir):
     scores = queries.completion_model(spark, sample_dir).toArrow()
+    engagement = rows(expected("episode_engagement", sample_dir))
     assert rows(scores.drop_columns("completion_probability")) == [
         (episode, user, completed)
-        for episode, user, _, start, _, completed in rows(expected("episode_engagement", sample_dir))
+        for episode, user, _, start, _, completed in engagement
         if start.date() >= CUTOFF
     ]
     table = scores.to_pandas()
@@ -67,10 +68,13 @@ def test_completion_is_predicted(spark, sample_dir):
 
 def test_completion_scores_ignore_later_completes(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
-    seeing, blind = (
-        [row[-1] for row in rows(completion_scores(episode_engagement(fact), data.episodes, CUTOFF))]
-        for fact in (data.fact, data.fact.where(is_past() | (F.col("event_type") == "play")))
-    )
+
+    def probabilities(fact) -> list[float]:
+        scores = completion_scores(episode_engagement(fact), data.episodes, CUTOFF)
+        return [row[-1] for row in rows(scores)]
+
+    seeing = probabilities(data.fact)
+    blind = probabilities(data.fact.where(is_past() | (F.col("event_type") == "play")))
     assert len(set(seeing)) > 1
     assert None not in seeing
     assert seeing == pytest.approx(blind)
@@ -127,7 +131,8 @@ def test_segments_are_close_to_the_best_split(spark, sample_dir):
     result = queries.listener_segments(spark, sample_dir).toArrow()
     assert_same(result.drop_columns("segment"), expected("listening_habits", sample_dir))
     habits = result.select(segments.FEATURES).to_pandas().to_numpy()
-    points, labels = (habits - habits.mean(axis=0)) / habits.std(axis=0), np.array(result["segment"])
+    points = (habits - habits.mean(axis=0)) / habits.std(axis=0)
+    labels = np.array(result["segment"])
     distances = squared_distances(points, labels)
     assert set(labels) == {0, 1, 2, 3}
     assert (distances.argmin(axis=1) == labels).mean() >= 0.98

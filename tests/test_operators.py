@@ -29,7 +29,7 @@ def test_first_per_key_sorts_by_code_point_with_nulls_last(spark):
 
 
 def test_exact_percentiles(spark, chance):
-    table = [(chance.choice(KEYS), chance.randint(-50, 50), chance.randint(1, 4)) for _ in range(300)]
+    table = [(chance.choice(KEYS), chance.randint(-50, 50), 1 + n % 4) for n in range(300)]
     values = defaultdict(list)
     for key, value, frequency in table:
         values[key] += [value] * frequency

@@ -57,12 +57,14 @@ def test_payloads_are_parsed_once_and_work_stays_spread(session, sample_dir, pla
 
 
 def test_scans_read_only_what_they_need(spark, sample_dir, plan):
-    assert "ReadSchema: struct<data:string>" in plan(QUERIES["stg_user_events"](spark, sample_dir))
+    payload_and_row_number = "ReadSchema: struct<data:string,_tmp_metadata_row_index:bigint>"
+    assert payload_and_row_number in plan(QUERIES["stg_user_events"](spark, sample_dir))
     assert "data:string" not in plan(QUERIES["daily_volume_anomalies"](spark, sample_dir))
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan):
-    assert re.search("WindowGroupLimit .* Partial", plan(QUERIES["seek_hotspots"](spark, sample_dir)))
+    hotspots = QUERIES["seek_hotspots"](spark, sample_dir)
+    assert re.search("WindowGroupLimit .* Partial", plan(hotspots))
 
 
 @pytest.mark.parametrize("as_of", [False, True])
