@@ -8,7 +8,8 @@ from listenlake.analytics import audiences, engagement, extended, flows, listene
 from listenlake.incremental.history import EPISODES, USERS, versions
 from listenlake.models.dataset import Dataset
 from listenlake.models.dimensions import star_join
-from listenlake.models.marts import distinct_events, mart_top_episodes
+from listenlake.models.marts import distinct_events
+from listenlake.models.staging import mentioning
 from listenlake.sources.scratch import materialize, output_folder
 from listenlake.sources.tables import publish
 
@@ -25,13 +26,13 @@ def episode_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_episodes_by_rate(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The episodes with the highest completion rate."""
-    return engagement.top_episodes_by_rate(mart_top_episodes(Dataset(spark, data_dir).events), k)
+    return engagement.top_episodes_by_rate(Dataset(spark, data_dir).top_episodes, k)
 
 
 def top_completed_episodes(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The episodes that the most listeners completed."""
     data = Dataset(spark, data_dir)
-    return engagement.top_completed_episodes(mart_top_episodes(data.events), data.episodes, k)
+    return engagement.top_completed_episodes(data.top_episodes, data.episodes, k)
 
 
 def podcast_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 def signup_activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each signup cohort gets in its first 30 days."""
     data = Dataset(spark, data_dir)
-    return listeners.signup_activation_funnel(data.events, data.users)
+    return listeners.signup_activation_funnel(data.events_of("play", "complete"), data.users)
 
 
 def session_gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +107,15 @@ def device_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad's impressions, reach and frequency per show."""
-    return extended.ad_delivery(extend_events(spark, data_dir), Dataset(spark, data_dir).episodes)
+    data = Dataset(spark, data_dir)
+    raw = mentioning(data.raw_events, "play", extended.AD_IMPRESSION)
+    return extended.ad_delivery(extended.extended_events(raw), data.episodes)
 
 
 def seek_hotspots(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The minutes of each episode that most listeners jump to."""
-    return extended.seek_hotspots(extend_events(spark, data_dir), k)
+    raw = mentioning(Dataset(spark, data_dir).raw_events, "seek")
+    return extended.seek_hotspots(extended.extended_events(raw), k)
 
 
 def events_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +140,7 @@ def episode_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_podcast_reach(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a small summary per show and day, and estimate each show's reach from those."""
-    data = Dataset(spark, data_dir)
-    summaries = audiences.daily_reach_summaries(audiences.show_plays(data.events, data.episodes))
+    summaries = audiences.daily_reach_summaries(_show_plays(Dataset(spark, data_dir)))
     return audiences.podcast_reach(publish(summaries, output_folder(spark, out) / "daily_reach"))
 
 
@@ -149,8 +152,7 @@ def approx_session_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def podcast_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of shows with largely the same audience."""
-    data = Dataset(spark, data_dir)
-    return audiences.podcast_audience_overlap(audiences.show_plays(data.events, data.episodes))
+    return audiences.podcast_audience_overlap(_show_plays(Dataset(spark, data_dir)))
 
 
 def events_with_dimensions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +168,7 @@ def country_listening_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     users = versions(USERS.reduce(data.table("user_extracts")), USERS)
     return point_in_time.country_listening(data.fact_of("play"), users)
+
+
+def _show_plays(data: Dataset) -> DataFrame:
+    return audiences.show_plays(data.events_of("play"), data.episodes)

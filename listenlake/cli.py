@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job. The exit status is 1 if data checks fail."""
+"""One subcommand per job. The exit status is 1 if data checks fail, and 2 for unusable input."""
 
 import argparse
 import inspect
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from listenlake.incremental.history import EPISODES, USERS, DimensionHistory
 from listenlake.models.catalog import MART_NAMES
 from listenlake.models.dimensions import chosen_rows
-from listenlake.models.staging import stg_user_events, stg_users
+from listenlake.models.staging import stg_users
 from listenlake.plans.build import build_and_test
 from listenlake.plans.nightly import IncrementalWarehouse, nightly_run
 from listenlake.plans.refresh import TASKS, Refresh
@@ -24,6 +24,8 @@ from listenlake.quality.audits import invalid_row_gate
 from listenlake.quality.suite import ChecksFailedError, run_checks
 from listenlake.registry import QUERIES
 from listenlake.session import build_session
+from listenlake.sources.csv_files import MissingColumnsError
+from listenlake.sources.event_files import MalformedLineError
 from listenlake.sources.exports import unload
 from listenlake.sources.inputs import PRODUCER_RECORDS
 from listenlake.sources.location import Location
@@ -68,6 +70,7 @@ OPTIONS = {
     "--cutoff": {"type": datetime.fromisoformat, "help": "UTC unless it has a zone; default: now"},
     "--strict": {"action": "store_true", "help": "fail on a line that is not JSON"},
     "--incremental": {"action": "store_true", "help": "use the tables of the nightly run"},
+    "--rebuild": {"action": "store_true", "help": "start again from the whole raw table"},
     "--max-share": {"type": float, "default": 0.01, "help": "the limit for each reason"},
     "--run-id": {"help": "resume the run with this id, or start it"},
     "--task": {"choices": TASKS, "help": "do only this task"},
@@ -98,6 +101,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ChecksFailedError as failure:
         print(failure, file=sys.stderr)
         return 1
+    except (FileNotFoundError, FileExistsError, MalformedLineError, MissingColumnsError) as error:
+        print(f"{type(error).__name__}: {error}", file=sys.stderr)
+        return 2
     return 0
 
 
@@ -181,10 +187,12 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         _show(job.summary())
 
 
-@command("warehouse", "--landing", "--exports", "--cutoff")
+@command("warehouse", "--landing", "--exports", "--cutoff", "--rebuild")
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Ingest new files and update the models from them. Failing checks are only recorded."""
     warehouse = IncrementalWarehouse(Location(spark, args.warehouse))
+    if args.rebuild:
+        warehouse.reset()
     landing, exports = Location(spark, args.landing), Location(spark, args.exports)
     _show(nightly_run(warehouse, landing, args.cutoff or datetime.now(UTC), exports).report)
 
@@ -193,7 +201,7 @@ def nightly(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a range of days of the nightly run's fact from the raw table."""
     warehouse = IncrementalWarehouse(Location(spark, args.warehouse))
-    warehouse.fact.backfill(stg_user_events(warehouse.raw_events.read()), args.first, args.last)
+    warehouse.fact.backfill(warehouse.raw_events.read(), args.first, args.last)
 
 
 @command("warehouse", "dimension", "--extract", "--date")

@@ -31,6 +31,15 @@ def is_json(text: Column) -> Column:
     return F.coalesce(closed & (F.json_array_length(element) == 1), F.lit(False))
 
 
+def may_hold_string(document: Column, prefixes: Sequence[str]) -> Column:
+    """False only if no string in the document starts with one of the prefixes.
+
+    A search of the text costs a fraction of a parse, so it pays to filter by it first (Palkar et
+    al., "Filter Before You Parse", 2018). A document with an escape could spell anything.
+    """
+    return reduce(or_, map(document.contains, [*(f'"{prefix}' for prefix in prefixes), "\\"]))
+
+
 def text_fields(document: Column, names: Sequence[str], verbatim: Sequence[str]) -> Column:
     """Select the named top-level keys as text columns, parsing each document once.
 

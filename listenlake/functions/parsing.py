@@ -6,9 +6,10 @@ Spark's own casts are more lenient: they read `2025` as a date and `12.5` as an
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE = r"\d\d\d\d-\d\d-\d\d"
-_DATE_TIME = _DATE + r"T\d\d:\d\d:\d\d"
-_OFFSET = r"([+-])(\d\d)(?::?(\d\d))?"
+# The ISO 8601 shapes of a date, of the start of an event's timestamp, and of a zone offset.
+_DATE = r"\d{4}-\d{2}-\d{2}"
+_DATE_TIME = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}"
+_OFFSET = r"([+-])(\d{2})(?::?(\d{2}))?"
 _NOT_YEAR_ZERO = "(?!0000)"
 
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.models.marts import distinct_events, longest_copy_first
-from listenlake.models.staging import EVENT_COLUMNS
+from listenlake.models.staging import EVENT_COLUMNS, mentioning, stg_user_events
 from listenlake.operators.joins import not_stored_yet
 from listenlake.operators.ranking import first_per_key
 from listenlake.sources.inputs import literal_rows
@@ -60,8 +61,9 @@ class DailyFact(PartitionedTable):
         self.rewrite(days, lambda stored: distinct_events(stored.union(batch)))
         return days
 
-    def backfill(self, events: DataFrame, first: date, last: date) -> None:
-        """Replace a range of days by those days' share of `events`."""
+    def backfill(self, raw: DataFrame, first: date, last: date) -> None:
+        """Rebuild a range of days from the raw event table, whenever their rows were loaded."""
+        events = stg_user_events(mentioning(raw, commonprefix([str(first), str(last)])))
         in_range = _dated(events).where(F.col("event_date").between(first, last))
         self.rewrite(days_from(first, last), lambda stored: distinct_events(in_range))
 

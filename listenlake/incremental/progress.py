@@ -34,22 +34,34 @@ class LoadProgress:
         Without `before`, that is all of them. The events are staged, stored and carry `loaded_at`.
         All loads before a cut-off must be complete, since no later run looks there again.
         """
-        cutoffs = sorted(int(marker.name) for marker in (self._folder / "started").glob("*"))
-        cutoff = _after_last_load(raw) if before is None else epoch_micros(before)
-        if cutoff is not None and (not cutoffs or cutoff > cutoffs[-1]):
-            (self._folder / "started" / str(cutoff)).touch()
+        cutoffs = self._noted("started")
+        reached = max(cutoffs, default=None)
+        if before is None:
+            latest = F.unix_micros(F.max("source_file_loaded_at"))
+            cutoff = _loads(raw, reached, None).agg(latest + 1).first()[0]
+        else:
+            cutoff = epoch_micros(before)
+        if cutoff is not None and (reached is None or cutoff > reached):
+            self._note("started", cutoff)
             cutoffs.append(cutoff)
-        done = {int(marker.name) for marker in (self._folder / "done").glob("*")}
+
+        done = self._noted("done")
+        loaded_at = F.col("source_file_loaded_at").alias("loaded_at")
         for start, end in pairwise([None, *cutoffs]):
-            if end in done:
-                continue
-            since = None if start is None else from_epoch_micros(start)
-            rows = spread(loaded_between(raw, since, from_epoch_micros(end)))
-            staged = stg_user_events(rows, [F.col("source_file_loaded_at").alias("loaded_at")])
-            with materialized(staged) as events:
-                update(events, f"before-{end}")
-            (self._folder / "done" / str(end)).touch()
-
-
-def _after_last_load(raw: DataFrame) -> int | None:
-    return raw.agg(F.unix_micros(F.max("source_file_loaded_at")) + 1).first()[0]
+            if end not in done:
+                staged = stg_user_events(spread(_loads(raw, start, end)), [loaded_at])
+                with materialized(staged) as events:
+                    update(events, f"before-{end}")
+                self._note("done", end)
+
+    def _note(self, state: str, cutoff: int) -> None:
+        (self._folder / state / str(cutoff)).touch()
+
+    def _noted(self, state: str) -> list[int]:
+        return sorted(int(marker.name) for marker in (self._folder / state).glob("*"))
+
+
+def _loads(raw: DataFrame, start: int | None, end: int | None) -> DataFrame:
+    """The rows between two cut-offs, given in microseconds."""
+    bounds = (None if micros is None else from_epoch_micros(micros) for micros in (start, end))
+    return loaded_between(raw, *bounds)

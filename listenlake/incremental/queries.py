@@ -20,7 +20,7 @@ from listenlake.incremental.progress import LoadProgress
 from listenlake.incremental.sessions import NumberedSessions
 from listenlake.models.dataset import Dataset
 from listenlake.models.sessions import SESSION_COLUMNS
-from listenlake.models.staging import stg_user_events
+from listenlake.models.staging import mentioning, stg_user_events
 from listenlake.sources.inputs import loaded_between, read_input
 from listenlake.sources.scratch import materialize, materialized, output_folder
 
@@ -89,10 +89,10 @@ def backfill_fact_days(
     out: str | None = None,
 ) -> DataFrame:
     """Rebuild some days of a fact last loaded at `cutoff`, and compare each day's size."""
-    data = Dataset(spark, data_dir)
-    fact = _stored_fact(loaded_between(data.raw_events, before=cutoff), out)
+    raw = Dataset(spark, data_dir).raw_events
+    fact = _stored_fact(loaded_between(raw, before=cutoff), out)
     before = materialize(fact.read().groupBy("event_date").agg(F.count("*").alias("events_before")))
-    fact.backfill(data.events, first, last)
+    fact.backfill(raw, first, last)
     by_day = fact.read().groupBy("event_date")
     after = by_day.agg(
         F.count("*").alias("events_after"), total("duration").alias("duration_after")
@@ -123,7 +123,7 @@ def incremental_top_episodes(
 ) -> DataFrame:
     """Update the episode mart with the rows loaded from `cutoff` on, and give each one's gains."""
     folder = output_folder(spark, out)
-    raw = read_input(spark, data_dir, "raw_event_files")
+    raw = mentioning(read_input(spark, data_dir, "raw_event_files"), "play", "complete")
     mart = EpisodeMart(folder / "top_episodes")
     progress = LoadProgress(folder / "top_episodes_progress")
     progress.advance(raw, mart.add_events, cutoff)

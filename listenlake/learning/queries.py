@@ -31,7 +31,7 @@ def episode_recommendations(
 ) -> DataFrame:
     """Unheard episodes for every listener, learned from the plays before the cut-off."""
     data = Dataset(spark, data_dir)
-    return recommend_episodes(data.events, data.episodes, cutoff, k)
+    return recommend_episodes(data.events_of("play"), data.episodes, cutoff, k)
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listenlake.models import staging
 from listenlake.models.dimensions import chosen_rows
-from listenlake.models.marts import distinct_events
+from listenlake.models.marts import distinct_events, mart_top_episodes
 from listenlake.models.sessions import int_user_sessions
 from listenlake.sources.inputs import read_input, spread
 
@@ -40,14 +40,23 @@ class Dataset:
         """Distinct events, under staging column names."""
         return distinct_events(self.events)
 
+    def events_of(self, *event_types: str) -> DataFrame:
+        """The valid events of some types. Most other payloads are never parsed."""
+        candidates = staging.stg_user_events(staging.mentioning(self.raw_events, *event_types))
+        return candidates.where(F.col("event_type").isin(*event_types))
+
     def fact_of(self, *event_types: str) -> DataFrame:
-        """The fact's events of some types. Copies share their type, so others skip the shuffle."""
-        return distinct_events(self.events.where(F.col("event_type").isin(*event_types)))
+        """The distinct events of some types."""
+        return distinct_events(self.events_of(*event_types))
 
     @property
     def sessions(self) -> DataFrame:
         return int_user_sessions(self.events)
 
+    @property
+    def top_episodes(self) -> DataFrame:
+        return mart_top_episodes(self.events_of("play", "complete"))
+
     @property
     def staged_users(self) -> DataFrame:
         return staging.stg_users(self.table("raw_users"))

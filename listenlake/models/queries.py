@@ -56,7 +56,7 @@ def fact_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_top_episodes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store and return each episode's players, completers and completion rate."""
-    mart = marts.mart_top_episodes(Dataset(spark, data_dir).events)
+    mart = Dataset(spark, data_dir).top_episodes
     return publish(mart, output_folder(spark, out) / "mart_top_episodes")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listenlake.functions import parsing
 from listenlake.functions.common import evaluated_once, surrogate_key
-from listenlake.functions.json_text import text_fields
+from listenlake.functions.json_text import may_hold_string, text_fields
 
 # The keys that every payload should have, and the event types that the warehouse accepts.
 PAYLOAD_FIELDS = ("user_id", "episode_id", "timestamp", "event_type", "duration")
@@ -39,6 +39,11 @@ FIELD_READERS: Mapping[str, Callable[[Column], Column]] = {
 }
 
 
+def mentioning(raw: DataFrame, *prefixes: str) -> DataFrame:
+    """Skip, without parsing them, raw rows in which no value starts with one of the prefixes."""
+    return raw.where(may_hold_string(F.col("data"), prefixes))
+
+
 def parse_events(
     raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES, extra_fields: Sequence[str] = ()
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from listenlake.sources.exports import export_marts
 from listenlake.sources.inputs import spread
 from listenlake.sources.landing import EVENT_FILES, EVENT_FOLDER, list_files
 from listenlake.sources.location import Location
-from listenlake.sources.tables import LogTable
+from listenlake.sources.tables import LogTable, truncate
 
 
 class IncompleteLoadError(RuntimeError):
@@ -35,7 +35,7 @@ class IncrementalWarehouse(Warehouse):
 
     def __init__(self, root: Location):
         super().__init__(root)
-        folder = root / "incremental"
+        self._folder = folder = root / "incremental"
         self.parsed = LogTable(folder / "parsed_events", staging.PARSED_EVENTS)
         self.fact = DailyFact(folder / "fact")
         self.sessions = NumberedSessions(folder / "sessions")
@@ -75,6 +75,10 @@ class IncrementalWarehouse(Warehouse):
             self.parsed.append(staging.without_valid_payloads(parsed), loads[0])
             self._apply(loads[0], first=latest is None)
 
+    def reset(self) -> None:
+        """Empty the incremental models, so that the next `catch_up` builds them anew."""
+        truncate(self._folder)
+
     def _loads_after(self, token: str | None) -> list[str]:
         """The tokens of the raw table's later loads, newest first."""
         later = []
@@ -85,7 +89,7 @@ class IncrementalWarehouse(Warehouse):
         if token is not None:
             raise RuntimeError(
                 f"The raw events in {self.root.path} were reloaded since the last incremental run; "
-                "start the incremental models in a new folder"
+                "the incremental models must be reset and rebuilt"
             )
         return later
 

@@ -45,7 +45,7 @@ class RawEventTable(LogTable):
             Location(self.spark, f"{stem}_rejected"),
             "line string, path string, source_file_loaded_at timestamp, source_file_name string",
         )
-        self.files = LogTable(Location(self.spark, f"{stem}_files"), "path string")
+        self.files = LogTable(Location(self.spark, f"{stem}_loads"), "path string")
 
     def load(self, source: Location, strict: bool = False) -> LoadReport:
         """Append a file, or all files in a folder, even those that were loaded before."""

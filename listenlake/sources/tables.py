@@ -109,7 +109,7 @@ class PartitionedTable(Table):
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows. Rebalancing splits a large partition over many tasks."""
-        return rows.to(parse_schema(self.schema)).hint("rebalance", self.partition)
+        return rows.to(parse_schema(self.schema)).hint("rebalance", F.col(self.partition))
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.sortWithinPartitions(self.partition, *self.sort).write

@@ -49,6 +49,8 @@ ODD_PAYLOADS = [
     payload(context={"user_id": "nested", "duration": 1.5}, tags=["a", {"b": None}]),
     payload()[:-1] + ', "event_type": "pause", "user_id": null}',
     payload(kind=None)[:-1] + ', "event_type" : "seek", "\\u0064uration":\t5, "": 0, "Device": 1}',
+    payload(user="escaped", time="2025-06-20T10:00:00").replace("pl", "\\u0070l"),
+    payload(time="2025-06-21T10:00:00", kind="complete").replace("-06", "\\u002d06"),
     f"  {payload(debug='x' * 50_000)} ",
 ]
 NOT_JSON = [

@@ -13,7 +13,16 @@ from listenlake.incremental.sessions import NumberedSessions, TimedSessions
 from listenlake.models.sessions import SESSION_COLUMNS, int_user_sessions
 from listenlake.sources.inputs import RAW_EVENTS, literal_rows, read_input
 from listenlake.sources.tables import KeyedTable
-from tests.support import assert_same, data_files, expected, payload, rows, staged, stopped_at
+from tests.support import (
+    assert_same,
+    data_files,
+    expected,
+    payload,
+    raw_rows,
+    rows,
+    staged,
+    stopped_at,
+)
 
 
 def on(day: int, time: str = "10:00", **fields) -> str:
@@ -46,7 +55,7 @@ def test_appends_never_change_stored_files_and_can_be_compacted(spark, folder):
 def test_backfill_replaces_its_range_even_by_nothing(spark, folder):
     fact = DailyFact(folder / "fact")
     fact.rebuild(staged(spark, [on(day, duration=day) for day in (1, 2, 3)]))
-    corrected = staged(spark, [on(1, duration=10), on(2, duration=0), on(5, duration=50)])
+    corrected = raw_rows(spark, [on(1, duration=10), on(2, duration=0), on(5, duration=50)])
     fact.backfill(corrected, date(2025, 3, 2), date(2025, 3, 4))
     assert rows(fact.read().select(F.day("event_date"), "duration")) == [(1, 1), (2, 0)]
     with pytest.raises(ValueError, match="before it starts"):

@@ -116,6 +116,9 @@ def test_nightly_run_counts_every_row_once_whatever_stops_it(folder, paths, deli
     warehouse.truncate_raw()
     with pytest.raises(RuntimeError, match="reloaded"):
         warehouse.catch_up()
+    warehouse.reset()
+    nightly_run(warehouse, landing, datetime(2025, 3, 3), exports)
+    assert exported_listeners(folder) == [("u", 1.0, 1, MARCH_1, MARCH_1)]
 
 
 def test_nightly_run_does_not_build_while_due_files_are_missing(folder, paths, deliver):
@@ -144,7 +147,10 @@ def test_command_line_from_files_to_sql(spark, tmp_path, deliver, capsys):
     assert run("load-csv ~/w --users ~/users.csv --episodes ~/episodes.csv") == 0
     assert run("load-events ~/w --events ~/landing") == 0
     assert "2 rows loaded, 0 blank, 1 set aside" in capsys.readouterr().out
+    assert run("load-events ~/w --events ~/landing --strict") == 2
     assert run("build ~/w") == 0
+    assert run("unload-slice ~/w dim_users --where true --target ~/slice --by", "Signup Date") == 0
+    assert (tmp_path / "slice" / "Signup Date=2024-01-01").is_dir()
     assert run("gate ~/w") == 1
     assert run("sql ~/w", "SELECT `Duration` FROM fact_user_events") == 0
     assert "4321" in capsys.readouterr().out

@@ -1,5 +1,7 @@
 """Every query with a SQL definition returns the same as that definition does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from listenlake.registry import QUERIES
@@ -18,9 +20,23 @@ WITHOUT_DEFINITION = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, started a few at a time: on small tables they are mostly planning."""
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_DEFINITION))
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_same(QUERIES[name](spark, data_dir), expected(name, data_dir))
+def test_query_matches_its_definition(results, data_dir, name):
+    assert_same(results[name].result(), expected(name, data_dir))
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_DEFINITION - {"observability_report"}))
