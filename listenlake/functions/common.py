@@ -1,7 +1,10 @@
 """Small expressions that several models share."""
 
+from collections.abc import Callable
 from decimal import Decimal
+from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +39,13 @@ def evaluated_once(*columns: Column) -> Column:
     times per row. It cannot push a filter through a generator.
     """
     return F.inline(F.array(F.struct(*columns)))
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember an expression that takes many calls into the JVM, for as long as its context."""
+
+    @cache
+    def build_in(context: SparkContext, *args: object) -> Column:
+        return build(*args)
+
+    return wraps(build)(lambda *args: build_in(SparkContext.getOrCreate(), *args))

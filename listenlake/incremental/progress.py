@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listenlake.functions.times import epoch_micros, from_epoch_micros
 from listenlake.models.staging import stg_user_events
-from listenlake.sources.inputs import loaded_between, spread
+from listenlake.sources.inputs import loaded_between, spread_loads
 from listenlake.sources.location import Location
 from listenlake.sources.scratch import materialized
 
@@ -38,7 +38,7 @@ class LoadProgress:
         reached = max(cutoffs, default=None)
         if before is None:
             latest = F.unix_micros(F.max("source_file_loaded_at"))
-            cutoff = _loads(raw, reached, None).agg(latest + 1).first()[0]
+            cutoff = loaded_between(raw, _moment(reached)).agg(latest + 1).first()[0]
         else:
             cutoff = epoch_micros(before)
         if cutoff is not None and (reached is None or cutoff > reached):
@@ -49,8 +49,8 @@ class LoadProgress:
         loaded_at = F.col("source_file_loaded_at").alias("loaded_at")
         for start, end in pairwise([None, *cutoffs]):
             if end not in done:
-                staged = stg_user_events(spread(_loads(raw, start, end)), [loaded_at])
-                with materialized(staged) as events:
+                rows = spread_loads(raw, _moment(start), _moment(end))
+                with materialized(stg_user_events(rows, [loaded_at])) as events:
                     update(events, f"before-{end}")
                 self._note("done", end)
 
@@ -61,7 +61,5 @@ class LoadProgress:
         return sorted(int(marker.name) for marker in (self._folder / state).glob("*"))
 
 
-def _loads(raw: DataFrame, start: int | None, end: int | None) -> DataFrame:
-    """The rows between two cut-offs, given in microseconds."""
-    bounds = (None if micros is None else from_epoch_micros(micros) for micros in (start, end))
-    return loaded_between(raw, *bounds)
+def _moment(cutoff: int | None) -> datetime | None:
+    return None if cutoff is None else from_epoch_micros(cutoff)

@@ -21,7 +21,7 @@ from listenlake.incremental.sessions import NumberedSessions
 from listenlake.models.dataset import Dataset
 from listenlake.models.sessions import SESSION_COLUMNS
 from listenlake.models.staging import mentioning, stg_user_events
-from listenlake.sources.inputs import loaded_between, read_input
+from listenlake.sources.inputs import read_input, spread_loads
 from listenlake.sources.scratch import materialize, materialized, output_folder
 
 FIRST_MERGED_NIGHT = date(2025, 7, 31)
@@ -72,9 +72,9 @@ def refresh_changed_days(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 7, 25), out: str | None = None
 ) -> DataFrame:
     """Upsert the rows loaded from `cutoff` on into the fact, and mark the days that it rewrote."""
-    raw = Dataset(spark, data_dir).raw_events
-    fact = _stored_fact(loaded_between(raw, before=cutoff), out)
-    with materialized(stg_user_events(loaded_between(raw, since=cutoff))) as events:
+    raw = read_input(spark, data_dir, "raw_event_files")
+    fact = _stored_fact(spread_loads(raw, before=cutoff), out)
+    with materialized(stg_user_events(spread_loads(raw, since=cutoff))) as events:
         days = fact.upsert(events)
     refreshed = F.col("event_date").isin([calendar_day(day) for day in days])
     return fact.read().withColumn("day_refreshed", refreshed)
@@ -89,10 +89,10 @@ def backfill_fact_days(
     out: str | None = None,
 ) -> DataFrame:
     """Rebuild some days of a fact last loaded at `cutoff`, and compare each day's size."""
-    raw = Dataset(spark, data_dir).raw_events
-    fact = _stored_fact(loaded_between(raw, before=cutoff), out)
+    raw = read_input(spark, data_dir, "raw_event_files")
+    fact = _stored_fact(spread_loads(raw, before=cutoff), out)
     before = materialize(fact.read().groupBy("event_date").agg(F.count("*").alias("events_before")))
-    fact.backfill(raw, first, last)
+    fact.backfill(spread_loads(raw), first, last)
     by_day = fact.read().groupBy("event_date")
     after = by_day.agg(
         F.count("*").alias("events_after"), total("duration").alias("duration_after")

@@ -1,13 +1,12 @@
 """Staging: raw payloads become valid, typed events or go to a quarantine with one reason."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions import parsing
-from listenlake.functions.common import evaluated_once, surrogate_key
+from listenlake.functions.common import built_once, evaluated_once, surrogate_key
 from listenlake.functions.json_text import may_hold_string, text_fields
 
 # The keys that every payload should have, and the event types that the warehouse accepts.
@@ -79,9 +78,8 @@ def valid_events(parsed: DataFrame, keep: Sequence[str | Column] = ()) -> DataFr
 
 def invalid_events(parsed: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
     """The parsed rows with an issue: the payload, its fields as written and the reason."""
-    return parsed.where(F.col("issue_type").isNotNull()).select(
-        "data", _fields(PAYLOAD_FIELDS, verbatim=PAYLOAD_FIELDS), "issue_type", *keep
-    )
+    invalid = parsed.where(F.col("issue_type").isNotNull())
+    return invalid.select("data", _fields(PAYLOAD_FIELDS, PAYLOAD_FIELDS), "issue_type", *keep)
 
 
 def without_valid_payloads(parsed: DataFrame) -> DataFrame:
@@ -140,13 +138,12 @@ def stg_episodes(raw_episodes: DataFrame) -> DataFrame:
     )
 
 
-# These three expressions take hundreds of calls into the JVM to build, and every job needs them.
-@cache
+@built_once
 def _fields(names: tuple[str, ...], verbatim: tuple[str, ...]) -> Column:
     return text_fields(F.col("data"), names, verbatim)
 
 
-@cache
+@built_once
 def _typed_fields() -> Column:
     return evaluated_once(
         parsing.to_clock_time(F.col("timestamp")).alias("event_ts"),
@@ -154,7 +151,7 @@ def _typed_fields() -> Column:
     )
 
 
-@cache
+@built_once
 def _issue_type(event_types: tuple[str, ...]) -> Column:
     event_type, timestamp = F.col("event_type"), F.col("timestamp")
     unreadable_time = F.col("event_ts").isNull()

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from listenlake.functions.common import exact, total
 from listenlake.functions.times import clock_time
-from listenlake.models.staging import ISSUE_TYPES, event_key
+from listenlake.models.staging import ISSUE_TYPES, event_key, invalid_events
 from listenlake.operators.joins import lookup
 from listenlake.operators.ranking import first_per_key
 from listenlake.quality.checks import verdict
 from listenlake.quality.suite import EARLIEST_EVENT_TIME, Outcome
+from listenlake.sources.scratch import materialize
 
 PROVENANCE = ("source_file_loaded_at", "source_file_name")
 
@@ -19,7 +20,8 @@ PROVENANCE = ("source_file_loaded_at", "source_file_name")
 def unaccepted_event_types(parsed: DataFrame) -> DataFrame:
     """The event types that apps send but the warehouse rejects, and when they were loaded."""
     return (
-        parsed.where(F.col("issue_type") == "invalid_event_type")
+        invalid_events(parsed, ["source_file_loaded_at"])
+        .where(F.col("issue_type") == "invalid_event_type")
         .groupBy(F.col("event_type").alias("value"))
         .agg(
             F.count("*").alias("n_records"),
@@ -79,30 +81,27 @@ def duration_violations(fact: DataFrame, episodes: DataFrame) -> DataFrame:
 def load_reconciliation(parsed: DataFrame) -> DataFrame:
     """Account for each file's rows as invalid, as duplicates, or as events new to the fact.
 
-    An event is credited to the file of its earliest loaded copy. Every row is entered twice in one
-    aggregation, under its file and under its event, so the payloads are parsed only once.
+    An event is credited to the file of its earliest loaded copy.
     """
-    valid, is_file = F.col("issue_type").isNull(), F.col("side") == 0
-    keys = F.array("source_file_name", F.when(valid, event_key()))
-    entries = (
-        parsed.select("*", F.posexplode(keys).alias("side", "key"))
-        .where(F.col("key").isNotNull())
-        .groupBy("side", "key")
-        .agg(
-            F.min(F.struct(*PROVENANCE)).alias("first"),
-            F.max("source_file_loaded_at").alias("last"),
-            F.count("*").alias("rows"),
-            F.count("issue_type").alias("invalid"),
-        )
+    event_id = F.when(F.col("issue_type").isNull(), event_key()).alias("event_id")
+    rows = materialize(parsed.select(event_id, *PROVENANCE))
+    files = rows.groupBy("source_file_name").agg(
+        F.count("*").alias("raw_rows"),
+        F.count("event_id").alias("valid_rows"),
+        F.min("source_file_loaded_at").alias("first_loaded_at"),
+        F.max("source_file_loaded_at").alias("last_loaded_at"),
     )
-    raw_rows, new_events = F.sum(F.when(is_file, F.col("rows"))), F.count_if(~is_file)
-    return entries.groupBy("first.source_file_name").agg(
-        raw_rows.alias("raw_rows"),
-        F.sum("invalid").alias("invalid_rows"),
-        (raw_rows - F.sum("invalid") - new_events).alias("duplicate_rows"),
+    first_copies = rows.dropna().groupBy("event_id").agg(F.min(F.struct(*PROVENANCE)).alias("copy"))
+    credits = first_copies.groupBy("copy.source_file_name").count()
+    new_events = F.zeroifnull("count")
+    return files.join(credits, "source_file_name", "left").select(
+        "source_file_name",
+        "raw_rows",
+        (F.col("raw_rows") - F.col("valid_rows")).alias("invalid_rows"),
+        (F.col("valid_rows") - new_events).alias("duplicate_rows"),
         new_events.alias("new_events"),
-        F.min("first.source_file_loaded_at").alias("first_loaded_at"),
-        F.max(F.when(is_file, F.col("last"))).alias("last_loaded_at"),
+        "first_loaded_at",
+        "last_loaded_at",
     )
 
 

@@ -63,7 +63,7 @@ class RecordLanding(StreamJob):
         events = self.landing / EVENT_FOLDER
         events.make_folder()
         text = self.spark.read.text(events.literal, recursiveFileLookup=True)
-        folder = F.regexp_extract("path", "([^/]+/[^/]+)/[^/]+$", 1).alias("folder")
+        folder = F.substring_index(F.substring_index("path", "/", -3), "/", 2).alias("folder")
         return with_path(text).select(folder, "line")
 
     def _deliver(self, records: DataFrame, token: str) -> None:

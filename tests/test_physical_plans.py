@@ -37,7 +37,7 @@ def session(spark):
         "stg_user_events",
         "int_user_sessions",
         "star_join",
-        "load_reconciliation",
+        "duplicate_event_audit",
         "podcast_engagement",
         "country_weekly_charts",
         "active_listeners",
@@ -56,6 +56,12 @@ def test_payloads_are_parsed_once_and_work_stays_spread(session, sample_dir, pla
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize("name", ["load_reconciliation", "session_events", "late_arrival_profile"])
+def test_queries_with_several_branches_read_a_stored_parse(spark, sample_dir, plan, name):
+    text = plan(QUERIES[name](spark, sample_dir))
+    assert not re.search("from_json|SinglePartition|Cartesian|NestedLoop|Python", text)
+
+
 def test_scans_read_only_what_they_need(spark, sample_dir, plan):
     payload_and_row_number = "ReadSchema: struct<data:string,_tmp_metadata_row_index:bigint>"
     assert payload_and_row_number in plan(QUERIES["stg_user_events"](spark, sample_dir))

@@ -4,7 +4,7 @@ import pytest
 
 from listenlake.models.staging import parse_events
 from listenlake.quality import checks, queries
-from listenlake.quality.audits import invalid_row_gate, load_reconciliation
+from listenlake.quality.audits import invalid_row_gate, load_reconciliation, unaccepted_event_types
 from listenlake.quality.monitoring import CheckHistory
 from listenlake.quality.suite import ChecksFailedError
 from listenlake.sources.inputs import literal_rows
@@ -51,6 +51,11 @@ def test_a_later_copy_in_another_file_is_that_files_duplicate(spark):
     ]
 
 
+def test_unaccepted_event_types_are_listed_as_written(spark):
+    parsed = parse_events(raw_rows(spark, ['{"event_type":1.50}', '{"event_type":1.5}', "{}"]))
+    assert rows(unaccepted_event_types(parsed).select("value")) == [("1.5",), ("1.50",)]
+
+
 def test_strict_gate_raises(spark, awkward_dir):
     with pytest.raises(ChecksFailedError, match="invalid_event_type"):
         queries.invalid_row_gate(spark, awkward_dir, strict=True)
