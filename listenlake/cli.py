@@ -259,7 +259,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 @command("warehouse", "statement", "--incremental", "--save")
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Query a built warehouse."""
-    _warehouse(spark, args).register_views()
+    _warehouse(spark, args).register_views(with_raw=True)
     _show(spark.sql(args.statement), args.save)
 
 

@@ -12,7 +12,11 @@ from listenlake.sources.scratch import materialize
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 9e-4, steps_per_save: int = 6
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 9e-4,
+    steps_per_save: int = 6,
+    max_steps: int = 600,
 ) -> DataFrame:
     """The `score` of every `node`, from edges with `source`, `target` and `share`.
 
@@ -30,7 +34,7 @@ def page_rank(
         F.max(F.when(F.col("own"), F.col("score"))).alias("previous"),
         F.bool_or("passes_on").alias("passes_on"),
     )
-    while True:
+    for _ in range(0, max_steps, steps_per_save):
         for _ in range(steps_per_save):
             flows = lookup(links, scores.select("source", "score"), "source", "inner")
             scores = flows.groupBy(F.col("target").alias("source")).agg(*step)
@@ -47,6 +51,7 @@ def page_rank(
         # removes the part of the error that would otherwise fade most slowly.
         balance = nodes / (total - damping * passed_on)
         scores = scores.select("source", (F.col("score") * balance).alias("score"))
+    raise RuntimeError(f"PageRank did not come within {tolerance} in {max_steps} steps")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

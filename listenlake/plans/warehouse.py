@@ -55,9 +55,10 @@ class Warehouse:
         stored = {name: self.mart(name) for name in MART_NAMES}
         return self.define_models(self.parsed_events()) | stored
 
-    def register_views(self) -> None:
-        """Make the raw tables and all models available to this session's SQL, by name."""
-        for name, rows in ({name: self.raw(name) for name in RAW_TABLES} | self.models()).items():
+    def register_views(self, with_raw: bool = False) -> None:
+        """Make all models, and the raw tables if asked, available to this session's SQL by name."""
+        raw = {name: self.raw(name) for name in RAW_TABLES if with_raw}
+        for name, rows in (raw | self.models()).items():
             rows.createOrReplaceTempView(name)
 
     def load_reference_files(self, users_csv: Location, episodes_csv: Location) -> None:

@@ -1,5 +1,6 @@
 """Live figures for dashboards and alerts. All are exact, however late an event comes."""
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -78,7 +79,7 @@ class PlayMatches(FactFeed):
     def update(self, parsed: DataFrame, token: str) -> None:
         pair = ["user_id", "episode_id"]
         events = valid_events(parsed).where(F.col("event_type").isin("play", "complete"))
-        days = _widen(self.append(events, token), -(-self.window // timedelta(days=1)))
+        days = _widen(self.append(events, token), math.ceil(self.window / timedelta(days=1)))
         touched = events.select(*pair).distinct()
         nearby = lookup(self.fact.read_partitions(days), touched, pair, "left_semi")
 
@@ -87,6 +88,7 @@ class PlayMatches(FactFeed):
         plays = with_nearest(nearby, pair, "event_ts", complete, "next", "forward").where(is_play)
         wait = F.col("next.event_ts") - F.col("event_ts")
         completed = F.coalesce(wait <= interval(self.window), F.lit(False))
+        # A stored match changes only if this batch brought a nearer complete.
         changed = (F.col("batch") == token) | (completed & (F.col("next.batch") == token))
         matches = plays.where(changed).withColumns(
             {

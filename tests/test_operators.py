@@ -14,6 +14,7 @@ from listenlake.operators.overlap import similar_sets
 from listenlake.sources.inputs import literal_rows
 from tests.support import rows
 
+EDGES = "source int, target int, share double"
 KEYS = ["hot"] * 4 + ["", "a", "b"]
 
 
@@ -72,10 +73,16 @@ def test_page_rank_with_a_hub_dead_ends_and_closed_loops(spark, chance):
     targets = {node: {0, chance.randrange(1, 60)} - {node} for node in range(50)}
     targets |= {70: {71}, 71: {70}, 72: {70}, 80: {81}, 81: {82}, 82: {83}}
     edges = [(node, end, 1 / len(ends)) for node, ends in targets.items() for end in ends]
-    scores = graph.page_rank(literal_rows(spark, edges, "source int, target int, share double"))
+    scores = graph.page_rank(literal_rows(spark, edges, EDGES))
     assert dict(rows(scores)) == pytest.approx(exact_page_rank(edges), rel=1e-3)
 
 
+def test_page_rank_never_returns_unsettled_scores(spark):
+    edges = [(0, 1, 1.0), (1, 2, 1.0), (2, 1, 1.0)]
+    with pytest.raises(RuntimeError, match="6 steps"):
+        graph.page_rank(literal_rows(spark, edges, EDGES), max_steps=6)
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, chance):
     nodes = chance.sample(range(1_000), 500)
     chain, star, ring = nodes[:300], nodes[300:490], nodes[490:]

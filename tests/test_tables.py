@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +90,10 @@ def test_working_copies_lie_in_the_checkpoint_folder_and_are_removed(spark, fram
         file = Location(spark, copy.inputFiles()[0])
         assert scratch.checkpoint_root(spark).path.removeprefix("file:") in file.path
     assert not file.exists()
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.checkpoint_root(cluster)
