@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.operators.joins import lookup
-from listenlake.sources.scratch import materialize
+from listenlake.sources.scratch import WorkingCopies
 
 
 def page_rank(
@@ -27,30 +27,32 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
-    links = materialize(_with_own_links(edges))
-    scores = links.where("own").select("source", F.lit(1.0).alias("score"))
     step = (
         (1 + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
         F.max(F.when(F.col("own"), F.col("score"))).alias("previous"),
         F.bool_or("passes_on").alias("passes_on"),
     )
-    for _ in range(0, max_steps, steps_per_save):
-        for _ in range(steps_per_save):
-            flows = lookup(links, scores.select("source", "score"), "source", "inner")
-            scores = flows.groupBy(F.col("target").alias("source")).agg(*step)
-        scores = materialize(scores)
-        nodes, total, passed_on, movement = scores.agg(
-            F.count("*"),
-            F.sum("score"),
-            F.sum(F.when(F.col("passes_on"), F.col("score"))),
-            F.expr("greatest(max(score - previous), 0) - least(min(score - previous), 0)"),
-        ).first()
-        if nodes == 0 or movement <= tolerance:
-            return scores.select("source", F.col("score") / F.lit(total)).toDF("node", "score")
-        # At the solution, what leaks away in a step equals what is put in. Scaling to that balance
-        # removes the part of the error that would otherwise fade most slowly.
-        balance = nodes / (total - damping * passed_on)
-        scores = scores.select("source", (F.col("score") * balance).alias("score"))
+    with WorkingCopies() as copies:
+        links = copies.keep(_with_own_links(edges))
+        scores = saved = links.where("own").select("source", F.lit(1.0).alias("score"))
+        for _ in range(0, max_steps, steps_per_save):
+            for _ in range(steps_per_save):
+                flows = lookup(links, scores.select("source", "score"), "source", "inner")
+                scores = flows.groupBy(F.col("target").alias("source")).agg(*step)
+            saved = copies.advance(saved, scores)
+            nodes, total, passed_on, movement = saved.agg(
+                F.count("*"),
+                F.sum("score"),
+                F.sum(F.when(F.col("passes_on"), F.col("score"))),
+                F.expr("greatest(max(score - previous), 0) - least(min(score - previous), 0)"),
+            ).first()
+            if nodes == 0 or movement <= tolerance:
+                share = F.col("score") / F.lit(total)
+                return copies.hand_over(saved).select("source", share).toDF("node", "score")
+            # At the solution, what leaks away in a step equals what is put in. Scaling to that
+            # balance removes the part of the error that would otherwise fade most slowly.
+            balance = nodes / (total - damping * passed_on)
+            scores = saved.select("source", (F.col("score") * balance).alias("score"))
     raise RuntimeError(f"PageRank did not come within {tolerance} in {max_steps} steps")
 
 
@@ -62,10 +64,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the logarithm of a chain's length, and no node's neighbours are ever gathered in a list.
     """
     ends = F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("other")
-    links = materialize(edges.select(*ends).where("node != other").distinct())
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.withColumnRenamed("other", "component")
+    with WorkingCopies() as copies:
+        links = copies.keep(edges.select(*ends).where("node != other").distinct())
+        while not _all_stars(links):
+            links = copies.advance(links, _small_star(_large_star(links)))
+        return copies.hand_over(links).withColumnRenamed("other", "component")
 
 
 def _with_own_links(edges: DataFrame) -> DataFrame:

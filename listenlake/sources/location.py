@@ -69,9 +69,12 @@ class Location:
         self.write_text("")
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or replace a small file."""
         with closing(self.file_system.create(self.hadoop_path, True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def read_text(self) -> str:
         """The contents of a small file."""

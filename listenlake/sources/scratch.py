@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,9 @@ def checkpoint_root(spark: SparkSession) -> Location:
     if not path:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="listenlake-"))
+        own = Location(spark, tempfile.mkdtemp(prefix="listenlake-"))
+        own.file_system.deleteOnExit(own.hadoop_path)
+        context.setCheckpointDir(own.path)
         path = context.getCheckpointDir()
     return Location(spark, path)
 
@@ -44,15 +47,48 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _copy(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+class WorkingCopies:
+    """Like `materialize`, for the steps of one computation: its block's end removes the copies."""
+
+    def __init__(self):
+        self._folders: dict[DataFrame, Location] = {}
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "rows")
+        copy = _copy(rows, folder)
+        self._folders[copy] = folder
+        return copy
+
+    def advance(self, previous: DataFrame, rows: DataFrame) -> DataFrame:
+        """Keep the next state of an iteration, and release the one that it was computed from."""
+        copy = self.keep(rows)
+        self.release(previous)
+        return copy
+
+    def release(self, copy: DataFrame) -> None:
+        """Remove a copy that nothing will read again. Other DataFrames are passed over."""
+        if folder := self._folders.pop(copy, None):
+            folder.file_system.delete(folder.hadoop_path, True)
+            folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+
+    def hand_over(self, copy: DataFrame) -> DataFrame:
+        """Let a copy outlive the block, as the computation's result."""
+        del self._folders[copy]
+        return copy
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for copy in list(self._folders):
+            self.release(copy)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy is removed when the block ends."""
-    folder = scratch_folder(rows.sparkSession, "rows")
-    try:
-        yield _copy(rows, folder)
-    finally:
-        folder.file_system.delete(folder.hadoop_path, True)
-        folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
+    with WorkingCopies() as copies:
+        yield copies.keep(rows)
 
 
 def _copy(rows: DataFrame, folder: Location) -> DataFrame:
