@@ -6,9 +6,9 @@ import re
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +31,15 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.hadoop_path.getParent().toString())
+
+    @property
+    def qualified(self) -> str:
+        """The path with its file system, as tasks need it."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     @property
     def literal(self) -> str:
         """The path to give to a reader."""
@@ -38,7 +47,7 @@ class Location:
 
     @cached_property
     def hadoop_path(self) -> JavaObject:
-        return self._java_class("org.apache.hadoop.fs.Path")(self.path)
+        return _path_class(self.spark._jvm)(self.path)
 
     @cached_property
     def file_system(self) -> JavaObject:
@@ -89,5 +98,7 @@ class Location:
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def _java_class(self, name: str) -> JavaObject:
-        return getattr(self.spark._jvm, name)
+
+@cache
+def _path_class(jvm: JVMView) -> JavaClass:
+    return getattr(jvm, "org.apache.hadoop.fs.Path")
