@@ -18,12 +18,13 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.llm.columns import bind, or_empty, unused_name
+from listenlake.functions.common import bind
+from listenlake.llm.columns import or_empty, unused_name
+from listenlake.llm.pre_tokens import Splitter
 from listenlake.llm.workers import flat_bytes, prepare_workers
 from listenlake.operators.joins import lookup
 
@@ -106,7 +107,7 @@ class _Codec:
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
         self._lookahead = vocabulary.lookahead
-        self.split = regex.compile(vocabulary.pattern).findall
+        self.split = Splitter(vocabulary.pattern)
         self._ids = _PieceIds(ranks)
 
     def encode(self, pieces: list[str]) -> bytes:

@@ -1,7 +1,5 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +20,6 @@ def word_count(text: Column | str) -> Column:
     return F.size(split_words(text)).cast("long")
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often, or in whatever loop, it is read."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def in_fold(key: str, fold: int, folds: int) -> Column:
     """Whether the CRC-32 of a key's text leaves the remainder `fold`. False for a null key."""
     return (F.crc32(F.col(key).cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.llm.columns import bind, or_empty, split_words, unused_name
+from listenlake.functions.common import bind
+from listenlake.llm.columns import or_empty, split_words, unused_name
 from listenlake.llm.text_signals import text_signals
 
 Signals = Mapping[str, Column]

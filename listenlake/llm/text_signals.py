@@ -8,7 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from listenlake.llm.columns import WORD, bind
+from listenlake.functions.common import bind
+from listenlake.llm.columns import WORD
 
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3

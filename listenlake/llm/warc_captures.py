@@ -10,7 +10,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.llm.columns import bind, or_empty
+from listenlake.functions.common import bind
+from listenlake.llm.columns import or_empty
 from listenlake.operators.joins import lookup
 from listenlake.sources.scratch import materialize
 

@@ -16,13 +16,13 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from listenlake.llm.workers import BATCH_BYTES, prepare_workers
 from listenlake.sources.location import Location
+from listenlake.workers import arrow_path
 
 _MANIFEST = "path string, records long, bytes long"
 _RECORD = pa.schema(
@@ -54,7 +54,7 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = 1 << 30
     prepare_workers(spark)
     target = Location(spark, folder)
     target.make_folder()
-    root = target.file_system.makeQualified(target.hadoop_path).toString()
+    root = target.qualified
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = (record for batch in batches for record in batch.column(0).to_pylist())
@@ -125,14 +125,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Hadoop spells a path as a URI without escapes, whereas pyarrow expects them."""
-    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
-
-
 def _write_archive(path: str, members: Iterable[bytes], limit: int) -> pa.RecordBatch:
     """Write members until the file is full. It gets its name only when it is complete."""
-    file_system, name = _locate(path)
+    file_system, name = arrow_path(path)
     records = size = 0
     with file_system.open_output_stream(f"{name}.open", None, BATCH_BYTES) as stream:
         for member in members:
@@ -146,7 +141,7 @@ def _write_archive(path: str, members: Iterable[bytes], limit: int) -> pa.Record
 
 def _read_archive(path: str) -> Iterator[tuple[dict, int]]:
     """Each record as a row, with about the number of bytes that it holds."""
-    file_system, name = _locate(path)
+    file_system, name = arrow_path(path)
     with file_system.open_input_file(name) as file:
         compressed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     with file_system.open_input_stream(name, "gzip" if compressed else None) as raw:

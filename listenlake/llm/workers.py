@@ -1,17 +1,10 @@
 """What the operators that run Python in their tasks need from a session and from Arrow."""
 
-import io
-import zipfile
-from functools import cache
-from importlib.resources import files
-from importlib.resources.abc import Traversable
-
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
-from listenlake.sources.scratch import scratch_folder
+from listenlake.workers import ship_package
 
 BATCH_BYTES = 2 << 20
 
@@ -23,7 +16,7 @@ def prepare_workers(spark: SparkSession) -> None:
     the limit, a task's arrays are a small multiple of `BATCH_BYTES` plus its longest text.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    _ship_package(spark.sparkContext)
+    ship_package(spark)
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,21 +25,3 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, content = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-@cache
-def _ship_package(context: SparkContext) -> None:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        _add_sources(archive, files("listenlake"), "listenlake")
-    target = scratch_folder(SparkSession.active(), "code") / "listenlake-sources.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.file_system.makeQualified(target.hadoop_path).toString())
-
-
-def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_sources(archive, entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
