@@ -1,5 +1,6 @@
-"""One shard of a p-stable hash index (Datar et al., 2004), searched by multiprobe (Lv et al., 2007).
+"""One shard of a p-stable hash index, searched by multiprobe.
 
+The hashes are those of Datar et al. (2004), and the order of probes that of Lv et al. (2007).
 Vectors are scaled into the unit ball and lifted onto a sphere by one more coordinate. For a unit
 query, the largest inner product is then the smallest Euclidean distance.
 """
@@ -10,6 +11,7 @@ from functools import cache
 
 import numpy as np
 
+_LEAST_DISTANCE = 0.05
 _GRID = np.linspace(-8, 8, 2049)
 _NORMAL_TAIL = np.array([math.erfc(x / math.sqrt(2)) / 2 for x in _GRID])
 
@@ -18,14 +20,16 @@ _NORMAL_TAIL = np.array([math.erfc(x / math.sqrt(2)) / 2 for x in _GRID])
 class Hashing:
     """The shape of the index, and how far a search goes.
 
-    Each of the `tables` keys a vector by `projections` Gaussian projections, cut into slots of
-    `width`. A query goes on until its k-th neighbour would have been met with probability `recall`.
-    If `probes` buckets per table are not enough for that, it reads the rest of the shard.
+    Each of the `tables` keys a vector by `projections` Gaussian projections, cut into slots. A slot
+    is `width` times the usual distance to the k-th neighbour, as measured for `sample_rows` of the
+    shard's rows. A query goes on until its own k-th neighbour would have been met with probability
+    `recall`. If `probes` buckets per table are not enough for that, it reads the rest of the shard.
     """
 
     tables: int = 32
     projections: int = 10
-    width: float = 3.0
+    width: float = 2.7
+    sample_rows: int = 16
     probes: int = 64
     recall: float = 0.95
     seed: int = 0
@@ -34,17 +38,18 @@ class Hashing:
 class ShardIndex:
     """Hash tables over vectors that fit in memory. Equal scores go to the earlier row."""
 
-    def __init__(self, vectors: np.ndarray, hashing: Hashing):
-        self._vectors, self._hashing = vectors, hashing
+    def __init__(self, vectors: np.ndarray, k: int, hashing: Hashing):
+        self._vectors, self._k, self._hashing = vectors, k, hashing
+        self._lifted = _on_sphere(vectors)
+        self._width = hashing.width * self._usual_distance()
         random = np.random.default_rng(hashing.seed)
         functions = (hashing.tables, hashing.projections)
-        self._directions = random.normal(size=(*functions, vectors.shape[1] + 1)) / hashing.width
+        self._directions = random.normal(size=(*functions, vectors.shape[1] + 1)) / self._width
         self._shifts = random.uniform(size=functions)
         # A bucket's key is a random linear form of its slots, so a neighbour's key is one sum away.
         self._strides = random.integers(1, 1 << 48, functions)
         self._origins = random.integers(1 << 60, size=hashing.tables)
 
-        self._lifted = _on_sphere(vectors)
         tables = zip(self._directions, self._shifts, self._strides, self._origins, strict=True)
         keys = np.concatenate(
             [
@@ -55,8 +60,8 @@ class ShardIndex:
         order = np.argsort(keys)
         self._keys, self._rows = keys[order], order % len(vectors)
 
-    def search(self, query: np.ndarray, k: int, skip: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best `k` rows found outside `skip`, their inner products, and how many were compared."""
+    def search(self, query: np.ndarray, skip: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """The best k rows found outside `skip`, their inner products, and the rows compared."""
         keys, order, gaps = self._probe_sequence(query)
         seen = np.zeros(len(self._vectors), bool)
         seen[skip] = True
@@ -70,14 +75,21 @@ class ShardIndex:
                 visited += step
             else:
                 reached[:] = True
-            rows, scores = self._rerank(query, rows, scores, np.flatnonzero(reached & ~seen), k)
+            rows, scores = self._rerank(query, rows, scores, np.flatnonzero(reached & ~seen))
             seen = reached
-            if len(rows) == k:
+            if len(rows) == self._k:
                 distance = self._distance(query, rows[-1])
                 if self._chance(gaps, order[:visited], distance) >= self._hashing.recall:
                     break
         return rows, scores, int(seen.sum()) - len(skip)
 
+    def _usual_distance(self) -> float:
+        """Copies are at no distance, which says nothing of other queries; hence the lower limit."""
+        places = np.linspace(0, len(self._vectors) - 1, self._hashing.sample_rows, dtype=int)
+        products = np.array([_unit(own) for own in self._vectors[places]]) @ self._lifted[:, :-1].T
+        last = np.sort(products, axis=1)[:, -min(self._k + 1, len(self._vectors))]
+        return math.sqrt(max(2 - 2 * np.quantile(last, 0.25), _LEAST_DISTANCE**2))
+
     def _probe_sequence(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The keys of the buckets around a query, their order, and its gaps to the slots' edges.
 
@@ -104,15 +116,15 @@ class ShardIndex:
         return self._rows[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])]
 
     def _rerank(
-        self, query: np.ndarray, rows: np.ndarray, scores: np.ndarray, new: np.ndarray, k: int
+        self, query: np.ndarray, rows: np.ndarray, scores: np.ndarray, new: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         # Unlike a matrix product, this rounds every row alike, so equal vectors tie exactly.
         exact = np.einsum("ij,j->i", self._vectors.take(new, axis=0), query)
         rows, scores = np.concatenate([rows, new]), np.concatenate([scores, exact])
-        if len(rows) > k:
-            contenders = ~(scores < np.partition(scores, -k)[-k])
+        if len(rows) > self._k:
+            contenders = ~(scores < np.partition(scores, -self._k)[-self._k])
             rows, scores = rows[contenders], scores[contenders]
-        best = np.lexsort((rows, -scores))[:k]
+        best = np.lexsort((rows, -scores))[: self._k]
         return rows[best], scores[best]
 
     def _distance(self, query: np.ndarray, row: int) -> float:
@@ -120,7 +132,7 @@ class ShardIndex:
 
     def _chance(self, gaps: np.ndarray, visited: np.ndarray, distance: float) -> float:
         """The probability that a point at some distance lies in one of the visited buckets."""
-        spread = distance / self._hashing.width
+        spread = distance / self._width
         beyond, far_beyond = np.interp([gaps / spread, (gaps + 1) / spread], _GRID, _NORMAL_TAIL)
         stays = np.log(1 - np.add(*np.hsplit(beyond, 2)))
         crosses = np.log(beyond - far_beyond + 1e-300) - np.hstack([stays, stays])

@@ -56,7 +56,7 @@ def nearest_neighbours(
         cells = placed.select("vec_id", "embedding", cell, F.size("embedding").alias("length"))
         # A cell is little data and much work: a fixed count keeps Spark from merging the tasks.
         tasks = min(4 * shards * blocks, 16 * spark.sparkContext.defaultParallelism)
-        return cells.repartition(tasks, "cell", "length")
+        return cells.repartition(tasks, "cell", "length").distinct()
 
     asking = in_cells(queries, _each_of(shards), _one_of(blocks)).groupBy("cell", "length")
     holding = in_cells(vectors, _one_of(shards), _each_of(blocks)).groupBy("cell", "length")
@@ -85,12 +85,14 @@ def _search(queries: pa.Table, shard: pa.Table, k: int, hashing: Hashing) -> pa.
     if not len(queries) or not len(shard):
         return _FOUND.empty_table()
     shard = shard.sort_by("vec_id")
-    ids, index = shard["vec_id"].to_numpy(), ShardIndex(_matrix(shard), hashing)
+    ids = shard["vec_id"].to_numpy()
+    index = ShardIndex(_matrix(shard), k + np.count_nonzero(ids[1:] == ids[:-1]), hashing)
     found = []
     for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries), strict=True):
         own = np.arange(ids.searchsorted(query_id), ids.searchsorted(query_id, "right"))
-        rows, scores, _ = index.search(query, k, skip=own)
-        found.append((np.full(len(rows), query_id), ids[rows], scores))
+        rows, scores, _ = index.search(query, skip=own)
+        best = np.sort(np.unique(ids[rows], return_index=True)[1])[:k]
+        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], schema=_FOUND)
 
 

@@ -29,8 +29,8 @@ def true_neighbours(points: np.ndarray, query: int, k: int) -> list[int]:
 @pytest.mark.parametrize(("kind", "most_compared"), [("clustered", 0.15), ("even", 0.8), ("uneven", 1)])
 def test_probing_reaches_its_recall_without_comparing_everything(kind, most_compared):
     points = cloud(kind)
-    index = ShardIndex(points, Hashing())
-    found = [index.search(points[query], 20, np.array([query])) for query in range(40)]
+    index = ShardIndex(points, 20, Hashing())
+    found = [index.search(points[query], np.array([query])) for query in range(40)]
     hits = [len({*best} & {*true_neighbours(points, n, 20)}) for n, (best, *_) in enumerate(found)]
     assert np.mean(hits) / 20 >= 0.93
     assert np.mean([compared for *_, compared in found]) < most_compared * len(points)
@@ -38,8 +38,8 @@ def test_probing_reaches_its_recall_without_comparing_everything(kind, most_comp
 
 def test_too_few_probes_end_in_an_exact_search():
     points = cloud("even", 500)
-    index = ShardIndex(points, Hashing(tables=1, probes=2))
-    best, _, compared = index.search(points[0], 5, np.array([0]))
+    index = ShardIndex(points, 5, Hashing(tables=1, probes=2))
+    best, _, compared = index.search(points[0], np.array([0]))
     assert (best.tolist(), compared) == (true_neighbours(points, 0, 5), 499)
 
 
