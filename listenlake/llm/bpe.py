@@ -1,9 +1,9 @@
 """Byte-level BPE encoding over overlapping chunks, and decoding.
 
 A long text is cut into chunks that reach a little into the next one, and these are spread over the
-cluster. Each is split into pre-tokens as if a text began there. That may be wrong at first, but from
-the first boundary that a chunk shares with its predecessor the two agree for good, and there they
-are stitched. A text of one chunk has no seam and is encoded where it lies, without a shuffle.
+cluster. Each is split into pre-tokens as if a text began there. That may be wrong at first, but
+from the first boundary that a chunk shares with its predecessor the two agree for good, and there
+they are stitched. A text of one chunk has no seam and is encoded where it lies, without a shuffle.
 """
 
 import base64
@@ -177,7 +177,8 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
         return F.transform(parts, with_overlap)
 
     parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}+"), 0)
-    return texts.select("key", F.posexplode(bind(parts, overlapping)).alias("number", "chunk")).distinct()
+    numbered = F.posexplode(bind(parts, overlapping)).alias("number", "chunk")
+    return texts.select("key", numbered).distinct()
 
 
 def _encode_chunks(chunks: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:

@@ -21,7 +21,7 @@ SYMBOL = np.dtype("<u2")
 
 
 class Hmm(NamedTuple):
-    """Probabilities or counts: `start[state]`, `transition[from, to]`, `emission[symbol, state]`."""
+    """Chances or counts: `start[state]`, `transition[from, to]`, `emission[symbol, state]`."""
 
     start: np.ndarray
     transition: np.ndarray

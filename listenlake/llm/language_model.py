@@ -1,9 +1,9 @@
 """Scoring texts with a hidden Markov language model over the corpus's whole vocabulary.
 
-A state emits a symbol and the symbol a word. The commonest words are symbols of their own; any other
-word shares one with those that end alike, and takes a part of it in proportion to its count plus
-one. That keeps the states' tables of a fixed size, while the vocabulary stays a Spark table that
-grows with the corpus: only its most frequent words are broadcast, and the rest are joined.
+A state emits a symbol and the symbol a word. The commonest words are symbols of their own; any
+other word shares one with those that end alike, and takes a part of it in proportion to its count
+plus one. That keeps the states' tables of a fixed size, while the vocabulary stays a Spark table
+that grows with the corpus: only its most frequent words are broadcast, and the rest are joined.
 
 Tokens are the words of a text with A-Z in lower case, and then one end token.
 """

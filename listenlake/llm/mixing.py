@@ -23,8 +23,8 @@ def source_sizes(documents: DataFrame, size: Column) -> DataFrame:
 def with_cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal each source a `weight` from a repeating cycle, in code point order with null last."""
     order = F.col("source").asc_nulls_last()
-    ranges = materialize(sources.repartitionByRange(order).withColumn("run", F.spark_partition_id()))
-    ranked = with_running_total(ranges, [], F.col("run"), [order], F.lit(1))
+    ranges = sources.repartitionByRange(order).withColumn("run", F.spark_partition_id())
+    ranked = with_running_total(materialize(ranges), [], F.col("run"), [order], F.lit(1))
     place = ((F.col("running_total") - 1) % len(cycle)).cast("int")
     weight = F.get(F.lit([float(weight) for weight in cycle]), place)
     return ranked.select("source", "source_size", weight.alias("weight"))
@@ -68,8 +68,8 @@ def mix(documents: DataFrame, sources: DataFrame, seed: int = 0) -> DataFrame:
     """Emit each document floor(rate) times, and once more with the probability of the fraction.
 
     `sources` gives the `rate` of each `source`; documents of other sources are left out. The copies
-    are numbered from 0 in `copy`. The draw is a hash of `doc_id` and the seed, so reruns and retried
-    tasks agree, and rows with equal or null ids, though each is emitted, share their draw.
+    are numbered from 0 in `copy`. The draw is a hash of `doc_id` and the seed, so reruns and
+    retried tasks agree. Rows with equal or null ids are each emitted, but share their draw.
     """
     rate, copy = unused_name(documents, "rate"), unused_name(documents, "copy_number")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)

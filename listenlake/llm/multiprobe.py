@@ -150,7 +150,8 @@ def _unit(vector: np.ndarray) -> np.ndarray:
 def _on_sphere(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max()
     squares = np.einsum("ij,ij->i", scaled, scaled)
-    return np.column_stack([scaled / math.sqrt(squares.max()), np.sqrt(1 - squares / squares.max())])
+    longest = squares.max()
+    return np.column_stack([scaled / math.sqrt(longest), np.sqrt(1 - squares / longest)])
 
 
 @cache

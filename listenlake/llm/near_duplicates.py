@@ -166,11 +166,15 @@ def _without_loners(
         .withColumn("total", F.size("shingles"))
         .select("doc_id", "total", F.explode_outer("shingles").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id"), F.min("total").alias("total"))
+        .agg(
+            F.count("*").alias("texts"),
+            F.min("doc_id").alias("doc_id"),
+            F.min("total").alias("total"),
+        )
         .where("texts = 1")
         .groupBy("doc_id", "total")
         .count()
-        .where(F.col("count") > (1 - similarity.threshold) * F.col("total") + ROUNDING)
+        .where(F.col("count") > (1 - similarity.min_jaccard) * F.col("total") + ROUNDING)
     )
     remaining = members.where(crowded).join(loners, "doc_id", "left_anti")
     return members.where(~crowded).unionByName(remaining)
@@ -209,7 +213,8 @@ def _links_in_tiles(
         words, classes = list(_words(tile["text"])), tile["class_id"].to_numpy().copy()
         sets = [similarity.shingle_set(own) for own in words]
         sizes = np.array([len(own) for own in sets])
-        overlapping = np.triu(similarity.share_enough(shared_counts(sets), sizes[:, None] + sizes), 1)
+        shared = shared_counts(sets)
+        overlapping = np.triu(similarity.share_enough(shared, sizes[:, None] + sizes), 1)
         links = []
         for one in np.flatnonzero(overlapping.any(axis=1)):
             for other in np.flatnonzero(overlapping[one] & (classes != classes[one])):

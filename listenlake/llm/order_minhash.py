@@ -19,13 +19,15 @@ ROUNDING = 1e-9
 class Similarity:
     """What makes two texts near duplicates, and how they are found.
 
-    Their sets of shingles of `shingle_words` words must have a Jaccard similarity of `threshold`,
-    and their words must align with an edit similarity of `threshold` too. A text has `sketches`
-    sketches of `picks` shingles each. Without reordering, two texts of similarity s agree in one
-    with a probability of about s ** picks, so the defaults miss 3 in a million pairs at 0.8.
+    Their sets of shingles of `shingle_words` words must have a Jaccard similarity of `min_jaccard`,
+    and their words must align with an edit similarity of `min_alignment`. A text has `sketches`
+    sketches of `picks` shingles each. Without reordering, two texts of Jaccard similarity s agree
+    in one with a probability of about s ** picks, so the defaults miss 3 in a million pairs at 0.8.
+    For a lower similarity, take fewer picks or more sketches.
     """
 
-    threshold: float = 0.8
+    min_jaccard: float = 0.8
+    min_alignment: float = 0.8
     shingle_words: int = 5
     picks: int = 4
     sketches: int = 24
@@ -65,10 +67,10 @@ class Similarity:
 
     def share_enough(self, shared: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
         """Whether two sets with `sizes` shingles between them reach the Jaccard threshold."""
-        return shared >= self.threshold * (sizes - shared) - ROUNDING
+        return shared >= self.min_jaccard * (sizes - shared) - ROUNDING
 
     def aligned(self, left: np.ndarray, right: np.ndarray) -> bool:
-        edits = int((1 - self.threshold) * max(len(left), len(right)) + ROUNDING)
+        edits = int((1 - self.min_alignment) * max(len(left), len(right)) + ROUNDING)
         return within_edits(left, right, edits)
 
     def holds(self, left: np.ndarray, right: np.ndarray) -> bool:
@@ -130,12 +132,15 @@ def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     return False
 
 
-def _slide(rows: np.ndarray, columns: np.ndarray, reached: np.ndarray, band: np.ndarray) -> np.ndarray:
+def _slide(
+    rows: np.ndarray, columns: np.ndarray, reached: np.ndarray, band: np.ndarray
+) -> np.ndarray:
     """Follow each diagonal for as long as the words match, in ever longer strides."""
     moving, stride = np.arange(len(band)), max(256 // len(band), 1)
     while moving.size:
         places = reached[moving, None] + np.arange(stride)
-        differs = rows.take(places, mode="clip") != columns.take(places + band[moving, None], mode="clip")
+        opposite = places + band[moving, None]
+        differs = rows.take(places, mode="clip") != columns.take(opposite, mode="clip")
         stopped = differs.any(axis=1)
         reached[moving] += np.where(stopped, differs.argmax(axis=1), stride)
         moving = moving[~stopped]

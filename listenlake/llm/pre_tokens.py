@@ -22,7 +22,8 @@ class Splitter:
     """A compiled split pattern. Text within the basic plane gets a faster form of it."""
 
     def __init__(self, pattern: str):
-        self._basic, self._full = (_compile(pattern, last) for last in (_LAST_BASIC, sys.maxunicode))
+        self._basic = _compile(pattern, _LAST_BASIC)
+        self._full = _compile(pattern, sys.maxunicode)
 
     def __call__(self, text: str) -> list[str]:
         is_basic = len(text.encode("utf-16-le")) == 2 * len(text)
@@ -50,7 +51,9 @@ def _ranges(named_class: str) -> list[tuple[int, int]]:
         starts, ends = [0, *(high + 1 for _, high in others)], [low - 1 for low, _ in others]
         return list(zip(starts, [*ends, sys.maxunicode], strict=True))
     ranks = {bytes([byte]): byte for byte in range(256)}
-    sieve = tiktoken.Encoding("sieve", pat_str=named_class, mergeable_ranks=ranks, special_tokens={})
+    sieve = tiktoken.Encoding(
+        "sieve", pat_str=named_class, mergeable_ranks=ranks, special_tokens={}
+    )
     everything = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4").tobytes()
     kept = bytes(sieve.encode_ordinary(everything.decode("utf-32-le"))).decode()
     points = np.frombuffer(kept.encode("utf-32-le"), "<u4")

@@ -79,7 +79,9 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
-def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of what they decode to."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return with_checked_tokens(documents, tokenizer_dir).drop("text", "token_ids")

@@ -60,7 +60,7 @@ class PhraseParser:
 
 
 def _suffix_automaton(text: bytes) -> list[dict[int, int]]:
-    """The moves of each state of the smallest automaton for all substrings (Blumer et al., 1985)."""
+    """Each state's moves in the smallest automaton for all substrings (Blumer et al., 1985)."""
     moves: list[dict[int, int]] = [{}]
     links, lengths = [-1], [0]
 

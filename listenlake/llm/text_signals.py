@@ -54,8 +54,8 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        own = F.transform(starts, lambda x, i: F.least(F.get(starts, i + 1) - x, F.lit(WINDOW_WORDS)))
-        return F.aggregate(own, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
+        return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(WINDOW_WORDS)))
 
     keys = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), hash_and_start)
     suspects = _having_a_twin(keys, lambda key: F.shiftright(key, _POSITION_BITS))

@@ -68,7 +68,9 @@ def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda r: (len(r.host + r.path), r.verdict), reverse=True)
     ]

@@ -41,11 +41,13 @@ def record_headers(
         "WARC-Target-URI": F.coalesce("url", F.lit("about:blank")),
         **more,
     }
-    pairs = (F.struct(F.lit(name).alias("name"), value.alias("value")) for name, value in fields.items())
+    pairs = (F.struct(F.lit(name).alias("name"), fields[name].alias("value")) for name in fields)
     return F.array(*pairs).alias("headers")
 
 
-def response_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 0) -> DataFrame:
+def response_records(
+    pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 0
+) -> DataFrame:
     """One record for `write_archives` per row of `page_id`, `url` and `html`.
 
     The payload is the html in UTF-8, and empty for null; a null url is `about:blank`. Of the pages
@@ -60,18 +62,20 @@ def response_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes:
     repeated = materialize(large.groupBy("sha1").agg(*ends).where("original < last").drop("last"))
 
     revisit = F.coalesce(F.col("page_id") > F.col("original"), F.lit(False))
+    original_id = record_id("response", F.col("original"), captured_at)
     headers = record_headers(
         F.when(revisit, "revisit").otherwise("response"),
         record_id("response", F.col("page_id"), captured_at),
         captured_at,
         {
             "WARC-Payload-Digest": F.concat(F.lit("sha1:"), bind(F.col("sha1"), _base32)),
-            "WARC-Refers-To": F.when(revisit, record_id("response", F.col("original"), captured_at)),
+            "WARC-Refers-To": F.when(revisit, original_id),
             "WARC-Profile": F.when(revisit, IDENTICAL_PAYLOAD),
             "Content-Type": F.lit("application/http; msgtype=response"),
         },
     )
-    head = F.concat(F.lit(_RESPONSE_HEAD), F.octet_length("payload").cast("string"), F.lit("\r\n\r\n"))
+    length = F.octet_length("payload").cast("string")
+    head = F.concat(F.lit(_RESPONSE_HEAD), length, F.lit("\r\n\r\n"))
     block = F.concat(head.cast("binary"), F.when(revisit, F.lit(b"")).otherwise(F.col("payload")))
     return lookup(hashed, repeated, "sha1").select(headers, block.alias("block"))
 

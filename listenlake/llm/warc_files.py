@@ -156,7 +156,9 @@ def _read_archive(path: str) -> Iterator[tuple[dict, int]]:
                 raise ValueError(f"{path} has an incomplete record {named.get('warc-record-id')}")
             http_headers, payload = _split_block(block, named.get("content-type", ""))
             digest = base64.b32encode(hashlib.sha1(payload).digest())
-            row = dict(zip(_RECORD.names, (path, headers, http_headers, payload, digest), strict=True))
+            row = dict(
+                zip(_RECORD.names, (path, headers, http_headers, payload, digest), strict=True)
+            )
             yield row, len(block) + 64 * len(headers)
 
 

@@ -19,7 +19,9 @@ SYLLABLES = {
 def prose(seed: int, words: int = 80, language: str = "en") -> str:
     chance = random.Random(seed)
     syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def edited(text: str, *places: int) -> str:

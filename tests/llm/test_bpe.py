@@ -11,7 +11,9 @@ from listenlake.sources.inputs import literal_rows
 from tests.llm.corpus import numbered, prose, with_clutter
 from tests.support import rows
 
-PIECES = ["a", "the", "'s", "'", "re", "ll", " ", "  ", "\n", "1", "é", "📺", "!", "\u3000", "\x1c", "字"]
+PIECES = [
+    "a", "the", "'s", "'", "re", "ll", " ", "  ", "\n", "1", "é", "📺", "!", "\u3000", "\x1c", "字"
+]
 
 
 @pytest.fixture(scope="module")
@@ -23,18 +25,23 @@ def vocabulary():
 def encode_whole(vocabulary):
     lines = map(bytes.split, vocabulary.rank_lines.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    encoding = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
 @pytest.mark.parametrize(("chunk_chars", "overlap"), [(5, 5), (16, 12), (40, 30)])
 def test_stitched_chunks_equal_one_encoding(spark, vocabulary, encode_whole, chunk_chars, overlap):
     chance = random.Random(chunk_chars)
-    texts = [None, "", "a" * 300, " " * 200 + "x", "'s" * 100, "<|endoftext|>", *2 * [prose(1, 3_000)]]
+    texts = [
+        None, "", "a" * 300, " " * 200 + "x", "'s" * 100, "<|endoftext|>", *2 * [prose(1, 3_000)]
+    ]
     texts += ["".join(chance.choices(PIECES, k=n % 90)) for n in range(1_500)]
     encoded = bpe.encode(numbered(spark, texts), vocabulary, chunk_chars, overlap)
     assert rows(bpe.decode(encoded, vocabulary)) == [
-        (number, text, encode_whole(text), (text or "").encode()) for number, text in enumerate(texts)
+        (number, text, encode_whole(text), (text or "").encode())
+        for number, text in enumerate(texts)
     ]
 
 
@@ -74,4 +81,6 @@ def test_sample_checksums(spark, sample_dir, encode_whole):
         return len(ids), *(hashlib.sha256(value.encode()).hexdigest() for value in hashed)
 
     texts = rows(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text"))
-    assert rows(queries.document_tokens(spark, sample_dir)) == [(n, *summary(text)) for n, text in texts]
+    assert rows(queries.document_tokens(spark, sample_dir)) == [
+        (n, *summary(text)) for n, text in texts
+    ]

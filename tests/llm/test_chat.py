@@ -21,7 +21,9 @@ def trained_on(view) -> list[str]:
 
 
 def test_every_participant_becomes_the_assistant_once(spark):
-    said = [("system", "Be brief."), ("Ana", "📺 on?"), ("Bo", "No."), ("Cy", "Yes."), ("Ana", "Oh.")]
+    said = [
+        ("system", "Be brief."), ("Ana", "📺 on?"), ("Bo", "No."), ("Cy", "Yes."), ("Ana", "Oh.")
+    ]
     found = views(spark, [(1, turn, *message) for turn, message in enumerate(said)][::-1])
     assert {key: trained_on(view) for key, view in found.items()} == {
         (1, 0, "Ana"): ["📺 on?", "Oh."],
@@ -46,7 +48,9 @@ def test_nulls_ties_repeats_and_marks_in_content(spark):
     assert trained_on(found[1, 0, "a"]) == ["", "x", "y", "last"]
     assert found[1, 0, "a"].text.startswith("<|im_start|>user\nwho<|im_end|>")
     assert found[2, 0, None][3:] == (1, "<|im_start|>system\nalone<|im_end|>\n", [])
-    assert [found[None, 0, "a"].text.count(mark) for mark in ("<|im_start|>", "<|im_end|>")] == [2, 2]
+    assert [
+        found[None, 0, "a"].text.count(mark) for mark in ("<|im_start|>", "<|im_end|>")
+    ] == [2, 2]
     assert len(found) == 4
 
 
@@ -55,7 +59,9 @@ def test_a_long_conversation_is_cut_into_parts_that_lose_no_turn(spark):
     found = views(spark, [*table, (2, 0, "a", "short")], part_bytes=76 * 50)
     assert {view.n_turns for view in found.values()} == {50, 1}
     assert {part for _, part, _ in found} == set(range(20))
-    trained = Counter((view.participant, said) for view in found.values() for said in trained_on(view))
+    trained = Counter(
+        (view.participant, said) for view in found.values() for said in trained_on(view)
+    )
     assert trained == Counter([*(row[2:] for row in table), ("a", "short")])
 
 

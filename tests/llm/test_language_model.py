@@ -66,7 +66,9 @@ def test_training_finds_structure_however_the_rows_are_partitioned(spark):
     whole, split = (baum_welch(table.repartition(n), np.ones(2), 2, iterations=3) for n in (1, 4))
     assert np.vstack(whole) == pytest.approx(np.vstack(split))
     untrained = baum_welch(table, np.ones(2), 2, iterations=0)
-    assert log10_likelihoods(whole, sequences).sum() > log10_likelihoods(untrained, sequences).sum() / 2
+    assert log10_likelihoods(whole, sequences).sum() > log10_likelihoods(
+        untrained, sequences
+    ).sum() / 2
 
 
 def test_scores_use_the_whole_vocabulary_and_beat_the_unigram_model(spark):
@@ -75,13 +77,17 @@ def test_scores_use_the_whole_vocabulary_and_beat_the_unigram_model(spark):
     table = [*enumerate(texts), (0, texts[0]), (None, "no id")]
     tokens = [[*(text or "").encode().lower().split(), "end"] for _, text in table]
     held_out = [doc_id is not None and doc_id % 7 == 2 for doc_id, _ in table]
-    counts = Counter(word for own, out in zip(tokens, held_out, strict=True) if not out for word in own)
+    counts = Counter(
+        word for own, out in zip(tokens, held_out, strict=True) if not out for word in own
+    )
     total = counts.total() + len(counts) + 1
 
     documents = literal_rows(spark, table, "doc_id long, text string")
     documents = with_clutter(documents, "held_out", "row", "word", "score")
     few, many = (
-        rows(score_texts(documents, F.col("doc_id") % 7 == 2, word_symbols=50, broadcast_words=limit))
+        rows(
+            score_texts(documents, F.col("doc_id") % 7 == 2, word_symbols=50, broadcast_words=limit)
+        )
         for limit in (50, 10**6)
     )
     wanted = {

@@ -58,7 +58,8 @@ def test_repeated_rows_null_ids_and_other_columns_pass_through(spark):
     mixed = mixing.mix(cluttered, literal_rows(spark, [("a", 2.0)], RATES))
     assert mixed.columns == cluttered.columns
     assert rows(mixed.select("doc_id", "copy", "rate", "source_key")) == [
-        (*row, "clutter", "clutter") for row in [(None, 0), (None, 1), (1, 0), (1, 0), (1, 1), (1, 1)]
+        (*row, "clutter", "clutter")
+        for row in [(None, 0), (None, 1), (1, 0), (1, 0), (1, 1), (1, 1)]
     ]
 
 

@@ -8,7 +8,13 @@ from hypothesis import strategies as st
 
 from listenlake.llm import near_duplicates
 from listenlake.llm.near_duplicates import drop_near_duplicates, duplicate_classes
-from listenlake.llm.order_minhash import Similarity, hashed, lower_words, shared_counts, within_edits
+from listenlake.llm.order_minhash import (
+    Similarity,
+    hashed,
+    lower_words,
+    shared_counts,
+    within_edits,
+)
 from listenlake.sources.inputs import literal_rows
 from tests.llm.corpus import edited, numbered, prose, with_clutter
 from tests.support import rows
@@ -64,7 +70,9 @@ def test_sketches_notice_order_and_repetition():
 
 def test_shared_counts_of_a_block():
     sets = [np.array(own, "u8") for own in ([1, 2, 3], [2, 3, 4], [9], [3])]
-    assert np.triu(shared_counts(sets), 1).tolist() == [[0, 2, 0, 1], [0, 0, 0, 1], [0] * 4, [0] * 4]
+    assert np.triu(shared_counts(sets), 1).tolist() == [
+        [0, 2, 0, 1], [0, 0, 0, 1], [0] * 4, [0] * 4
+    ]
 
 
 @pytest.mark.parametrize("block_texts", [4, 512])

@@ -26,7 +26,9 @@ def true_neighbours(points: np.ndarray, query: int, k: int) -> list[int]:
     return order[order != query][:k].tolist()
 
 
-@pytest.mark.parametrize(("kind", "most_compared"), [("clustered", 0.15), ("even", 0.8), ("uneven", 1)])
+@pytest.mark.parametrize(
+    ("kind", "most_compared"), [("clustered", 0.15), ("even", 0.8), ("uneven", 1)]
+)
 def test_probing_reaches_its_recall_without_comparing_everything(kind, most_compared):
     points = cloud(kind)
     index = ShardIndex(points, 20, Hashing())
@@ -48,8 +50,12 @@ def test_shards_and_blocks_are_merged_with_exact_scores(spark):
     vectors = literal_rows(spark, enumerate(points.tolist()), VECTORS)
     queries = vectors.where("vec_id % 20 = 0")
     found = rows(nearest_neighbours(queries, vectors, shard_values=12_000, block_queries=30))
-    assert [row[:2] for row in found] == [(n, rank) for n in range(0, 1000, 20) for rank in range(1, 21)]
-    assert [row[3] for row in found] == pytest.approx([points[n] @ points[m] for n, _, m, _ in found])
+    assert [row[:2] for row in found] == [
+        (n, rank) for n in range(0, 1000, 20) for rank in range(1, 21)
+    ]
+    assert [row[3] for row in found] == pytest.approx(
+        [points[n] @ points[m] for n, _, m, _ in found]
+    )
     assert np.mean([m in true_neighbours(points, n, 20) for n, _, m, _ in found]) >= 0.93
 
 

@@ -10,7 +10,9 @@ from tests.support import rows
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark):
-    clean = [(n, prose(n, 100, "de" if n % 2 else "en"), "de" if n % 2 else "en", "a") for n in range(24)]
+    clean = [
+        (n, prose(n, 100, "de" if n % 2 else "en"), "de" if n % 2 else "en", "a") for n in range(24)
+    ]
     clean += [(24, prose(24, 100), None, None), (25, prose(25, 100), None, None)]
     unknown = [(30, None, "en", "a"), (31, "", None, None), (32, "1 2 3 " * 50, "en", "a")]
     junk = [(40, prose(40, 10), "en", "a"), (41, prose(41).replace(" ", " ## "), "en", "a")]

@@ -23,10 +23,14 @@ def plain_signals(text: str | None) -> tuple[int, ...]:
     words = words_of(text)
     windows = list(zip(words, words[1:], words[2:], strict=False))
     counts = Counter(windows)
-    covered = {n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
+    covered = {
+        n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(3)
+    }
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     symbols = re.findall(r"[#*$%&|<>]", text or "")
-    return len(words), sum(map(len, words)), len(symbols), len(lines) - len(set(lines)), len(covered)
+    return len(words), sum(
+        map(len, words)
+    ), len(symbols), len(lines) - len(set(lines)), len(covered)
 
 
 def test_signals_equal_a_plain_count(spark):

@@ -71,7 +71,11 @@ def test_records_are_joined_across_files_whichever_names_the_other(spark, tmp_pa
     records = read_archives(list_archives(spark, str(tmp_path)))
     captures = assemble_captures(with_clutter(records, "record", "other", "capture_id"))
     summary = captures.selectExpr(
-        "capture_id", "string(response.payload)", "requests.record_id", "metadata.record_id", "original"
+        "capture_id",
+        "string(response.payload)",
+        "requests.record_id",
+        "metadata.record_id",
+        "original",
     )
     assert sorted(map(tuple, summary.collect())) == [
         ("a", "body", ["a-request"], ["a-meta-1", "a-meta-2"], None),
