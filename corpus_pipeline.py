@@ -77,5 +77,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator reads, beside the whole `document`, which it cannot overwrite."""
+    """The columns that an operator reads, beside the whole `document`, safe from overwriting."""
     return docs.select(*needed, F.struct("*").alias("document"))
