@@ -1,4 +1,4 @@
-"""Expressions over JSON documents that are stored as text."""
+"""Expressions over JSON documents that are stored as text, whatever their size and depth."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,10 +8,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from listenlake.functions.common import bind
+
+_REFUSED = "refused by the reader"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _REFUSED,
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
+}
+# The one limit of the JSON reader that no option lifts.
+_LONGEST_READABLE_KEY = 50_000
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _STRING = f'"{_STRING_BODY}"'
-_SPELLING_DEPTH = 6
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 
 
 def is_blank(text: Column) -> Column:
@@ -23,12 +33,17 @@ def is_json(text: Column) -> Column:
     """Whether the text is exactly one strict JSON value. Never null.
 
     Spark's readers ignore whatever follows the first value, so the text is tried both as an
-    object's member and as an array's only element: no trailing text is legal in both places.
+    object's member and as an array's element: no trailing text is legal in both places. If a key
+    could be too long for the reader, the valid strings are emptied first.
     """
-    member = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    element = F.concat(F.lit("["), text, F.lit("]"))
-    closed = F.from_json(member, "closed boolean", _STRICT)["closed"]
-    return F.coalesce(closed & (F.json_array_length(element) == 1), F.lit(False))
+    emptied = F.regexp_replace(text, rf'\G([^"]*+){_VALID_STRING}', '$1""')
+    readable = F.when(F.octet_length(text) > _LONGEST_READABLE_KEY, emptied).otherwise(text)
+
+    def closes(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit(opening), readable, F.lit(closing + ',"closed":true}'))
+        return F.from_json(wrapped, "closed boolean", _STRICT)["closed"]
+
+    return F.coalesce(closes('{"value":', "") & closes('{"value":[', "]"), F.lit(False))
 
 
 def may_hold_string(document: Column, prefixes: Sequence[str]) -> Column:
@@ -41,26 +56,30 @@ def may_hold_string(document: Column, prefixes: Sequence[str]) -> Column:
 
 
 def text_fields(document: Column, names: Sequence[str], verbatim: Sequence[str]) -> Column:
-    """Select the named top-level keys as text columns, parsing each document once.
+    """Select the named top-level keys as text columns, parsing each ordinary document once.
 
     Strings are unescaped and the last of a repeated key wins. A field is null if the key is
     absent, its value is null or the document is no object.
 
-    The JSON reader respells other values: 1.50 as 1.5, -0 as 0, [1, 2] as [1,2]. The `verbatim`
-    fields are given as written instead, unless a member up to theirs is nested over six deep.
+    The JSON reader respells other values: 1.50 as 1.5, -0 as 0, [1, 2] as [1,2]. Where that may
+    have hit a `verbatim` field, or the reader gave up, the fields are cut from the text instead.
     """
 
-    def restore_spelling(fields: Column) -> Column:
-        suspect = {name: _maybe_respelled(fields[name]) for name in verbatim}
-        restored = {name: fields[name] for name in names} | {
-            name: F.coalesce(F.when(suspect[name], _spelling(document, name)), fields[name])
-            for name in verbatim
-        }
-        rebuilt = F.struct(*(value.alias(name) for name, value in restored.items()))
-        return F.when(reduce(or_, suspect.values(), F.lit(False)), rebuilt).otherwise(fields)
+    def from_members(members: Column) -> Column:
+        def last_value(name: str) -> Column:
+            named = F.filter(members, lambda member: member["key"] == name)
+            return F.try_element_at(named, F.lit(-1))["value"].alias(name)
+
+        return F.struct(*map(last_value, names))
+
+    def checked(fields: Column) -> Column:
+        doubts = [fields[_REFUSED].isNotNull(), *(_maybe_respelled(fields[n]) for n in verbatim)]
+        as_read = F.struct(*(fields[name].alias(name) for name in names))
+        as_written = bind(_members(document), from_members)
+        return F.when(reduce(or_, doubts), as_written).otherwise(as_read)
 
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return F.inline(F.transform(F.array(F.from_json(document, schema, _STRICT)), restore_spelling))
+    schema = StructType([StructField(name, StringType()) for name in (*names, _REFUSED)])
+    return F.inline(F.transform(F.array(F.from_json(document, schema, _STRICT)), checked))
 
 
 def shape(document: Column) -> Column:
@@ -85,7 +104,7 @@ def member_types(shaped: Column) -> Column:
         )
         return F.struct(member["key"].alias("field"), json_type.alias("json_type"))
 
-    return F.transform(F.map_entries(F.from_json(shaped, "map<string,string>", _STRICT)), describe)
+    return F.transform(_members(shaped), describe)
 
 
 def _maybe_respelled(text: Column) -> Column:
@@ -94,13 +113,39 @@ def _maybe_respelled(text: Column) -> Column:
     return number | text.startswith("[") | text.startswith("{")
 
 
-def _spelling(document: Column, name: str) -> Column:
-    """A top-level key's last value as written; null if it is a string."""
-    nested = "(?!)"
-    for _ in range(_SPELLING_DEPTH):
-        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
-    next_member = rf"\G\s*+[{{,]\s*+{_STRING}\s*+:\s*+(?:{_STRING}|([\w.+-]++|{nested}))"
-    values = F.reverse(F.regexp_extract_all(document, F.lit(next_member), 1))
-    place = F.array_position(F.reverse(F.json_object_keys(document)), name).cast("int")
-    value = F.get(values, place - 1)
-    return F.when(value != "", value)
+def _members(document: Column) -> Column:
+    """An object's top-level `key`s and `value`s: strings unescaped, other values as written.
+
+    The text is cut into tokens that each end in a bracket, comma or colon outside strings. A fold
+    counts the depth and notes where the top level's ones are; keys and values lie between those.
+    """
+    tokens = F.regexp_extract_all(document, F.lit(rf'\G(?:{_STRING}|[^"\[\]{{}},:]++)*+.'), 0)
+
+    def step(state: Column, token: Column) -> Column:
+        sign, end = F.substring(token, -1, 1), state["end"] + F.length(token)
+        opens, closes = sign.isin("[", "{"), sign.isin("]", "}")
+        depth = state["depth"] + opens.cast("int")
+        cuts = F.when(depth == 1, F.concat(state["cuts"], F.array(end))).otherwise(state["cuts"])
+        depth_after = depth - closes.cast("int")
+        return F.struct(depth_after.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def between_cuts(state: Column) -> Column:
+        cuts = state["cuts"]
+
+        def piece(number: Column) -> Column:
+            written = F.substring(document, cuts[number] + 1, cuts[number + 1] - cuts[number] - 1)
+            return bind(F.btrim(written, F.lit(" \t\r\n")), _as_text)
+
+        def member(_: Column, number: Column) -> Column:
+            return F.struct(piece(2 * number).alias("key"), piece(2 * number + 1).alias("value"))
+
+        return F.transform(F.array_repeat(F.lit(0), F.shiftright(F.size(cuts) - 1, 1)), member)
+
+    start = F.expr("CAST((0, 0, array()) AS struct<depth: int, end: int, cuts: array<int>>)")
+    return F.when(document.rlike(r"\A\s*+\{"), F.aggregate(tokens, start, step, between_cuts))
+
+
+def _as_text(written: Column) -> Column:
+    unescaped = F.when(written.contains("\\"), F.get_json_object(written, "$"))
+    content = F.coalesce(unescaped, F.substring(written, 2, F.length(written) - 2))
+    return F.when(written.startswith('"'), content).when(written != "null", written)

@@ -1,17 +1,20 @@
 """Column expressions. The broken JSON in here is made up for the tests."""
 
+import hashlib
 import json
 import random
 from datetime import UTC, date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from listenlake.functions import json_text, parsing, times
 from listenlake.functions.common import rounded_rate
+from listenlake.models.staging import stg_user_events, stg_user_events_invalid
 from listenlake.sources.inputs import literal_rows
 from tests.awkward_tables import NOT_JSON, ODD_PAYLOADS
-from tests.support import rows
+from tests.support import raw_rows, rows
 
 
 def evaluate(spark, function, values, kind="string") -> dict:
@@ -60,6 +63,30 @@ def test_verbatim_fields_keep_their_spelling(spark):
     assert evaluate(spark, lambda text: json_text.text_fields(text, ["a"], ["a"]), wanted) == wanted
 
 
+@pytest.mark.parametrize(
+    "extra",
+    [
+        *(f'"x":{"[" * depth}1{"]" * depth}' for depth in (0, 7, 50, 1_001, 20_000)),
+        f'"x":{"9" * 5_000}',
+        f'"{"k" * 60_000}":0',
+    ],
+    ids=len,
+)
+def test_other_members_never_change_how_an_event_is_read(spark, extra):
+    start = f'{{{extra},"episode_id":"e","timestamp":"2025-03-01T10:00:00","event_type":"play"'
+    plain, respelt = f'{start},"user_id":"1.50"}}', f'{start},"user_id":1.50}}'
+    invalid = f'{start},"user_id":{{ {extra}}},"duration":1e2}}'
+    raw = raw_rows(spark, [plain, respelt, invalid])
+    key = hashlib.md5(b"1.50-e-2025-03-01T10:00:00-play").hexdigest()
+    assert rows(stg_user_events(raw).select("event_id", "user_id")) == 2 * [(key, "1.50")]
+    quarantined = stg_user_events_invalid(raw).select("user_id", "duration", "issue_type")
+    assert rows(quarantined) == [(f"{{ {extra}}}", "1e2", "other_issue")]
+    wanted = {
+        plain: True, plain[:-1]: False, f"{plain}]": False, plain.replace("1.50", "\\x"): False
+    }
+    assert evaluate(spark, json_text.is_json, wanted) == wanted
+
+
 def test_integers_are_strict(spark):
     wanted = {" +7 ": 7, "-2147483648": -(2**31), "000000000012": 12} | dict.fromkeys(
         ["2147483648", "1.0", "1e2", "", "-", "\t1", "1\n", "١", "1 2"]
