@@ -44,7 +44,7 @@ def completion_scores(engagement: DataFrame, episodes: DataFrame, cutoff: date)
             F.count("*").alias(f"{key}_plays"), F.sum("finished").alias(f"{key}_finished")
         )
         plays = lookup(plays, record, key)
-        features.append(_track_record(key, overall_rate, prior_plays))
+        features.append(track_record(key, overall_rate, prior_plays))
 
     probability = fit_probability(plays.where("past = 1"), features, F.col("finished"))
     return plays.where("past = 0").select(
@@ -52,8 +52,11 @@ def completion_scores(engagement: DataFrame, episodes: DataFrame, cutoff: date)
     )
 
 
-def _track_record(key: str, overall_rate: float, prior_plays: int) -> Column:
-    """A smoothed completion rate. A past play is left out of its own, or it would be the answer."""
-    plays = F.zeroifnull(f"{key}_plays") - F.col("past")
-    finished = F.zeroifnull(f"{key}_finished") - F.col("finished")
+def track_record(key: str, overall_rate: float, prior_plays: int) -> Column:
+    """A smoothed completion rate. A past play is left out of its own, or it would be the answer.
+
+    A play whose key is null has no record, and gets the overall rate whatever its outcome.
+    """
+    plays = F.zeroifnull(F.col(f"{key}_plays") - F.col("past"))
+    finished = F.zeroifnull(F.col(f"{key}_finished") - F.col("finished"))
     return (finished + overall_rate * prior_plays) / (plays + prior_plays)

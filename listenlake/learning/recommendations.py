@@ -2,8 +2,11 @@
 
 A listener's next play is modelled as drawn from a *shelf*: one of their shows, in proportion to how
 many of its episodes they played, or now and then the whole catalogue. Within a shelf, episodes are
-as likely as they have recently been popular. Only the top of each of a listener's shelves is
-scored, so the work grows with the plays and not with listeners times episodes.
+as likely as they have recently been popular. An episode's score is the sum of both ways to draw it.
+
+Both terms rise with popularity, so the best episodes are all near the top of one of the listener's
+shelves. Only those are scored, which gives the same lists as scoring every episode, with work that
+grows with the plays and not with listeners times episodes.
 """
 
 from datetime import date
@@ -35,15 +38,18 @@ def recommend_episodes(
     shelves = F.array(F.lit(CATALOGUE), F.concat(F.lit("show "), "podcast_id"))
     shelved = played.withColumn("shelf", F.explode(shelves)).dropna(subset="shelf")
 
+    # An episode of the listener's shows that comes up on the catalogue only is scored too low, but
+    # its show has `k` better ones anyway.
+    score = CATALOGUE_AFFINITY * F.col("catalogue_share") + F.col("affinity") * F.col("share")
     offers = (
         lookup(_pages_to_read(shelved, k), _rank_shelves(shelved), ["shelf", "page"], "inner")
         .where(F.col("position") < F.col("depth"))
-        .select("user_id", "episode_id", (F.col("affinity") * F.col("share")).alias("score"))
+        .select("user_id", "episode_id", score.alias("score"))
     )
     unheard = (
         stack([offers, played.select("user_id", "episode_id", F.lit(True).alias("heard"))])
         .groupBy("user_id", "episode_id")
-        .agg(F.sum("score").alias("score"), F.count("heard").alias("heard"))
+        .agg(F.max("score").alias("score"), F.count("heard").alias("heard"))
         .where("heard = 0")
     )
     best = top_per_group(unheard, ["user_id"], [F.desc("score"), "episode_id"], k)
@@ -51,13 +57,14 @@ def recommend_episodes(
 
 
 def _rank_shelves(shelved: DataFrame) -> DataFrame:
-    """Each shelf's episodes with their `position` from 0, its `page`, and their `share` of it."""
+    """Each shelf's episodes with `position` from 0, `page`, `share` and `catalogue_share`."""
     # Whole numbers add up to the same total in any order, which keeps ties stable between runs.
     play_weight = F.ceil(1e6 * F.pow(F.lit(0.5), F.col("age") / POPULARITY_HALF_LIFE_DAYS)) + 1
     weights = materialize(
         shelved.groupBy("shelf", "episode_id").agg(F.sum(play_weight).alias("weight"))
     )
     totals = weights.groupBy("shelf").agg(F.sum("weight").alias("shelf_weight"))
+    catalogue = totals.where(F.col("shelf") == CATALOGUE).agg(F.sum("shelf_weight")).first()[0]
     band = F.floor(-16 * F.log2("weight"))
     order = [F.desc("weight"), "episode_id"]
     ranked = with_running_total(weights, ["shelf"], band, order, F.lit(1))
@@ -68,13 +75,14 @@ def _rank_shelves(shelved: DataFrame) -> DataFrame:
         position.alias("position"),
         F.floor(position / PAGE_SIZE).alias("page"),
         (F.col("weight") / F.col("shelf_weight")).alias("share"),
+        (F.col("weight") / (catalogue or 1)).alias("catalogue_share"),
     )
 
 
 def _pages_to_read(shelved: DataFrame, k: int) -> DataFrame:
     """Enough pages of each of a listener's shelves to hold `k` episodes besides those played."""
     played = F.col("count")
-    affinity = F.when(F.col("shelf") == CATALOGUE, CATALOGUE_AFFINITY).otherwise(played)
+    affinity = F.when(F.col("shelf") == CATALOGUE, 0).otherwise(played)
     pages = F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / PAGE_SIZE))
     return (
         shelved.groupBy("user_id", "shelf")

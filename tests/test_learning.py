@@ -1,5 +1,6 @@
 """The learned models are accurate on held-out events, and cannot see them."""
 
+import math
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -12,10 +13,11 @@ from listenlake.analytics.engagement import episode_engagement
 from listenlake.functions.times import clock_time
 from listenlake.learning import queries, segments
 from listenlake.learning.churn import churn_scores
-from listenlake.learning.completion import completion_scores
+from listenlake.learning.completion import completion_scores, track_record
 from listenlake.learning.queries import CUTOFF
 from listenlake.learning.recommendations import recommend_episodes
 from listenlake.models.dataset import Dataset
+from listenlake.sources.inputs import literal_rows
 from tests.support import assert_same, expected, payload, rows, staged
 
 
@@ -103,6 +105,34 @@ def test_recommendations_are_full_lists_and_beat_popularity(spark, data_dir):
     assert len(lists) < 200 or hits >= 1.25 * baseline_hits > 0
 
 
+def test_recommendations_equal_a_scoring_of_all_episodes(spark, sample_dir):
+    show_of = {episode: show for episode, show, *_ in rows(expected("chosen_episodes", sample_dir))}
+    heard, weights, show_weights = defaultdict(set), Counter(), Counter()
+    for episode, user, _, start, *_ in rows(expected("episode_engagement", sample_dir)):
+        if start.date() < CUTOFF:
+            weight = math.ceil(1e6 * 0.5 ** ((CUTOFF - start.date()).days / 14)) + 1
+            heard[user].add(episode)
+            weights[episode] += weight
+            show_weights[show_of.get(episode)] += weight
+    wanted, total = [], weights.total()
+    for user, played in sorted(heard.items()):
+        affinity = Counter(show_of[e] for e in played if show_of.get(e) is not None)
+        scores = {
+            e: 3 * (w / total) + affinity[show_of.get(e)] * (w / show_weights[show_of.get(e)])
+            for e, w in weights.items()
+            if e not in played
+        }
+        best = sorted((-score, episode) for episode, score in scores.items())[:10]
+        wanted += [(user, rank, e, pytest.approx(-s)) for rank, (s, e) in enumerate(best, 1)]
+    assert rows(queries.episode_recommendations(spark, sample_dir)) == wanted
+
+
+def test_a_play_without_a_show_does_not_see_its_own_outcome(spark):
+    schema = "past int, finished int, show_plays long, show_finished long"
+    plays = literal_rows(spark, [(1, 0, None, None), (1, 1, None, None), (1, 1, 1, 1)], schema)
+    assert rows(plays.select(track_record("show", 0.5, 10))) == 3 * [(0.5,)]
+
+
 def test_recommendations_ignore_later_events(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     assert_same(
