@@ -7,6 +7,10 @@ from listenlake.functions.common import exact
 from listenlake.operators.joins import lookup
 from listenlake.sources.scratch import materialize
 
+_ROLES = ("smaller", "larger")
+_TIE_BREAKS = 1024
+_SETS_PER_BLOCK = 256
+
 
 def similar_sets(
     memberships: DataFrame, min_shared: int, min_jaccard: float, common_above: int = 32
@@ -18,56 +22,80 @@ def similar_sets(
 
     A member of n sets would propose n² pairs, so *common* members, those in more than
     `common_above` sets, are held back. A set that needs k shared members may hold back its k - 1
-    most common ones, since any pair that qualifies still meets through a rarer member. This is the
-    prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning"
-    (2006). Held-back members are counted afterwards, for just the pairs that they could help.
+    most common ones, since any pair that qualifies still meets through a rarer member. As the
+    smaller of a pair it needs more, and so holds back more. These are the prefix filters of
+    Chaudhuri et al. (2006) and Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection" (2008). Held-back members are counted afterwards, for just the pairs that they could
+    help.
     """
     threshold = exact(min_jaccard)
-    members = materialize(_hold_back(memberships, min_shared, threshold, common_above))
-    size_a, size_b = F.col("size_a"), F.col("size_b")
+    members = materialize(hold_back(memberships, min_shared, threshold, common_above))
+    shared, sizes = F.col("shared"), F.col("smaller_size") + F.col("larger_size")
 
-    def qualifies(shared: Column) -> Column:
-        return (shared >= min_shared) & (shared >= threshold * (size_a + size_b - shared))
+    def qualifies(count: Column) -> Column:
+        return (count >= min_shared) & (count >= threshold * (sizes - count))
 
-    proposing = members.where("NOT held_back").select("member", "set", "size", "held")
     candidates = (
-        proposing.toDF("member", "set_a", "size_a", "held_a")
-        .join(proposing.toDF("member", "set_b", "size_b", "held_b"), "member")
-        .where((F.col("set_a") < F.col("set_b")) & qualifies(F.least(size_a, size_b)))
-        .groupBy("set_a", "set_b", "size_a", "size_b", "held_a", "held_b")
+        proposed_pairs(members)
+        .where(qualifies(F.col("smaller_size")))
+        .groupBy(*(f"{role}{figure}" for role in _ROLES for figure in ("", "_size", "_held")))
         .agg(F.count("*").alias("shared"))
-        .where(qualifies(F.col("shared") + F.greatest("held_a", "held_b")))
+        .where(qualifies(shared + F.greatest("smaller_held", "larger_held")))
     )
-    shared = F.col("shared")
     return (
         _add_held_back(materialize(candidates), members)
         .where(qualifies(shared))
-        .select("set_a", "set_b", shared, (shared / (size_a + size_b - shared)).alias("jaccard"))
+        .select(F.least(*_ROLES), F.greatest(*_ROLES), shared, shared / (sizes - shared))
+        .toDF("set_a", "set_b", "shared", "jaccard")
     )
 
 
-def _hold_back(
+def hold_back(
     memberships: DataFrame, min_shared: int, threshold: Column, common_above: int
 ) -> DataFrame:
-    """Distinct memberships, with their set's `size` and number `held`, and their own fate."""
+    """Distinct memberships, with their set's `size` and the number of `blocks` of their member.
+
+    For the set as the smaller and as the larger of a pair, `held_by_<role>` tells whether it holds
+    the member back, and `<role>_held` how many it does.
+    """
     distinct = materialize(memberships.select("set", "member").distinct())
     degrees = distinct.groupBy("member").agg(F.count("*").alias("degree"))
     common = degrees.where(F.col("degree") > common_above)
-    members = lookup(distinct, common, "member").fillna({"degree": 0})
+    common = common.withColumn("tie", F.pmod(F.hash("member"), F.lit(_TIE_BREAKS)))
+    members = lookup(distinct, common, "member").fillna(0, ["degree", "tie"])
 
     in_set = Window.partitionBy("set")
     size = F.sum("count").over(in_set)
-    at_least_as_common = F.sum("count").over(in_set.orderBy(F.desc("degree")))
-    needed = F.greatest(F.lit(min_shared), F.ceil(threshold * size))
-    levels = (
-        members.groupBy("set", "degree")
-        .count()
-        .withColumns(
-            {"size": size, "held_back": (F.col("degree") > 0) & (at_least_as_common < needed)}
-        )
-        .withColumn("held", F.sum(F.col("count") * F.col("held_back").cast("int")).over(in_set))
-    )
-    return lookup(members, levels, ["set", "degree"]).drop("degree", "count")
+    so_far = F.sum("count").over(in_set.orderBy(F.desc("degree"), "tie"))
+    too_few = {
+        "smaller": so_far * (1 + threshold) < 2 * threshold * size,
+        "larger": so_far < threshold * size,
+    }
+    levels = members.groupBy("set", "degree", "tie").count().withColumn("size", size)
+    for role in _ROLES:
+        held = (F.col("degree") > 0) & ((so_far < min_shared) | too_few[role])
+        number = F.sum(F.col("count") * F.col(f"held_by_{role}").cast("int")).over(in_set)
+        levels = levels.withColumn(f"held_by_{role}", held).withColumn(f"{role}_held", number)
+    blocks = F.floor(F.col("degree") / _SETS_PER_BLOCK) + 1
+    placed = lookup(members, levels, ["set", "degree", "tie"]).withColumn("blocks", blocks)
+    return placed.drop("degree", "tie", "count")
+
+
+def proposed_pairs(members: DataFrame) -> DataFrame:
+    """A `smaller` and a `larger` set, once per shared member that neither holds back.
+
+    A common member that cannot be held back has its sets cut into blocks, each its own join key.
+    """
+
+    def side(role: str, block: Column) -> DataFrame:
+        rows = members.where(~F.col(f"held_by_{role}"))
+        chosen = rows.select("member", block.alias("block"), "set", "size", f"{role}_held")
+        return chosen.withColumnsRenamed({"set": role, "size": f"{role}_size"})
+
+    smaller = side("smaller", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    larger = side("larger", F.pmod(F.xxhash64("set"), "blocks"))
+    in_order = "smaller_size < larger_size OR smaller_size = larger_size AND smaller < larger"
+    return smaller.join(larger, ["member", "block"]).where(in_order)
 
 
 def _add_held_back(candidates: DataFrame, members: DataFrame) -> DataFrame:
@@ -76,16 +104,13 @@ def _add_held_back(candidates: DataFrame, members: DataFrame) -> DataFrame:
     Both sets hold back their most common members, so the shared ones that one set held back include
     all those that the other did: the larger of the two counts is the number missing.
     """
-    directions = F.array(
-        F.struct(F.col("set_a").alias("set"), F.col("set_b").alias("other")),
-        F.struct(F.col("set_b").alias("set"), F.col("set_a").alias("other")),
-    )
-    missing = (
-        candidates.select("set_a", "set_b", F.inline(directions))
-        .join(members.where("held_back").select("set", "member"), "set")
-        .join(members.select(F.col("set").alias("other"), "member"), ["other", "member"])
-        .groupBy("set_a", "set_b")
-        .agg(F.expr("greatest(count_if(set = set_a), count_if(set = set_b))").alias("missing"))
-    )
-    completed = candidates.join(missing, ["set_a", "set_b"], "left").fillna({"missing": 0})
+
+    def held_and_shared(role: str, other: str) -> DataFrame:
+        held = members.where(f"held_by_{role}").select(F.col("set").alias(role), "member")
+        others = members.select(F.col("set").alias(other), "member")
+        return candidates.join(held, role).join(others, [other, "member"]).groupBy(*_ROLES).count()
+
+    counts = held_and_shared(*_ROLES).union(held_and_shared(*reversed(_ROLES)))
+    missing = counts.groupBy(*_ROLES).agg(F.max("count").alias("missing"))
+    completed = candidates.join(missing, list(_ROLES), "left").fillna({"missing": 0})
     return completed.withColumn("shared", F.col("shared") + F.col("missing"))

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from listenlake.functions.common import exact
 from listenlake.operators import graph, joins, ranking
-from listenlake.operators.overlap import similar_sets
+from listenlake.operators.overlap import hold_back, proposed_pairs, similar_sets
 from listenlake.sources.inputs import literal_rows
 from tests.support import rows
 
@@ -109,3 +110,11 @@ def test_similar_sets_misses_no_pair(spark, chance, common_above):
     frame = literal_rows(spark, memberships, "set int, member int")
     assert len(wanted) > 50
     assert rows(similar_sets(frame, 5, 0.2, common_above)) == wanted
+
+
+def test_shared_accounts_of_equal_degree_propose_no_pairs(spark):
+    # Each show has five shared accounts, and shares one of its other listeners with the next show.
+    memberships = spark.range(20_000).selectExpr(
+        "id div 20 AS set", "if(id % 20 < 5, -1 - id % 20, id div 20 * 14 + id % 20) AS member"
+    )
+    assert proposed_pairs(hold_back(memberships, 5, exact(0.2), common_above=32)).count() == 999
