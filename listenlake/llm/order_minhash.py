@@ -12,6 +12,7 @@ from xxhash import xxh3_64_intdigest
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _WORKING_CELLS = 1 << 21
+_FIRST_BAND = 128
 ROUNDING = 1e-9
 
 
@@ -108,12 +109,20 @@ def shared_counts(sets: Sequence[np.ndarray]) -> np.ndarray:
 def within_edits(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
     """Whether at most `limit` insertions, deletions and replacements turn one into the other.
 
-    This is Ukkonen's banded alignment (1985). For each number of edits it notes how far each
-    diagonal gets, and follows only the band of diagonals that can still reach the end in time.
+    This is Ukkonen's banded alignment (1985). Near copies need few edits beyond their difference in
+    length, so narrow bands are tried first.
     """
+    needed, width = abs(len(right) - len(left)), _FIRST_BAND
+    while needed + width < limit:
+        if _aligns_in_band(left, right, needed + width):
+            return True
+        width *= 4
+    return needed <= limit and _aligns_in_band(left, right, limit)
+
+
+def _aligns_in_band(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
+    """Note, edit by edit, how far each diagonal gets that can still reach the end in time."""
     goal = len(right) - len(left)
-    if abs(goal) > limit:
-        return False
     # Two different end marks stop every run of matches.
     rows, columns = np.append(left, np.uint64(0)), np.append(right, np.uint64(1))
     centre = limit + 1

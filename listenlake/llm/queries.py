@@ -50,11 +50,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's target."""
     documents = read_table(spark, data_dir, "documents")
-    sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
+    size, row = word_count("text").alias("size"), F.monotonically_increasing_id().alias("row")
+    sized = materialize(documents.select("doc_id", "source", size, row))
     sources = source_targets(sized, F.col("size"))
-    taken = mixing.mix(sized, sources).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    taken = mixing.mix(sized, sources).groupBy("row").agg(F.sum("size").alias("taken"))
     listed = mixing.with_source_columns(sized, sources, source_size="source_size", target="target")
-    report = listed.join(taken, "doc_id", "left").fillna(0, "taken")
+    report = listed.join(taken, "row", "left").fillna(0, "taken")
     return report.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 

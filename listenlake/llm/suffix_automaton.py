@@ -35,26 +35,36 @@ class PhraseParser:
         """For each byte, 1 if a phrase starts there; the gaps are the longest-match lengths.
 
         The stream is cut into lanes that all advance in one array step, each from the automaton's
-        root. Then every lane is walked again from the state in which its predecessor really ended,
-        until it meets its earlier walk. The result is that of one walk from start to end.
+        root. Then every lane is walked again from the state in which its predecessor ended, until
+        it meets its earlier walk. In periodic text the two may never meet; the lanes after such a
+        one are walked one by one. The result is that of a single walk from start to end.
         """
         padded = np.pad(stream, (0, -len(stream) % _LANE_BYTES), constant_values=SEPARATOR)
         steps = np.ascontiguousarray(padded.reshape(-1, _LANE_BYTES).T)
         walked = np.empty(steps.shape, np.int32)
-        state = entered = np.zeros(steps.shape[1], np.int32)
+        state = np.zeros(steps.shape[1], np.int32)
         for step, values in enumerate(steps):
             state = walked[step] = self._advance(state, values)
-        while (lanes := np.flatnonzero(entered[1:] != walked[-1, :-1]) + 1).size:
-            state = entered[lanes] = walked[-1, lanes - 1]
-            for step, values in enumerate(steps):
-                state = self._advance(state, values[lanes])
-                apart = state != walked[step, lanes]
-                walked[step, lanes] = state
-                lanes, state = lanes[apart], state[apart]
-                if not lanes.size:
-                    break
+
+        assumed_ends = state = walked[-1, :-1].copy()
+        lanes = np.arange(1, steps.shape[1])
+        for step, values in enumerate(steps):
+            state = self._advance(state, values[lanes])
+            apart = state != walked[step, lanes]
+            walked[step, lanes] = state
+            lanes, state = lanes[apart], state[apart]
+            if not lanes.size:
+                break
+
+        for lane in range(lanes.min(initial=len(assumed_ends)), len(assumed_ends)):
+            if walked[-1, lane] != assumed_ends[lane]:
+                walked[:, lane + 1] = self._walk(int(walked[-1, lane]), steps[:, lane + 1])
         return (walked.astype(np.uint8) & 1).T.ravel()[: len(stream)]
 
+    def _walk(self, entry: int, values: np.ndarray) -> list[int]:
+        table = memoryview(self._table)
+        return [entry := table[(entry >> 1) + column] for column in self._columns[values].tolist()]
+
     def _advance(self, entries: np.ndarray, values: np.ndarray) -> np.ndarray:
         return self._table.take((entries >> 1) + self._columns.take(values))
 

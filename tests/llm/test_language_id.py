@@ -35,6 +35,11 @@ def test_parallel_lanes_find_the_greedy_longest_matches(known, unit, repeats):
     assert np.flatnonzero(starts).tolist() == plain_phrase_starts(known.encode(), stream)
 
 
+def test_a_long_periodic_text_takes_linear_time():
+    starts = PhraseParser(b"aaa").phrase_starts(np.full(3_000_000, ord("a"), np.uint8))
+    assert starts.sum() == starts[::3].sum() == 1_000_000
+
+
 def test_whole_texts_are_judged_and_letterless_ones_are_undetermined(spark):
     table = [(prose(n, 60, language), language) for language in SYLLABLES for n in range(30)]
     table += [(None, "xx"), ("123", "yy"), ("unlabelled", None), *[table[0]] * 500]

@@ -60,6 +60,12 @@ def test_banded_alignment_agrees_with_the_full_table(left, right, slack):
     assert within_edits(np.array(left, "u8"), np.array(right, "u8"), limit) == (distance <= limit)
 
 
+def test_the_band_is_widened_until_the_limit():
+    words = np.arange(2, 5_000, dtype="u8")
+    changed = np.where(words % 10 == 0, words + 10_000, words)[:-300]
+    assert [within_edits(words, changed, limit) for limit in (768, 769, 999)] == [False, True, True]
+
+
 def test_sketches_notice_order_and_repetition():
     first, second = prose(1, 400), prose(2, 400)
     text = f"{first} {second}"
