@@ -22,11 +22,16 @@ def daily_event_counts(fact: DataFrame) -> DataFrame:
     )
 
 
-def episode_engagement(fact: DataFrame) -> DataFrame:
-    """For each listener and played episode, whether it was finished or stayed a partial play."""
+def episode_engagement(events: DataFrame) -> DataFrame:
+    """For each listener and played episode, whether it was finished or stayed a partial play.
+
+    This reads staged events and not the fact, which keeps only one of two events whose ids collide.
+    """
     is_play = F.col("event_type") == "play"
     return (
-        fact.where(F.col("event_type").isin("play", "complete"))
+        events.where(F.col("event_type").isin("play", "complete"))
+        .drop("duration")
+        .distinct()
         .groupBy("episode_id", "user_id")
         .agg(
             F.count_if(is_play).alias("plays"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.functions.common import total
+from listenlake.models.marts import with_completion_rate
 from listenlake.operators.joins import lookup_as_of
 
 
@@ -36,3 +37,19 @@ def country_listening(fact: DataFrame, user_history: DataFrame) -> DataFrame:
             F.count_if("moved").alias("moved_plays"),
         )
     )
+
+
+def show_country_engagement(
+    engagement: DataFrame, user_history: DataFrame, episode_history: DataFrame
+) -> DataFrame:
+    """Roll `episode_engagement` up by the show and country that were valid at the first play."""
+    rows = engagement
+    for history, key in ((user_history, "user_id"), (episode_history, "episode_id")):
+        rows = lookup_as_of(rows, history, key, "first_play_ts").drop("valid_from")
+    return with_completion_rate(
+        rows.groupBy("podcast_id", "country").agg(
+            F.count_distinct("user_id").alias("listeners"),
+            F.count("*").alias("unique_plays"),
+            F.sum("completed").alias("unique_completions"),
+        )
+    )

@@ -21,7 +21,7 @@ def daily_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listener's played episodes, finished or not."""
-    return engagement.episode_engagement(Dataset(spark, data_dir).fact_of("play", "complete"))
+    return engagement.episode_engagement(Dataset(spark, data_dir).events_of("play", "complete"))
 
 
 def top_episodes_by_rate(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -141,7 +141,7 @@ def episode_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_podcast_reach(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store a small summary per show and day, and estimate each show's reach from those."""
     summaries = audiences.daily_reach_summaries(_show_plays(Dataset(spark, data_dir)))
-    return audiences.podcast_reach(publish(summaries, output_folder(spark, out) / "daily_reach"))
+    return audiences.podcast_reach(publish(summaries, output_folder(spark, out), "daily_reach"))
 
 
 def approx_session_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,31 +12,42 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listenlake.incremental.history import EPISODES, USERS, DimensionHistory
+from listenlake.incremental.fact import TARGET_FILE_BYTES
+from listenlake.incremental.history import DIMENSIONS, OutdatedExtractError
 from listenlake.models.catalog import MART_NAMES
 from listenlake.models.dimensions import chosen_rows
-from listenlake.models.staging import stg_users
+from listenlake.models.staging import parse_events, stg_users
+from listenlake.plans import maintenance
 from listenlake.plans.build import build_and_test
-from listenlake.plans.nightly import IncrementalWarehouse, nightly_run
+from listenlake.plans.history_mart import publish_history_mart
+from listenlake.plans.nightly import nightly_run
+from listenlake.plans.passing import publish_passing_rows
 from listenlake.plans.refresh import TASKS, Refresh
 from listenlake.plans.warehouse import Warehouse
 from listenlake.quality.audits import invalid_row_gate
 from listenlake.quality.suite import ChecksFailedError, run_checks
 from listenlake.registry import QUERIES
 from listenlake.session import build_session
-from listenlake.sources.csv_files import MissingColumnsError
+from listenlake.sources.csv_files import MissingColumnsError, read_text_csv
 from listenlake.sources.event_files import MalformedLineError
 from listenlake.sources.exports import unload
 from listenlake.sources.inputs import PRODUCER_RECORDS
 from listenlake.sources.location import Location
+from listenlake.sources.scratch import materialized
 from listenlake.streaming import feeds, figures
-from listenlake.streaming.flow import RecordsToDashboard
+from listenlake.streaming.flow import RecordsToDashboard, RecordsToWarehouse
 from listenlake.streaming.ingest import FileIngestion, RecordLanding
 from listenlake.streaming.job import DEFAULT_INTERVAL, StreamJob, table_stream
 
 Command = Callable[[SparkSession, Namespace], None]
 
-DIMENSIONS = {"users": USERS, "episodes": EPISODES}
+UNUSABLE_INPUT = (
+    FileNotFoundError,
+    FileExistsError,
+    MalformedLineError,
+    MissingColumnsError,
+    OutdatedExtractError,
+)
 FEEDS = {
     "fact": feeds.FactFeed,
     "sessions": feeds.SessionFeed,
@@ -69,8 +80,10 @@ OPTIONS = {
     "--last": {"required": True, "type": date.fromisoformat, "help": "the last day, included"},
     "--cutoff": {"type": datetime.fromisoformat, "help": "UTC unless it has a zone; default: now"},
     "--strict": {"action": "store_true", "help": "fail on a line that is not JSON"},
-    "--incremental": {"action": "store_true", "help": "use the tables of the nightly run"},
-    "--rebuild": {"action": "store_true", "help": "start again from the whole raw table"},
+    "--ids": {"required": True, "help": "a CSV file or folder with the column user_id"},
+    "--into": {"required": True, "help": "the folder of the warehouse to build"},
+    "--feed": {"choices": FEEDS, "help": "compact this stopped feed's fact instead"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "the file size to aim at"},
     "--max-share": {"type": float, "default": 0.01, "help": "the limit for each reason"},
     "--run-id": {"help": "resume the run with this id, or start it"},
     "--task": {"choices": TASKS, "help": "do only this task"},
@@ -90,7 +103,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     for job, options in COMMANDS.items():
         name = job.__name__.replace("_", "-")
         subparser = subparsers.add_parser(name, help=job.__doc__, description=job.__doc__)
-        subparser.set_defaults(job=job, incremental=False)
+        subparser.set_defaults(job=job)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
     args = parser.parse_args(argv)
@@ -101,7 +114,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ChecksFailedError as failure:
         print(failure, file=sys.stderr)
         return 1
-    except (FileNotFoundError, FileExistsError, MalformedLineError, MissingColumnsError) as error:
+    except UNUSABLE_INPUT as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 2
     return 0
@@ -145,7 +158,7 @@ def build(spark: SparkSession, args: Namespace) -> None:
     result.checks.raise_if_failed()
 
 
-@command("warehouse", "--incremental")
+@command("warehouse")
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run the data checks on the models as they stand."""
     outcome = run_checks(_warehouse(spark, args).models())
@@ -153,21 +166,22 @@ def check(spark: SparkSession, args: Namespace) -> None:
     outcome.raise_if_failed()
 
 
-@command("warehouse", "--max-share", "--incremental")
+@command("warehouse", "--max-share")
 def gate(spark: SparkSession, args: Namespace) -> None:
     """Assert that few rows are quarantined, reason by reason."""
-    outcome = invalid_row_gate(_warehouse(spark, args).parsed_events(), args.max_share)
+    parsed = parse_events(_warehouse(spark, args).raw("raw_event_files"))
+    outcome = invalid_row_gate(parsed, args.max_share)
     _show(outcome.report)
     outcome.raise_if_failed()
 
 
-@command("warehouse", "--exports", "--incremental")
+@command("warehouse", "--exports")
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write both KPI marts as CSV."""
     _warehouse(spark, args).export(Location(spark, args.exports))
 
 
-@command("warehouse", "mart", "--where", "--by", "--target", "--incremental")
+@command("warehouse", "mart", "--where", "--by", "--target")
 def unload_slice(spark: SparkSession, args: Namespace) -> None:
     """Write part of a mart to a folder."""
     mart = _warehouse(spark, args).mart(args.mart)
@@ -187,30 +201,62 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         _show(job.summary())
 
 
-@command("warehouse", "--landing", "--exports", "--cutoff", "--rebuild")
+@command("warehouse", "--landing", "--exports", "--cutoff")
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Ingest new files and update the models from them. Failing checks are only recorded."""
-    warehouse = IncrementalWarehouse(Location(spark, args.warehouse))
-    if args.rebuild:
-        warehouse.reset()
+    warehouse = _warehouse(spark, args)
     landing, exports = Location(spark, args.landing), Location(spark, args.exports)
     _show(nightly_run(warehouse, landing, args.cutoff or datetime.now(UTC), exports).report)
 
 
 @command("warehouse", "--first", "--last")
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild a range of days of the nightly run's fact from the raw table."""
-    warehouse = IncrementalWarehouse(Location(spark, args.warehouse))
-    warehouse.fact.backfill(warehouse.raw_events.read(), args.first, args.last)
+    """Rebuild a range of days of the fact from the raw table."""
+    warehouse = _warehouse(spark, args)
+    warehouse.events.fact.backfill(warehouse.raw_events.read(), args.first, args.last)
 
 
 @command("warehouse", "dimension", "--extract", "--date")
 def snapshot(spark: SparkSession, args: Namespace) -> None:
     """Merge a nightly extract into a dimension's type-2 history."""
-    dimension = DIMENSIONS[args.dimension]
-    location = Location(spark, args.warehouse) / "history" / args.dimension
-    extract = dimension.read_extract(Location(spark, args.extract), args.date)
-    DimensionHistory(location, dimension).apply(extract)
+    history = _warehouse(spark, args).histories[args.dimension]
+    extract = history.dimension.read_extract(Location(spark, args.extract), args.date)
+    with materialized(extract) as stored:
+        history.apply(stored)
+
+
+@command("warehouse")
+def history_mart(spark: SparkSession, args: Namespace) -> None:
+    """Publish engagement per show and country, as the stored histories had them at the time."""
+    warehouse = _warehouse(spark, args)
+    _show(publish_history_mart(warehouse, warehouse.models()["stg_user_events"]))
+
+
+@command("warehouse", "--into", "--exports")
+def publish_passing(spark: SparkSession, args: Namespace) -> None:
+    """Build and export a second warehouse from the rows that pass every check."""
+    target, exports = Warehouse(Location(spark, args.into)), Location(spark, args.exports)
+    _show(publish_passing_rows(_warehouse(spark, args), target, exports))
+
+
+@command("warehouse")
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Recover the quarantined events whose type or time was only misspelt."""
+    print(f"{maintenance.replay_quarantine(_warehouse(spark, args)).count()} rows recovered")
+
+
+@command("warehouse", "--ids")
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase listeners from the raw tables, the models and the user history."""
+    user_ids = read_text_csv(Location(spark, args.ids), "user_id string")
+    maintenance.erase_listeners(_warehouse(spark, args), user_ids)
+
+
+@command("warehouse", "--records", "--landing", *PACE)
+def stream_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Carry producer records through the landing folder into the raw table and all models."""
+    job = RecordsToWarehouse(_warehouse(spark, args), Location(spark, args.landing))
+    _run_stream(job, _records(spark, args), args)
 
 
 @command("warehouse", "--records", "--landing", *PACE)
@@ -220,12 +266,13 @@ def stream_land(spark: SparkSession, args: Namespace) -> None:
     _run_stream(job, _records(spark, args), args)
 
 
-@command("warehouse", "--landing", *PACE)
+@command("warehouse", "--landing", "--interval", "--catch-up")
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load new landing files into the raw event table as they appear."""
-    raw = _warehouse(spark, args).raw_events
-    job = FileIngestion(_stream_folder(spark, args, "ingest"), Location(spark, args.landing), raw)
-    _run_stream(job, job.new_lines(max_bytes=args.max_bytes), args)
+    """Load new landing files into the raw event table as they appear, and update the models."""
+    warehouse, folder = _warehouse(spark, args), _stream_folder(spark, args, "ingest")
+    landing = Location(spark, args.landing)
+    job = FileIngestion(folder, landing, warehouse.raw_events, then=warehouse.catch_up)
+    _run_stream(job, job.triggers(), args)
 
 
 @command("warehouse", "feed", *PACE)
@@ -250,13 +297,17 @@ def stream_flow(spark: SparkSession, args: Namespace) -> None:
     _show(flow.read())
 
 
-@command("warehouse", "feed", "--first", "--last")
+@command("warehouse", "--file-bytes", "--feed")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files in a range of days of a stopped feed's fact."""
-    feeds.FactFeed(_stream_folder(spark, args, args.feed)).fact.compact(args.first, args.last)
+    """Merge the fact's small files, on the days that have many."""
+    if args.feed:
+        fact = feeds.FactFeed(_stream_folder(spark, args, args.feed)).fact
+    else:
+        fact = _warehouse(spark, args).events.fact
+    print(f"{len(fact.compact(args.file_bytes))} days rewritten")
 
 
-@command("warehouse", "statement", "--incremental", "--save")
+@command("warehouse", "statement", "--save")
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Query a built warehouse."""
     _warehouse(spark, args).register_views(with_raw=True)
@@ -276,8 +327,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    root = Location(spark, args.warehouse)
-    return IncrementalWarehouse(root) if args.incremental else Warehouse(root)
+    return Warehouse(Location(spark, args.warehouse))
 
 
 def _stream_folder(spark: SparkSession, args: Namespace, name: str) -> Location:

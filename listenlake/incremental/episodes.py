@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.models.marts import TOP_EPISODES, listener_episode_pairs, with_completion_rate
+from listenlake.models.marts import (
+    TOP_EPISODES,
+    episode_totals,
+    listener_episode_pairs,
+    with_completion_rate,
+)
+from listenlake.sources.keyed_table import KeyedTable
 from listenlake.sources.location import Location
 from listenlake.sources.scratch import materialized
-from listenlake.sources.tables import KeyedTable
 
 
 class EpisodeMart:
@@ -20,13 +25,18 @@ class EpisodeMart:
         self._mart = KeyedTable(folder / "mart", TOP_EPISODES, ["episode_id"])
         self._pairs = KeyedTable(
             folder / "listeners",
-            "episode_id string, user_id string, played boolean, completed boolean",
-            ["episode_id", "user_id"],
+            "user_id string, episode_id string, played boolean, completed boolean",
+            ["user_id", "episode_id"],
         )
 
     def read(self) -> DataFrame:
         return self._mart.read()
 
+    def rebuild(self, events: DataFrame) -> None:
+        """Replace the mart by that of some staged events."""
+        self._pairs.replace(listener_episode_pairs(events))
+        self._mart.replace(episode_totals(self._pairs.read()))
+
     def add_events(self, events: DataFrame, token: str) -> None:
         """Count in staged events. After a stop, repeat the call with the same events and token."""
         if self._pairs.has(token):

@@ -1,15 +1,19 @@
 """The stored fact: laid out by day for dashboards and updates, or by listener for lookups."""
 
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
+from itertools import accumulate
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.incremental.periods import Periods, event_minute
 from listenlake.models.marts import distinct_events, longest_copy_first
 from listenlake.models.staging import EVENT_COLUMNS, mentioning, stg_user_events
-from listenlake.operators.joins import not_stored_yet
+from listenlake.operators.joins import not_stored_yet, stack
 from listenlake.operators.ranking import first_per_key
 from listenlake.sources.inputs import literal_rows
 from listenlake.sources.location import Location
@@ -19,6 +23,8 @@ EVENTS = (
     "event_id string, user_id string, episode_id string, event_ts timestamp_ntz, "
     "event_type string, duration int"
 )
+TARGET_FILE_BYTES = 128 << 20
+LISTENER_BUCKETS = 32
 
 
 def days_from(first: date, last: date) -> list[date]:
@@ -28,35 +34,63 @@ def days_from(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def with_fact_layout(events: DataFrame) -> DataFrame:
+    """Add the columns by which a `DailyFact` is stored."""
+    day = F.col("event_ts").cast("date")
+    return events.withColumns({"event_date": day, "event_minute": event_minute()})
+
+
 class DailyFact(PartitionedTable):
-    """Distinct events in one folder per `event_date`, sorted by event type within each file.
+    """Distinct events in one folder per `event_date`, sorted by type and time within each file.
 
-    All copies of an event share its time, and so its day. An update therefore only has to look at
-    the days that its events fall on, however late they arrive. The updating methods read their
-    staged `events` more than once, so these should be stored rows.
+    All copies of an event share its time. An update therefore only has to look at the days and
+    minutes that its events fall in, however late they arrive. The files hold the time a second time
+    as `event_minute`, because Spark pushes no filter on a zoneless timestamp into Parquet. The
+    updating methods read their staged `events` more than once, so these should be stored rows.
     """
 
     def __init__(self, location: Location, extra_columns: Sequence[str] = ()):
-        schema = ", ".join([EVENTS, "event_date date", *extra_columns])
+        schema = ", ".join([EVENTS, "event_date date", "event_minute bigint", *extra_columns])
         super().__init__(location, schema, partition="event_date", sort=["event_type", "event_ts"])
 
+    def read(self) -> DataFrame:
+        return super().read().drop("event_minute")
+
+    def during(self, periods: Periods) -> DataFrame:
+        """At least the events of some periods. Other days and most pages are not read."""
+        return self.read_partitions(periods.days()).where(periods.touch("event_minute"))
+
     def rebuild(self, events: DataFrame) -> None:
         """Replace the whole table."""
-        self.replace(_dated(distinct_events(events)))
+        self.replace(with_fact_layout(distinct_events(events)))
 
-    def append_new(self, events: DataFrame, prefer: Sequence[str] = ()) -> list[date]:
-        """Add the events that are not stored yet, and return the days that were looked at.
+    def append_new(self, events: DataFrame, prefer: Sequence[str] = ()) -> Periods:
+        """Add the events that are not stored yet, and return the periods that were looked at.
 
-        Stored rows never change. Among new copies, the first by the `prefer` columns is kept.
+        Stored rows never change. Among new copies, the first by the `prefer` columns is kept. The
+        bulk of a live batch covers a few minutes, and is looked up in just those. The late events
+        are looked up apart: they reach far back, but are few enough not to need a shuffle.
         """
-        days = self.partitions_of(_dated(events))
-        batch = _dated(first_per_key(events, ["event_id"], [*prefer, longest_copy_first()]))
-        self.insert(days, lambda stored: not_stored_yet(batch, stored, ["event_id"]))
-        return days
+        periods = Periods.of(events)
+        order = [*prefer, longest_copy_first()]
+        batch = with_fact_layout(first_per_key(events, ["event_id"], order))
+        minute = "event_minute"
+        bulk, late = periods.split_off_bulk()
+        parts = [(bulk, bulk.touch(minute)), (late, ~bulk.touch(minute))]
+
+        def missing(stored: DataFrame) -> DataFrame:
+            return stack(
+                not_stored_yet(batch.where(chosen), stored.where(part.touch(minute)), ["event_id"])
+                for part, chosen in parts
+                if part.spans
+            )
+
+        self.insert(periods.days(), missing)
+        return periods
 
     def upsert(self, events: DataFrame) -> list[date]:
         """Merge events in as a rebuild would, rewriting only their days, and return those days."""
-        batch = _dated(events).select(*self.columns)
+        batch = with_fact_layout(events).select(*self.columns)
         days = self.partitions_of(batch)
         self.rewrite(days, lambda stored: distinct_events(stored.union(batch)))
         return days
@@ -64,12 +98,26 @@ class DailyFact(PartitionedTable):
     def backfill(self, raw: DataFrame, first: date, last: date) -> None:
         """Rebuild a range of days from the raw event table, whenever their rows were loaded."""
         events = stg_user_events(mentioning(raw, commonprefix([str(first), str(last)])))
-        in_range = _dated(events).where(F.col("event_date").between(first, last))
+        in_range = with_fact_layout(events).where(F.col("event_date").between(first, last))
         self.rewrite(days_from(first, last), lambda stored: distinct_events(in_range))
 
-    def compact(self, first: date, last: date) -> None:
-        """Merge the small files that many appends have left in a range of days."""
-        self.rewrite(days_from(first, last), lambda stored: stored)
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[date]:
+        """Rewrite the days whose files are far from a target size, and return those days.
+
+        That is a file of over twice the target, or several that average under a quarter of it.
+        Small files overstate what a day needs, so a second pass corrects by the merged sizes.
+        """
+        scattered = (F.col("files") > 1) & (F.col("bytes") * 4 < F.col("files") * target_bytes)
+        misshapen = scattered | (F.col("largest") > 2 * target_bytes)
+        rewritten = set()
+        for _ in range(2):
+            sizes = self.file_sizes().where(misshapen).select("event_date", "bytes").collect()
+            if not sizes:
+                break
+            files = {date.fromisoformat(day): math.ceil(size / target_bytes) for day, size in sizes}
+            self.rewrite(files, lambda stored: stored, partial(_into_files, files))
+            rewritten |= files.keys()
+        return sorted(rewritten)
 
     def count_day(self, day: date, event_type: str) -> DataFrame:
         """One row with a day's events, overall and of one type. Only that day is read."""
@@ -83,8 +131,9 @@ class DailyFact(PartitionedTable):
 class ListenerFact(PartitionedTable):
     """Distinct events in one folder per hash bucket of `user_id`, sorted by listener and time.
 
-    A lookup opens one bucket, and within it Parquet's statistics skip all pages but the listener's.
-    The number of buckets is stored with the table, so readers need not know it.
+    A lookup opens one bucket. Its files hold separate ranges of listeners, so Parquet's statistics
+    skip all files and pages but the listener's. The number of buckets is stored with the table, so
+    readers need not know it.
     """
 
     def __init__(self, location: Location):
@@ -92,8 +141,8 @@ class ListenerFact(PartitionedTable):
         super().__init__(location, schema, partition="user_bucket", sort=["user_id", "event_ts"])
         self._bucket_count = location / "_buckets"
 
-    def rebuild(self, events: DataFrame, buckets: int = 32) -> None:
-        """Replace the whole table. About one bucket per ten gigabytes keeps lookups short."""
+    def rebuild(self, events: DataFrame, buckets: int = LISTENER_BUCKETS) -> None:
+        """Replace the whole table. About one bucket per gigabyte keeps a lookup to a few files."""
         self.replace(distinct_events(events).withColumn("user_bucket", _bucket(buckets)))
         self._bucket_count.write_text(str(buckets))
 
@@ -104,9 +153,18 @@ class ListenerFact(PartitionedTable):
         rows = self.read_partitions([bucket])
         return rows.where(F.col("user_id") == user_id).select(*EVENT_COLUMNS)
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """With the time in the ranges, even one very busy listener is split over many files."""
+        return rows.repartitionByRange(self.partition, *self.sort)
+
 
-def _dated(events: DataFrame) -> DataFrame:
-    return events.withColumn("event_date", F.col("event_ts").cast("date"))
+def _into_files(files_per_day: dict[date, int], rows: DataFrame) -> DataFrame:
+    """Deal the rows to one task per file that their day is to have."""
+    *firsts, total = accumulate(files_per_day.values(), initial=0)
+    plan = zip(files_per_day, files_per_day.values(), firsts, strict=True)
+    days = literal_rows(rows.sparkSession, plan, "event_date date, files int, first_file int")
+    file = F.col("first_file") + F.pmod(F.hash("event_id"), "files")
+    return rows.join(days, "event_date").repartitionById(total, file).select(*rows.columns)
 
 
 def _bucket(buckets: int) -> Column:

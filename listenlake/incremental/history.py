@@ -4,8 +4,7 @@ Extracts have an `extract_date` and the columns of the raw users or episodes fil
 can be cut short, so an id that is missing from it is never taken to be gone from a dimension.
 """
 
-import hashlib
-import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -13,15 +12,17 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listenlake.functions.times import calendar_day, midnight
+from listenlake.functions.times import calendar_day, clock_time, midnight
 from listenlake.models.dimensions import chosen_rows
 from listenlake.models.staging import stg_episodes, stg_users
 from listenlake.sources.csv_files import read_text_csv
 from listenlake.sources.inputs import literal_rows, parse_schema
+from listenlake.sources.keyed_table import KeyedTable
 from listenlake.sources.location import Location
-from listenlake.sources.tables import KeyedTable
 
-logger = logging.getLogger(__name__)
+
+class OutdatedExtractError(ValueError):
+    """An extract is older than the last night of the history that it was to be merged into."""
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,12 @@ class Dimension:
         rows = read_text_csv(source, self.schema)
         return rows.select(calendar_day(night).alias("extract_date"), "*")
 
+    def read_extracts(self, source: Location) -> DataFrame:
+        """The CSV copies in a folder, each in a subfolder whose name ends in its yyyy-MM-dd."""
+        rows = read_text_csv(source, self.schema, file_column="file")
+        night = F.regexp_extract("file", r"(\d{4}-\d{2}-\d{2})/[^/]*$", 1).cast("date")
+        return rows.select(night.alias("extract_date"), "*").drop("file")
+
     def reduce(self, extracts: DataFrame) -> DataFrame:
         """One typed row per night and non-null id."""
         return chosen_rows(self.stage(extracts), self.key, within=["extract_date"])
@@ -56,6 +63,7 @@ EPISODES = Dimension(
     "podcast_id string, title string, release_date date, duration_seconds int",
     stg_episodes,
 )
+DIMENSIONS = {"users": USERS, "episodes": EPISODES}
 
 
 def nights_of(extracts: DataFrame) -> list[date]:
@@ -130,18 +138,21 @@ class DimensionHistory(KeyedTable):
     def apply(self, extracts: DataFrame) -> None:
         """Close changed versions and open new ones, for one night's extract or for several.
 
-        History only moves forward: nights up to the latest one applied are passed over.
+        Another copy of the latest night takes the place of the earlier one: the history ends as if
+        only the new copy had come, and an identical copy writes nothing. An older night raises.
         """
-        applied, nights = _latest_night(self), nights_of(extracts)
-        if nights and nights[0] < applied:
-            logger.warning("Passing over extracts older than the history's last night, %s", applied)
-        if not nights or nights[-1] <= applied:
+        applied, nights = latest_night(self), nights_of(extracts)
+        if not nights:
             return
-        before = self.current()
-        opened = before.withColumn("extract_date", F.col("valid_from").cast("date"))
-        later = self.dimension.reduce(extracts.where(F.col("extract_date") > calendar_day(applied)))
+        if nights[0] < applied:
+            raise OutdatedExtractError(f"The history reaches {applied}, which is after {nights[0]}")
+        start = clock_time(nights[0])
+        before = self.read().where(F.isnull("valid_to") | (F.col("valid_to") == start))
+        opened = before.where(F.col("valid_from") < start)
+        opened = opened.withColumn("extract_date", F.col("valid_from").cast("date"))
+        later = self.dimension.reduce(extracts)
         after = versions(later.union(opened.select(*later.columns)), self.dimension)
-        self.merge_difference(before, after, _token(nights))
+        self.merge_difference(before, after, _token(nights[-1]))
 
 
 class LatestDimension(KeyedTable):
@@ -154,36 +165,41 @@ class LatestDimension(KeyedTable):
 
     def with_presence(self) -> DataFrame:
         """The dimension, and whether each id is `in_latest_extract`."""
-        latest = calendar_day(_latest_night(self))
+        latest = calendar_day(latest_night(self))
         return self.read().withColumn("in_latest_extract", F.col("last_seen") == latest)
 
     def apply(self, extracts: DataFrame) -> None:
-        """Upsert extracts, in any order: an old night never overwrites a newer one's values."""
+        """Upsert extracts, in any order: an old night never overwrites a newer one's values.
+
+        A corrected copy of a night overwrites that night's values, and adds the ids that it lacked.
+        """
         nights = nights_of(extracts)
         if not nights:
             return
         night = F.col("extract_date")
         seen = self.dimension.reduce(extracts).withColumns(
-            {"first_seen": night, "last_seen": night}
+            {"first_seen": night, "last_seen": night, "new": F.lit(True)}
         )
+        before = self.read(matching=extracts.select(*self.keys))
         merged = (
-            self.read(matching=seen.select(*self.keys))
-            .union(seen.select(*self.columns))
+            before.withColumn("new", F.lit(False))
+            .union(seen.select(*self.columns, "new"))
             .groupBy(*self.keys)
             .agg(
                 F.min("first_seen").alias("first_seen"),
-                F.max(F.struct("last_seen", *self.dimension.attributes)).alias("latest"),
+                F.max(F.struct("last_seen", "new", *self.dimension.attributes)).alias("latest"),
             )
         )
-        self.merge(merged.select("*", "latest.*"), _token(nights))
+        token = _token(max(nights[-1], latest_night(self)))
+        self.merge_difference(before, merged.select("*", "latest.*"), token)
 
 
-def _token(nights: list[date]) -> str:
-    """Names a set of nights, in a way that shows the last of them."""
-    digest = hashlib.sha256(" ".join(map(str, nights)).encode()).hexdigest()[:12]
-    return f"night_{nights[-1]}_{digest}"
+def latest_night(table: DimensionHistory | LatestDimension) -> date:
+    """The latest extract date that was merged into a table; the earliest date if there is none."""
+    token = table.latest_token()
+    return date.fromisoformat(token.partition("_")[0]) if token else date.min
 
 
-def _latest_night(table: KeyedTable) -> date:
-    tokens = (commit.token for commit in table.commits("night_*"))
-    return max((date.fromisoformat(token.split("_")[1]) for token in tokens), default=date.min)
+def _token(latest: date) -> str:
+    """Extracts are compared by content, so every merge is new. Its token notes the latest night."""
+    return f"{latest}_{uuid.uuid4().hex}"

@@ -7,9 +7,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.functions.times import epoch_micros, from_epoch_micros
+from listenlake.functions.times import from_epoch_micros
 from listenlake.models.staging import stg_user_events
-from listenlake.sources.inputs import loaded_between, spread_loads
+from listenlake.sources.inputs import loaded_between
 from listenlake.sources.location import Location
 from listenlake.sources.scratch import materialized
 
@@ -32,16 +32,13 @@ class LoadProgress:
         """Call `update(events, token)` for the rows loaded since the last run and before `before`.
 
         Without `before`, that is all of them. The events are staged, stored and carry `loaded_at`.
-        All loads before a cut-off must be complete, since no later run looks there again.
+        Progress is noted up to the latest load seen, so a cut-off in the future loses no row.
         """
         cutoffs = self._noted("started")
         reached = max(cutoffs, default=None)
-        if before is None:
-            latest = F.unix_micros(F.max("source_file_loaded_at"))
-            cutoff = loaded_between(raw, _moment(reached)).agg(latest + 1).first()[0]
-        else:
-            cutoff = epoch_micros(before)
-        if cutoff is not None and (reached is None or cutoff > reached):
+        latest = F.unix_micros(F.max("source_file_loaded_at"))
+        cutoff = loaded_between(raw, _moment(reached), before).agg(latest + 1).first()[0]
+        if cutoff is not None:
             self._note("started", cutoff)
             cutoffs.append(cutoff)
 
@@ -49,7 +46,7 @@ class LoadProgress:
         loaded_at = F.col("source_file_loaded_at").alias("loaded_at")
         for start, end in pairwise([None, *cutoffs]):
             if end not in done:
-                rows = spread_loads(raw, _moment(start), _moment(end))
+                rows = loaded_between(raw, _moment(start), _moment(end))
                 with materialized(stg_user_events(rows, [loaded_at])) as events:
                     update(events, f"before-{end}")
                 self._note("done", end)

@@ -15,13 +15,13 @@ from listenlake.functions.common import total
 from listenlake.functions.times import calendar_day
 from listenlake.incremental import history
 from listenlake.incremental.episodes import EpisodeMart
-from listenlake.incremental.fact import DailyFact, ListenerFact
+from listenlake.incremental.fact import LISTENER_BUCKETS, DailyFact, ListenerFact
 from listenlake.incremental.progress import LoadProgress
 from listenlake.incremental.sessions import NumberedSessions
 from listenlake.models.dataset import Dataset
 from listenlake.models.sessions import SESSION_COLUMNS
 from listenlake.models.staging import mentioning, stg_user_events
-from listenlake.sources.inputs import read_input, spread_loads
+from listenlake.sources.inputs import loaded_between, read_input
 from listenlake.sources.scratch import materialize, materialized, output_folder
 
 FIRST_MERGED_NIGHT = date(2025, 7, 31)
@@ -44,11 +44,15 @@ def count_events_for_day(
 
 
 def events_for_user(
-    spark: SparkSession, data_dir: str, user_id: str = "user_1000043", out: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    user_id: str = "user_1000043",
+    buckets: int = LISTENER_BUCKETS,
+    out: str | None = None,
 ) -> DataFrame:
     """Store the fact by listener, and look one listener up."""
     fact = ListenerFact(output_folder(spark, out) / "fact_by_listener")
-    fact.rebuild(Dataset(spark, data_dir).events)
+    fact.rebuild(Dataset(spark, data_dir).events, buckets)
     return fact.events_of(user_id)
 
 
@@ -73,8 +77,8 @@ def refresh_changed_days(
 ) -> DataFrame:
     """Upsert the rows loaded from `cutoff` on into the fact, and mark the days that it rewrote."""
     raw = read_input(spark, data_dir, "raw_event_files")
-    fact = _stored_fact(spread_loads(raw, before=cutoff), out)
-    with materialized(stg_user_events(spread_loads(raw, since=cutoff))) as events:
+    fact = _stored_fact(loaded_between(raw, before=cutoff), out)
+    with materialized(stg_user_events(loaded_between(raw, since=cutoff))) as events:
         days = fact.upsert(events)
     refreshed = F.col("event_date").isin([calendar_day(day) for day in days])
     return fact.read().withColumn("day_refreshed", refreshed)
@@ -90,9 +94,9 @@ def backfill_fact_days(
 ) -> DataFrame:
     """Rebuild some days of a fact last loaded at `cutoff`, and compare each day's size."""
     raw = read_input(spark, data_dir, "raw_event_files")
-    fact = _stored_fact(spread_loads(raw, before=cutoff), out)
+    fact = _stored_fact(loaded_between(raw, before=cutoff), out)
     before = materialize(fact.read().groupBy("event_date").agg(F.count("*").alias("events_before")))
-    fact.backfill(spread_loads(raw), first, last)
+    fact.backfill(raw, first, last)
     by_day = fact.read().groupBy("event_date")
     after = by_day.agg(
         F.count("*").alias("events_after"), total("duration").alias("duration_after")
@@ -195,8 +199,12 @@ def _stored_fact(raw: DataFrame, out: str | None) -> DailyFact:
 def _apply_nightly(
     table: history.DimensionHistory | history.LatestDimension, extracts: DataFrame, cutoff: date
 ) -> None:
-    """Store the extracts before `cutoff` in one go, then merge the others night by night."""
+    """Store the extracts before `cutoff` in one go, then merge the others night by night.
+
+    A table from an earlier run is continued from its latest night.
+    """
     night = F.col("extract_date")
+    extracts = extracts.where(night >= calendar_day(history.latest_night(table)))
     table.apply(extracts.where(night < cutoff))
     for later in history.nights_of(extracts.where(night >= cutoff)):
         table.apply(extracts.where(night == later))

@@ -4,19 +4,16 @@ A stored session is all that is needed of its events, so an update never reads e
 reads the sessions of the listeners with new events, and writes only the rows that change.
 """
 
-from collections.abc import Sequence
-from datetime import date, timedelta
-from itertools import pairwise
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from listenlake.functions.times import calendar_day
+from listenlake.incremental.periods import Periods, event_minute
 from listenlake.models.marts import USER_SESSION_METRICS, mart_user_session_metrics
 from listenlake.models.sessions import SESSION_GAP, with_session_id
 from listenlake.operators.sessionize import SPAN_COLUMNS, activity_spans, merge_spans
+from listenlake.sources.keyed_table import KeyedTable
 from listenlake.sources.location import Location
-from listenlake.sources.tables import KeyedTable
 
 _SPANS = (
     "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
@@ -35,6 +32,10 @@ class NumberedSessions(KeyedTable):
         super().__init__(location, f"session_id string, {_SPANS}", ["user_id", "session_id"])
         self.gap = gap
 
+    def rebuild(self, events: DataFrame) -> None:
+        """Replace the table by the sessions of some staged events."""
+        self.replace(with_session_id(merge_spans(activity_spans(events, self.gap), self.gap)))
+
     def add_events(self, events: DataFrame, token: str) -> None:
         """Merge in staged events, once per token."""
         before = self.read(matching=_listeners(events))
@@ -45,23 +46,22 @@ class TimedSessions(KeyedTable):
     """The sessions under their listener and start time, for frequent small updates.
 
     Without numbers, an event can only change the sessions right next to it, so an update reads just
-    the files that cover its events' days.
+    the pages that cover its events' times.
     """
 
     def __init__(self, location: Location, gap: timedelta = SESSION_GAP):
-        schema = f"{_SPANS}, first_day date, last_day date"
-        super().__init__(location, schema, ["user_id", "session_start"], sort="first_day")
+        schema = f"{_SPANS}, first_minute bigint, last_minute bigint"
+        super().__init__(location, schema, ["user_id", "session_start"], sort="first_minute")
         self.gap = gap
 
     def add_events(self, events: DataFrame, token: str) -> None:
         """Merge in staged events, once per token."""
-        days = events.select(F.col("event_ts").cast("date")).distinct().collect()
-        nearby = _touches_any(sorted(day for (day,) in days), margin=self.gap.days + 1)
+        nearby = Periods.of(events).widened(self.gap).touch("first_minute", "last_minute")
         before = self.read(where=nearby, matching=_listeners(events))
         after = _merged(before, events, self.gap).withColumns(
             {
-                "first_day": F.col("session_start").cast("date"),
-                "last_day": F.col("session_end").cast("date"),
+                "first_minute": event_minute("session_start"),
+                "last_minute": event_minute("session_end"),
             }
         )
         self.merge_difference(before, after, token)
@@ -73,6 +73,9 @@ class ListenerMart(KeyedTable):
     def __init__(self, location: Location):
         super().__init__(location, USER_SESSION_METRICS, ["user_id"])
 
+    def rebuild(self, sessions: NumberedSessions) -> None:
+        self.replace(mart_user_session_metrics(sessions.read()))
+
     def refresh(self, sessions: NumberedSessions, events: DataFrame, token: str) -> None:
         """Recompute the listeners of `events`, which `sessions` must already have been given."""
         self.merge(mart_user_session_metrics(sessions.read(matching=_listeners(events))), token)
@@ -84,21 +87,3 @@ def _listeners(events: DataFrame) -> DataFrame:
 
 def _merged(sessions: DataFrame, events: DataFrame, gap: timedelta) -> DataFrame:
     return merge_spans(activity_spans(events, gap).unionByName(sessions.select(*SPAN_COLUMNS)), gap)
-
-
-def _touches_any(days: Sequence[date], margin: int, max_ranges: int = 16) -> Column:
-    """True at least for the sessions that come within `margin` days of one of the sorted days.
-
-    The days are covered by a few ranges, split at their widest gaps, to keep the filter short.
-    """
-    touches = F.lit(False)
-    if not days:
-        return touches
-    widest = sorted(pairwise(days), key=lambda pair: pair[0] - pair[1])[: max_ranges - 1]
-    breaks = sorted(pair for pair in widest if (pair[1] - pair[0]).days > 2 * margin)
-    starts = [days[0], *(later for _, later in breaks)]
-    ends = [*(earlier for earlier, _ in breaks), days[-1]]
-    for start, end in zip(starts, ends, strict=True):
-        reaches_start = F.col("last_day") >= F.date_sub(calendar_day(start), margin)
-        touches |= reaches_start & (F.col("first_day") <= F.date_add(calendar_day(end), margin))
-    return touches

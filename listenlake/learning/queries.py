@@ -22,7 +22,7 @@ def churn_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> Da
 def completion_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The probability that each episode started from the cut-off on gets finished."""
     data = Dataset(spark, data_dir)
-    engagement = episode_engagement(data.fact_of("play", "complete"))
+    engagement = episode_engagement(data.events_of("play", "complete"))
     return completion_scores(engagement, data.episodes, cutoff)
 
 

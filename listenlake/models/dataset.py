@@ -9,7 +9,7 @@ from listenlake.models import staging
 from listenlake.models.dimensions import chosen_rows
 from listenlake.models.marts import distinct_events, mart_top_episodes
 from listenlake.models.sessions import int_user_sessions
-from listenlake.sources.inputs import read_input, spread
+from listenlake.sources.inputs import read_input
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class Dataset:
 
     @property
     def raw_events(self) -> DataFrame:
-        return spread(self.table("raw_event_files"))
+        return self.table("raw_event_files")
 
     @property
     def parsed_events(self) -> DataFrame:

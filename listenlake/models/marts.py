@@ -91,7 +91,12 @@ def mart_top_episodes(events: DataFrame) -> DataFrame:
 
     A complete counts only if the same listener played the episode, be it earlier or later.
     """
-    players = listener_episode_pairs(events).where("played").groupBy("episode_id")
+    return episode_totals(listener_episode_pairs(events))
+
+
+def episode_totals(pairs: DataFrame) -> DataFrame:
+    """The episode mart, from `listener_episode_pairs`."""
+    players = pairs.where("played").groupBy("episode_id")
     return with_completion_rate(
         players.agg(
             F.count("*").alias("unique_plays"), F.count_if("completed").alias("unique_completions")

@@ -57,7 +57,7 @@ def fact_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_top_episodes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store and return each episode's players, completers and completion rate."""
     mart = Dataset(spark, data_dir).top_episodes
-    return publish(mart, output_folder(spark, out) / "mart_top_episodes")
+    return publish(mart, output_folder(spark, out), "mart_top_episodes")
 
 
 def mart_user_session_metrics(
@@ -65,7 +65,7 @@ def mart_user_session_metrics(
 ) -> DataFrame:
     """Store and return each listener's session KPIs."""
     mart = marts.mart_user_session_metrics(Dataset(spark, data_dir).sessions)
-    return publish(mart, output_folder(spark, out) / "mart_user_session_metrics")
+    return publish(mart, output_folder(spark, out), "mart_user_session_metrics")
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,9 @@ PARSED_EVENTS = (
     "event_ts timestamp_ntz, duration int, issue_type string"
 )
 
+# Corrections to apply to the texts of some payload fields before they are judged.
+Repairs = Mapping[str, Callable[[Column], Column]]
+
 # The types that an extra payload field can be read as.
 FIELD_READERS: Mapping[str, Callable[[Column], Column]] = {
     "string": lambda text: text,
@@ -44,7 +47,10 @@ def mentioning(raw: DataFrame, *prefixes: str) -> DataFrame:
 
 
 def parse_events(
-    raw: DataFrame, event_types: Sequence[str] = EVENT_TYPES, extra_fields: Sequence[str] = ()
+    raw: DataFrame,
+    event_types: Sequence[str] = EVENT_TYPES,
+    extra_fields: Sequence[str] = (),
+    repairs: Repairs | None = None,
 ) -> DataFrame:
     """Every raw row with its payload read and validated.
 
@@ -54,6 +60,7 @@ def parse_events(
     verbatim = ("user_id", "episode_id", *extra_fields)
     return (
         raw.select("*", _fields((*PAYLOAD_FIELDS, *extra_fields), verbatim))
+        .withColumns({name: repair(F.col(name)) for name, repair in (repairs or {}).items()})
         .select("*", _typed_fields())
         .withColumn("issue_type", _issue_type(tuple(event_types)))
         .drop("duration")

@@ -1,7 +1,6 @@
 """Building every model from the raw tables, publishing it and checking it."""
 
 import json
-import time
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -10,8 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.models.catalog import MART_NAMES, MODELS
-from listenlake.models.staging import without_valid_payloads
+from listenlake.models.catalog import MODELS
 from listenlake.operators.joins import stack
 from listenlake.plans.warehouse import Warehouse
 from listenlake.quality.checks import CHECK_REPORT
@@ -19,8 +17,6 @@ from listenlake.quality.suite import Outcome, run_checks
 from listenlake.session import run_together
 from listenlake.sources.inputs import literal_rows
 from listenlake.sources.location import Location
-from listenlake.sources.scratch import materialized
-from listenlake.sources.tables import publish
 
 MODEL_RUNS = "model string, layer string, materialized string, row_count bigint, seconds double"
 
@@ -80,23 +76,15 @@ def with_check_counts(model_runs: DataFrame, report: DataFrame) -> DataFrame:
 def build_and_test(warehouse: Warehouse) -> Build:
     """Replace the five marts, publish all models as SQL views, and run the checks on them.
 
-    The payloads are parsed once for all models. Failing checks neither stop nor undo the build.
+    The payloads are parsed once for all models. Failing checks neither stop nor undo the build,
+    and a mart whose write fails keeps its previous rows.
     """
-    spark, started_at = warehouse.spark, datetime.now(UTC)
-    seconds = dict.fromkeys((model.name for model in MODELS), 0.0)
-    with materialized(without_valid_payloads(warehouse.parsed_events())) as parsed:
-        models = warehouse.define_models(parsed)
-
-        def store(name: str) -> None:
-            start = time.perf_counter()
-            models[name] = publish(models[name], warehouse.marts / name)
-            seconds[name] = time.perf_counter() - start
-
-        run_together(spark, [partial(store, name) for name in MART_NAMES])
-        rows, checks, _ = run_together(
-            spark,
-            [partial(_count_rows, models), partial(run_checks, models), warehouse.register_views],
-        )
+    started_at = datetime.now(UTC)
+    seconds = dict.fromkeys((model.name for model in MODELS), 0.0) | warehouse.rebuild()
+    views = warehouse.register_views()
+    models = {model.name: views[model.name] for model in MODELS}
+    jobs = [partial(count_rows, models), partial(run_checks, models)]
+    rows, checks = run_together(warehouse.spark, jobs)
     runs = (
         ModelRun(model.name, model.layer, model.materialized, rows[model.name], seconds[model.name])
         for model in MODELS
@@ -106,14 +94,10 @@ def build_and_test(warehouse: Warehouse) -> Build:
     return build
 
 
-def _count_rows(models: dict[str, DataFrame]) -> dict[str, int]:
-    weights = {name: rows.select(F.lit(1)) for name, rows in models.items()}
-    # The listener mart has counted the sessions already; counting the view would cut them again.
-    weights["int_user_sessions"] = models["mart_user_session_metrics"].select("sessions")
-    tagged = stack(
-        rows.toDF("rows").withColumn("model", F.lit(name)) for name, rows in weights.items()
-    )
-    return dict.fromkeys(models, 0) | dict(tagged.groupBy("model").sum("rows").collect())
+def count_rows(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """The sizes of some tables, from one job."""
+    tagged = stack(rows.select(F.lit(name).alias("name")) for name, rows in tables.items())
+    return dict.fromkeys(tables, 0) | dict(tagged.groupBy("name").count().collect())
 
 
 def _record(warehouse: Warehouse) -> Location:

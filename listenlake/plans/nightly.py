@@ -7,109 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions.times import instant
-from listenlake.incremental.episodes import EpisodeMart
-from listenlake.incremental.fact import DailyFact
-from listenlake.incremental.sessions import ListenerMart, NumberedSessions
-from listenlake.models import marts, staging
 from listenlake.plans.warehouse import Warehouse
 from listenlake.quality.monitoring import CheckHistory
 from listenlake.quality.suite import Outcome, run_checks
 from listenlake.session import run_together
 from listenlake.sources.exports import export_marts
-from listenlake.sources.inputs import spread
 from listenlake.sources.landing import EVENT_FILES, EVENT_FOLDER, list_files
 from listenlake.sources.location import Location
-from listenlake.sources.tables import LogTable, truncate
 
 
 class IncompleteLoadError(RuntimeError):
     """Files that are due are missing from the raw table."""
 
 
-class IncrementalWarehouse(Warehouse):
-    """A warehouse whose event models follow the raw table load by load, under `incremental/`.
-
-    Parsed rows are stored too, so that each payload is parsed once in its life and the checks of
-    the staging models scan typed columns.
-    """
-
-    def __init__(self, root: Location):
-        super().__init__(root)
-        self._folder = folder = root / "incremental"
-        self.parsed = LogTable(folder / "parsed_events", staging.PARSED_EVENTS)
-        self.fact = DailyFact(folder / "fact")
-        self.sessions = NumberedSessions(folder / "sessions")
-        self.listeners = ListenerMart(folder / "user_session_metrics")
-        self.episodes = EpisodeMart(folder / "top_episodes")
-        self.check_history = CheckHistory(self.monitoring / "check_history")
-        self._applied = folder / "applied"
-
-    def parsed_events(self) -> DataFrame:
-        return self.parsed.read()
-
-    def mart(self, name: str) -> DataFrame:
-        """A mart as of the last `catch_up`. The dimensions simply follow their raw tables."""
-        match name:
-            case "dim_users":
-                return marts.dim_users(staging.stg_users(self.raw("raw_users")))
-            case "dim_episodes":
-                return marts.dim_episodes(staging.stg_episodes(self.raw("raw_episodes")))
-            case "fact_user_events":
-                return marts.with_display_names(self.fact.read().select(*marts.FACT_COLUMNS))
-            case "mart_top_episodes":
-                return self.episodes.read()
-            case "mart_user_session_metrics":
-                return self.listeners.read()
-        raise KeyError(name)
-
-    def catch_up(self) -> None:
-        """Bring the fact, the sessions and both KPI marts up to date with the raw event table.
-
-        The first call builds them. A call that was stopped is completed by the next one.
-        """
-        latest = next((commit.token for commit in self.parsed.commits()), None)
-        if latest is not None:
-            self._apply(latest)
-        if loads := self._loads_after(latest):
-            parsed = staging.parse_events(spread(self.raw_events.read_commits(loads)))
-            self.parsed.append(staging.without_valid_payloads(parsed), loads[0])
-            self._apply(loads[0], first=latest is None)
-
-    def reset(self) -> None:
-        """Empty the incremental models, so that the next `catch_up` builds them anew."""
-        truncate(self._folder)
-
-    def _loads_after(self, token: str | None) -> list[str]:
-        """The tokens of the raw table's later loads, newest first."""
-        later = []
-        for commit in self.raw_events.commits():
-            if commit.token == token:
-                return later
-            later.append(commit.token)
-        if token is not None:
-            raise RuntimeError(
-                f"The raw events in {self.root.path} were reloaded since the last incremental run; "
-                "the incremental models must be reset and rebuilt"
-            )
-        return later
-
-    def _apply(self, token: str, first: bool = False) -> None:
-        if (self._applied / token).exists():
-            return
-        events = staging.valid_events(self.parsed.read_commits([token]))
-
-        def update_listeners() -> None:
-            self.sessions.add_events(events, token)
-            self.listeners.refresh(self.sessions, events, token)
-
-        update_fact = partial(self.fact.rebuild if first else self.fact.upsert, events)
-        update_episodes = partial(self.episodes.add_events, events, token)
-        run_together(self.spark, [update_fact, update_listeners, update_episodes])
-        (self._applied / token).touch()
+def check_history(warehouse: Warehouse) -> CheckHistory:
+    """Where the night job records its checks."""
+    return CheckHistory(warehouse.monitoring / "check_history")
 
 
 def nightly_run(
-    warehouse: IncrementalWarehouse, landing: Location, cutoff: datetime, exports: Location
+    warehouse: Warehouse, landing: Location, cutoff: datetime, exports: Location
 ) -> Outcome:
     """Take in the event files that arrived before `cutoff`, and publish the updated marts.
 
@@ -123,7 +40,7 @@ def nightly_run(
     checks, _ = run_together(
         warehouse.spark, [partial(run_checks, models), partial(export_marts, models, exports)]
     )
-    warehouse.check_history.record(cutoff.date(), checks.report)
+    check_history(warehouse).record(cutoff.date(), checks.report)
     return checks
 
 

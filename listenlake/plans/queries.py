@@ -1,26 +1,30 @@
-"""Building, monitoring and exporting as queries over a folder of raw tables.
+"""Building, mending, monitoring and exporting as queries over a folder of raw tables.
 
 Tables and files go to `out`, or to a scratch folder.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.incremental.history import nights_of
 from listenlake.models import marts
 from listenlake.models.dataset import Dataset
 from listenlake.models.sessions import int_user_sessions
+from listenlake.models.staging import EVENT_COLUMNS
 from listenlake.operators.joins import stack
+from listenlake.plans import maintenance, passing
 from listenlake.plans.build import build_and_test
 from listenlake.plans.observability import build_overview, record_build
-from listenlake.plans.warehouse import Warehouse
+from listenlake.plans.warehouse import RAW_TABLES, Warehouse
 from listenlake.session import run_together
-from listenlake.sources.csv_files import read_written_csv
-from listenlake.sources.exports import export_marts, unload
+from listenlake.sources.exports import EXPORTS, export_marts, read_export, unload
+from listenlake.sources.inputs import literal_rows, read_input
 from listenlake.sources.location import Location
-from listenlake.sources.scratch import materialized, output_folder
+from listenlake.sources.scratch import materialize, materialized, output_folder
 from listenlake.sources.tables import publish
 
 
@@ -50,17 +54,11 @@ def export_marts_csv(spark: SparkSession, data_dir: str, out: str | None = None)
             "mart_top_episodes": marts.mart_top_episodes(events),
             "mart_user_session_metrics": marts.mart_user_session_metrics(int_user_sessions(events)),
         }
-        stores = [partial(publish, rows, folder / "marts" / name) for name, rows in kpis.items()]
+        stores = [partial(publish, rows, folder / "marts", name) for name, rows in kpis.items()]
         stored = dict(zip(kpis, run_together(spark, stores), strict=True))
     exports = folder / "exports"
     export_marts(stored, exports)
-    rate_as_text = marts.TOP_EPISODES.replace("completion_rate double", "completion_rate string")
-    return stack(
-        [
-            _read_export(exports / "mart_top_episodes", rate_as_text),
-            _read_export(exports / "mart_user_session_metrics", marts.USER_SESSION_METRICS),
-        ]
-    )
+    return stack(_labelled_export(exports, name) for name in EXPORTS)
 
 
 def unload_mart_slice(
@@ -76,7 +74,75 @@ def unload_mart_slice(
     return unload(mart, in_range, output_folder(spark, out) / "unload", by="last_session_date")
 
 
-def _read_export(export: Location, schema: str) -> DataFrame:
-    rows = read_written_csv(export, schema)
+def publish_passing_rows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Build and export a warehouse from the rows that pass the checks, and account for all rows."""
+    folder = output_folder(spark, out)
+    source, target = Warehouse(folder, data_dir), Warehouse(folder / "passing")
+    return passing.publish_passing_rows(source, target, folder / "exports")
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Recover the events whose type or time was misspelt, and say what each did to the fact."""
+    warehouse = _stored_warehouse(output_folder(spark, out), data_dir, ["raw_event_files"])
+    fact, values = warehouse.events.fact, F.struct(*EVENT_COLUMNS[1:])
+    before = materialize(fact.read().select("event_id", values.alias("before")))
+    recovered = maintenance.replay_quarantine(warehouse).groupBy("event_id").count()
+    compared = fact.read().join(recovered, "event_id").join(before, "event_id", "left")
+    change = F.when(F.isnull("before"), "insert").when(F.col("before") == values, "same")
+    return compared.select(
+        *EVENT_COLUMNS,
+        F.col("count").alias("recovered_rows"),
+        change.otherwise("update").alias("change_type"),
+    )
+
+
+def erase_listeners(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Erase the users whom the latest extract no longer lists, and count what each table lost."""
+    warehouse = _stored_warehouse(output_folder(spark, out), data_dir, RAW_TABLES)
+    extracts = read_input(spark, data_dir, "user_extracts")
+    warehouse.histories["users"].apply(extracts)
+    latest = F.col("extract_date") == F.lit(max(nights_of(extracts), default=None))
+    users = extracts.groupBy("user_id").agg(F.bool_or(latest).alias("listed"))
+
+    before = materialize(_row_digests(warehouse).withColumn("earlier", F.lit(True)))
+    maintenance.erase_listeners(warehouse, users.where("NOT listed").select("user_id"))
+    after = _row_digests(warehouse).withColumn("earlier", F.lit(False))
+    row, earlier = F.isnotnull("digest"), F.col("earlier")
+    tallies = before.union(after).groupBy("name", "digest")
+    copies = tallies.agg(
+        F.count_if(row & earlier).alias("old"), F.count_if(row & ~earlier).alias("new")
+    )
+    return copies.groupBy("name").agg(
+        F.sum("old").alias("rows_before"),
+        F.sum("new").alias("rows_after"),
+        F.sum(F.when(F.col("old") == 0, F.col("new")).otherwise(0)).alias("rows_changed"),
+    )
+
+
+def _stored_warehouse(folder: Location, data_dir: str, tables: Sequence[str]) -> Warehouse:
+    """A warehouse built from copies of some raw tables, which it is free to change."""
+    warehouse, data = Warehouse(folder), Dataset(folder.spark, data_dir)
+    copies = [partial(warehouse.store_raw, name, data.table(name)) for name in tables]
+    run_together(folder.spark, copies)
+    warehouse.catch_up()
+    return warehouse
+
+
+def _row_digests(warehouse: Warehouse) -> DataFrame:
+    """The table `name` and `digest` of every row. A null digest lists each table, even if empty."""
+    tables = {name: warehouse.raw(name) for name in RAW_TABLES} | warehouse.models()
+    tables["users_history_snapshot"] = warehouse.histories["users"].read()
+    to_the_microsecond = {
+        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    }
+    digest = F.unhex(F.sha1(F.to_json(F.struct("*"), to_the_microsecond))).alias("digest")
+    names = literal_rows(warehouse.spark, [(name,) for name in tables], "name string")
+    digests = (rows.select(F.lit(name).alias("name"), digest) for name, rows in tables.items())
+    return stack([names, *digests])
+
+
+def _labelled_export(exports: Location, name: str) -> DataFrame:
+    rows = read_export(exports, name)
     key, *values = rows.columns
-    return rows.select(F.lit(export.name).alias("mart"), F.col(key).alias("id"), *values)
+    return rows.select(F.lit(name).alias("mart"), F.col(key).alias("id"), *values)

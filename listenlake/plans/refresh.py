@@ -12,7 +12,7 @@ from listenlake.plans.build import Build, build_and_test
 from listenlake.plans.observability import record_build
 from listenlake.plans.warehouse import RAW_TABLES, Warehouse
 from listenlake.quality.suite import ChecksFailedError
-from listenlake.sources.event_files import LoadReport
+from listenlake.sources.event_files import FILES_PER_LOAD, LoadReport
 from listenlake.sources.exports import EXPORTS
 from listenlake.sources.inputs import literal_rows
 from listenlake.sources.landing import list_files
@@ -37,7 +37,7 @@ class Refresh:
     episodes_csv: Location
     exports: Location
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
-    files_per_load: int = 10_000
+    files_per_load: int = FILES_PER_LOAD
     on_load: Callable[[LoadReport], None] = lambda report: None
 
     def run(self) -> None:

@@ -1,28 +1,35 @@
 """A warehouse's tables, all under one folder."""
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from listenlake.models.catalog import MART_NAMES, define_models
-from listenlake.models.staging import parse_events
-from listenlake.session import run_together
+from listenlake.analytics import point_in_time
+from listenlake.incremental.event_models import EventModels
+from listenlake.incremental.history import DIMENSIONS, DimensionHistory
+from listenlake.models import marts, staging
+from listenlake.models.catalog import MART_NAMES
+from listenlake.models.sessions import SESSION_COLUMNS
+from listenlake.session import run_timed, run_together
 from listenlake.sources.csv_files import read_text_csv
 from listenlake.sources.event_files import RawEventTable
 from listenlake.sources.exports import EXPORTS, export_marts
-from listenlake.sources.inputs import SCHEMAS, read_input, spread
+from listenlake.sources.inputs import SCHEMAS, read_input
 from listenlake.sources.location import Location
-from listenlake.sources.tables import Table, publish, truncate
+from listenlake.sources.tables import Table, publish, published, truncate
 
 CSV_TABLES = ("raw_users", "raw_episodes")
 RAW_TABLES = (*CSV_TABLES, "raw_event_files")
+_DIMENSION_SOURCES = {"dim_users": "raw_users", "dim_episodes": "raw_episodes"}
 
 
 class Warehouse:
-    """Raw tables under `raw/`, marts under `marts/` and monitoring tables under `monitoring/`.
+    """Raw tables under `raw/`, marts under `marts/`, and dimension histories under `history/`.
 
+    There is one fact and one set of marts: `rebuild` replaces them and `catch_up` updates them.
     Everything is found by path, so separately started jobs need nothing but the folder. If the raw
-    tables are kept elsewhere, `data_dir` names the folder to read them from.
+    tables are kept elsewhere, `data_dir` names the folder to build from.
     """
 
     def __init__(self, root: Location, data_dir: str | None = None):
@@ -30,6 +37,11 @@ class Warehouse:
         self.root = root
         self.data_dir = data_dir
         self.raw_events = RawEventTable(root / "raw" / "raw_event_files")
+        self.events = EventModels(root)
+        self.histories = {
+            name: DimensionHistory(root / "history" / name, dimension)
+            for name, dimension in DIMENSIONS.items()
+        }
         self.marts = root / "marts"
         self.monitoring = root / "monitoring"
 
@@ -37,34 +49,92 @@ class Warehouse:
         """One of the `RAW_TABLES`."""
         if self.data_dir is not None:
             return read_input(self.spark, self.data_dir, name)
-        return Table(self.root / "raw" / name, SCHEMAS[name]).read()
+        if name == "raw_event_files":
+            return self.raw_events.read()
+        return Table(published(self.root / "raw", name), SCHEMAS[name]).read()
 
     def mart(self, name: str) -> DataFrame:
-        """A mart as the last build stored it."""
-        return self.spark.read.parquet((self.marts / name).literal)
-
-    def parsed_events(self) -> DataFrame:
-        return parse_events(spread(self.raw("raw_event_files")))
-
-    def define_models(self, parsed_events: DataFrame) -> dict[str, DataFrame]:
-        """All ten models as they would be computed from these events and the raw tables."""
-        return define_models(parsed_events, self.raw("raw_users"), self.raw("raw_episodes"))
+        """A mart as the last build or update left it."""
+        match name:
+            case "fact_user_events":
+                return marts.with_display_names(self.events.fact.read().select(*marts.FACT_COLUMNS))
+            case "mart_top_episodes":
+                return self.events.episodes.read()
+            case "mart_user_session_metrics":
+                return self.events.listeners.read()
+        return Table(published(self.marts, name), self._dimension(name).schema.toDDL()).read()
 
     def models(self) -> dict[str, DataFrame]:
-        """All ten models as published: views over the raw tables, and the stored marts."""
-        stored = {name: self.mart(name) for name in MART_NAMES}
-        return self.define_models(self.parsed_events()) | stored
-
-    def register_views(self, with_raw: bool = False) -> None:
-        """Make all models, and the raw tables if asked, available to this session's SQL by name."""
-        raw = {name: self.raw(name) for name in RAW_TABLES if with_raw}
-        for name, rows in (raw | self.models()).items():
+        """All ten models as published: five views, and the stored marts."""
+        parsed = self.events.parsed_events()
+        return {
+            "stg_user_events": staging.valid_events(parsed),
+            "stg_user_events_invalid": staging.invalid_events(parsed),
+            "stg_users": staging.stg_users(self.raw("raw_users")),
+            "stg_episodes": staging.stg_episodes(self.raw("raw_episodes")),
+            "int_user_sessions": self.events.sessions.read().select(*SESSION_COLUMNS),
+            **{name: self.mart(name) for name in MART_NAMES},
+        }
+
+    def history_views(self) -> dict[str, DataFrame]:
+        """The type-2 histories, their open versions, and the as-of reports over them."""
+        users, episodes = (self.histories[name].read() for name in ("users", "episodes"))
+        fact = self.events.fact.read()
+        described = point_in_time.events_with_dimensions(fact, users, episodes)
+        return {
+            "users_history": users,
+            "episodes_history": episodes,
+            **{f"current_{name}": table.current() for name, table in self.histories.items()},
+            "events_with_dimensions_as_of": described,
+            "country_listening_as_of": point_in_time.country_listening(fact, users),
+        }
+
+    def register_views(self, with_raw: bool = False) -> dict[str, DataFrame]:
+        """Make the models, any histories and, if asked, the raw tables available to SQL by name."""
+        views = {name: self.raw(name) for name in RAW_TABLES if with_raw} | self.models()
+        if (self.root / "history").exists():
+            views |= self.history_views()
+        for name, rows in views.items():
             rows.createOrReplaceTempView(name)
+        return views
+
+    def rebuild(self) -> dict[str, float]:
+        """Replace all marts from the raw tables, and return the seconds that each took."""
+        through = next(self.raw_events.tokens(), None)
+        dimensions = {name: partial(self._publish_dimension, name) for name in _DIMENSION_SOURCES}
+        jobs = [
+            partial(run_timed, self.spark, dimensions),
+            partial(self.events.rebuild, self.raw("raw_event_files"), through),
+        ]
+        for_dimensions, for_events = run_together(self.spark, jobs)
+        return for_dimensions | for_events
+
+    def catch_up(self) -> None:
+        """Update the marts with what was loaded since; the session's views follow.
+
+        The first call builds them. A call that was stopped is completed by the next one.
+        """
+        if self.data_dir is not None:
+            raise ValueError("Raw tables that are kept elsewhere have no loads to follow; rebuild")
+        stale = [name for name in _DIMENSION_SOURCES if not self._source_mark(name).exists()]
+        jobs = [partial(self._publish_dimension, name) for name in stale]
+        update_events = partial(self.events.catch_up, self.raw_events)
+        changed, *_ = run_together(self.spark, [update_events, *jobs])
+        if changed or stale:
+            self.register_views()
+
+    def store_raw(self, name: str, rows: DataFrame) -> None:
+        """Create or replace one of the `RAW_TABLES`. If that fails, it keeps its rows."""
+        if name == "raw_event_files":
+            self.events.invalidate()
+            self.raw_events.replace(rows, f"copy-{uuid.uuid4().hex}")
+        else:
+            publish(rows, self.root / "raw", name)
 
     def load_reference_files(self, users_csv: Location, episodes_csv: Location) -> None:
         """Replace the raw users and episodes. Neither changes if a header lacks a column."""
         loads = [
-            partial(publish, read_text_csv(source, SCHEMAS[name]), self.root / "raw" / name)
+            partial(self.store_raw, name, read_text_csv(source, SCHEMAS[name]))
             for name, source in zip(CSV_TABLES, (users_csv, episodes_csv), strict=True)
         ]
         run_together(self.spark, loads)
@@ -75,6 +145,22 @@ class Warehouse:
 
     def truncate_raw(self) -> None:
         """Empty the three raw tables, as far as they exist."""
+        self.events.invalidate()
         self.raw_events.truncate()
         for name in CSV_TABLES:
-            truncate(self.root / "raw" / name)
+            truncate(published(self.root / "raw", name))
+
+    def _dimension(self, name: str) -> DataFrame:
+        raw = self.raw(_DIMENSION_SOURCES[name])
+        if name == "dim_users":
+            return marts.dim_users(staging.stg_users(raw))
+        return marts.dim_episodes(staging.stg_episodes(raw))
+
+    def _publish_dimension(self, name: str) -> None:
+        publish(self._dimension(name), self.marts, name)
+        self._source_mark(name).touch()
+
+    def _source_mark(self, name: str) -> Location:
+        """Marks a dimension as built from its raw table's files, which each load names anew."""
+        file = next(published(self.root / "raw", _DIMENSION_SOURCES[name]).glob("part-*"), None)
+        return published(self.marts, name) / f"_{file.name if file else 'nothing'}.source"

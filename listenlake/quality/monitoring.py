@@ -14,7 +14,7 @@ from listenlake.operators.ranking import exact_percentiles
 from listenlake.quality.checks import CHECK_KEY, CHECK_REPORT
 from listenlake.sources.location import Location
 from listenlake.sources.scratch import materialize
-from listenlake.sources.tables import Table, publish
+from listenlake.sources.tables import Table, replace_folder
 
 SECONDS_PER_DAY = 86_400
 
@@ -147,7 +147,7 @@ class CheckHistory:
 
     def record(self, run_date: date, report: DataFrame) -> None:
         """Store a run's report, in place of any earlier one for the same date."""
-        publish(report, self._table.location / f"run_date={run_date:%Y-%m-%d}")
+        replace_folder(report.coalesce(1), self._table.location / f"run_date={run_date:%Y-%m-%d}")
 
     def read(self) -> DataFrame:
         """All runs, each check with the change in its failures since the run before."""

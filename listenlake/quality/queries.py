@@ -5,6 +5,7 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listenlake.models import marts, staging
 from listenlake.models.catalog import define_models
@@ -20,7 +21,7 @@ MONTHLY_RUNS = (date(2025, 5, 1), date(2025, 6, 1), date(2025, 7, 1), date(2025,
 def check_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The failures of each of the 24 checks. Any failure is logged, or raised if `strict`."""
     data = Dataset(spark, data_dir)
-    with materialized(staging.without_valid_payloads(data.parsed_events)) as parsed:
+    with materialized(_checked_columns(data)) as parsed:
         outcome = suite.run_checks(_models(data, parsed))
     if strict:
         outcome.raise_if_failed()
@@ -41,7 +42,7 @@ def check_history(
         models = _models(data, loaded_between(parsed, before=run_date))
         history.record(run_date, suite.run_checks(models).report)
 
-    with materialized(staging.without_valid_payloads(data.parsed_events)) as parsed:
+    with materialized(_checked_columns(data)) as parsed:
         run_together(spark, [partial(run, parsed, run_date) for run_date in set(run_dates)])
     return history.read()
 
@@ -138,7 +139,13 @@ def source_freshness(
     return monitoring.source_freshness(load_times, as_of)
 
 
+def _checked_columns(data: Dataset) -> DataFrame:
+    """The parsed rows without their payloads and file names, which no check reads."""
+    return data.parsed_events.drop("data", "source_file_name")
+
+
 def _models(data: Dataset, parsed: DataFrame) -> dict[str, DataFrame]:
+    parsed = parsed.withColumn("data", F.lit(None).cast("string"))
     return define_models(parsed, data.table("raw_users"), data.table("raw_episodes"))
 
 

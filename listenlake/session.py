@@ -1,7 +1,9 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
+import time
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +16,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default encoding has no statistics, so a filter on load time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Payloads compress well and take long to parse, so even a few megabytes are worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
     # Streams and iterative jobs repeat the same stages; let them reuse the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -35,8 +39,23 @@ def build_session(
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once, so that one's last tasks do not leave the cluster idle.
 
-    Waits for all of them, and then raises the first error if there was one.
+    Waits for all of them, and then raises the first error, with any others as notes on it.
     """
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    errors = [error for future in futures if (error := future.exception()) is not None]
+    for other in errors[1:]:
+        errors[0].add_note(f"Another job failed too: {other}")
     return [future.result() for future in futures]
+
+
+def run_timed(spark: SparkSession, jobs: Mapping[str, Callable[[], object]]) -> dict[str, float]:
+    """`run_together`, giving the seconds that each named job took."""
+
+    def timed(job: Callable[[], object]) -> float:
+        start = time.perf_counter()
+        job()
+        return time.perf_counter() - start
+
+    seconds = run_together(spark, [partial(timed, job) for job in jobs.values()])
+    return dict(zip(jobs, seconds, strict=True))

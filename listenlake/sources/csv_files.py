@@ -2,52 +2,108 @@
 
 import csv
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from listenlake.sources.inputs import parse_schema
 from listenlake.sources.location import Location
+from listenlake.sources.tables import replace_folder
 
 _DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
 }
+_FIELD = r'"(?:[^"]++|"")*+"|[^,"\n]*+'
 
 
 class MissingColumnsError(ValueError):
     """A CSV input lacks columns that were declared for it."""
 
 
-def read_text_csv(source: Location, schema: str) -> DataFrame:
-    """The declared columns of a CSV file or folder, by name and as text; empty text is null."""
+def read_text_csv(source: Location, schema: str, file_column: str | None = None) -> DataFrame:
+    """The declared columns of a CSV file or folder, by name and as text; empty text is null.
+
+    A large file is read by many tasks, even if its values hold line breaks. Reading fails on a
+    record with too few or too many fields, on a quote within an unquoted field, and on a file whose
+    header differs from the others. `file_column` adds each row's file under that name.
+    """
     source.require()
-    first_line = source.spark.read.text(source.literal, lineSep="\n").first()
-    header = first_line.value if first_line else ""
-    found, declared = next(csv.reader([header])), parse_schema(schema).names
+    lines = source.spark.read.text(source.literal, lineSep="\n", recursiveFileLookup=True)
+    first_line = lines.first()
+    found = next(csv.reader([first_line.value if first_line else ""]))
+    declared = parse_schema(schema).names
     if missing := [name for name in declared if name not in found]:
         raise MissingColumnsError(f"{source.path} lacks the columns {missing}")
-    columns = StructType([StructField(name, StringType()) for name in found])
-    return _read(source, columns, "\r\n" if header.endswith("\r") else "\n").select(*declared)
 
+    record, is_header = F.col("record"), F.col("number") == 0
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    fields = F.transform(written, _unquoted)
+    whole = record.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{len(found) - 1}}}\z")
+    failure = F.raise_error(F.format_string("Malformed record %s of %s", "number", "file"))
+    malformed = ~whole | (is_header & (fields != F.lit(found)))
+    rows = F.when(malformed, failure).when(~is_header, F.array(fields))
+    parsed = _records(lines).where(record != "").select("file", F.explode(rows).alias("fields"))
+    texts = {name: F.col("fields")[found.index(name)] for name in declared}
+    values = [F.nullif(text, F.lit("")).alias(name) for name, text in texts.items()]
+    return parsed.select(*values, *([F.col("file").alias(file_column)] if file_column else []))
 
-def write_csv(rows: DataFrame, target: Location) -> None:
-    """Replace a folder of CSV parts. Empty text is written as `""` and null as nothing.
 
-    Every part has a header, and the parts' names sort in the order of the rows.
+def write_csv(rows: DataFrame, target: Location, order: Sequence[Column] = ()) -> None:
+    """Replace a `published` folder of CSV parts. Empty text is written as `""`, null as nothing.
+
+    Every part has a header, and the parts' names sort in the `order` of the rows.
     """
-    rows.write.mode("overwrite").csv(target.path, lineSep="\n", **_DIALECT)
+    ranges = rows.repartitionByRange(*order) if order else rows
+    replace_folder(ranges, target, order, format="csv", **_DIALECT)
 
 
 def read_written_csv(source: Location, schema: str) -> DataFrame:
     """Read back what `write_csv` wrote, telling empty text from null."""
     # The reader turns the null marker into null even when quoted, so it must not be empty text.
-    return _read(source, parse_schema(schema), "\n", nullValue=uuid.uuid4().hex)
+    reader = source.spark.read.options(multiLine=True, nullValue=uuid.uuid4().hex, **_DIALECT)
+    return reader.csv(source.literal, parse_schema(schema), enforceSchema=False, mode="FAILFAST")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines of a text scan into each `file`'s `record`s, with their `number` from 0.
+
+    A line ends a record if the file has an even number of quotes up to there. Each split of a file
+    counts its record ends both ways, as if it began outside and inside a quoted value; a running
+    sum over the splits then tells which is true.
+    """
+    split = ["file", "split"]
+    quotes = F.regexp_count("value", F.lit('"')).alias("quotes")
+    place = F.monotonically_increasing_id().alias("place")
+    located = lines.select("_metadata.file_path", "_metadata.file_block_start", "*", quotes, place)
+    in_split = Window.partitionBy(*split).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    before_in_split = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    counted = located.toDF(*split, "line", "quotes", "place").withColumn(
+        "parity", F.sum("quotes").over(in_split) % 2
+    )
+    ends = [F.count_if(F.col("parity") == parity) for parity in (0, 1)]
+
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        counted.groupBy(*split)
+        .agg(F.sum("quotes").alias("quotes"), F.array(*ends).alias("ends"))
+        .withColumn("opening", (F.zeroifnull(F.sum("quotes").over(earlier)) % 2).cast("int"))
+        .withColumn("first", F.zeroifnull(F.sum(F.get("ends", "opening")).over(earlier)))
+        .select(*split, "opening", "first")
+    )
+    numbered = counted.withColumn("ends", F.array(*(count.over(before_in_split) for count in ends)))
+    parts = F.sort_array(F.collect_list(F.struct("split", "place", "line")))["line"]
+    return (
+        numbered.join(starts, split)
+        .groupBy("file", (F.col("first") + F.get("ends", "opening")).alias("number"))
+        .agg(F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "").alias("record"))
+    )
 
 
-def _read(source: Location, columns: StructType, line_end: str, **options: str) -> DataFrame:
-    # Unless it is told the line end, the reader rewrites line breaks inside quoted values.
-    reader = source.spark.read.options(multiLine=True, lineSep=line_end, **_DIALECT, **options)
-    return reader.csv(source.literal, columns, enforceSchema=False, mode="FAILFAST")
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

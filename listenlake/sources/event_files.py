@@ -2,20 +2,23 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.functions.json_text import is_blank, is_json
 from listenlake.sources.inputs import RAW_EVENTS, literal_rows
 from listenlake.sources.landing import list_files, read_lines
 from listenlake.sources.location import Location
-from listenlake.sources.tables import LogTable, truncate
+from listenlake.sources.scratch import materialized
+from listenlake.sources.tables import LogTable, Table, truncate
 
 logger = logging.getLogger(__name__)
 
+FILES_PER_LOAD = 10_000
+
 
 class MalformedLineError(ValueError):
     """A strict load met a line that is not JSON."""
@@ -42,22 +45,30 @@ class RawEventTable(LogTable):
         super().__init__(location, RAW_EVENTS)
         stem = location.path.rstrip("/")
         self.rejected = LogTable(
-            Location(self.spark, f"{stem}_rejected"),
-            "line string, path string, source_file_loaded_at timestamp, source_file_name string",
+            Location(self.spark, f"{stem}_rejected"), f"{RAW_EVENTS}, rejected_from string"
         )
         self.files = LogTable(Location(self.spark, f"{stem}_loads"), "path string")
 
     def load(self, source: Location, strict: bool = False) -> LoadReport:
-        """Append a file, or all files in a folder, even those that were loaded before."""
-        paths, token = _paths(list_files(source)), _new_token()
-        report = self.store_lines(read_lines(self.spark, paths), token, strict)
-        self._record_files(paths, token)
-        return report
+        """Append a file, or all files in a folder, even those that were loaded before.
+
+        If `strict`, a line that is not JSON raises instead, before anything is stored.
+        """
+        reports = []
+        with materialized(list_files(source)) as files:
+            for paths in _in_groups(files, FILES_PER_LOAD) if strict else ():
+                lines = read_lines(self.spark, paths)
+                if found := lines.where(_fate() == "rejected").first():
+                    raise MalformedLineError(f"{found.path} has a line that is not JSON")
+            self._finish_stopped_load()
+            for paths in _in_groups(files, FILES_PER_LOAD):
+                reports.append(astuple(self._load_files(paths)))
+        return LoadReport(*map(sum, zip(*reports, strict=True)))
 
     def load_once(
         self,
         files: DataFrame,
-        files_per_load: int = 10_000,
+        files_per_load: int = FILES_PER_LOAD,
         on_load: Callable[[LoadReport], None] = lambda report: None,
     ) -> None:
         """Append those of the listed files that are not loaded yet, some at a time.
@@ -65,66 +76,58 @@ class RawEventTable(LogTable):
         Each load first records which files it takes. If it is stopped, the next call completes it
         with the same files before it starts another.
         """
-        for token in self._unfinished_loads():
-            on_load(self._store_files(_paths(self.files.read_commits([token])), token))
-        paths = _paths(self.not_loaded(files))
-        for start in range(0, len(paths), files_per_load):
-            taken, token = paths[start : start + files_per_load], _new_token()
-            self._record_files(taken, token)
-            on_load(self._store_files(taken, token))
+        if report := self._finish_stopped_load():
+            on_load(report)
+        with materialized(self.not_loaded(files)) as pending:
+            for paths in _in_groups(pending, files_per_load):
+                on_load(self._load_files(paths))
 
     def not_loaded(self, files: DataFrame) -> DataFrame:
         """Those of the listed files that no finished load has read."""
-        unfinished = self.files.read_commits(self._unfinished_loads())
-        loaded = self.files.read().join(unfinished, "path", "left_anti")
-        return files.join(loaded, "path", "left_anti")
-
-    def store_lines(self, lines: DataFrame, token: str, strict: bool = False) -> LoadReport:
-        """Append the JSON lines, skip the blank ones and set the rest aside; once per token.
-
-        If `strict`, a line that is not JSON raises instead, before anything is stored.
-        """
-        line = F.col("line")
-        fate = F.when(is_json(line), "loaded").when(is_blank(line), "blank").otherwise("rejected")
-        judged = lines.withColumn("fate", fate).persist()
-        try:
-            report = LoadReport(**dict(judged.groupBy("fate").count().collect()))
-            stamped = judged.withColumns(
-                {
-                    "data": line,
-                    "source_file_loaded_at": F.current_timestamp(),
-                    "source_file_name": F.substring_index("path", "/", -1),
-                }
-            )
-            rejected = stamped.where("fate = 'rejected'")
-            if report.rejected and strict:
-                example = rejected.first()
-                raise MalformedLineError(
-                    f"{report.rejected} lines are not JSON, one of them in {example.path}"
-                )
-            if report.rejected:
-                self.rejected.append(rejected.hint("rebalance"), token)
-            self.append(stamped.where("fate = 'loaded'"), token)
-        finally:
-            judged.unpersist()
-        logger.info("%s into %s", report, self.location.path)
-        return report
+        finished = ~F.col("commit").eqNullSafe(F.lit(self._stopped_load()))
+        return files.join(self.files.commits.read().where(finished), "path", "left_anti")
 
     def truncate(self) -> None:
         """Forget every load."""
         for table in (self.files, self.rejected, self):
             truncate(table.location)
 
-    def _store_files(self, paths: Sequence[str], token: str) -> LoadReport:
-        return self.store_lines(read_lines(self.spark, paths), token)
-
-    def _record_files(self, paths: Sequence[str], token: str) -> None:
+    def _load_files(self, paths: Sequence[str]) -> LoadReport:
+        token = f"files-{uuid.uuid4().hex}"
         listing = literal_rows(self.spark, [(path,) for path in paths], self.files.schema)
-        self.files.append(listing.hint("rebalance"), token)
-
-    def _unfinished_loads(self) -> set[str]:
-        started = {commit.token for commit in self.files.commits()}
-        return started - {commit.token for commit in self.commits("files-*")}
+        self.files.append(listing.coalesce(1), token)
+        return self._store(paths, token)
+
+    def _stopped_load(self) -> str | None:
+        """Loads follow one another, so only the latest can be unfinished."""
+        token = next(self.files.tokens(), None)
+        return None if token is None or self.has(token) else token
+
+    def _finish_stopped_load(self) -> LoadReport | None:
+        if token := self._stopped_load():
+            return self._store(_paths(self.files.read_commits([token])), token)
+        return None
+
+    def _store(self, paths: Sequence[str], token: str) -> LoadReport:
+        """Write all lines once, in a folder per fate, and move those folders into their tables."""
+        judged = read_lines(self.spark, paths).withColumn("fate", _fate())
+        stamped = judged.select(
+            F.col("line").alias("data"),
+            F.current_timestamp().alias("source_file_loaded_at"),
+            F.substring_index("path", "/", -1).alias("source_file_name"),
+            F.when(F.col("fate") == "rejected", F.col("path")).alias("rejected_from"),
+            "fate",
+        )
+        writer = stamped.write.partitionBy("fate").option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self._incoming.path)
+        fates = Table(self._incoming, "data string, fate string").read().groupBy("fate").count()
+        report = LoadReport(**dict(fates.collect()))
+        if report.rejected:
+            self.rejected.adopt(self._incoming / "fate=rejected", token)
+        (self._incoming / "fate=loaded").make_folder()
+        self.adopt(self._incoming / "fate=loaded", token)
+        logger.info("%s into %s", report, self.location.path)
+        return report
 
 
 def load_event_files(
@@ -134,10 +137,20 @@ def load_event_files(
     return RawEventTable(Location(spark, table)).load(Location(spark, path), strict)
 
 
-def _paths(files: DataFrame) -> list[str]:
-    """File names only; Spark needs the same list in one place to plan any scan of them."""
-    return sorted(row.path for row in files.select("path").collect())
+def _fate() -> Column:
+    line = F.col("line")
+    return F.when(is_json(line), "loaded").when(is_blank(line), "blank").otherwise("rejected")
+
 
+def _in_groups(files: DataFrame, size: int) -> Iterator[list[str]]:
+    """Stored paths in order, `size` at a time: Spark plans a scan from a list of paths."""
+    last = ""
+    while paths := _paths(files.where(F.col("path") > last).orderBy("path").limit(size)):
+        yield paths
+        if len(paths) < size:
+            return
+        last = paths[-1]
 
-def _new_token() -> str:
-    return f"files-{uuid.uuid4().hex}"
+
+def _paths(files: DataFrame) -> list[str]:
+    return [row.path for row in files.select("path").collect()]

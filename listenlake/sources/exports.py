@@ -6,28 +6,40 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.models.marts import best_rate_first
+from listenlake.models.marts import TOP_EPISODES, USER_SESSION_METRICS, best_rate_first
 from listenlake.session import run_together
-from listenlake.sources.csv_files import write_csv
+from listenlake.sources.csv_files import read_written_csv, write_csv
 from listenlake.sources.location import Location
-from listenlake.sources.tables import PartitionedTable
+from listenlake.sources.tables import PartitionedTable, published
+
+# The columns of each export. The rate stays text, with the three decimals that it is written with.
+EXPORTS = {
+    "mart_top_episodes": TOP_EPISODES.replace("completion_rate double", "completion_rate string"),
+    "mart_user_session_metrics": USER_SESSION_METRICS,
+}
 
 
 def export_top_episodes(mart: DataFrame, folder: Location) -> None:
     """Write the episode mart as CSV, best completion rate first, rates with three decimals."""
     shown = mart.withColumn("completion_rate", F.col("completion_rate").cast("decimal(4,3)"))
-    write_csv(shown.orderBy(best_rate_first()), folder)
-
-
-EXPORTS = {"mart_top_episodes": export_top_episodes, "mart_user_session_metrics": write_csv}
+    write_csv(shown, published(folder, "mart_top_episodes"), best_rate_first())
 
 
 def export_marts(marts: dict[str, DataFrame], folder: Location) -> None:
-    """Write both KPI marts as CSV, each to a subfolder of its name, replacing earlier exports."""
-    exports = [partial(export, marts[name], folder / name) for name, export in EXPORTS.items()]
+    """Write both KPI marts as CSV, each to a folder `table=<name>`, replacing earlier exports."""
+    episodes, listeners = EXPORTS
+    exports = [
+        partial(export_top_episodes, marts[episodes], folder),
+        partial(write_csv, marts[listeners], published(folder, listeners)),
+    ]
     run_together(folder.spark, exports)
 
 
+def read_export(folder: Location, name: str) -> DataFrame:
+    """One of the `EXPORTS`, as a reader of its files gets it."""
+    return read_written_csv(published(folder, name), EXPORTS[name])
+
+
 def unload(mart: DataFrame, condition: Column | str, target: Location, by: str) -> DataFrame:
     """Replace `target` by the rows of a mart that meet a condition, and return them as stored.
 
@@ -37,7 +49,7 @@ def unload(mart: DataFrame, condition: Column | str, target: Location, by: str)
     if target.is_file():
         raise FileExistsError(target.path)
     for entry in target.glob("*"):
-        if not unquote(entry.name).startswith((f"{by}=", "_SUCCESS", "_temporary")):
+        if not unquote(entry.name).startswith((f"{by}=", "_SUCCESS", ".spark-staging-")):
             raise FileExistsError(f"{entry.path} is no part of an unload by {by}")
     table = PartitionedTable(target, mart.schema.toNullable().toDDL(), partition=by)
     table.replace(mart.where(condition))

@@ -55,26 +55,6 @@ def loaded_between(
     return raw
 
 
-def spread(raw: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
-    """A scan of raw event rows, divided so that parsing them keeps every core busy.
-
-    Payloads compress so well that a small table may have far fewer splits than there are cores,
-    while parsing it takes much longer than reading it. Only a table with at most `splits_per_core`
-    is shuffled, in runs of neighbouring rows.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() > cores * splits_per_core or not raw.inputFiles():
-        return raw
-    return raw.repartitionById(cores, F.expr("int(_metadata.row_index div 2048)"))
-
-
-def spread_loads(
-    raw: DataFrame, since: date | datetime | None = None, before: date | datetime | None = None
-) -> DataFrame:
-    """`loaded_between`, ready for parsing. Rows loaded together fill few of the table's splits."""
-    return spread(loaded_between(raw, since, before), splits_per_core=4)
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of job metadata as a DataFrame. Going through Arrow starts no Python worker."""
     struct = parse_schema(schema)

@@ -1,19 +1,21 @@
-"""Listing the files in a landing folder and reading their lines."""
+"""Listing the files in a landing folder and reading their lines, both in tasks."""
 
 import io
+import re
 from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime
 from fnmatch import fnmatchcase
-from itertools import count, islice
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.operators.joins import stack
 from listenlake.sources.inputs import literal_rows
-from listenlake.sources.location import Location
+from listenlake.sources.location import Location, escape_glob
+from listenlake.workers import arrow_path, ship_package
 
 # Producers deliver event files to <landing>/raw_events/yyyyMMdd/<name>.jsonl.
 EVENT_FOLDER = "raw_events"
@@ -21,80 +23,81 @@ EVENT_FILES = "*.jsonl"
 
 FILES = "path string, arrived_at timestamp"
 LINES = "path string, line string"
+_FILES = pa.schema({"path": pa.string(), "arrived_at": pa.timestamp("us", "UTC")})
 
-# Spark's file sources silently pass over names like these, even when asked for them outright.
-_UNLISTED_NAMES = ("_*", ".*", "*._COPYING_")
+# Spark's text source passes over names that start with _ or . or end in ._COPYING_, cannot open
+# names with a colon, and trusts the endings that stand for a compression.
+_AWKWARD_PATH = re.compile(
+    r"/[_.][^/]*$|\._COPYING_$|^[^/]*(//[^/]*)?+/.*:|\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?)$",
+    re.DOTALL,
+)
+# The first bytes of compressed files.
+_COMPRESSIONS = {"gzip": rb"\x1f\x8b", "bz2": rb"BZh[1-9]1AY&SY", "zstd": rb"\x28\xb5\x2f\xfd"}
 
 
 def list_files(source: Location, pattern: str = "*") -> DataFrame:
-    """The `path` and `arrived_at` of a file, or of all non-empty files at any depth in a folder."""
-    source.require()
-    return _list_with_spark(source, pattern).union(list_unlisted_files(source, pattern))
-
+    """The `path` and `arrived_at` of a file, or of all non-empty files at any depth in a folder.
 
-def list_unlisted_files(source: Location, pattern: str = "*") -> DataFrame:
-    """The part of `list_files` that Spark's file sources would miss because of a name."""
-    folders, files = [], []
-    for entry in _unlisted_entries(source):
-        status = entry.file_system.getFileStatus(entry.hadoop_path)
-        if status.isDirectory():
-            if entry != source:
-                folders.append(_list_with_spark(entry, pattern))
-        elif status.getLen() and fnmatchcase(entry.name, pattern):
-            arrived_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
-            files.append((status.getPath().toString(), arrived_at))
-    return stack([literal_rows(source.spark, files, FILES), *folders])
+    The top two levels are listed one after the other, so that the folders below them are shared out
+    among the tasks. Each use of the result lists anew.
+    """
+    source.require()
+    spark = source.spark
+    ship_package(spark)
+    expand, tasks = partial(_expand, pattern), spark.sparkContext.defaultParallelism
+    entries = literal_rows(spark, [(source.qualified, None)], FILES)
+    for _ in range(2):
+        entries = entries.mapInArrow(partial(expand, False), FILES).repartition(tasks, "path")
+    return entries.mapInArrow(partial(expand, True), FILES)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every `line` of the given files, with its file's `path`."""
-    files = [Location(spark, path) for path in paths]
+    """Every `line` of some listed files, with its file's `path`."""
     parts = [literal_rows(spark, [], LINES)]
-    if listed := [file.literal for file in files if not _is_unlisted(file)]:
-        parts.append(with_path(spark.read.option("recursiveFileLookup", True).text(listed)))
-    if unlisted := [file for file in files if _is_unlisted(file)]:
-        parts.append(_read_unlisted(spark, unlisted))
+    if plain := [escape_glob(path) for path in paths if not _AWKWARD_PATH.search(path)]:
+        parts.append(with_path(spark.read.option("recursiveFileLookup", True).text(plain)))
+    if awkward := [(path,) for path in paths if _AWKWARD_PATH.search(path)]:
+        ship_package(spark)
+        parts.append(literal_rows(spark, awkward, "path string").mapInArrow(_stream_lines, LINES))
     return stack(parts)
 
 
 def with_path(text: DataFrame) -> DataFrame:
-    """The `path` and `line` of each row of a text source, batch or streaming."""
+    """The `path` and `line` of each row of a text source."""
     # The path comes URI-encoded, where a plus sign is a plus sign and not a space.
     encoded = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
     return text.select(F.url_decode(encoded).alias("path"), F.col("value").alias("line"))
 
 
-def _list_with_spark(source: Location, pattern: str) -> DataFrame:
-    reader = source.spark.read.format("binaryFile")
-    files = reader.load(source.literal, recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select("path", F.col("modificationTime").alias("arrived_at"))
-
-
-def _is_unlisted(entry: Location) -> bool:
-    if entry.name.startswith("_") and "=" in entry.name:
-        return False
-    return any(fnmatchcase(entry.name, pattern) for pattern in _UNLISTED_NAMES)
-
-
-def _unlisted_entries(source: Location) -> Iterator[Location]:
-    yield from filter(_is_unlisted, [source])
-    for depth in count():
-        parents = "*/" * depth
-        if not any(source.glob(f"{parents}*")):
-            return
-        yield from filter(_is_unlisted, source.glob(f"{parents}{{{','.join(_UNLISTED_NAMES)}}}"))
-
-
-def _read_unlisted(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
-    """Stream the files through Arrow's file system layer, in tasks."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            file_system, path = FileSystem.from_uri(file["uri"])
-            stream = file_system.open_input_stream(path)
-            with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace") as text:
-                while lines := [line.removesuffix("\n") for line in islice(text, 10_000)]:
-                    yield pa.record_batch({"path": [file["path"]] * len(lines), "line": lines})
-
-    rows = [(file.path, file.hadoop_path.toUri().toASCIIString()) for file in files]
-    return literal_rows(spark, rows, "path string, uri string").mapInArrow(read, LINES)
+def _expand(
+    pattern: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and replace each entry that has no time yet by what it holds."""
+    for batch in batches:
+        yield batch.filter(batch["arrived_at"].is_valid()).cast(_FILES)
+        for path in batch["path"].filter(batch["arrived_at"].is_null()).to_pylist():
+            yield pa.RecordBatch.from_pylist(list(_contents(path, pattern, recursive)), _FILES)
+
+
+def _contents(path: str, pattern: str, recursive: bool) -> Iterator[dict]:
+    file_system, name = arrow_path(path)
+    own, prefix = file_system.get_file_info(name), path.removesuffix(name)
+    below = FileSelector(name, allow_not_found=True, recursive=recursive)
+    for entry in [own] if own.is_file else file_system.get_file_info(below):
+        if entry.is_file and entry.size and fnmatchcase(entry.base_name, pattern):
+            yield {"path": prefix + entry.path, "arrived_at": entry.mtime_ns // 1000}
+        elif entry.type == FileType.Directory and not recursive:
+            yield {"path": prefix + entry.path}
+
+
+def _stream_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Read files through Arrow's file system layer, telling compression from their first bytes."""
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        file_system, name = arrow_path(path)
+        with file_system.open_input_file(name) as file:
+            start = file.read(16)
+        kinds = (kind for kind, magic in _COMPRESSIONS.items() if re.match(magic, start))
+        stream = file_system.open_input_stream(name, compression=next(kinds, None))
+        with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace") as text:
+            while lines := [line.removesuffix("\n") for line in islice(text, 10_000)]:
+                yield pa.record_batch({"path": [path] * len(lines), "line": lines})

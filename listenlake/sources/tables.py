@@ -1,25 +1,59 @@
 """Stored tables: Parquet folders, written so that a job can stop anywhere and simply run again.
 
-Plain Parquet has no transactions, so each class pairs one way of writing with one way of making a
-repeat harmless. All of them expect one writer at a time and, like Spark's own checkpoints, a file
-system that renames atomically.
+Contents are only ever replaced through Spark's staged overwrite, which writes beside the table and
+swaps whole folders in once every task has succeeded. A write that fails therefore changes nothing.
+All tables expect one writer at a time and, like Spark's own checkpoints, a file system that renames
+atomically.
 """
 
 import random
-from collections.abc import Callable, Collection, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listenlake.operators.joins import lookup
 from listenlake.sources.inputs import literal_rows, parse_schema
-from listenlake.sources.location import Location, escape_glob
+from listenlake.sources.journal import Journal
+from listenlake.sources.location import Location
 
+Change = Callable[[DataFrame], DataFrame]
 
-def publish(rows: DataFrame, location: Location) -> DataFrame:
+
+def published(folder: Location, name: str) -> Location:
+    """Where `publish` keeps a table. Spark stages only writes to folders named like this."""
+    return folder / f"table={name}"
+
+
+def publish(rows: DataFrame, folder: Location, name: str) -> DataFrame:
     """Create or replace a plain table, and return it as stored."""
-    rows.write.mode("overwrite").parquet(location.path)
-    return location.spark.read.schema(rows.schema).parquet(location.literal)
+    location = published(folder, name)
+    replace_folder(rows, location)
+    return folder.spark.read.schema(rows.schema).parquet(location.literal)
+
+
+def replace_folder(
+    rows: DataFrame, target: Location, order: Sequence[Column] = (), **options: object
+) -> None:
+    """Create or replace a folder named `<label>=<value>`, by default with Parquet files."""
+    label, _, value = target.name.partition("=")
+    labelled = rows.withColumn(label, F.lit(value)).sortWithinPartitions(label, *order)
+    overwrite_partitions(labelled, target.parent, label, [target], **options)
+    if not any(target.glob("part-*")):
+        # Even without rows, readers need a file that names the columns.
+        rows.limit(0).write.save(target.path, mode="append", **options)
+
+
+def overwrite_partitions(
+    rows: DataFrame, table: Location, partition: str, folders: Iterable[Location], **options: object
+) -> None:
+    """Replace the partitions that the rows fall in. Those `folders` that get none end up empty."""
+    old_files = [file for folder in folders if (file := next(folder.glob("part-*"), None))]
+    writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
+    writer.save(table.path, mode="overwrite", **options)
+    for file in old_files:
+        if file.exists():
+            truncate(file.parent)
 
 
 def truncate(location: Location) -> None:
@@ -41,229 +75,157 @@ class Table:
         self.columns = parse_schema(schema).fieldNames()
 
     def read(self) -> DataFrame:
-        return self._scan([self.location] if self.location.exists() else [], self.schema)
+        return self._scan([self.location])
+
+    def _scan(self, folders: Iterable[Location]) -> DataFrame:
+        paths = [folder.literal for folder in folders if folder.exists()]
+        if not paths:
+            return literal_rows(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
+        return self._conform(reader.parquet(*paths))
 
-    def _scan(self, folders: Sequence[Location], schema: str) -> DataFrame:
-        if not folders:
-            return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        rows = reader.parquet(*(folder.literal for folder in folders))
-        return rows.to(parse_schema(schema))
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.to(parse_schema(self.schema))
 
 
 class PartitionedTable(Table):
-    """A table with one folder per value of a date or integer column, sorted within its files."""
+    """A table with one folder per value of a column, sorted within its files."""
 
     def __init__(self, location: Location, schema: str, partition: str, sort: Sequence[str] = ()):
         super().__init__(location, schema)
         self.partition = partition
         self.sort = tuple(sort)
-        self._pending = location / "_pending" / "rows"
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows of some partitions. No other folder is opened, not even to list it."""
-        folders = [self._folder(value) for value in sorted(values)]
-        return self._scan([folder for folder in folders if folder.exists()], self.schema)
+        return self._scan(map(self._folder, sorted(values)))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The distinct partition values of some rows: one per folder, so a short list."""
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
 
     def replace(self, rows: DataFrame) -> None:
-        self._writer(self._arrange(rows), "static").mode("overwrite").parquet(self.location.path)
+        self._finish_stopped_swap()
+        self._overwrite(self._arrange(self._conform(rows)), self.location.glob("*=*"))
 
-    def insert(self, values: Collection, missing: Callable[[DataFrame], DataFrame]) -> None:
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. If this is stopped, some of them may be stored."""
+        self._finish_stopped_swap()
+        # Under an attempt id of its own, the write cannot commit files that a killed job left.
+        attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(31)}
+        writer = self._sorted(self._arrange(self._conform(rows))).write.options(**attempt)
+        writer.partitionBy(self.partition).mode("append").parquet(self.location.path)
+
+    def insert(self, values: Collection, missing: Change) -> None:
         """Append what `missing` finds lacking in the stored rows of some partitions.
 
         A repeat sees whatever a stopped attempt stored, and so adds only the rest.
         """
-        self._publish_pending()
-        rows = missing(self.read_partitions(values))
-        # Under an attempt id of its own, the write cannot commit files that a killed job left.
-        attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(31)}
-        writer = self._writer(self._arrange(rows), "static").options(**attempt)
-        writer.mode("append").parquet(self.location.path)
+        self._finish_stopped_swap()
+        if values:
+            self.append(missing(self.read_partitions(values)))
 
-    def rewrite(self, values: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, values: Collection, change: Change, arrange: Change | None = None) -> None:
         """Replace some partitions by what `change` makes of their rows; leave the others alone.
 
-        Spark swaps partitions in one by one, deleting before it renames. The new rows are therefore
-        saved first, and the next write finishes a swap that was cut short.
+        `arrange` decides which rows share a file. Partitions are swapped in one by one, so after a
+        stop the change must be safe to apply to those that already have it.
         """
-        self._publish_pending()
-        if not values:
-            return
-        changed = self._arrange(change(self.read_partitions(values)))
-        saved = publish(changed, self._pending)
-        (self._pending / "_SAVED").touch()
-        for emptied in set(values) - set(self.partitions_of(saved)):
-            truncate(self._folder(emptied))
-        self._publish_pending()
-
-    def _publish_pending(self) -> None:
-        saved, published = self._pending / "_SAVED", self._pending / "_PUBLISHED"
-        if saved.exists() and not published.exists():
-            rows = Table(self._pending, self.schema).read()
-            self._writer(rows, "dynamic").mode("overwrite").parquet(self.location.path)
-            published.touch()
+        self._finish_stopped_swap()
+        if values:
+            changed = self._conform(change(self.read_partitions(values)))
+            self._overwrite((arrange or self._arrange)(changed), map(self._folder, values))
+
+    def remove(self, keys: DataFrame, with_keys: Change = lambda rows: rows) -> None:
+        """Rewrite the partitions that hold some keys without them. `with_keys` may derive those."""
+
+        def matching(rows: DataFrame, how: str) -> DataFrame:
+            return lookup(with_keys(rows), keys, keys.columns, how)
+
+        self._finish_stopped_swap()
+        affected = self.partitions_of(matching(self._scan([self.location]), "left_semi"))
+        self.rewrite(affected, lambda stored: matching(stored, "left_anti"))
+
+    def file_sizes(self) -> DataFrame:
+        """Per partition, as text: its `files`, their `bytes` and the `largest`. No row is read."""
+        self._finish_stopped_swap()
+        self.location.make_folder()
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        value = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1).alias(self.partition)
+        sizes = F.sum("length").alias("bytes"), F.max("length").alias("largest")
+        files = reader.load(self.location.literal).groupBy(value)
+        return files.agg(F.count("*").alias("files"), *sizes)
+
+    def _finish_stopped_swap(self) -> None:
+        """Spark drops a partition just before it moves the new one in; a kill can fall between."""
+        for complete in self.location.glob(".spark-staging-*/_SUCCESS"):
+            for staged in complete.parent.glob("*=*"):
+                if not (self.location / staged.name).exists():
+                    staged.move_to(self.location / staged.name)
+
+    def _overwrite(self, arranged: DataFrame, folders: Iterable[Location]) -> None:
+        overwrite_partitions(self._sorted(arranged), self.location, self.partition, folders)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows. Rebalancing splits a large partition over many tasks."""
-        return rows.to(parse_schema(self.schema)).hint("rebalance", F.col(self.partition))
+        return rows.hint("rebalance", F.col(self.partition))
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.sortWithinPartitions(self.partition, *self.sort).write
-        return writer.partitionBy(self.partition).option("partitionOverwriteMode", overwrite_mode)
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.partition, *self.sort)
 
     def _folder(self, value: object) -> Location:
         return self.location / f"{self.partition}={value}"
 
 
-class Commit(NamedTuple):
-    """One write to a `CommittedTable`: the folder `commit=<number>.<token>.<kind>`."""
-
-    number: int
-    token: str
-    kind: str
-    folder: Location
-
-
-class CommittedTable(Table):
-    """A table with one folder per write, each moved into place in one rename.
+class LogTable(Table):
+    """A growing table with one folder per write, each moved into place in one rename.
 
     The writer names every write by a token, such as a stream's batch. A write whose token is
-    already in the table is skipped, so a batch that runs twice is stored once.
+    already in the table is skipped, so a batch that runs twice is stored once. Any Parquet reader
+    can read the folder; `commits` is the same table with the token as its column `commit`.
     """
 
-    def has(self, token: str) -> bool:
-        return any(self.commits(escape_glob(token)))
-
-    def commits(self, token_pattern: str = "*") -> Iterator[Commit]:
-        """The table's writes, newest first."""
-        for folder in self.location.glob(f"commit=*.{token_pattern}.*", reverse=True):
-            number, token, kind = folder.name.removeprefix("commit=").split(".")
-            yield Commit(int(number), token, kind, folder)
-
-    def _commit(self, rows: DataFrame, token: str, kind: str) -> None:
-        if not token.replace("-", "").replace("_", "").isalnum():
-            raise ValueError(f"A token consists of letters, digits, '-' and '_', unlike {token!r}")
-        if self.has(token):
-            return
-        number = next((commit.number + 1 for commit in self.commits()), 0)
-        incoming = self.location / "_incoming" / "rows"
-        rows.write.mode("overwrite").parquet(incoming.path)
-        incoming.move_to(self.location / f"commit={number:010d}.{token}.{kind}")
+    def __init__(self, location: Location, schema: str):
+        super().__init__(location, schema)
+        self.commits = PartitionedTable(location, f"{schema}, commit string", "commit")
+        self._incoming = location / "_incoming" / "rows"
+        self._journal = Journal(location / "_journal")
 
+    def has(self, token: str) -> bool:
+        return self._folder(token).exists()
 
-class LogTable(CommittedTable):
-    """An append-only table. Any Parquet reader can read its folder."""
-
-    def append(self, rows: DataFrame, token: str) -> None:
-        self._commit(rows.to(parse_schema(self.schema)), token, "rows")
+    def tokens(self) -> Iterator[str]:
+        """The table's writes, newest first. One that took several attempts is named for each."""
+        return filter(self.has, self._journal.newest_first())
 
     def read_commits(self, tokens: Collection[str]) -> DataFrame:
         """The rows that were appended under some tokens."""
-        folders = [found.folder for token in tokens for found in self.commits(escape_glob(token))]
-        return self._scan(folders, self.schema)
-
-
-class KeyedTable(CommittedTable):
-    """A table with one current row per key, stored as a log of upserts and deletes.
+        return self._scan(map(self._folder, set(tokens)))
 
-    A batch changes rows all over a table that is keyed by listener or episode, so rewriting the
-    touched files would mean rewriting everything. Here a write costs only as much as it changes.
-    After `compact_after` writes, the current rows are saved as a snapshot, and reading starts from
-    there; the data files before the latest snapshot are then free to expire.
-    """
-
-    def __init__(
-        self,
-        location: Location,
-        schema: str,
-        keys: Sequence[str],
-        sort: str | None = None,
-        compact_after: int = 96,
-    ):
-        super().__init__(location, schema)
-        self.keys = list(keys)
-        self.sort = sort or self.keys[0]
-        self.compact_after = compact_after
-
-    def read(self, where: Column | str = "true", matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally narrowed before anything is shuffled.
-
-        `matching` holds values of columns that never change for a key. `where` is pushed into the
-        scan; if it holds for one version of a row, it must hold for all later versions.
-        """
-        live = self._live_commits()
-        if matching is not None:
-            rows = _join_null_safe(self._versions(live, where), matching, "left_semi")
-            rows = self._latest(rows) if len(live) > 1 else rows
-        else:
-            # The oldest write holds most of the rows, so it is only filtered and not regrouped.
-            base, changes = self._versions(live[-1:], where), self._versions(live[:-1], where)
-            unchanged = _join_null_safe(base, changes.select(*self.keys), "left_anti")
-            rows = unchanged.unionByName(self._latest(changes) if len(live) > 2 else changes)
-        return rows.where("NOT _deleted").drop("_deleted", "commit")
-
-    def merge(self, rows: DataFrame, token: str, delete: Column | None = None) -> None:
-        """Insert or replace rows with distinct keys; those for which `delete` holds are removed."""
-        if len(self._live_commits()) > self.compact_after:
-            self.compact()
-        flagged = rows.withColumn("_deleted", F.lit(False) if delete is None else delete)
-        changes = flagged.to(parse_schema(f"{self.schema}, _deleted boolean"))
-        self._commit(changes.sortWithinPartitions(self.sort), token, "changes")
-
-    def merge_difference(self, before: DataFrame, after: DataFrame, token: str) -> None:
-        """Turn the stored rows `before` into `after`, writing only those that differ."""
-        values = F.struct(*self._values)
-        old = before.select(*self.keys, values.alias("_old"))
-        new = after.select(*self.keys, values.alias("_new"))
-        changed = old.join(new, self.keys, "full").where("NOT (_old <=> _new)")
-        rows = changed.withColumn("_row", F.coalesce("_new", "_old")).select("*", "_row.*")
-        self.merge(rows, token, delete=F.isnull("_new"))
-
-    def add_counts(
-        self,
-        counts: DataFrame,
-        token: str,
-        derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
-    ) -> None:
-        """Add to the stored counts of some keys. `derive` fills in columns that are not counts."""
-        stored = self.read(matching=counts.select(*self.keys)).select(*counts.columns)
-        sums = [F.sum(name).alias(name) for name in counts.columns if name not in self.keys]
-        self.merge(derive(stored.union(counts).groupBy(*self.keys).agg(*sums)), token)
-
-    def compact(self) -> None:
-        """Save the current rows as a snapshot, in files that each cover a range of `sort`."""
-        live = self._live_commits()
-        if len(live) > 1:
-            current = self.read().withColumn("_deleted", F.lit(False))
-            in_order = current.orderBy(*dict.fromkeys([self.sort, *self.keys]))
-            self._commit(in_order, f"through-{live[0].number}", "snapshot")
-
-    @property
-    def _values(self) -> list[str]:
-        return [name for name in self.columns if name not in self.keys]
-
-    def _versions(self, commits: Sequence[Commit], where: Column | str) -> DataFrame:
-        schema = f"{self.schema}, _deleted boolean, commit string"
-        return self._scan([commit.folder for commit in commits], schema).where(where)
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("commit", "_deleted", *self._values)).alias("_latest")
-        return versions.groupBy(*self.keys).agg(latest).select(*self.keys, "_latest.*")
-
-    def _live_commits(self) -> list[Commit]:
-        live = []
-        for commit in self.commits():
-            live.append(commit)
-            if commit.kind == "snapshot":
-                break
-        return live
-
-
-def _join_null_safe(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """A semi- or anti-join on all columns of `keys`, in which null matches null."""
-    same = " AND ".join(f"stored.`{name}` <=> wanted.`{name}`" for name in keys.columns)
-    return rows.alias("stored").join(keys.alias("wanted"), F.expr(same), how)
+    def append(self, rows: DataFrame, token: str) -> None:
+        if not self.has(token):
+            self._conform(rows).write.mode("overwrite").parquet(self._incoming.path)
+            self.adopt(self._incoming, token)
+
+    def adopt(self, written: Location, token: str) -> None:
+        """Append a folder of Parquet files that has the table's columns, by moving it in."""
+        if not self.has(token):
+            self._journal.append(token)
+            written.move_to(self._folder(token))
+
+    def replace(self, rows: DataFrame, token: str) -> None:
+        """Let the rows be those of one token, and leave all other tokens without rows."""
+        labelled = self._conform(rows).withColumn("commit", F.lit(token))
+        overwrite_partitions(labelled, self.location, "commit", self.location.glob("commit=*"))
+        self._journal.append(token)
+        self._folder(token).make_folder()
+
+    def _folder(self, token: str) -> Location:
+        return self.location / f"commit={checked_token(token)}"
+
+
+def checked_token(token: str) -> str:
+    """A token becomes part of a path, so it must be a plain name."""
+    if not token.replace("-", "").replace("_", "").isalnum():
+        raise ValueError(f"A token consists of letters, digits, '-' and '_', unlike {token!r}")
+    return token

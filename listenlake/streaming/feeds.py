@@ -1,7 +1,6 @@
 """Streams that keep the warehouse's models current from raw event rows."""
 
 from abc import abstractmethod
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from listenlake.functions.json_text import is_json
 from listenlake.incremental.episodes import EpisodeMart
 from listenlake.incremental.fact import DailyFact
+from listenlake.incremental.periods import Periods
 from listenlake.incremental.sessions import TimedSessions
 from listenlake.models import staging
 from listenlake.operators.sessionize import SPAN_COLUMNS
@@ -62,8 +62,8 @@ class FactFeed(EventFeed):
     def update(self, parsed: DataFrame, token: str) -> None:
         self.append(staging.valid_events(parsed), token)
 
-    def append(self, events: DataFrame, token: str) -> list[date]:
-        """Add the events that the fact lacks, and return the days of all of them."""
+    def append(self, events: DataFrame, token: str) -> Periods:
+        """Add the events that the fact lacks, and return the periods of all of them."""
         return self.fact.append_new(events.withColumn("batch", F.lit(token)))
 
     def read(self) -> DataFrame:

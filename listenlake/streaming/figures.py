@@ -1,8 +1,7 @@
 """Live figures for dashboards and alerts. All are exact, however late an event comes."""
 
-import math
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +11,9 @@ from listenlake.functions.times import clock_hour, interval, utc_hour
 from listenlake.models.dimensions import with_country
 from listenlake.models.staging import ISSUE_TYPES, valid_events
 from listenlake.operators.joins import lookup, with_nearest
+from listenlake.sources.keyed_table import KeyedTable
 from listenlake.sources.location import Location
 from listenlake.sources.scratch import materialized
-from listenlake.sources.tables import KeyedTable
 from listenlake.streaming.feeds import EventFeed, FactFeed
 
 
@@ -27,10 +26,11 @@ class DailyDashboard(FactFeed):
             folder / "dashboard",
             "event_date date, event_type string, events bigint, listeners bigint",
             ["event_date", "event_type"],
+            buckets=1,
         )
 
     def update(self, parsed: DataFrame, token: str) -> None:
-        stored = self.fact.read_partitions(self.append(valid_events(parsed), token))
+        stored = self.fact.read_partitions(self.append(valid_events(parsed), token).days())
         _add_activity(self.figures, _new_activity(stored, token, self.figures.keys), token)
 
     def read(self) -> DataFrame:
@@ -51,10 +51,12 @@ class HourlyCountryActivity(FactFeed):
             "hour_start timestamp_ntz, country string, events bigint, plays bigint, "
             "completes bigint, listeners bigint",
             ["hour_start", "country"],
+            buckets=1,
         )
 
     def update(self, parsed: DataFrame, token: str) -> None:
-        stored = self.fact.read_partitions(self.append(valid_events(parsed), token))
+        periods = self.append(valid_events(parsed), token)
+        stored = self.fact.during(periods.widened(timedelta(hours=1)))
         hourly = stored.withColumn("hour_start", clock_hour(F.col("event_ts")))
         activity = with_country(_new_activity(hourly, token, ["hour_start"]), self.users)
         _add_activity(self.figures, activity, token)
@@ -79,9 +81,9 @@ class PlayMatches(FactFeed):
     def update(self, parsed: DataFrame, token: str) -> None:
         pair = ["user_id", "episode_id"]
         events = valid_events(parsed).where(F.col("event_type").isin("play", "complete"))
-        days = _widen(self.append(events, token), math.ceil(self.window / timedelta(days=1)))
+        periods = self.append(events, token).widened(self.window)
         touched = events.select(*pair).distinct()
-        nearby = lookup(self.fact.read_partitions(days), touched, pair, "left_semi")
+        nearby = lookup(self.fact.during(periods), touched, pair, "left_semi")
 
         is_play = F.col("event_type") == "play"
         complete = F.when(~is_play, F.struct("event_ts", "batch"))
@@ -115,6 +117,7 @@ class InvalidMonitor(EventFeed):
             "top_issue string, alert boolean, "
             + ", ".join(f"{issue} bigint" for issue in ISSUE_TYPES),
             ["hour_start"],
+            buckets=1,
         )
 
     def update(self, parsed: DataFrame, token: str) -> None:
@@ -167,9 +170,3 @@ def _add_activity(figures: KeyedTable, activity: DataFrame, token: str) -> None:
     sums = [F.sum(name).alias(name) for name in figures.columns if name not in figures.keys]
     with materialized(activity.groupBy(*figures.keys).agg(*sums)) as counts:
         figures.add_counts(counts, token)
-
-
-def _widen(days: Sequence[date], margin: int) -> set[date]:
-    """The days within `margin` days of the given ones."""
-    numbers = {day.toordinal() + step for day in days for step in range(-margin, margin + 1)}
-    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}

@@ -1,8 +1,9 @@
-"""The whole production flow: app records to daily files, raw table, fact and dashboard."""
+"""The production flows: app records to daily files, raw table, and the models or a dashboard."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from listenlake.plans.warehouse import Warehouse
 from listenlake.sources.event_files import RawEventTable
 from listenlake.sources.location import Location
 from listenlake.streaming.figures import DailyDashboard
@@ -10,6 +11,20 @@ from listenlake.streaming.ingest import FileIngestion, RecordLanding
 from listenlake.streaming.job import DEFAULT_INTERVAL, StreamJob, table_stream
 
 
+class RecordsToWarehouse(RecordLanding):
+    """Lands each batch of records, loads the new files and updates the warehouse's own models."""
+
+    def __init__(self, warehouse: Warehouse, landing: Location):
+        folder = warehouse.root / "streams" / "warehouse"
+        super().__init__(folder, landing)
+        raw = warehouse.raw_events
+        self._ingestion = FileIngestion(folder, landing, raw, then=warehouse.catch_up)
+
+    def apply(self, batch: DataFrame, token: str) -> None:
+        super().apply(batch, token)
+        self._ingestion.load_new_files()
+
+
 class RecordsToDashboard:
     """Three streams in a row, joined only by what they store, so each can stop on its own."""
 
@@ -35,6 +50,6 @@ class RecordsToDashboard:
     def _stages(self, records: DataFrame) -> list[tuple[StreamJob, DataFrame]]:
         return [
             (self.landing, records),
-            (self.ingestion, self.ingestion.new_lines()),
+            (self.ingestion, self.ingestion.triggers()),
             (self.dashboard, table_stream(self.raw.location, self.raw.schema)),
         ]

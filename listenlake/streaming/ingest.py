@@ -1,21 +1,21 @@
 """From the apps' records to daily JSON Lines files, and from those files to the raw table."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.functions.json_text import is_blank, is_json
 from listenlake.functions.times import utc_date
 from listenlake.operators.joins import not_stored_yet
 from listenlake.session import run_together
-from listenlake.sources.event_files import RawEventTable
-from listenlake.sources.landing import EVENT_FILES, EVENT_FOLDER, list_unlisted_files, with_path
+from listenlake.sources.event_files import FILES_PER_LOAD, RawEventTable
+from listenlake.sources.landing import EVENT_FILES, EVENT_FOLDER, list_files, with_path
 from listenlake.sources.location import Location
 from listenlake.sources.scratch import materialized
 from listenlake.sources.tables import LogTable, PartitionedTable
-from listenlake.streaming.job import StreamJob, file_stream
+from listenlake.streaming.job import StreamJob
 
 
 class RecordLanding(StreamJob):
@@ -86,24 +86,36 @@ class RecordLanding(StreamJob):
 
 
 class FileIngestion(StreamJob):
-    """Loads each event file that appears in a landing folder into a raw table, exactly once."""
+    """Loads each event file that appears in a landing folder into a raw table, exactly once.
 
-    def __init__(self, folder: Location, landing: Location, raw: RawEventTable):
+    Spark's own file source never sees names like `_late.jsonl`, and keeps all others in memory. So
+    every trigger lists the folder in tasks instead, and compares it with the raw table's list of
+    loaded files, which the night job shares. `then` is called after each trigger's loads.
+    """
+
+    def __init__(
+        self,
+        folder: Location,
+        landing: Location,
+        raw: RawEventTable,
+        files_per_load: int = FILES_PER_LOAD,
+        then: Callable[[], object] = lambda: None,
+    ):
         super().__init__(folder)
         self.raw = raw
+        self.files_per_load = files_per_load
         self._events = landing / EVENT_FOLDER
+        self._then = then
 
-    def new_lines(self, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
-        """The stream to run this job on."""
-        reader = file_stream(self._events, max_files, max_bytes)
-        return with_path(reader.text(self._events.literal, pathGlobFilter=EVENT_FILES))
+    def triggers(self) -> DataFrame:
+        """The stream to run this job on: one row whenever it is time to look."""
+        clock = self.spark.readStream.format("rate-micro-batch")
+        return clock.load(rowsPerBatch=1, numPartitions=1)
 
     def apply(self, batch: DataFrame, token: str) -> None:
-        self.raw.store_lines(batch, token)
-
-    def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        # The stream never sees files with names like `_late.jsonl`; every start sweeps them up.
-        unlisted = list_unlisted_files(self._events, EVENT_FILES)
-        if not unlisted.isEmpty():
-            self.raw.load_once(unlisted)
-        return super()._start(stream, **trigger)
+        self.load_new_files()
+
+    def load_new_files(self) -> None:
+        if self._events.exists():
+            self.raw.load_once(list_files(self._events, EVENT_FILES), self.files_per_load)
+        self._then()

@@ -4,32 +4,26 @@ import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from listenlake.sources.location import Location
 
 DEFAULT_INTERVAL = "5 minutes"
 
 
-def file_stream(
-    folder: Location, max_files: int | None = None, max_bytes: int | None = None
-) -> DataStreamReader:
-    """A reader of new files at any depth in a folder; one of the limits may bound each batch."""
-    folder.make_folder()
-    limits = {"maxFilesPerTrigger": max_files, "maxBytesPerTrigger": max_bytes}
-    return folder.spark.readStream.options(
-        recursiveFileLookup=True,
-        # By default, a file that turns up a week older than the newest one is ignored.
-        maxFileAge="36500d",
-        **{name: limit for name, limit in limits.items() if limit is not None},
-    )
-
-
 def table_stream(
     folder: Location, schema: str, max_files: int | None = None, max_bytes: int | None = None
 ) -> DataFrame:
-    """The rows of a growing Parquet table, in the order in which its files were written."""
-    return file_stream(folder, max_files, max_bytes).schema(schema).parquet(folder.literal)
+    """The rows of a growing Parquet table, in the order in which its files were written.
+
+    One of the limits may bound each batch. Spark remembers a week's worth of file names, so a file
+    must not appear with a modification time over a week before that of one already read.
+    """
+    folder.make_folder()
+    limits = {"maxFilesPerTrigger": max_files, "maxBytesPerTrigger": max_bytes}
+    given = {name: limit for name, limit in limits.items() if limit is not None}
+    reader = folder.spark.readStream.options(recursiveFileLookup=True, **given)
+    return reader.schema(schema).parquet(folder.literal)
 
 
 class StreamJob(ABC):

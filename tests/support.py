@@ -36,12 +36,17 @@ def staged(spark, payloads) -> DataFrame:
     return stg_user_events(raw_rows(spark, payloads))
 
 
-def expected(name: str, data_dir: str, definitions: SqlDefinitions = DEFINITIONS) -> pa.Table:
-    """What DuckDB makes of a SQL definition over the tables in a folder."""
+def expected(
+    name: str, data_dir: str, definitions: SqlDefinitions = DEFINITIONS, **replaced: pa.Table
+) -> pa.Table:
+    """What DuckDB makes of a SQL definition over the tables in a folder, with some `replaced`."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for file in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(file)).create_view(file.stem)
+            if file.stem in replaced:
+                connection.from_arrow(replaced[file.stem]).create_view(file.stem)
+            else:
+                connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(definitions.statement(name)).to_arrow_table()
 
 
@@ -92,6 +97,23 @@ def data_files(folder) -> dict[Path, int]:
     }
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a query, and tell how many rows its file scans produced before any filter."""
+
+    def scanned(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind.endswith("QueryStageExec"):
+            return scanned(node.plan())
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(node.executedPlan())
+        return sum(scanned(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return scanned(frame._jdf.queryExecution().executedPlan())
+
+
 def _arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 

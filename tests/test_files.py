@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 from datetime import date
 
 import pytest
@@ -17,6 +18,7 @@ from listenlake.sources.event_files import (
 from listenlake.sources.exports import export_top_episodes, unload
 from listenlake.sources.inputs import literal_rows
 from listenlake.sources.landing import list_files
+from listenlake.sources.location import Location
 from tests.awkward_tables import TITLES, USERS
 from tests.support import data_files, rows, stopped_at
 
@@ -30,7 +32,7 @@ def test_loading_a_file_twice_doubles_its_rows(spark, folder, tmp_path):
     assert rows(raw.read().groupBy("data", "source_file_name").count()) == [
         (line, "events.log", 2) for line in (' {"a":1} ', '"no line end"', "7")
     ]
-    assert rows(raw.rejected.read().select("line", "source_file_name")) == 2 * [
+    assert rows(raw.rejected.read().select("data", "source_file_name")) == 2 * [
         ("{broken", "events.log")
     ]
 
@@ -40,8 +42,13 @@ def test_compressed_files_and_any_name_are_loaded(folder, tmp_path):
     (tmp_path / "in" / "a.jsonl.gz").write_bytes(gzip.compress(b"1\n"))
     (tmp_path / "in" / "_b").write_text("2\n")
     (tmp_path / "in" / "_SUCCESS").touch()
+    (tmp_path / "in" / "plain.jsonl.gz").write_text("3\n")
+    (tmp_path / "in" / "events-10:00:00.jsonl").write_text("4\n")
+    (tmp_path / "in" / "10:00/very/deep/down").mkdir(parents=True)
+    (tmp_path / "in" / "10:00/very/deep/down/c").write_text("5\n")
     raw = RawEventTable(folder / "raw")
-    assert raw.load(folder / "in") == LoadReport(loaded=2)
+    assert raw.load(folder / "in") == LoadReport(loaded=5)
+    assert [data for (data,) in rows(raw.read().select("data"))] == list("12345")
     assert raw.load(folder / "in" / "_b") == LoadReport(loaded=1)
 
 
@@ -61,7 +68,7 @@ def test_stopped_load_resumes_with_every_line_once(folder, tmp_path, after):
     for name in "123":
         (tmp_path / "in" / name).write_text(f"{name}\n{name}\nbad {name}\n")
     raw = RawEventTable(folder / "raw")
-    with stopped_at(raw, "append", after=after):
+    with stopped_at(raw, "adopt", after=after):
         raw.load_once(list_files(folder / "in"), files_per_load=2)
     (tmp_path / "in" / "0").write_text("0\n")
     raw.load_once(list_files(folder / "in"))
@@ -79,6 +86,28 @@ def test_csv_values_come_back_unchanged(folder, tmp_path, line_end, encoding):
     assert rows(loaded) == [(text or None, text or None) for text in sorted(texts)]
 
 
+def test_one_csv_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    chance = random.Random(1)
+    pieces = ["\r\n", "\n", '"', ",", "a", "1,b\n"]
+    table = [(str(n), "x" + "".join(chance.choices(pieces, k=n % 40))) for n in range(500)]
+    table.append(("spans splits", "line\n" * 900))
+    with open(tmp_path / "in.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "text"), *table, table[0]])
+    assert session.read.text(str(tmp_path / "in.csv"), lineSep="\n").rdd.getNumPartitions() > 20
+    loaded = read_text_csv(Location(session, str(tmp_path / "in.csv")), "id string, text string")
+    assert rows(loaded) == sorted([*table, table[0]])
+
+
+@pytest.mark.parametrize("other", ["a,b\n1\n", "a,b\n1,2,3\n", 'a,b\n1,"open\n2,3\n', "b,a\n1,2\n"])
+def test_malformed_csv_fails_when_it_is_read(folder, tmp_path, other):
+    (tmp_path / "good.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "other.csv").write_text(other)
+    with pytest.raises(Exception, match="Malformed record"):
+        rows(read_text_csv(folder, "a string, b string"))
+
+
 @pytest.mark.parametrize("content", ["user_id,land\n1,DE\n", ""])
 def test_csv_without_a_declared_column_is_refused(folder, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)
@@ -90,7 +119,7 @@ def test_episode_export_is_sorted_quoted_and_replaces_the_last(spark, folder, tm
     mart = [(" pad ", 2, 1, 0.5), ('a,"b"', 3, 0, 0.0), ("", 1, 1, 1.0), ("x\ry", 4, 1, 0.25)]
     export_top_episodes(literal_rows(spark, [("old", 1, 1, 1.0)], TOP_EPISODES), folder / "a/b")
     export_top_episodes(literal_rows(spark, mart, TOP_EPISODES), folder / "a/b")
-    assert b"".join(part.read_bytes() for part in sorted(tmp_path.glob("a/b/*.csv"))) == (
+    assert b"".join(part.read_bytes() for part in sorted(tmp_path.glob("a/b/*/*.csv"))) == (
         b"episode_id,unique_plays,unique_completions,completion_rate\n"
         b'"",1,1,1.000\n pad ,2,1,0.500\n"x\ry",4,1,0.250\n"a,""b""",3,0,0.000\n'
     )

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from listenlake.incremental import history, queries
 from listenlake.incremental.episodes import EpisodeMart
 from listenlake.incremental.fact import DailyFact, ListenerFact
+from listenlake.incremental.periods import Periods
 from listenlake.incremental.progress import LoadProgress
 from listenlake.incremental.sessions import NumberedSessions, TimedSessions
 from listenlake.models.sessions import SESSION_COLUMNS, int_user_sessions
-from listenlake.sources.inputs import RAW_EVENTS, literal_rows, read_input
-from listenlake.sources.tables import KeyedTable
+from listenlake.sources.inputs import RAW_EVENTS, SCHEMAS, literal_rows, read_input
+from listenlake.sources.keyed_table import KeyedTable
+from listenlake.sources.location import Location
 from tests.support import (
     assert_same,
     data_files,
@@ -20,6 +22,7 @@ from tests.support import (
     payload,
     raw_rows,
     rows,
+    rows_scanned,
     staged,
     stopped_at,
 )
@@ -47,11 +50,40 @@ def test_appends_never_change_stored_files_and_can_be_compacted(spark, folder):
     stored = data_files(fact.location)
     fact.append_new(staged(spark, [on(1, duration=9), on(1, "11:00", duration=2)]))
     assert stored.items() < data_files(fact.location).items()
-    fact.compact(date(2025, 3, 1), date(2025, 3, 2))
+    assert [fact.compact(), fact.compact()] == [[date(2025, 3, 1)], []]
     assert len(data_files(fact.location)) == 1
     assert rows(fact.read().select("duration")) == [(1,), (2,)]
 
 
+def busy_day(spark, events: int):
+    since_midnight = f"make_dt_interval(0, 0, int(id * 1440 / {events}))"
+    return spark.range(events).selectExpr(
+        *("md5(string(id)) AS event_id", "string(id % 1000) AS user_id", "'e' AS episode_id"),
+        f"timestamp_ntz '2025-03-01' + {since_midnight} AS event_ts",
+        *("'play' AS event_type", "1 AS duration"),
+    )
+
+
+def test_a_late_event_reads_little_of_its_day_and_large_files_are_split(spark, folder):
+    fact = DailyFact(folder / "fact")
+    fact.rebuild(busy_day(spark, 200_000))
+    assert rows_scanned(fact.during(Periods.of(staged(spark, [on(1)])))) <= 200_000 / 8
+    fact.compact(target_bytes=1_000_000)
+    ((_, files, size, largest),) = rows(fact.file_sizes())
+    assert 250_000 <= size / files <= largest <= 2_000_000
+    assert fact.read().count() == 200_000
+
+
+def test_a_lookup_skips_the_other_files_of_its_bucket(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    fact = ListenerFact(Location(session, str(tmp_path)))
+    fact.rebuild(busy_day(session, 8_000), buckets=1)
+    found = fact.events_of("500")
+    assert (found.count(), len(found.inputFiles())) == (8, 8)
+    assert rows_scanned(found) < 8_000 / 3
+
+
 def test_backfill_replaces_its_range_even_by_nothing(spark, folder):
     fact = DailyFact(folder / "fact")
     fact.rebuild(staged(spark, [on(day, duration=day) for day in (1, 2, 3)]))
@@ -86,6 +118,15 @@ def test_stopped_run_is_repeated_as_it_was_before_a_later_one(spark, folder):
     assert rows(sessions.read().select("session_duration")) == [(7,)]
 
 
+def test_a_cut_off_in_the_future_loses_no_later_row(spark, folder):
+    loads = [(on(hour), datetime(2025, 4, 1, hour, tzinfo=UTC), "f") for hour in (8, 20)]
+    fact, progress = DailyFact(folder / "fact"), LoadProgress(folder / "progress")
+    for loaded in (loads[:1], loads):
+        raw = literal_rows(spark, loaded, RAW_EVENTS)
+        progress.advance(raw, lambda events, _: fact.append_new(events), date(2025, 4, 2))
+    assert fact.read().count() == 2
+
+
 @pytest.mark.parametrize("table", [NumberedSessions, TimedSessions])
 def test_late_events_join_and_precede_sessions_of_their_listener_only(spark, folder, table):
     early = [on(1, "23:40"), on(2, "00:40"), on(2, "01:40"), on(9), on(1, user="bystander")]
@@ -97,7 +138,7 @@ def test_late_events_join_and_precede_sessions_of_their_listener_only(spark, fol
     columns = [name for name in SESSION_COLUMNS if name in sessions.columns]
     rebuilt = int_user_sessions(staged(spark, early + late))
     assert_same(sessions.read().select(columns), rebuilt.select(columns))
-    written = spark.read.parquet(next(sessions.commits()).folder.path)
+    written = spark.read.parquet(folder.path).where("_version > 1")
     assert rows(written.select("user_id").distinct()) == [("u",)]
 
 
@@ -112,15 +153,39 @@ def test_episode_mart_survives_a_stop_between_its_two_tables(spark, folder):
     assert rows(mart.read()) == [("e", 2, 1, 0.5)]
 
 
-def test_history_ignores_repeated_and_older_nights(spark, awkward_dir, folder):
+def test_history_ignores_an_identical_night_and_refuses_older_ones(spark, awkward_dir, folder):
     queries.users_history_snapshot(spark, awkward_dir, out=folder.path)
     table = history.DimensionHistory(folder / "users_history", history.USERS)
-    stored = data_files(table.location)
-    table.apply(read_input(spark, awkward_dir, "user_extracts"))
+    stored, extracts = data_files(table.location), read_input(spark, awkward_dir, "user_extracts")
+    table.apply(extracts.where("extract_date = '2025-08-01'"))
+    with pytest.raises(history.OutdatedExtractError, match="2025-06-01"):
+        table.apply(extracts)
     assert data_files(table.location) == stored
     assert_same(spark.table("current_users"), table.read().where("valid_to IS NULL"))
 
 
+def test_a_corrected_copy_takes_the_place_of_the_latest_night(spark, folder):
+    def extract(day: int, **countries: str):
+        table = [(date(2025, 3, day), user, None, country) for user, country in countries.items()]
+        return literal_rows(spark, table, SCHEMAS["user_extracts"])
+
+    versions = history.DimensionHistory(folder / "versions", history.USERS)
+    latest = history.LatestDimension(folder / "latest", history.USERS)
+    for table in (versions, latest):
+        table.apply(extract(1, a="DE", b="DE").union(extract(2, a="ZZ", stray="ZZ")))
+        table.apply(extract(2, a="DE", b="FR", c="US"))
+    assert rows(
+        versions.read().selectExpr("user_id", "country", "day(valid_from)", "day(valid_to)")
+    ) == [
+        ("a", "DE", 1, None),
+        ("b", "DE", 1, 2),
+        ("b", "FR", 2, None),
+        ("c", "US", 2, None),
+    ]
+    countries = dict(rows(latest.read().select("user_id", "country")))
+    assert countries == {"a": "DE", "b": "FR", "c": "US", "stray": "ZZ"}
+
+
 def test_latest_dimension_does_not_depend_on_the_order_of_nights(spark, awkward_dir, folder):
     extracts = read_input(spark, awkward_dir, "episode_extracts")
     table = history.LatestDimension(folder, history.EPISODES)

@@ -8,13 +8,12 @@ from unittest.mock import patch
 import pytest
 
 from listenlake import cli
-from listenlake.models.marts import USER_SESSION_METRICS
 from listenlake.plans import queries
-from listenlake.plans.nightly import IncompleteLoadError, IncrementalWarehouse, nightly_run
+from listenlake.plans.nightly import IncompleteLoadError, check_history, nightly_run
 from listenlake.plans.observability import monitoring_table
 from listenlake.plans.refresh import Refresh, full_refresh
 from listenlake.plans.warehouse import Warehouse
-from listenlake.sources.csv_files import read_written_csv
+from listenlake.sources.exports import export_marts, read_export
 from tests.support import assert_same, data_files, expected, payload, raw_rows, rows, stopped_at
 
 MARCH_1 = date(2025, 3, 1)
@@ -43,8 +42,7 @@ def paths(folder):
 
 
 def exported_listeners(folder) -> list[tuple]:
-    export = folder / "exports" / "mart_user_session_metrics"
-    return rows(read_written_csv(export, USER_SESSION_METRICS))
+    return rows(read_export(folder / "exports", "mart_user_session_metrics"))
 
 
 def test_clean_refresh_resumes_after_a_stop_and_exports(spark, folder, paths, deliver):
@@ -53,13 +51,13 @@ def test_clean_refresh_resumes_after_a_stop_and_exports(spark, folder, paths, de
     warehouse = Warehouse(folder / "warehouse")
     warehouse.raw_events.append(raw_rows(spark, [payload(user="earlier")]), "earlier")
     run = Refresh(warehouse, *paths, run_id="nightly-1", files_per_load=1)
-    with stopped_at(warehouse.raw_events, "append", call=2):
+    with stopped_at(warehouse.raw_events, "adopt", call=2):
         run.run()
     assert warehouse.raw("raw_event_files").count() == 2
-    loaded_users = data_files(warehouse.root / "raw" / "raw_users")
+    loaded_users = data_files(warehouse.root / "raw" / "table=raw_users")
 
     replace(run, warehouse=Warehouse(warehouse.root)).run()
-    assert data_files(warehouse.root / "raw" / "raw_users") == loaded_users
+    assert data_files(warehouse.root / "raw" / "table=raw_users") == loaded_users
     assert exported_listeners(folder) == [("u", 25.0, 1, MARCH_1, MARCH_1)]
     assert rows(run.summary().groupBy("status").count()) == [("ok", 16)]
     assert monitoring_table(warehouse, "test_results").read().count() == 24
@@ -88,45 +86,63 @@ def test_missing_events_path_changes_nothing(spark, folder, paths, deliver):
     assert data_files(warehouse.root) == before
 
 
+def test_a_bad_csv_row_and_a_failed_export_change_nothing(spark, folder, paths, deliver, tmp_path):
+    _, users, episodes, exports = paths
+    warehouse = Warehouse(folder / "warehouse")
+    warehouse.load_reference_files(users, episodes)
+    warehouse.raw_events.append(raw_rows(spark, [payload(duration=3)]), "earlier")
+    warehouse.rebuild()
+    warehouse.export(exports)
+
+    (tmp_path / "users.csv").write_text("user_id,signup_date,country\nv,2024-01-01,DE\nshort\n")
+    with pytest.raises(Exception, match="Malformed record 2"):
+        warehouse.load_reference_files(users, episodes)
+    assert rows(warehouse.raw("raw_users")) == [("u", "2024-01-01", "NA")]
+    broken = "isnull(assert_true(rand() > 1, 'broken row'))"
+    with pytest.raises(Exception, match="broken row"):
+        export_marts(
+            {name: mart.where(broken) for name, mart in warehouse.models().items()}, exports
+        )
+    assert exported_listeners(folder) == [("u", 3.0, 1, MARCH_1, MARCH_1)]
+
+
 def test_nightly_run_counts_every_row_once_whatever_stops_it(folder, paths, deliver):
     landing, users, episodes, exports = paths
-    warehouse = IncrementalWarehouse(folder / "warehouse")
+    warehouse = Warehouse(folder / "warehouse")
     warehouse.load_reference_files(users, episodes)
+    warehouse.rebuild()
     deliver(2, payload(duration=1))
     deliver(3, payload(time="2025-03-01T11:00:00Z", duration=2), payload(episode="unknown"))
     deliver(4, payload(time="2025-03-01T10:30:00Z", kind="complete"), payload(duration=4))
 
-    with stopped_at(warehouse.listeners, "refresh"):
+    with stopped_at(warehouse.events.listeners, "refresh"):
         nightly_run(warehouse, landing, datetime(2025, 3, 3), exports)
     assert warehouse.raw_events.read().count() == 1
-    with stopped_at(warehouse.parsed, "append"):
+    with stopped_at(warehouse.events.parsed, "append"):
         nightly_run(warehouse, landing, datetime(2025, 3, 4), exports)
     outcome = nightly_run(warehouse, landing, datetime(2025, 3, 5), exports)
 
     assert [row.check_name for row in outcome.failed] == ["relationships"]
     assert exported_listeners(folder) == [("u", 7.0, 1, MARCH_1, MARCH_1)]
     assert rows(warehouse.mart("mart_top_episodes")) == [("e", 1, 1, 1.0), ("unknown", 1, 0, 0.0)]
-    assert rows(warehouse.fact.read().select("duration")) == [(None,), (None,), (2,), (4,)]
+    assert rows(warehouse.events.fact.read().select("duration")) == [(None,), (None,), (2,), (4,)]
 
-    models = data_files(warehouse.root / "incremental")
+    models = data_files(warehouse.marts)
     nightly_run(warehouse, landing, datetime(2025, 3, 5), exports)
-    assert data_files(warehouse.root / "incremental") == models
-    assert warehouse.check_history.read().count() == 24
+    assert data_files(warehouse.marts) == models
+    assert check_history(warehouse).read().count() == 24
 
     warehouse.truncate_raw()
-    with pytest.raises(RuntimeError, match="reloaded"):
-        warehouse.catch_up()
-    warehouse.reset()
     nightly_run(warehouse, landing, datetime(2025, 3, 3), exports)
     assert exported_listeners(folder) == [("u", 1.0, 1, MARCH_1, MARCH_1)]
 
 
 def test_nightly_run_does_not_build_while_due_files_are_missing(folder, paths, deliver):
     deliver(2, payload())
-    warehouse = IncrementalWarehouse(folder / "warehouse")
+    warehouse = Warehouse(folder / "warehouse")
     with patch.object(warehouse.raw_events, "load_once"), pytest.raises(IncompleteLoadError):
         nightly_run(warehouse, paths[0], datetime(2025, 3, 3), paths[3])
-    assert not (warehouse.root / "incremental").exists()
+    assert not warehouse.marts.exists()
 
 
 def test_observability_report_traces_failures_downstream(spark, awkward_dir):
@@ -156,8 +172,20 @@ def test_command_line_from_files_to_sql(spark, tmp_path, deliver, capsys):
     assert "4321" in capsys.readouterr().out
     assert run("stream-feed ~/w sessions --catch-up") == 0
     assert "4321" in capsys.readouterr().out
+
+    deliver(3, payload(kind="complete", duration=8765))
+    assert run("nightly ~/w --landing ~/landing --exports ~/exports") == 0
+    deliver(4, payload(duration=91234))
+    assert run("stream-ingest ~/w --landing ~/landing --catch-up") == 0
+    assert run("sql ~/w", "SELECT sum(`Duration`) FROM fact_user_events") == 0
+    assert "99999" in capsys.readouterr().out
+
     assert run("snapshot ~/w users --extract ~/users.csv --date 2025-03-01") == 0
-    assert data_files(tmp_path / "w" / "history" / "users")
+    assert run("snapshot ~/w users --extract ~/users.csv --date 2025-02-28") == 2
+    assert run("sql ~/w", "SELECT country || play_seconds FROM country_listening_as_of") == 0
+    assert "NA91234" in capsys.readouterr().out
+    assert run("history-mart ~/w") == run("compact ~/w") == 0
+    assert "NA|" in capsys.readouterr().out
 
 
 def test_command_line_passes_typed_parameters_to_a_query(spark, awkward_dir, tmp_path):

@@ -11,6 +11,7 @@ from listenlake.models.sessions import SESSION_GAP
 from listenlake.operators.joins import lookup, lookup_as_of
 from listenlake.operators.sessionize import activity_spans
 from listenlake.registry import QUERIES
+from tests.support import payload, raw_rows
 
 # The JVM does not compile larger methods, and a stage that has one runs several times slower.
 LARGEST_COMPILED_METHOD = 8_000
@@ -63,11 +64,19 @@ def test_queries_with_several_branches_read_a_stored_parse(spark, sample_dir, pl
 
 
 def test_scans_read_only_what_they_need(spark, sample_dir, plan):
-    payload_and_row_number = "ReadSchema: struct<data:string,_tmp_metadata_row_index:bigint>"
-    assert payload_and_row_number in plan(QUERIES["stg_user_events"](spark, sample_dir))
+    assert "ReadSchema: struct<data:string>" in plan(QUERIES["stg_user_events"](spark, sample_dir))
     assert "data:string" not in plan(QUERIES["daily_volume_anomalies"](spark, sample_dir))
 
 
+def test_many_small_files_are_parsed_by_several_tasks_without_a_shuffle(spark, tmp_path, plan):
+    files = raw_rows(spark, [payload(user=str(number)) for number in range(3_200)]).repartition(16)
+    files.write.parquet(str(tmp_path / "raw_event_files.parquet"))
+    events = QUERIES["stg_user_events"](spark, str(tmp_path))
+    assert "Exchange" not in plan(events)
+    per_task = [count for _, count in events.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) <= 2 * 3_200 / min(spark.sparkContext.defaultParallelism, 16)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan):
     hotspots = QUERIES["seek_hotspots"](spark, sample_dir)
     assert re.search("WindowGroupLimit .* Partial", plan(hotspots))

@@ -7,8 +7,9 @@ import pytest
 from listenlake.registry import QUERIES
 from tests.support import DEFINITIONS, assert_same, expected
 
-# Estimates, learned models and a report with file times. Each has tests of its own.
-WITHOUT_DEFINITION = {
+# Estimates, learned models, and reports on whole jobs. Each has tests of its own.
+JOB_REPORTS = {"observability_report", "publish_passing_rows", "erase_listeners"}
+WITHOUT_DEFINITION = JOB_REPORTS | {
     "approx_podcast_reach",
     "approx_session_percentiles",
     "episode_flow_rank",
@@ -16,7 +17,6 @@ WITHOUT_DEFINITION = {
     "completion_model",
     "episode_recommendations",
     "listener_segments",
-    "observability_report",
 }
 
 
@@ -24,6 +24,7 @@ WITHOUT_DEFINITION = {
 def results(request, spark, data_dir):
     """The selected queries, started a few at a time: on small tables they are mostly planning."""
     selected = (item for item in request.session.items if "results" in item.fixturenames)
+    selected = (item for item in selected if item.module is request.module)
     names = dict.fromkeys(item.callspec.params["name"] for item in selected)
 
     def run(name: str):
@@ -39,7 +40,7 @@ def test_query_matches_its_definition(results, data_dir, name):
     assert_same(results[name].result(), expected(name, data_dir))
 
 
-@pytest.mark.parametrize("name", sorted(WITHOUT_DEFINITION - {"observability_report"}))
+@pytest.mark.parametrize("name", sorted(WITHOUT_DEFINITION - JOB_REPORTS))
 def test_query_without_definition_gives_no_rows_for_empty_tables(spark, empty_dir, name):
     assert name not in DEFINITIONS
     assert QUERIES[name](spark, empty_dir).isEmpty()

@@ -1,13 +1,16 @@
 """A stream that is stopped in the middle of a batch ends with the result of one batch job."""
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime
+from time import monotonic, sleep
 
 import pytest
 
 from listenlake.sources.event_files import RawEventTable
 from listenlake.sources.inputs import PRODUCER_RECORDS, RAW_EVENTS, literal_rows
+from listenlake.sources.keyed_table import KeyedTable
 from listenlake.sources.location import Location
-from listenlake.sources.tables import KeyedTable, LogTable
+from listenlake.sources.tables import LogTable
 from listenlake.streaming import feeds, figures
 from listenlake.streaming.flow import RecordsToDashboard
 from listenlake.streaming.ingest import FileIngestion, RecordLanding
@@ -51,6 +54,13 @@ def records(spark, *texts: str, start: int = 0):
     return literal_rows(spark, table, PRODUCER_RECORDS)
 
 
+def wait_until(condition: Callable[[], bool], seconds: int = 120) -> None:
+    deadline = monotonic() + seconds
+    while not condition():
+        assert monotonic() < deadline, "The stream did not get there in time"
+        sleep(0.5)
+
+
 @pytest.mark.parametrize("make_job", RESULTS)
 def test_replayed_batch_of_late_events_counts_once(spark, folder, make_job):
     raw, job = LogTable(folder / "raw", RAW_EVENTS), make_job(folder / "job")
@@ -93,15 +103,31 @@ def test_ingestion_shares_a_raw_table_with_batch_loads(spark, folder):
     job = FileIngestion(folder / "job", landing, raw)
     (landing / "raw_events/20250302/a.jsonl").write_text("1\nnot JSON\n")
     with stopped_at(job, "apply", after=True):
-        job.catch_up(job.new_lines())
+        job.catch_up(job.triggers())
     (landing / "raw_events/20250301/a.jsonl").write_text("2\n")
     (landing / "raw_events/20250301/a.jsonl.tmp").write_text("3\n")
     for _ in range(2):
-        job.catch_up(job.new_lines())
+        job.catch_up(job.triggers())
     assert rows(raw.read().select("data")) == [("0",), ("1",), ("2",)]
     assert raw.rejected.read().count() == 1
 
 
+def test_running_ingestion_takes_any_name_and_passes_over_strays(folder, tmp_path):
+    raw, day = RawEventTable(folder / "raw"), tmp_path / "landing/raw_events/20250301"
+    day.mkdir(parents=True)
+    (day / "note-10:00.txt").write_text("0\n")
+    (day / "a.jsonl").write_text("1\n")
+    job = FileIngestion(folder / "job", folder / "landing", raw)
+    running = job.start(job.triggers(), interval="200 milliseconds")
+    try:
+        wait_until(lambda: raw.read().count() == 1)
+        (day / "_late.jsonl").write_text("2\n")
+        wait_until(lambda: raw.read().count() == 2)
+    finally:
+        running.stop()
+    assert rows(raw.read().select("data")) == [("1",), ("2",)]
+
+
 def test_flow_resumes_in_the_background_after_a_stop_before_the_dashboard(spark, folder):
     source, flow = LogTable(folder / "in", PRODUCER_RECORDS), RecordsToDashboard(folder / "lake")
     stream = table_stream(source.location, PRODUCER_RECORDS)
@@ -111,8 +137,8 @@ def test_flow_resumes_in_the_background_after_a_stop_before_the_dashboard(spark,
     source.append(records(spark, *FIRST, *LATE), "all")
     running = flow.start(stream, interval="200 milliseconds")
     try:
-        for query in running:
-            query.processAllAvailable()
+        wait_until(lambda: flow.raw.read().count() == len(FIRST + LATE))
+        running[-1].processAllAvailable()
     finally:
         for query in running:
             query.stop()

@@ -1,14 +1,16 @@
-from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from listenlake.operators.graph import connected_components
 from listenlake.sources import scratch
 from listenlake.sources.inputs import literal_rows
+from listenlake.sources.journal import Journal
+from listenlake.sources.keyed_table import KeyedTable
 from listenlake.sources.location import Location
-from listenlake.sources.tables import KeyedTable, LogTable, PartitionedTable, truncate
-from tests.support import data_files, rows, stopped_at
+from listenlake.sources.tables import LogTable, PartitionedTable, publish, truncate
+from tests.support import data_files, rows, rows_scanned, stopped_at
 
 SCHEMA = "key int, value int"
 
@@ -22,7 +24,7 @@ def test_log_table_stores_each_token_once_and_hides_stopped_writes(folder, frame
     table = LogTable(folder / "odd [name]*", SCHEMA)
     assert rows(table.read()) == []
     table.append(frame((1, 1)), "batch-1")
-    with stopped_at(Location, "move_to"):
+    with stopped_at(Location, "move_to", call=2):
         table.append(frame((2, 2)), "batch-11")
     assert rows(table.read()) == [(1, 1)]
     for token in ("batch-11", "batch-1", "batch-11"):
@@ -43,18 +45,71 @@ def test_truncated_table_is_empty_and_usable(folder, frame):
 
 
 def test_keyed_table_keeps_its_rows_and_tokens_through_compaction(folder, frame):
-    table = KeyedTable(folder, SCHEMA, ["key"], compact_after=2)
+    table = KeyedTable(folder, SCHEMA, ["key"], buckets=2, compact_every=2)
     table.merge(frame((1, 10), (2, 20), (None, 30)), "a")
     table.merge(frame((1, 5), (2, 20)), "b", delete=F.col("key") == 2)
     table.add_counts(frame((None, 1), (3, 3)), "c")
     table.add_counts(frame((2, 2), (3, 3)), "d")
     table.add_counts(frame((None, 1), (3, 3)), "c")
     assert rows(table.read()) == [(None, 31), (1, 5), (2, 2), (3, 6)]
-    assert {Path(file).parent.suffix for file in table.read().inputFiles()} == {
-        ".snapshot",
-        ".changes",
-    }
-    assert not any(".a." in file for file in table.read().inputFiles())
+    table.compact([0, 1])
+    table.add_counts(frame((None, 1)), "a")
+    assert rows(folder.spark.read.parquet(folder.path).select("key", "value")) == rows(table.read())
+
+
+def test_keyed_table_hides_a_stopped_write_for_good(folder, frame):
+    table = KeyedTable(folder, SCHEMA, ["key"], buckets=1)
+    for token, key in (("a", 1), ("b", 2)):
+        with stopped_at(PartitionedTable, "append", after=True):
+            table.merge(frame((key, 0), (9, 9)), token)
+        assert not table.has(token)
+        table.merge(frame((key, key)), token)
+    assert rows(table.read()) == [(1, 1), (2, 2)]
+
+
+def test_small_batches_read_and_rewrite_a_small_part_of_a_keyed_table(spark, folder):
+    schema = "key string, value bigint"
+    table = KeyedTable(folder, schema, ["key"], buckets=8, compact_every=4)
+    table.replace(spark.range(800_000).selectExpr("string(id) AS key", "id AS value"))
+    one = literal_rows(spark, [("7", 1)], schema)
+    found = table.read(matching=one.select("key"))
+    assert len(found.inputFiles()) == 1
+    assert rows_scanned(found) <= 800_000 / 32
+    for number in range(5):
+        before = data_files(folder)
+        table.add_counts(one, f"batch-{number}")
+        assert len({file.parent for file in before.keys() - data_files(folder).keys()}) == (
+            2 if number >= 3 else 0
+        )
+    assert rows(table.read(matching=one.select("key"))) == [("7", 12)]
+
+
+def test_journal_finds_its_end_at_every_length(folder):
+    journal = Journal(folder)
+    assert journal.latest() is None
+    for number in range(10):
+        journal.append({"number": number})
+        assert journal.latest() == {"number": number}
+    assert [record["number"] for record in journal.newest_first()] == list(range(9, -1, -1))
+
+
+def test_failed_replacements_leave_every_file_as_it_was(spark, folder, frame):
+    days, keyed = PartitionedTable(folder / "p", SCHEMA, "key"), KeyedTable(
+        folder / "k", SCHEMA, ["key"]
+    )
+    failing = spark.range(0, 4, 1, 4).selectExpr(
+        "int(id) AS key", "if(id = 3, raise_error('broken row'), 0) AS value"
+    )
+    for replace in (days.replace, keyed.replace, lambda table: publish(table, folder, "plain")):
+        replace(frame((1, 1), (5, 5)))
+        before = data_files(folder)
+        with pytest.raises(Exception, match="broken row"):
+            replace(failing)
+        assert data_files(folder) == before
+    assert rows(keyed.read()) == [(1, 1), (5, 5)]
+    days.replace(frame((2, 2)))
+    assert rows(days.read()) == [(2, 2)]
+    assert publish(frame(), folder, "plain").isEmpty()
 
 
 def test_rewrite_touches_only_its_partitions_and_can_empty_one(folder, frame):
@@ -68,10 +123,10 @@ def test_rewrite_touches_only_its_partitions_and_can_empty_one(folder, frame):
 
 def test_partition_lost_in_a_stopped_swap_comes_back(folder, frame):
     table = PartitionedTable(folder / "table", SCHEMA, "key")
-    table.replace(frame((1, 1), (2, 2)))
-    with stopped_at(table, "_publish_pending", call=2):
-        table.rewrite([2], lambda stored: stored.union(frame((2, 3))))
-    truncate(table.location / "key=2")
+    table.replace(frame((1, 1)))
+    # What a kill between Spark's two steps leaves: the partition is gone, its new rows are staged.
+    staging = table.location / ".spark-staging-1"
+    frame((1, 9), (2, 2), (2, 3)).write.partitionBy("key").parquet(staging.path)
     table.insert([2], frame((2, 3), (2, 4)).subtract)
     assert rows(table.read()) == [(1, 1), (2, 2), (2, 3), (2, 4)]
 
@@ -92,6 +147,14 @@ def test_working_copies_lie_in_the_checkpoint_folder_and_are_removed(spark, fram
     assert not file.exists()
 
 
+def test_iterations_keep_only_their_result(spark):
+    root = scratch.checkpoint_root(spark)
+    before = set(root.glob("*"))
+    chain = spark.range(8).selectExpr("id AS one", "id + 1 AS other")
+    assert connected_components(chain).count() == 8
+    assert len(set(root.glob("*")) - before) == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
