@@ -2,8 +2,12 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. All but the
 last return the columns that they were given. An empty table passes through every stage as one.
+
+    spark-submit corpus_pipeline.py <folder with documents.parquet> <folder to write>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from listenlake.llm.mixing import mix
 from listenlake.llm.near_duplicates import drop_near_duplicates
 from listenlake.llm.quality_cascade import judge_quality
 from listenlake.llm.queries import read_table, source_targets, with_checked_tokens
+from listenlake.session import build_session
 from listenlake.sources.scratch import WorkingCopies
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -76,6 +81,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return copies.hand_over(docs)
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the tokenised mix")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
 def _beside(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator reads, beside the whole `document`, safe from overwriting."""
     return docs.select(*needed, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()
