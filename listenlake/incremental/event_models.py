@@ -1,7 +1,6 @@
 """The warehouse's stored event models. A build, the night job and the stream all write these."""
 
 import uuid
-from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -18,7 +17,8 @@ from listenlake.sources.journal import Journal
 from listenlake.sources.location import Location
 from listenlake.sources.tables import LogTable, truncate
 
-_BUILD = "build"
+# The two halves of a rebuild: parsing all raw rows, and computing the marts from all parsed rows.
+_PARSE, _MARTS = "parse", "marts"
 
 
 class _Step(NamedTuple):
@@ -62,31 +62,36 @@ class EventModels:
         The result follows from the raw rows alone, so recovered events are quarantined again.
         """
         self.invalidate()
-        self.parsed.replace(staging.without_valid_payloads(staging.parse_events(raw)), _BUILD)
+        self.parsed.replace(staging.without_valid_payloads(staging.parse_events(raw)), _PARSE)
         truncate(self.recovered.location)
+        self._steps.append(_Step(_MARTS, through))
         return self._rebuild_marts(through)
 
     def invalidate(self) -> None:
         """Note that the models no longer follow from the raw table, so that they get rebuilt."""
-        self._steps.append(_Step(_BUILD, None))
+        self._steps.append(_Step(_PARSE, None))
 
     def catch_up(self, raw: LogTable) -> bool:
         """Bring the models up to date with the raw table, and tell whether that took any work.
 
         They are rebuilt if they never were built, or if the raw table was reloaded since.
         """
+        for table in (raw, self.parsed, self.recovered):
+            table.commits.recover()
         last = self._last_step()
         loads = _loads_after(raw, last.through)
-        if loads is None or (last.token == _BUILD and not last.done):
+        if loads is None or last.token == _PARSE:
             through = next(raw.tokens(), None)
             self.rebuild(raw.read(), through)
             return True
-        if not last.done and not self._apply(last):
-            return self.catch_up(raw)
+        if not last.done:
+            self._finish(last)
+            self.catch_up(raw)
+            return True
         if loads:
             parsed = staging.without_valid_payloads(staging.parse_events(raw.read_commits(loads)))
-            self._add(partial(self.parsed.append, parsed), loads[0])
-        return bool(loads) or not last.done
+            self._add(parsed, self.parsed, loads[0])
+        return bool(loads)
 
     def replay(self, repairs: staging.Repairs) -> DataFrame:
         """Take in the quarantined rows that are valid once repaired, and return them as staged.
@@ -96,13 +101,13 @@ class EventModels:
         quarantined = self._still_invalid().select("data", "origin")
         repaired = staging.parse_events(quarantined, repairs=repairs)
         valid = repaired.where(F.isnull("issue_type")).hint("rebalance")
-        token = self._add(partial(self.recovered.append, valid), self._last_step().through)
+        token = self._add(valid, self.recovered, self._last_step().through)
         return staging.valid_events(self.recovered.read_commits([token]))
 
     def erase(self, user_ids: DataFrame) -> None:
         """Take some listeners out of the parsed rows, and rebuild the marts from what is left."""
         through = self._last_step().through
-        self.invalidate()
+        self._steps.append(_Step(_MARTS, through))
         for table in (self.parsed, self.recovered):
             table.commits.remove(user_ids)
         self._rebuild_marts(through)
@@ -125,25 +130,30 @@ class EventModels:
             "mart_user_session_metrics": rebuild_listeners,
         }
         seconds = run_timed(self.fact.spark, jobs)
-        self._steps.append(_Step(_BUILD, through, done=True))
+        self._steps.append(_Step(_MARTS, through, done=True))
         return seconds
 
     def _last_step(self) -> _Step:
-        return _Step(*self._steps.latest() or (_BUILD, None))
+        return _Step(*self._steps.latest() or (_PARSE, None))
 
-    def _add(self, store: Callable[[str], None], through: str | None) -> str:
+    def _add(self, parsed: DataFrame, table: LogTable, through: str | None) -> str:
         step = _Step(f"update-{uuid.uuid4().hex}", through)
         self._steps.append(step)
-        store(step.token)
-        self._apply(step)
+        table.append(parsed, step.token)
+        self._update_marts(table, step)
         return step.token
 
-    def _apply(self, step: _Step) -> bool:
-        """Update the marts with a step's rows. If it stored none, go back to the step before."""
-        table = next((own for own in (self.parsed, self.recovered) if own.has(step.token)), None)
-        if table is None:
-            self._steps.append(next(s for s in self._steps.newest_first() if _Step(*s).done))
-            return False
+    def _finish(self, step: _Step) -> None:
+        """Complete a stopped step. If it stored no rows yet, go back to the step before."""
+        holders = [table for table in (self.parsed, self.recovered) if table.has(step.token)]
+        if step.token == _MARTS:
+            self._rebuild_marts(step.through)
+        elif holders:
+            self._update_marts(holders[0], step)
+        else:
+            self._steps.append(next(old for old in self._steps.newest_first() if _Step(*old).done))
+
+    def _update_marts(self, table: LogTable, step: _Step) -> None:
         events = staging.valid_events(table.read_commits([step.token]))
 
         def update_listeners() -> None:
@@ -154,7 +164,6 @@ class EventModels:
         update_fact = partial(self.fact.upsert, events)
         run_together(table.spark, [update_fact, update_listeners, update_episodes])
         self._steps.append(step._replace(done=True))
-        return True
 
 
 def _loads_after(raw: LogTable, token: str | None) -> list[str] | None:

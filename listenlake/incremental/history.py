@@ -146,6 +146,7 @@ class DimensionHistory(KeyedTable):
             return
         if nights[0] < applied:
             raise OutdatedExtractError(f"The history reaches {applied}, which is after {nights[0]}")
+        self.recover()
         start = clock_time(nights[0])
         before = self.read().where(F.isnull("valid_to") | (F.col("valid_to") == start))
         opened = before.where(F.col("valid_from") < start)

@@ -35,7 +35,7 @@ def replay_quarantine(warehouse: Warehouse, repairs: Repairs = SPELLING_REPAIRS)
     """
     warehouse.catch_up()
     recovered = warehouse.events.replay(repairs)
-    warehouse.register_views()
+    warehouse.refresh_views()
     return recovered
 
 

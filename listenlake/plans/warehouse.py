@@ -44,6 +44,7 @@ class Warehouse:
         }
         self.marts = root / "marts"
         self.monitoring = root / "monitoring"
+        self._has_views = False
 
     def raw(self, name: str) -> DataFrame:
         """One of the `RAW_TABLES`."""
@@ -96,8 +97,14 @@ class Warehouse:
             views |= self.history_views()
         for name, rows in views.items():
             rows.createOrReplaceTempView(name)
+        self._has_views = True
         return views
 
+    def refresh_views(self) -> None:
+        """A view lists its files when it is made, so any that were registered are made anew."""
+        if self._has_views:
+            self.register_views(with_raw=True)
+
     def rebuild(self) -> dict[str, float]:
         """Replace all marts from the raw tables, and return the seconds that each took."""
         through = next(self.raw_events.tokens(), None)
@@ -110,7 +117,7 @@ class Warehouse:
         return for_dimensions | for_events
 
     def catch_up(self) -> None:
-        """Update the marts with what was loaded since; the session's views follow.
+        """Update the marts with what was loaded since; registered views follow.
 
         The first call builds them. A call that was stopped is completed by the next one.
         """
@@ -121,7 +128,7 @@ class Warehouse:
         update_events = partial(self.events.catch_up, self.raw_events)
         changed, *_ = run_together(self.spark, [update_events, *jobs])
         if changed or stale:
-            self.register_views()
+            self.refresh_views()
 
     def store_raw(self, name: str, rows: DataFrame) -> None:
         """Create or replace one of the `RAW_TABLES`. If that fails, it keeps its rows."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from listenlake.functions.json_text import is_blank, is_json
 from listenlake.sources.inputs import RAW_EVENTS, literal_rows
+from listenlake.sources.keyed_table import KeyedTable
 from listenlake.sources.landing import list_files, read_lines
 from listenlake.sources.location import Location
 from listenlake.sources.scratch import materialized
@@ -37,8 +38,8 @@ class RawEventTable(LogTable):
     """The raw event table: each JSON line as received, with its file's name and its load time.
 
     Payloads are not validated here, so that rules can change later without a reload. Two tables lie
-    beside this one: `rejected` keeps the lines that are not JSON, and `files` lists what each load
-    read.
+    beside this one: `rejected` keeps the lines that are not JSON, and `files` notes each file's
+    latest load.
     """
 
     def __init__(self, location: Location):
@@ -47,7 +48,9 @@ class RawEventTable(LogTable):
         self.rejected = LogTable(
             Location(self.spark, f"{stem}_rejected"), f"{RAW_EVENTS}, rejected_from string"
         )
-        self.files = LogTable(Location(self.spark, f"{stem}_loads"), "path string")
+        self.files = KeyedTable(
+            Location(self.spark, f"{stem}_loads"), "path string, load string", ["path"], buckets=4
+        )
 
     def load(self, source: Location, strict: bool = False) -> LoadReport:
         """Append a file, or all files in a folder, even those that were loaded before.
@@ -84,8 +87,8 @@ class RawEventTable(LogTable):
 
     def not_loaded(self, files: DataFrame) -> DataFrame:
         """Those of the listed files that no finished load has read."""
-        finished = ~F.col("commit").eqNullSafe(F.lit(self._stopped_load()))
-        return files.join(self.files.commits.read().where(finished), "path", "left_anti")
+        finished = ~F.col("load").eqNullSafe(F.lit(self._stopped_load()))
+        return files.join(self.files.read().where(finished), "path", "left_anti")
 
     def truncate(self) -> None:
         """Forget every load."""
@@ -94,18 +97,19 @@ class RawEventTable(LogTable):
 
     def _load_files(self, paths: Sequence[str]) -> LoadReport:
         token = f"files-{uuid.uuid4().hex}"
-        listing = literal_rows(self.spark, [(path,) for path in paths], self.files.schema)
-        self.files.append(listing.coalesce(1), token)
+        listing = literal_rows(self.spark, [(path,) for path in paths], "path string")
+        self.files.merge(listing.withColumn("load", F.lit(token)), token)
         return self._store(paths, token)
 
     def _stopped_load(self) -> str | None:
         """Loads follow one another, so only the latest can be unfinished."""
-        token = next(self.files.tokens(), None)
+        token = self.files.latest_token()
         return None if token is None or self.has(token) else token
 
     def _finish_stopped_load(self) -> LoadReport | None:
+        self.files.recover()
         if token := self._stopped_load():
-            return self._store(_paths(self.files.read_commits([token])), token)
+            return self._store(_paths(self.files.read().where(F.col("load") == token)), token)
         return None
 
     def _store(self, paths: Sequence[str], token: str) -> LoadReport:

@@ -34,7 +34,8 @@ class KeyedTable:
     A batch changes rows all over a table that is keyed by listener or episode, so rewriting the
     touched files would mean rewriting everything. Here it appends what changed, and reads only the
     buckets of its keys. Each write also compacts one bucket in every `compact_every`, in turn,
-    which replaces that bucket's files; so no bucket holds more than that many appends.
+    which replaces that bucket's files; so no bucket holds more than that many appends, and
+    five-minute batches go through the table about once a day.
 
     The number of `buckets` is fixed at the first write, by default as the cluster's cores. Writes
     are named by tokens, and one whose token is already in the table is skipped.
@@ -47,7 +48,7 @@ class KeyedTable:
         keys: Sequence[str],
         sort: str | None = None,
         buckets: int | None = None,
-        compact_every: int = 32,
+        compact_every: int = 256,
     ):
         self.spark = location.spark
         self.location = location
@@ -123,6 +124,10 @@ class KeyedTable:
             buckets, lambda stored: self._versioned(self._current(stored, state), state, _COMPACTED)
         )
 
+    def recover(self) -> None:
+        """Finish a compaction that a kill cut short, before rows are read for an update."""
+        self._versions.recover()
+
     def _state(self) -> _State:
         return _State(*self._journal.latest() or self._empty)
 
@@ -155,6 +160,7 @@ class KeyedTable:
         is_text = isinstance(wanted.schema[self.keys[0]].dataType, StringType)
         ends = F.min(key.cast("string")).alias("low"), F.max(key.cast("string")).alias("high")
         found = wanted.groupBy(self._bucket(state).alias("bucket")).agg(*ends).collect()
+        self.recover()
         rows = self._versions.read_partitions([row.bucket for row in found])
         bounds = [end for row in found for end in (row.low, row.high) if end is not None]
         if is_text and bounds:

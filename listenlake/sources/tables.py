@@ -105,12 +105,12 @@ class PartitionedTable(Table):
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
 
     def replace(self, rows: DataFrame) -> None:
-        self._finish_stopped_swap()
+        self.recover()
         self._overwrite(self._arrange(self._conform(rows)), self.location.glob("*=*"))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. If this is stopped, some of them may be stored."""
-        self._finish_stopped_swap()
+        self.recover()
         # Under an attempt id of its own, the write cannot commit files that a killed job left.
         attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(31)}
         writer = self._sorted(self._arrange(self._conform(rows))).write.options(**attempt)
@@ -121,7 +121,7 @@ class PartitionedTable(Table):
 
         A repeat sees whatever a stopped attempt stored, and so adds only the rest.
         """
-        self._finish_stopped_swap()
+        self.recover()
         if values:
             self.append(missing(self.read_partitions(values)))
 
@@ -131,7 +131,7 @@ class PartitionedTable(Table):
         `arrange` decides which rows share a file. Partitions are swapped in one by one, so after a
         stop the change must be safe to apply to those that already have it.
         """
-        self._finish_stopped_swap()
+        self.recover()
         if values:
             changed = self._conform(change(self.read_partitions(values)))
             self._overwrite((arrange or self._arrange)(changed), map(self._folder, values))
@@ -142,13 +142,13 @@ class PartitionedTable(Table):
         def matching(rows: DataFrame, how: str) -> DataFrame:
             return lookup(with_keys(rows), keys, keys.columns, how)
 
-        self._finish_stopped_swap()
+        self.recover()
         affected = self.partitions_of(matching(self._scan([self.location]), "left_semi"))
         self.rewrite(affected, lambda stored: matching(stored, "left_anti"))
 
     def file_sizes(self) -> DataFrame:
         """Per partition, as text: its `files`, their `bytes` and the `largest`. No row is read."""
-        self._finish_stopped_swap()
+        self.recover()
         self.location.make_folder()
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         value = F.regexp_extract("path", "=([^/]*)/[^/]*$", 1).alias(self.partition)
@@ -156,8 +156,11 @@ class PartitionedTable(Table):
         files = reader.load(self.location.literal).groupBy(value)
         return files.agg(F.count("*").alias("files"), *sizes)
 
-    def _finish_stopped_swap(self) -> None:
-        """Spark drops a partition just before it moves the new one in; a kill can fall between."""
+    def recover(self) -> None:
+        """Finish a swap that a kill cut short. A writer calls this before it reads or writes.
+
+        Spark drops a partition just before it moves the new one in, and a kill can fall between.
+        """
         for complete in self.location.glob(".spark-staging-*/_SUCCESS"):
             for staged in complete.parent.glob("*=*"):
                 if not (self.location / staged.name).exists():
