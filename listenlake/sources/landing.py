@@ -1,6 +1,7 @@
 """Listing the files in a landing folder and reading their lines, both in tasks."""
 
 import io
+import math
 import re
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
@@ -31,6 +32,8 @@ _AWKWARD_PATH = re.compile(
     r"/[_.][^/]*$|\._COPYING_$|^[^/]*(//[^/]*)?+/.*:|\.(?i:gz|gzip|bz2|deflate|lz4|snappy|zstd?)$",
     re.DOTALL,
 )
+# Listing waits on the file system's name service, which the whole cluster at once would swamp.
+_CORES_PER_LISTING = 4
 # The first bytes of compressed files.
 _COMPRESSIONS = {"gzip": rb"\x1f\x8b", "bz2": rb"BZh[1-9]1AY&SY", "zstd": rb"\x28\xb5\x2f\xfd"}
 
@@ -44,7 +47,8 @@ def list_files(source: Location, pattern: str = "*") -> DataFrame:
     source.require()
     spark = source.spark
     ship_package(spark)
-    expand, tasks = partial(_expand, pattern), spark.sparkContext.defaultParallelism
+    expand = partial(_expand, pattern)
+    tasks = math.ceil(spark.sparkContext.defaultParallelism / _CORES_PER_LISTING)
     entries = literal_rows(spark, [(source.qualified, None)], FILES)
     for _ in range(2):
         entries = entries.mapInArrow(partial(expand, False), FILES).repartition(tasks, "path")
@@ -84,12 +88,18 @@ def _contents(path: str, pattern: str, recursive: bool) -> Iterator[dict]:
     own, prefix = file_system.get_file_info(name), path.removesuffix(name)
     below = FileSelector(name, allow_not_found=True, recursive=recursive)
     for entry in [own] if own.is_file else file_system.get_file_info(below):
-        if entry.is_file and entry.size and fnmatchcase(entry.base_name, pattern):
+        wanted = fnmatchcase(entry.base_name, pattern) and not _is_checksum(entry.base_name)
+        if entry.is_file and entry.size and wanted:
             yield {"path": prefix + entry.path, "arrived_at": entry.mtime_ns // 1000}
         elif entry.type == FileType.Directory and not recursive:
             yield {"path": prefix + entry.path}
 
 
+def _is_checksum(name: str) -> bool:
+    """Hadoop keeps a local file's checksums beside it, and hides them from its own listings."""
+    return name.startswith(".") and name.endswith(".crc")
+
+
 def _stream_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Read files through Arrow's file system layer, telling compression from their first bytes."""
     for path in (path for batch in batches for path in batch["path"].to_pylist()):

@@ -63,11 +63,10 @@ class Location:
         if not self.exists():
             raise FileNotFoundError(self.path)
 
-    def glob(self, pattern: str, reverse: bool = False) -> Iterator[Location]:
+    def glob(self, pattern: str) -> Iterator[Location]:
         """What matches the pattern below this folder, in order of path."""
         wanted = Location(self.spark, self.literal) / pattern
-        statuses = self.file_system.globStatus(wanted.hadoop_path) or ()
-        for status in reversed(statuses) if reverse else statuses:
+        for status in self.file_system.globStatus(wanted.hadoop_path) or ():
             yield Location(self.spark, status.getPath().toString())
 
     def make_folder(self) -> None:

@@ -40,7 +40,7 @@ def test_loading_a_file_twice_doubles_its_rows(spark, folder, tmp_path):
 def test_compressed_files_and_any_name_are_loaded(folder, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.jsonl.gz").write_bytes(gzip.compress(b"1\n"))
-    (tmp_path / "in" / "_b").write_text("2\n")
+    (folder / "in" / "_b").write_text("2\n")
     (tmp_path / "in" / "_SUCCESS").touch()
     (tmp_path / "in" / "plain.jsonl.gz").write_text("3\n")
     (tmp_path / "in" / "events-10:00:00.jsonl").write_text("4\n")
