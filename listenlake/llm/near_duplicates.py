@@ -3,9 +3,10 @@
 1. Every text is sketched once, and exact copies shrink to one representative.
 2. Texts with an equal sketch form a bucket. Each is verified against the bucket's most central text
    only, which joins a group of any size in linear work.
-3. Buckets that still span several classes are settled exactly. Texts with too many shingles of
-   their own to match any other leave; that empties the buckets of a common passage. The rest meet
-   in tiles of bounded size, which compare only across classes and return only spanning links.
+3. Buckets that still span several classes are pooled by their hub's class, and settled exactly.
+   Texts with too many shingles of their own to match any other leave, which empties the pools of a
+   common passage. The rest meet in tiles of bounded size, which align only across classes and
+   return only spanning links.
 
 So no link between two texts of a bucket is lost, though no bucket's pairs are ever listed.
 """
@@ -135,32 +136,28 @@ def _links_to_hubs(spokes: DataFrame, texts: DataFrame, similarity: Similarity)
 def _unsettled(spokes: DataFrame, merges: DataFrame) -> DataFrame:
     """The members, with their `class_id`, of the buckets whose spokes are in different classes.
 
-    `inside` marks those in the hub's class. Buckets with the same members become one.
+    The buckets around one class mostly hold the same texts, so they become one `pool`.
     """
     classed = _follow(spokes.withColumn("class_id", F.col("doc_id")), "class_id", merges)
-    inside = F.col("class_id") == F.col("hub")
-    classed = _follow(classed, "hub", merges).withColumn("inside", inside)
-    open_buckets = classed.groupBy("bucket").agg(
-        (F.min("class_id") < F.max("class_id")).alias("open"),
-        F.sum(F.xxhash64("doc_id", "inside").cast("decimal(38)")).alias("membership"),
-    )
-    rows = lookup(classed, open_buckets.where("open"), "bucket", "inner")
-    bucket = F.xxhash64("membership").alias("bucket")
-    return rows.select(bucket, "size", "doc_id", "places", "class_id", "inside").distinct()
+    spanning = classed.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("open"))
+    rows = _follow(lookup(classed, spanning.where("open"), "bucket", "left_semi"), "hub", merges)
+    return rows.select(F.col("hub").alias("pool"), "doc_id", "places", "class_id").distinct()
 
 
 def _without_loners(
     members: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int
 ) -> DataFrame:
-    """Take out of the crowded buckets the texts that share too little with all of them together."""
+    """Take out of the crowded pools the texts that share too little with all of them together."""
 
     @F.arrow_udf("array<long>")
     def shingle_sets(batch: pa.Array) -> pa.Array:
         sets = [similarity.shingle_set(words).view(np.int64) for words in _words(batch)]
         return pa.array(sets, pa.list_(pa.int64()))
 
-    crowded = F.col("size") > block_texts
-    crowd = texts.join(members.where(crowded).select("doc_id").distinct(), "doc_id", "left_semi")
+    sizes = members.groupBy("pool").count()
+    crowds = sizes.where(F.col("count") > block_texts)
+    crowded, others = (lookup(members, crowds, "pool", how) for how in ("left_semi", "left_anti"))
+    crowd = texts.join(crowded, "doc_id", "left_semi")
     loners = (
         crowd.select("doc_id", shingle_sets("text").alias("shingles"))
         .withColumn("total", F.size("shingles"))
@@ -176,33 +173,33 @@ def _without_loners(
         .count()
         .where(F.col("count") > (1 - similarity.min_jaccard) * F.col("total") + ROUNDING)
     )
-    remaining = members.where(crowded).join(loners, "doc_id", "left_anti")
-    return members.where(~crowded).unionByName(remaining)
+    return others.unionByName(crowded.join(loners, "doc_id", "left_anti"))
 
 
 def _in_tiles(members: DataFrame, block_texts: int) -> DataFrame:
-    """Copy members to tiles (`bucket`, `low`, `high`) so that all who may differ in class meet.
+    """Copy members to tiles (`pool`, `low`, `high`) so that all who may differ in class meet.
 
-    A bucket's blocks are numbered with those outside the hub's class first. Two blocks inside that
-    class have nothing to settle and get no tile. A bucket that fits in one block is one tile.
+    A pool's blocks are numbered with those outside the hub's class first. Two blocks inside that
+    class have nothing to settle and get no tile. A pool that fits in one block is one tile.
     """
+    in_class = F.col("class_id") == F.col("pool")
 
-    def blocks(inside: bool) -> Column:
-        return F.ceil(F.sum(F.when(F.col("inside") == inside, F.col("places"))) / block_texts)
+    def blocks(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, F.col("places")).otherwise(0)) / block_texts)
 
-    counts = members.groupBy("bucket").agg(
-        blocks(False).alias("outer"),
-        F.coalesce(blocks(True), F.lit(0)).alias("inner"),
+    counts = members.groupBy("pool").agg(
+        blocks(~in_class).alias("outer"),
+        blocks(in_class).alias("inner"),
         (F.sum("places") > block_texts).alias("split"),
     )
-    inside, outer, draw = F.col("inside") & F.col("split"), F.col("outer"), F.xxhash64("doc_id")
+    inside, outer, draw = in_class & F.col("split"), F.col("outer"), F.xxhash64("doc_id")
     block = F.when(inside, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
     partners = F.when(inside | ~F.col("split"), outer).otherwise(outer + F.col("inner"))
     return (
-        lookup(members, counts.where(outer > 0), "bucket", "inner")
+        lookup(members, counts.where(outer > 0), "pool", "inner")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
-        .select("bucket", "low", "high", "doc_id", "class_id")
+        .select("pool", "low", "high", "doc_id", "class_id")
     )
 
 
@@ -223,7 +220,7 @@ def _links_in_tiles(
                     classes[classes == classes[other]] = classes[one]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
 
-    tiles = _in_tiles(members, block_texts).join(texts, "doc_id").groupBy("bucket", "low", "high")
+    tiles = _in_tiles(members, block_texts).join(texts, "doc_id").groupBy("pool", "low", "high")
     return tiles.applyInArrow(settle_tile, "one long, other long")
 
 
