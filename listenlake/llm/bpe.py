@@ -10,7 +10,7 @@ import base64
 import os
 from array import array
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import partial
 from itertools import accumulate
 from pathlib import Path
 from typing import Self
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from listenlake.functions.common import bind
 from listenlake.llm.columns import or_empty, unused_name
 from listenlake.llm.pre_tokens import Splitter
-from listenlake.llm.workers import flat_bytes, prepare_workers
+from listenlake.llm.workers import flat_bytes, prepare_workers, udf_with_tables
 from listenlake.operators.joins import lookup
 
 # The pre-tokens of byte-level vocabularies: contractions, letters, digits, other signs and spaces.
@@ -52,6 +52,10 @@ class Vocabulary:
         """Read a rank file from a folder, by default that in TOKENIZER_DIR. Executors need none."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes(), pattern)
 
+    def ranks(self) -> dict[bytes, int]:
+        lines = map(bytes.split, self.rank_lines.splitlines())
+        return {base64.b64decode(token): int(rank) for token, rank in lines}
+
 
 def encode(
     documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 15, overlap: int = 256
@@ -65,12 +69,7 @@ def encode(
     if not 0 < overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk")
     prepare_workers(documents.sparkSession)
-
-    @F.arrow_udf("array<int>")
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary)
-        return _id_lists([codec.encode(codec.split(text)) for text in texts.to_pylist()])
-
+    encode_whole = udf_with_tables(partial(_Encoder, vocabulary), _Encoder.whole, "array<int>")
     text = or_empty("text")
     one_chunk = F.octet_length(text) <= chunk_chars
     key, stitched = unused_name(documents, "text_key"), unused_name(documents, "stitched")
@@ -90,53 +89,47 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     holds a null or an id that the vocabulary lacks.
     """
     prepare_workers(encoded.sparkSession)
-
-    @F.arrow_udf("binary")
-    def concatenate(lists: pa.Array) -> pa.Array:
-        return _codec(vocabulary).decode(lists)
-
+    concatenate = udf_with_tables(partial(_tokens_by_id, vocabulary), _concatenated, "binary")
     return encoded.withColumn("decoded", concatenate("token_ids"))
 
 
-class _Codec:
-    """A worker's tables for one vocabulary. Lists of ids are packed as 32-bit integers."""
+class _Encoder:
+    """A task's tables for one vocabulary. Lists of ids are packed as 32-bit integers."""
 
     def __init__(self, vocabulary: Vocabulary):
-        lines = map(bytes.split, vocabulary.rank_lines.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        tokens = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
         self._lookahead = vocabulary.lookahead
-        self.split = Splitter(vocabulary.pattern)
-        self._ids = _PieceIds(ranks)
+        self._split = Splitter(vocabulary.pattern)
+        self._ids = _PieceIds(vocabulary.ranks())
 
-    def encode(self, pieces: list[str]) -> bytes:
+    def whole(self, texts: pa.Array) -> pa.Array:
+        return _id_lists([self._encode(self._split(text)) for text in texts.to_pylist()])
+
+    def up_to_seams(self, chunks: pa.Array, own_chars: int) -> pa.Array:
+        encoded = [self._up_to_seam(chunk, own_chars) for chunk in chunks.to_pylist()]
+        ids, surplus = zip(*encoded, strict=True)
+        fields = _id_lists(list(ids)), pa.array(surplus, pa.int32())
+        return pa.StructArray.from_arrays(fields, ["ids", "surplus"])
+
+    def _encode(self, pieces: list[str]) -> bytes:
         return b"".join(map(self._ids.__getitem__, pieces))
 
-    def encode_chunk(self, chunk: str, own_chars: int) -> tuple[bytes, int | None]:
+    def _up_to_seam(self, chunk: str, own_chars: int) -> tuple[bytes, int | None]:
         """A chunk's ids up to its seam, and how many of the next chunk's ids lie before that seam.
 
         The next chunk starts at `own_chars`, so splitting the overlap alone shows how it begins.
         Boundaries too close to the cut end prove nothing. The count is None if there is no seam.
         """
-        pieces = self.split(chunk)
+        pieces = self._split(chunk)
         if len(chunk) <= own_chars:
-            return self.encode(pieces), 0
-        following = self.split(chunk[own_chars:])
+            return self._encode(pieces), 0
+        following = self._split(chunk[own_chars:])
         own_ends = {end: count for count, end in enumerate(accumulate(map(len, pieces)), 1)}
         for count, start in enumerate(accumulate(map(len, following), initial=own_chars)):
             if start in own_ends and start + self._lookahead <= len(chunk):
-                surplus = len(self.encode(following[:count])) // _ID_BYTES
-                return self.encode(pieces[: own_ends[start]]), surplus
+                surplus = len(self._encode(following[:count])) // _ID_BYTES
+                return self._encode(pieces[: own_ends[start]]), surplus
         return b"", None
 
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        ids = lists.values
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
-        tokens = self._tokens.take(pc.if_else(known, ids, None))
-        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
-
 
 class _PieceIds(dict[str, bytes]):
     """The packed ids of pre-tokens. Short ones are remembered, up to a fixed number."""
@@ -157,9 +150,16 @@ class _PieceIds(dict[str, bytes]):
         return ids
 
 
-@lru_cache(maxsize=1)
-def _codec(vocabulary: Vocabulary) -> _Codec:
-    return _Codec(vocabulary)
+def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
+    tokens = {rank: token for token, rank in vocabulary.ranks().items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+
+
+def _concatenated(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
+    ids = lists.values
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    pieces = pa.ListArray.from_arrays(lists.offsets, tokens.take(pc.if_else(known, ids, None)))
+    return pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
 
 
 def _id_lists(packed: list[bytes]) -> pa.ListArray:
@@ -182,14 +182,10 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
 
 
 def _encode_chunks(chunks: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:
-    @F.arrow_udf("ids array<int>, surplus int")
-    def up_to_seam(texts: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary)
-        encoded = [codec.encode_chunk(chunk, chunk_chars) for chunk in texts.to_pylist()]
-        ids, surplus = zip(*encoded, strict=True)
-        fields = _id_lists(list(ids)), pa.array(surplus, pa.int32())
-        return pa.StructArray.from_arrays(fields, ["ids", "surplus"])
-
+    encode_batch = partial(_Encoder.up_to_seams, own_chars=chunk_chars)
+    up_to_seam = udf_with_tables(
+        partial(_Encoder, vocabulary), encode_batch, "ids array<int>, surplus int"
+    )
     return chunks.withColumn("part", up_to_seam("chunk")).select("key", "number", "part.*")
 
 

@@ -7,7 +7,7 @@ every document is then parsed whole where it lies, without a shuffle.
 """
 
 from collections import defaultdict
-from functools import lru_cache
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.llm.columns import unused_name
-from listenlake.llm.suffix_automaton import SEPARATOR, PhraseParser
-from listenlake.llm.workers import flat_bytes, prepare_workers
+from listenlake.llm.suffix_automaton import SEPARATOR, PhraseParser, suffix_automaton
+from listenlake.llm.workers import flat_bytes, prepare_workers, udf_with_tables
 
 UNDETERMINED = "und"
 _SPACE = ord(" ")
@@ -49,7 +49,7 @@ def learn_languages(
 
     The sample is bounded: per language, `excerpt_chars` from the middle of at most `excerpts`
     different texts, chosen by their hash. Of that a language keeps `language_bytes`, or its equal
-    share of `model_bytes` if that is less. An automaton takes about 300 bytes per byte kept. More
+    share of `model_bytes` if that is less. A task needs about 300 bytes per byte kept. More
     than `max_languages` labels are refused.
     """
     text, digest = F.col("text"), F.xxhash64("text")
@@ -81,36 +81,34 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     prepare_workers(documents.sparkSession)
+    automata = [suffix_automaton(known) for known in model.texts]
+    # A phrase costs at least the 8 bits of a literal byte, so that a language with hardly any
+    # labelled text does not win by its cheap phrases.
+    bits = np.log2([[max(len(known), 256)] for known in model.texts])
 
-    @F.arrow_udf("lang_pred string, score double")
-    def best_language(texts: pa.Array) -> pa.Array:
-        costs = normalised_phrases(texts.fill_null(""), model)
+    def judge(parsers: Sequence[PhraseParser], texts: pa.Array) -> pa.Array:
+        costs = phrase_counts(texts.fill_null(""), parsers) * bits / bits.max()
         shares = 1 / np.exp(costs.min(axis=0) - costs).sum(axis=0)
         names = pa.array(model.languages).take(costs.argmin(axis=0))
         judged = texts.is_valid()
         fields = pc.if_else(judged, names, UNDETERMINED), pc.if_else(judged, shares, 0.0)
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 
+    best_language = udf_with_tables(
+        lambda: list(map(PhraseParser, automata)), judge, "lang_pred string, score double"
+    )
     text, best = F.col("text"), unused_name(documents, "best_language")
     predicted = documents.withColumn(best, best_language(F.when(has_letter(text), text)))
     added = {name: F.col(best)[name] for name in ("lang_pred", "score")}
     return predicted.withColumns(added).drop(best)
 
 
-def normalised_phrases(texts: pa.Array, model: LanguageModel) -> np.ndarray:
-    """Per language and text, the number of phrases, weighted by what it costs to name one.
-
-    A phrase costs at least the 8 bits of a literal byte, so that a language with hardly any
-    labelled text does not win by its cheap phrases.
-    """
+def phrase_counts(texts: pa.Array, parsers: Sequence[PhraseParser]) -> np.ndarray:
+    """Per parser and text, the number of phrases."""
     stream = normalised_stream(texts)
     starts = np.flatnonzero(stream == SEPARATOR)
-    bits = np.log2([max(len(known), 256) for known in model.texts])
-    phrases = [
-        np.add.reduceat(parser.phrase_starts(stream), starts, dtype=np.int32)
-        for parser in _parsers(model)
-    ]
-    return np.array(phrases) * (bits / bits.max())[:, None]
+    marks = (parser.phrase_starts(stream) for parser in parsers)
+    return np.array([np.add.reduceat(own, starts, dtype=np.int32) for own in marks])
 
 
 def normalised_stream(texts: pa.Array) -> np.ndarray:
@@ -120,9 +118,3 @@ def normalised_stream(texts: pa.Array) -> np.ndarray:
     stream = np.insert(letters, offsets[:-1], SEPARATOR)
     spaces = stream == _SPACE
     return stream[~(spaces & np.roll(spaces, 1))]
-
-
-@lru_cache(maxsize=1)
-def _parsers(model: LanguageModel) -> list[PhraseParser]:
-    """The automata are far larger than their texts, so each worker builds its own, once."""
-    return [PhraseParser(known) for known in model.texts]

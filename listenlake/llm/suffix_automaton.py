@@ -8,24 +8,22 @@ _SEPARATING, _UNKNOWN = 0, 1
 
 
 class PhraseParser:
-    """The suffix automaton of a known text, as a table that restarts wherever a match ends.
+    """A known text's `suffix_automaton`, as a table that restarts wherever a match ends.
 
     An entry is twice the offset of the next state's row, plus 1 if the byte starts a new phrase. A
     byte that the known text lacks is a phrase of its own. `SEPARATOR`, which UTF-8 never holds,
     ends a phrase without starting one.
     """
 
-    def __init__(self, known: bytes):
-        alphabet = sorted(set(known))
+    def __init__(self, moves: np.ndarray):
+        source, byte, target = moves.T
+        alphabet = np.unique(byte)
         width = len(alphabet) + 2
         self._columns = np.full(256, _UNKNOWN, np.int32)
         self._columns[SEPARATOR] = _SEPARATING
         self._columns[alphabet] = np.arange(2, width)
 
-        moves = _suffix_automaton(known)
-        edges = [(state, *move) for state, own in enumerate(moves) for move in own.items()]
-        source, byte, target = np.array(edges, np.int32).reshape(-1, 3).T
-        table = np.zeros((len(moves), width), np.int32)
+        table = np.zeros((target.max(initial=0) + 1, width), np.int32)
         table[source, self._columns[byte]] = target * width * 2
         table[0, _UNKNOWN:] += 1
         np.copyto(table, table[0].copy(), where=table == 0)
@@ -69,8 +67,11 @@ class PhraseParser:
         return self._table.take((entries >> 1) + self._columns.take(values))
 
 
-def _suffix_automaton(text: bytes) -> list[dict[int, int]]:
-    """Each state's moves in the smallest automaton for all substrings (Blumer et al., 1985)."""
+def suffix_automaton(text: bytes) -> np.ndarray:
+    """The smallest automaton for a text's substrings (Blumer et al., 1985).
+
+    Each row is a move: a state, a byte and the next state. State 0 is the root.
+    """
     moves: list[dict[int, int]] = [{}]
     links, lengths = [-1], [0]
 
@@ -97,4 +98,5 @@ def _suffix_automaton(text: bytes) -> list[dict[int, int]]:
         while state >= 0 and moves[state].get(byte) == reached:
             moves[state][byte] = clone
             state = links[state]
-    return moves
+    rows = [(state, *move) for state, own in enumerate(moves) for move in own.items()]
+    return np.array(rows, np.int32).reshape(-1, 3)

@@ -1,13 +1,19 @@
 """What the operators that run Python in their tasks need from a session and from Arrow."""
 
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from listenlake.workers import ship_package
 
 BATCH_BYTES = 2 << 20
 
+Tables = TypeVar("Tables")
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make this package importable in tasks, and cut the session's Arrow batches by size.
@@ -19,6 +25,25 @@ def prepare_workers(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+def udf_with_tables(
+    build: Callable[[], Tables], apply: Callable[[Tables, pa.Array], pa.Array], return_type: str
+) -> Callable[[Column | str], Column]:
+    """An Arrow UDF that needs large tables, which last only as long as a task.
+
+    Spark reuses its Python workers, so tables cached in them would pile up from stage to stage.
+    """
+
+    @F.arrow_udf(return_type)
+    def run_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tables = None
+        for batch in batches:
+            tables = build() if tables is None else tables
+            yield apply(tables, batch)
+        pa.default_memory_pool().release_unused()
+
+    return run_task
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings of an array, and the offsets at which they start and end."""
     values = values.cast(pa.large_binary())

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from listenlake.llm import queries
 from listenlake.llm.language_id import LanguageModel, identify_language, learn_languages
-from listenlake.llm.suffix_automaton import SEPARATOR, PhraseParser
+from listenlake.llm.suffix_automaton import SEPARATOR, PhraseParser, suffix_automaton
 from listenlake.sources.inputs import literal_rows
 from tests.llm.corpus import SYLLABLES, numbered, prose, with_clutter
 from tests.support import rows
@@ -31,12 +31,14 @@ def plain_phrase_starts(known: bytes, stream: bytes) -> list[int]:
 @example("ab" * 400, "ab" * 45, 20)
 def test_parallel_lanes_find_the_greedy_longest_matches(known, unit, repeats):
     stream = unit.encode("latin-1") * repeats
-    starts = PhraseParser(known.encode()).phrase_starts(np.frombuffer(stream, np.uint8))
+    parser = PhraseParser(suffix_automaton(known.encode()))
+    starts = parser.phrase_starts(np.frombuffer(stream, np.uint8))
     assert np.flatnonzero(starts).tolist() == plain_phrase_starts(known.encode(), stream)
 
 
 def test_a_long_periodic_text_takes_linear_time():
-    starts = PhraseParser(b"aaa").phrase_starts(np.full(3_000_000, ord("a"), np.uint8))
+    parser = PhraseParser(suffix_automaton(b"aaa"))
+    starts = parser.phrase_starts(np.full(3_000_000, ord("a"), np.uint8))
     assert starts.sum() == starts[::3].sum() == 1_000_000
 
 
