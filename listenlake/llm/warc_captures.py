@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from listenlake.functions.common import bind
 from listenlake.llm.columns import or_empty
-from listenlake.operators.joins import lookup
+from listenlake.operators.joins import lookup, stack
 from listenlake.sources.scratch import materialize
 
 # The record types that hold what was fetched, and the standard's profile for a repeated payload.
@@ -89,32 +89,38 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     A link counts whichever of its two records states it, and metadata may also hang on a request.
     A capture without companions has empty arrays. Records without an id, and companions without a
-    capture, are left out. Of records that repeat an id, the one that sorts first is used.
+    capture, are left out. A repeated record counts once, and of captures that share an id the one
+    that sorts first is used.
     """
     others = (F.col(f"`{name}`") for name in records.columns if name != "record_id")
-    once = F.min(F.struct("record_id", *others)).alias("record")
-    records = materialize(records.dropna(subset="record_id").groupBy("record_id").agg(once))
+    whole = F.struct("record_id", *others).alias("record")
+    records = materialize(records.dropna(subset="record_id").select("record_id", whole))
     kind = F.col("record.record_type")
     captures = records.where(kind.isin(*CAPTURE_TYPES))
-
-    def gathered(record_type: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(kind == record_type, F.col("record"))))
-
-    companions = (
-        lookup(_memberships(records), records, "record_id", "inner")
-        .groupBy("capture_id")
-        .agg(gathered("request").alias("requests"), gathered("metadata").alias("metadata"))
+    companions = records.where(kind.isin("request", "metadata"))
+    revisits = captures.where(kind == "revisit").select("record_id", "record.refers_to")
+    originals = lookup(
+        revisits.toDF("capture_id", "record_id").distinct(), captures, "record_id", "inner"
     )
-    nested = captures.toDF("capture_id", "response").join(companions, "capture_id", "left")
-    # A capture that refers to nothing looks itself up, which keeps null from becoming a hot key.
-    revisit = (F.col("response.record_type") == "revisit") & F.col("response.refers_to").isNotNull()
-    source = F.when(revisit, F.col("response.refers_to")).otherwise(F.col("capture_id"))
-    resolved = lookup(nested.withColumn("record_id", source), captures, "record_id")
-    return resolved.select(
-        "capture_id",
-        "response",
-        *(F.coalesce(name, F.array()).alias(name) for name in ("requests", "metadata")),
-        F.when(revisit, F.col("record")).alias("original"),
+    # Links are resolved on ids alone. The records themselves then meet in a single grouping.
+    parts = [
+        captures.toDF("capture_id", "record").withColumn("role", F.lit("response")),
+        originals.withColumn("role", F.lit("original")),
+        lookup(_memberships(records), companions, "record_id", "inner").withColumn("role", kind),
+    ]
+
+    def in_role(role: str) -> Column:
+        return F.when(F.col("role") == role, F.col("record"))
+
+    return (
+        stack(parts)
+        .groupBy("capture_id")
+        .agg(
+            F.min(in_role("response")).alias("response"),
+            F.sort_array(F.collect_set(in_role("request"))).alias("requests"),
+            F.sort_array(F.collect_set(in_role("metadata"))).alias("metadata"),
+            F.min(in_role("original")).alias("original"),
+        )
     )
 
 
@@ -124,7 +130,7 @@ def _memberships(records: DataFrame) -> DataFrame:
     stated = records.select(
         "record_id", "record.record_type", F.explode("record.concurrent_to").alias("other")
     )
-    typed = materialize(lookup(stated, kinds, "other", "inner"))
+    typed = materialize(lookup(stated, kinds.distinct(), "other", "inner").distinct())
     links = typed.union(typed.select("other", "other_type", "record_id", "record_type"))
 
     def between(own: str, *others: str) -> DataFrame:
