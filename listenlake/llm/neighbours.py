@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -18,6 +18,7 @@ from listenlake.llm.multiprobe import Hashing, ShardIndex
 from listenlake.llm.workers import prepare_workers
 from listenlake.operators.ranking import top_per_group
 
+_TASKS_PER_CORE = 16
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -27,14 +28,13 @@ def nearest_neighbours(
     k: int = 20,
     hashing: Hashing = Hashing(),
     shard_values: int = 1 << 21,
-    block_queries: int = 1024,
 ) -> DataFrame:
     """Each query's `k` nearest vectors found: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both tables have `vec_id` and `embedding`. The score is the exact inner product in double
     precision, and ties go to the smaller id. A query never finds its own id, and gets all
-    candidates if there are fewer than `k`. A task holds about `shard_values` numbers of the index
-    and `block_queries` queries; larger blocks mean less shuffling and fewer, longer tasks.
+    candidates if there are fewer than `k`. A task holds about `shard_values` numbers of the index,
+    and at most as many of the queries; more mean less shuffling and fewer, longer tasks.
 
     Rows with a null id take no part, nor do vectors that are null, empty, zero or hold a null or
     non-finite component. Vectors of different lengths never meet. Rows that share an id count as
@@ -43,23 +43,23 @@ def nearest_neighbours(
     spark = vectors.sparkSession
     prepare_workers(spark)
     queries, vectors = _usable(queries), _usable(vectors)
-    values = vectors.agg(F.sum(F.size("embedding"))).first()[0]
-    shards = math.ceil((values or 1) / shard_values)
-    blocks = math.ceil(max(queries.count(), 1) / block_queries)
+    cores, shards = spark.sparkContext.defaultParallelism, _parts(vectors, shard_values)
+    blocks = max(_parts(queries, shard_values), cores // shards)
+    tasks = min(shards * blocks, _TASKS_PER_CORE * cores)
 
     def search_cell(asked: pa.Table, held: pa.Table) -> pa.Table:
         return _search(asked, held, k, hashing)
 
-    def in_cells(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
+    def in_cells(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
         placed = rows.select("*", shard.alias("shard"), block.alias("block"))
-        cell = (F.col("shard") * blocks + F.col("block")).alias("cell")
-        cells = placed.select("vec_id", "embedding", cell, F.size("embedding").alias("length"))
-        # A cell is little data and much work: a fixed count keeps Spark from merging the tasks.
-        tasks = min(4 * shards * blocks, 16 * spark.sparkContext.defaultParallelism)
-        return cells.repartition(tasks, "cell", "length").distinct()
-
-    asking = in_cells(queries, _each_of(shards), _one_of(blocks)).groupBy("cell", "length")
-    holding = in_cells(vectors, _one_of(shards), _each_of(blocks)).groupBy("cell", "length")
+        task = ((F.col("shard") * blocks + F.col("block")) % tasks).cast("int")
+        cells = placed.withColumns({"task": task, "length": F.size("embedding")})
+        # A cell is little data and much work: fixed tasks keep Spark from merging them.
+        dealt = cells.repartitionById(tasks, "task").distinct()
+        return dealt.groupBy("task", "shard", "block", "length")
+
+    asking = in_cells(queries, _each_of(shards), _one_of(blocks))
+    holding = in_cells(vectors, _one_of(shards), _each_of(blocks))
     found = asking.cogroup(holding).applyInArrow(search_cell, from_arrow_schema(_FOUND))
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     best = top_per_group(merged, ["query_id"], [F.desc("score"), "vec_id"], k)
@@ -73,6 +73,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), "embedding").toDF("vec_id", "embedding")
 
 
+def _parts(rows: DataFrame, values_each: int) -> int:
+    return math.ceil((rows.agg(F.sum(F.size("embedding"))).first()[0] or 1) / values_each)
+
+
 def _one_of(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
 

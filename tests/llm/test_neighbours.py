@@ -49,7 +49,7 @@ def test_shards_and_blocks_are_merged_with_exact_scores(spark):
     points = cloud("uneven", 1_000)
     vectors = literal_rows(spark, enumerate(points.tolist()), VECTORS)
     queries = vectors.where("vec_id % 20 = 0")
-    found = rows(nearest_neighbours(queries, vectors, shard_values=12_000, block_queries=30))
+    found = rows(nearest_neighbours(queries, vectors, shard_values=12_000))
     assert [row[:2] for row in found] == [
         (n, rank) for n in range(0, 1000, 20) for rank in range(1, 21)
     ]
