@@ -4,6 +4,9 @@ A sequence is a binary value of 16-bit symbols, and never empty. Tasks run the s
 (Rabiner, 1989) over all sequences of a batch at once, one position at a time, which is fastest if
 neighbouring rows are of similar length. Spark adds up their expected counts, so only one model's
 worth of numbers is collected per iteration.
+
+A sequence far longer than the others would advance alone. It is cut into pieces that run side by
+side, and the product of each piece's matrices carries the exact probabilities across the cuts.
 """
 
 from collections.abc import Iterator
@@ -18,6 +21,9 @@ from pyspark.sql import functions as F
 from listenlake.llm.workers import flat_bytes
 
 SYMBOL = np.dtype("<u2")
+PIECE_SYMBOLS = 1024
+# With fewer sequences than this side by side, a step costs more in overhead than in arithmetic.
+_LEAST_LANES = 32
 
 
 class Hmm(NamedTuple):
@@ -28,44 +34,76 @@ class Hmm(NamedTuple):
     emission: np.ndarray
 
 
-class _Batch:
-    """Sequences interleaved by position, longest first, so that each position is one slice."""
+class _Lanes:
+    """Pieces interleaved by position, longest first, so that each position is one slice."""
 
-    def __init__(self, sequences: pa.Array):
-        content, offsets = flat_bytes(sequences)
-        self.starts, lengths = offsets[:-1] // SYMBOL.itemsize, np.diff(offsets) // SYMBOL.itemsize
+    def __init__(self, symbols: np.ndarray, lengths: np.ndarray):
         still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         bounds = np.concatenate([[0], np.cumsum(still_running)])
-        lanes = np.argsort(np.argsort(-lengths, kind="stable"))
-        positions = np.arange(bounds[-1]) - np.repeat(self.starts, lengths)
-        self.places = bounds[positions] + np.repeat(lanes, lengths)
+        self.pieces = np.argsort(-lengths, kind="stable")
+        self.of_piece = np.argsort(self.pieces)
+        positions = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        self.places = bounds[positions] + np.repeat(self.of_piece, lengths)
         self.steps = [slice(*ends) for ends in pairwise(bounds.tolist())]
-        self.symbols = np.empty(bounds[-1], np.intp)
-        self.symbols[self.places] = content.view(SYMBOL)
+        self.symbols = np.empty(len(symbols), np.intp)
+        self.symbols[self.places] = symbols
+
+
+class _Batch:
+    """Sequences as pieces in `lanes`, with what each piece must know of those around it.
+
+    `predicted` is the distribution of a piece's first state given all before it. For the pieces
+    that are `continued`, `future` is proportional to the chance of all after it, per next state.
+    """
+
+    def __init__(self, model: Hmm, sequences: pa.Array):
+        content, offsets = flat_bytes(sequences)
+        symbols, offsets = content.view(SYMBOL), offsets // SYMBOL.itemsize
+        self.starts, lengths = offsets[:-1], np.diff(offsets)
+        usual = np.sort(lengths)[:-_LEAST_LANES].max(initial=PIECE_SYMBOLS)
+        cuts = (
+            np.arange(*offsets[n : n + 2], PIECE_SYMBOLS) for n in np.flatnonzero(lengths > usual)
+        )
+        self.bounds = np.unique(np.concatenate([offsets, *cuts]))
+        sizes = np.diff(self.bounds)
+        self.lanes = _Lanes(symbols, sizes)
+        self.continued = ~np.isin(self.bounds[1:], offsets)
+
+        linked = self.continued | np.roll(self.continued, 1)
+        products = _products(model, _Lanes(symbols[np.repeat(linked, sizes)], sizes[linked]))
+        product_of = dict(zip(np.flatnonzero(linked), products, strict=True))
+        self.predicted = np.tile(model.start, (len(sizes), 1))
+        self.future = np.ones_like(self.predicted)
+        for piece in np.flatnonzero(self.continued):
+            self.predicted[piece + 1] = _shares(self.predicted[piece] @ product_of[piece])
+        for piece in np.flatnonzero(self.continued)[::-1]:
+            self.future[piece] = _shares(product_of[piece + 1] @ self.future[piece + 1])
 
 
 def log10_likelihoods(model: Hmm, sequences: pa.Array) -> np.ndarray:
     """The exact log10 probability of each sequence, summed over all paths of states."""
-    batch = _Batch(sequences)
+    batch = _Batch(model, sequences)
     _, scales = _forward(model, batch)
-    return np.add.reduceat(np.log10(scales.ravel())[batch.places], batch.starts)
+    return np.add.reduceat(np.log10(scales.ravel())[batch.lanes.places], batch.starts)
 
 
 def expected_counts(model: Hmm, sequences: pa.Array) -> Hmm:
     """How often the model expects each start, transition and emission, given the sequences."""
-    batch = _Batch(sequences)
-    posterior, scales = _forward(model, batch)
-    moves = np.zeros_like(model.transition)
-    ahead = posterior[:0]
-    for step in reversed(batch.steps):
-        continuing = posterior[step][: len(ahead)]
-        moves += continuing.T @ ahead
-        backward = ahead @ model.transition.T
-        continuing *= backward
-        ahead = model.emission.take(batch.symbols[step], axis=0) / scales[step]
-        ahead[: len(backward)] *= backward
-    emitted = [np.bincount(batch.symbols, state, len(model.emission)) for state in posterior.T]
-    starts = posterior[batch.steps[0]].sum(axis=0)
+    batch = _Batch(model, sequences)
+    lanes, (posterior, scales) = batch.lanes, _forward(model, batch)
+    last = posterior[lanes.places[batch.bounds[1:] - 1]]
+    future = batch.future / (last @ model.transition * batch.future).sum(axis=1, keepdims=True)
+    moves = last[batch.continued].T @ future[batch.continued]
+    backward, ahead = future[lanes.pieces] @ model.transition.T, posterior[:0]
+    for step in reversed(lanes.steps):
+        current = posterior[step]
+        moves += current[: len(ahead)].T @ ahead
+        np.matmul(ahead, model.transition.T, out=backward[: len(ahead)])
+        current *= backward[: len(current)]
+        ahead = model.emission.take(lanes.symbols[step], axis=0) / scales[step]
+        ahead *= backward[: len(current)]
+    emitted = [np.bincount(lanes.symbols, state, len(model.emission)) for state in posterior.T]
+    starts = posterior[lanes.places[batch.starts]].sum(axis=0)
     return Hmm(starts, moves * model.transition, np.column_stack(emitted))
 
 
@@ -88,10 +126,10 @@ def baum_welch(
 
 def _forward(model: Hmm, batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
     """Per symbol, the states' probabilities given the past, and the symbol's own probability."""
-    forward = model.emission.take(batch.symbols, axis=0)
+    forward = model.emission.take(batch.lanes.symbols, axis=0)
     scales, ones = np.empty((len(forward), 1)), np.ones((len(model.start), 1))
-    predicted = model.start[None, :]
-    for step in batch.steps:
+    predicted = batch.predicted[batch.lanes.pieces]
+    for step in batch.lanes.steps:
         current = forward[step]
         current *= predicted[: len(current)]
         current /= np.matmul(current, ones, out=scales[step])
@@ -99,6 +137,16 @@ def _forward(model: Hmm, batch: _Batch) -> tuple[np.ndarray, np.ndarray]:
     return forward, scales
 
 
+def _products(model: Hmm, lanes: _Lanes) -> np.ndarray:
+    """Per piece, up to a factor: from each state, the chance to emit it and reach each other."""
+    products = np.tile(np.eye(len(model.start)), (len(lanes.pieces), 1, 1))
+    for step in lanes.steps:
+        emitting = model.emission.take(lanes.symbols[step], axis=0)[:, None, :]
+        longer = (products[: len(emitting)] * emitting) @ model.transition
+        products[: len(emitting)] = _shares(longer, axis=(1, 2))
+    return products[lanes.of_piece]
+
+
 def _corpus_counts(model: Hmm, sequences: DataFrame) -> Hmm:
     states = len(model.start)
     shape = (1 + states + len(model.emission), states)
@@ -118,8 +166,8 @@ def _corpus_counts(model: Hmm, sequences: DataFrame) -> Hmm:
 
 
 def _normalised(start: np.ndarray, transition: np.ndarray, emission: np.ndarray) -> Hmm:
-    return Hmm(
-        start / start.sum(),
-        transition / transition.sum(axis=1, keepdims=True),
-        emission / emission.sum(axis=0),
-    )
+    return Hmm(_shares(start), _shares(transition, axis=1), _shares(emission))
+
+
+def _shares(weights: np.ndarray, axis: int | tuple[int, ...] = 0) -> np.ndarray:
+    return weights / weights.sum(axis=axis, keepdims=True)

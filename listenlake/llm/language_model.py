@@ -118,15 +118,20 @@ def _endings(words: pa.Array) -> np.ndarray:
 
 
 def _lexicon(vocabulary: DataFrame, word_symbols: int, broadcast_words: int) -> _Lexicon:
-    short = vocabulary.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
-    frequent = short.orderBy(F.desc("occurrences"), "word").limit(broadcast_words).toArrow()
-    by_ending = vocabulary.groupBy("ending").agg(F.sum("occurrences"), F.count("*")).collect()
-    endings, tokens, distinct = np.array(by_ending, np.int64).reshape(-1, 3).T
+    """Words are first tallied by magnitude, so that few beyond the wanted ones get ranked."""
+    short = F.octet_length("word") <= _BROADCAST_WORD_BYTES
+    magnitude = F.when(short, F.floor(4 * F.log2("occurrences")) + 1).otherwise(0)
+    tallies = vocabulary.groupBy("ending", magnitude).agg(F.sum("occurrences"), F.count("*"))
+    endings, magnitudes, tokens, distinct = np.array(tallies.collect(), np.int64).reshape(-1, 4).T
+    reaching = np.cumsum(np.bincount(magnitudes, distinct)[::-1])
+    lowest = max(int(np.count_nonzero(reaching >= broadcast_words)) - 1, 1)
+    contenders = vocabulary.where(magnitude >= lowest)
+    frequent = contenders.orderBy(F.desc("occurrences"), "word").limit(broadcast_words).toArrow()
     smoothed = frequent["occurrences"].to_numpy() + 1
     own = smoothed[:word_symbols]
     # Each ending keeps one count for the words that training never saw.
     shared = np.ones(ENDINGS, np.int64)
-    shared[endings] += tokens + distinct
+    np.add.at(shared, endings, tokens + distinct)
     np.subtract.at(shared, frequent["ending"].to_numpy()[:word_symbols], own)
     return _Lexicon(
         words=frequent["word"].combine_chunks(),

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from listenlake.llm import hidden_markov
 from listenlake.llm.hidden_markov import SYMBOL, Hmm, baum_welch, expected_counts, log10_likelihoods
 from listenlake.llm.language_model import score_texts
 from listenlake.llm.workers import prepare_workers
@@ -17,8 +18,10 @@ from tests.support import rows
 SEQUENCES = [[0, 1], [2], [3, 3, 0, 1, 2], [1, 0], [2, 2, 2]]
 
 
-@pytest.fixture
-def model():
+@pytest.fixture(params=[1, 2, 1_024])
+def model(request, monkeypatch):
+    """A small model, used with sequences that are cut into pieces of several sizes."""
+    monkeypatch.setattr(hidden_markov, "PIECE_SYMBOLS", request.param)
     draw = np.random.default_rng(5).dirichlet
     return Hmm(draw(np.ones(3)), draw(np.ones(3), 3), draw(np.ones(4), 3).T)
 
