@@ -75,8 +75,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, judging by the `text` alone.
 
     The score is the winner's share when every further phrase makes a language e times less likely.
-    Ties go to the first name. A text that is null or has no letter is `und` with score 0, as is
-    every text if the model has no language.
+    It is 0 if even the winner's phrases take more bits than the text's own bytes, as they do for a
+    foreign script or random letters. Ties go to the first name. A text that is null or has no
+    letter is `und` with score 0, as is every text if the model has no language.
     """
     if not model.languages:
         return documents.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -87,8 +88,11 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     bits = np.log2([[max(len(known), 256)] for known in model.texts])
 
     def judge(parsers: Sequence[PhraseParser], texts: pa.Array) -> pa.Array:
-        costs = phrase_counts(texts.fill_null(""), parsers) * bits / bits.max()
-        shares = 1 / np.exp(costs.min(axis=0) - costs).sum(axis=0)
+        filled = texts.fill_null("")
+        costs = phrase_counts(filled, parsers) * bits
+        lowest = costs.min(axis=0)
+        compresses = lowest <= 8.0 * pc.binary_length(filled).to_numpy()
+        shares = compresses / np.exp((lowest - costs) / bits.max()).sum(axis=0)
         names = pa.array(model.languages).take(costs.argmin(axis=0))
         judged = texts.is_valid()
         fields = pc.if_else(judged, names, UNDETERMINED), pc.if_else(judged, shares, 0.0)

@@ -1,3 +1,6 @@
+import random
+import string
+
 import numpy as np
 import pytest
 from hypothesis import example, given, settings
@@ -65,6 +68,18 @@ def test_a_tie_goes_to_the_first_language_at_half_the_score(spark):
     assert rows(identify_language(numbered(spark, ["text"]), model)) == [(0, "text", "aa", 0.5)]
 
 
+def test_text_that_no_language_compresses_scores_zero(spark):
+    table = [(prose(n, 60, "en"), "en") for n in range(200)]
+    table += [(prose(n, 60, "de"), "de") for n in range(10)]
+    model = learn_languages(literal_rows(spark, table, LABELLED))
+    # Noise that is made up for the test.
+    noise = "".join(random.Random(0).choices(string.ascii_lowercase + " ", k=2_000))
+    texts = [prose(999, 80, "ru"), noise, prose(999, 80, "en"), prose(999, 80, "de")]
+    found = rows(identify_language(numbered(spark, texts), model).drop("text"))
+    assert [round(score, 2) for *_, score in found] == [0, 0, 1, 1]
+    assert {language for _, language, _ in found} == {"de", "en"}
+
+
 def test_without_labels_everything_is_undetermined(spark):
     model = learn_languages(literal_rows(spark, [], LABELLED))
     assert rows(identify_language(numbered(spark, ["text"]), model)) == [(0, "text", "und", 0.0)]
