@@ -26,8 +26,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or fit no language better than all others together.
 
-    The languages are learned from the documents' own labels. If there are none, only the first two
-    reasons apply.
+    A foreign script or random letters fit none. The languages are learned from the documents' own
+    labels. If there are none, only the first two reasons apply.
     """
     model = learn_languages(docs)
     if not model.languages:
