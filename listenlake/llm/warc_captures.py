@@ -80,7 +80,7 @@ def response_records(
     return lookup(hashed, repeated, "sha1").select(headers, block.alias("block"))
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, part_companions: int = 1000) -> DataFrame:
     """One nested row per response, revisit or resource, from the records of `read_archives`.
 
     The row has the `capture_id`, that record as `response`, the arrays `requests` and `metadata` in
@@ -91,6 +91,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A capture without companions has empty arrays. Records without an id, and companions without a
     capture, are left out. A repeated record counts once, and of captures that share an id the one
     that sorts first is used.
+
+    A capture is one row, with `part` 0, unless it has over `part_companions` companions. Then they
+    are dealt to parts of about that many, and only part 0 has the response and the original.
     """
     others = (F.col(f"`{name}`") for name in records.columns if name != "record_id")
     whole = F.struct("record_id", *others).alias("record")
@@ -103,18 +106,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         revisits.toDF("capture_id", "record_id").distinct(), captures, "record_id", "inner"
     )
     # Links are resolved on ids alone. The records themselves then meet in a single grouping.
-    parts = [
+    members = _in_parts(_memberships(records), part_companions)
+    roles = [
         captures.toDF("capture_id", "record").withColumn("role", F.lit("response")),
         originals.withColumn("role", F.lit("original")),
-        lookup(_memberships(records), companions, "record_id", "inner").withColumn("role", kind),
+        lookup(members, companions, "record_id", "inner").withColumn("role", kind),
     ]
 
     def in_role(role: str) -> Column:
         return F.when(F.col("role") == role, F.col("record"))
 
     return (
-        stack(parts)
-        .groupBy("capture_id")
+        stack(roles)
+        .fillna(0, "part")
+        .groupBy("capture_id", "part")
         .agg(
             F.min(in_role("response")).alias("response"),
             F.sort_array(F.collect_set(in_role("request"))).alias("requests"),
@@ -143,6 +148,15 @@ def _memberships(records: DataFrame) -> DataFrame:
     return indirect.drop("other").union(requests).union(between("metadata", *CAPTURE_TYPES))
 
 
+def _in_parts(members: DataFrame, part_companions: int) -> DataFrame:
+    """Add each companion's `part`, which is null unless its capture is crowded."""
+    unique = materialize(members.distinct())
+    needed = F.ceil(F.count("*") / part_companions).alias("parts")
+    crowded = materialize(unique.groupBy("capture_id").agg(needed).where("parts > 1"))
+    part = F.pmod(F.xxhash64("record_id"), "parts").alias("part")
+    return lookup(unique, crowded, "capture_id").select("record_id", "capture_id", part)
+
+
 def _base32(hexadecimal: Column) -> Column:
     """A SHA-1 digest respelled: every ten hexadecimal digits make eight of base 32."""
     groups = (F.conv(F.substring(hexadecimal, start, 10), 16, 32) for start in range(1, 40, 10))

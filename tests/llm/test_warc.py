@@ -84,6 +84,23 @@ def test_records_are_joined_across_files_whichever_names_the_other(spark, tmp_pa
     ]
 
 
+def test_a_crowded_capture_is_dealt_to_parts_and_loses_no_companion(spark, tmp_path):
+    notes = [f"note-{number:03}" for number in range(600)]
+    content = [record("response", "hot"), record("response", "calm")]
+    content += [record("metadata", note, "WARC-Concurrent-To: hot") for note in 2 * notes]
+    content += [record("request", "ask", "WARC-Concurrent-To: calm")]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(content))
+    records = with_clutter(read_archives(list_archives(spark, str(tmp_path))), "part", "parts")
+    captures = assemble_captures(records, part_companions=100).selectExpr(
+        "capture_id", "part", "response.record_id", "requests.record_id", "metadata.record_id"
+    )
+    calm, *hot = sorted(map(tuple, captures.collect()))
+    assert calm == ("calm", 0, "calm", ["ask"], [])
+    assert [row[1:3] for row in hot] == [(0, "hot"), *((part, None) for part in range(1, 6))]
+    assert sorted(note for *_, own in hot for note in own) == notes
+    assert max(len(own) for *_, own in hot) < 150
+
+
 @pytest.mark.parametrize("content", [b"<html>", record("response", "a", block=b"0123456789")[:-9]])
 def test_a_broken_archive_is_named(spark, tmp_path, content):
     (tmp_path / "broken.warc").write_bytes(content)
