@@ -7,6 +7,7 @@ they are stitched. A text of one chunk has no seam and is encoded where it lies,
 """
 
 import base64
+import json
 import os
 from array import array
 from dataclasses import dataclass
@@ -17,7 +18,6 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,11 +86,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the raw bytes of the `token_ids` one after another.
 
     It stays binary because a token may end within a character. It is null if the list is, or if it
-    holds a null or an id that the vocabulary lacks.
+    holds a null or an id that the vocabulary lacks. No Python worker is needed.
     """
-    prepare_workers(encoded.sparkSession)
-    concatenate = udf_with_tables(partial(_tokens_by_id, vocabulary), _concatenated, "binary")
-    return encoded.withColumn("decoded", concatenate("token_ids"))
+    tokens = _tokens_by_id(vocabulary)
+
+    def concatenated(pieces: Column) -> Column:
+        return F.when(F.forall(pieces, F.isnotnull), F.concat_ws("", pieces).cast("binary"))
+
+    pieces = F.transform("token_ids", lambda token_id: F.get(tokens, token_id))
+    return encoded.withColumn("decoded", bind(pieces, concatenated))
 
 
 class _Encoder:
@@ -150,16 +154,14 @@ class _PieceIds(dict[str, bytes]):
         return ids
 
 
-def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
-    tokens = {rank: token for token, rank in vocabulary.ranks().items()}
-    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+def _tokens_by_id(vocabulary: Vocabulary) -> Column:
+    """All tokens as one constant array, which Spark parses once while it plans the query.
 
-
-def _concatenated(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
-    ids = lists.values
-    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-    pieces = pa.ListArray.from_arrays(lists.offsets, tokens.take(pc.if_else(known, ids, None)))
-    return pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
+    They are typed as strings, because only those can be joined; the cast leaves the bytes alone.
+    """
+    tokens = {rank: base64.b64encode(token).decode() for token, rank in vocabulary.ranks().items()}
+    listed = json.dumps([tokens.get(rank) for rank in range(max(tokens) + 1)])
+    return F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
 
 
 def _id_lists(packed: list[bytes]) -> pa.ListArray:

@@ -74,6 +74,12 @@ def test_decoding_gives_raw_bytes_or_null(spark, vocabulary, encode_whole):
     assert others == [b"", None, None, None, None]
 
 
+def test_decoding_needs_no_python_and_parses_the_vocabulary_once(spark, vocabulary, capsys):
+    bpe.decode(spark.range(3).selectExpr("array(int(id)) AS token_ids"), vocabulary).explain()
+    plan = capsys.readouterr().out
+    assert [step for step in ("EvalPython", "from_json(") if step in plan] == []
+
+
 def test_sample_checksums(spark, sample_dir, encode_whole):
     def summary(text: str) -> tuple:
         ids = encode_whole(text)
