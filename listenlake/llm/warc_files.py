@@ -111,7 +111,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
         return F.filter("headers", lambda header: header["name"] == name)["value"]
 
     paths = archives.select("path").dropna()
-    spread = paths.repartition(max(paths.count(), 1))
+    spread = paths.repartitionByRange(max(paths.count(), 1), "path")
     return spread.mapInArrow(read_partition, from_arrow_schema(_RECORD)).withColumns(
         {
             "record_id": F.get(values("warc-record-id"), 0),

@@ -2,12 +2,12 @@
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listenlake.functions.times import clock_time
@@ -130,15 +130,25 @@ class Relationships(Check):
         return lookup(super().failing_rows(models), parents.distinct(), self.column, "left_anti")
 
 
-def check_report(models: Models, checks: Sequence[Check]) -> DataFrame:
+def check_report(
+    models: Models, checks: Sequence[Check], grouped: Collection[Unique] = ()
+) -> DataFrame:
     """One row per check with its number of `failures` and its `status`, 'pass' or 'fail'.
 
     However many checks there are, each model is scanned once and nothing large is joined: suspect
     values and parent keys are tallied in one aggregation, which also absorbs hot keys.
+
+    `grouped` lists the uniqueness checks whose model has just been grouped by their column. Their
+    repeats are counted where the rows lie, so the keys are not shuffled a second time.
     """
-    roles = defaultdict(list)
+    models, roles = dict(models), defaultdict(list)
     for number, check in enumerate(checks):
-        roles[check.model].append(F.when(check.suspect(), _finding(number, check.column)))
+        suspect = check.suspect()
+        if check in grouped:
+            copies = F.count("*").over(Window.partitionBy(check.value))
+            models[check.model] = models[check.model].withColumn(f"_copies_{number}", copies)
+            suspect &= F.col(f"_copies_{number}") > 1
+        roles[check.model].append(F.when(suspect, _finding(number, check.column)))
         if isinstance(check, Relationships):
             roles[check.parent].append(_finding(number, check.parent_column, is_parent=True))
     findings = stack(models[name].select(F.inline(F.array(*each))) for name, each in roles.items())

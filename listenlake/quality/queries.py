@@ -22,7 +22,7 @@ def check_report(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     """The failures of each of the 24 checks. Any failure is logged, or raised if `strict`."""
     data = Dataset(spark, data_dir)
     with materialized(_checked_columns(data)) as parsed:
-        outcome = suite.run_checks(_models(data, parsed))
+        outcome = _run_checks(data, parsed)
     if strict:
         outcome.raise_if_failed()
     return outcome.report
@@ -39,8 +39,7 @@ def check_history(
     history = monitoring.CheckHistory(output_folder(spark, out) / "check_history")
 
     def run(parsed: DataFrame, run_date: date) -> None:
-        models = _models(data, loaded_between(parsed, before=run_date))
-        history.record(run_date, suite.run_checks(models).report)
+        history.record(run_date, _run_checks(data, loaded_between(parsed, before=run_date)).report)
 
     with materialized(_checked_columns(data)) as parsed:
         run_together(spark, [partial(run, parsed, run_date) for run_date in set(run_dates)])
@@ -144,9 +143,10 @@ def _checked_columns(data: Dataset) -> DataFrame:
     return data.parsed_events.drop("data", "source_file_name")
 
 
-def _models(data: Dataset, parsed: DataFrame) -> dict[str, DataFrame]:
+def _run_checks(data: Dataset, parsed: DataFrame) -> suite.Outcome:
     parsed = parsed.withColumn("data", F.lit(None).cast("string"))
-    return define_models(parsed, data.table("raw_users"), data.table("raw_episodes"))
+    models = define_models(parsed, data.table("raw_users"), data.table("raw_episodes"))
+    return suite.run_checks(models, grouped=[suite.UNIQUE_EVENTS])
 
 
 def _dimensions(data: Dataset) -> dict[str, DataFrame]:

@@ -1,7 +1,7 @@
 """The warehouse's 24 checks, their outcome, and the rows behind their failures."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -28,6 +28,7 @@ logger = logging.getLogger(__name__)
 # Events dated before this come from devices with a wrong clock.
 EARLIEST_EVENT_TIME = datetime(2024, 1, 1)
 
+UNIQUE_EVENTS = Unique("fact_user_events", "Event ID")
 WAREHOUSE_CHECKS: tuple[Check, ...] = (
     NotNull("stg_user_events", "event_id"),
     NotNull("stg_user_events", "user_id"),
@@ -44,7 +45,7 @@ WAREHOUSE_CHECKS: tuple[Check, ...] = (
     NotNull("dim_episodes", "Duration (seconds)"),
     Unique("dim_users", "User ID"),
     NotNull("dim_users", "User ID"),
-    Unique("fact_user_events", "Event ID"),
+    UNIQUE_EVENTS,
     NotNull("fact_user_events", "Event ID"),
     NotNull("fact_user_events", "Event Timestamp"),
     AcceptedRange("fact_user_events", "Event Timestamp", minimum=EARLIEST_EVENT_TIME),
@@ -89,9 +90,11 @@ class Outcome:
             raise ChecksFailedError("\n".join([f"{len(self.failed)} checks failed:", *lines]))
 
 
-def run_checks(models: Models, checks: Sequence[Check] = WAREHOUSE_CHECKS) -> Outcome:
-    """Run every check, whatever becomes of the others."""
-    return Outcome.of(check_report(models, checks))
+def run_checks(
+    models: Models, checks: Sequence[Check] = WAREHOUSE_CHECKS, grouped: Collection[Unique] = ()
+) -> Outcome:
+    """Run every check, whatever becomes of the others. For `grouped`, see `check_report`."""
+    return Outcome.of(check_report(models, checks, grouped))
 
 
 def not_null_failures(models: Models) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from listenlake.llm.warc_captures import assemble_captures, response_records
 from listenlake.llm.warc_files import list_archives, read_archives, write_archives
@@ -108,6 +109,12 @@ def test_a_broken_archive_is_named(spark, tmp_path, content):
         read_archives(list_archives(spark, str(tmp_path))).count()
 
 
+def test_every_archive_has_a_task_of_its_own(spark, tmp_path):
+    pages = spark.range(0, 12, 1, 12).selectExpr("id AS page_id", "'x' AS url", "'same' AS html")
+    archives = write_archives(response_records(pages, CAPTURED_AT), str(tmp_path), archive_bytes=1)
+    assert read_archives(archives).select(F.spark_partition_id()).distinct().count() == 12
+
+
 def test_no_pages_give_no_archives_and_no_captures(spark, tmp_path):
     records = response_records(literal_rows(spark, [], PAGES), CAPTURED_AT)
     assert assemble_captures(read_archives(write_archives(records, str(tmp_path)))).isEmpty()

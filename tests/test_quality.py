@@ -1,12 +1,14 @@
+import re
 from datetime import date, timedelta
 
 import pytest
 
-from listenlake.models.staging import parse_events
+from listenlake.models.marts import fact_user_events
+from listenlake.models.staging import parse_events, stg_user_events
 from listenlake.quality import checks, queries
 from listenlake.quality.audits import invalid_row_gate, load_reconciliation, unaccepted_event_types
 from listenlake.quality.monitoring import CheckHistory
-from listenlake.quality.suite import ChecksFailedError
+from listenlake.quality.suite import UNIQUE_EVENTS, ChecksFailedError
 from listenlake.sources.inputs import literal_rows
 from tests.support import LOADED_AT, payload, raw_rows, rows
 
@@ -35,6 +37,22 @@ def test_report_counts_the_failing_rows(spark, check, failures):
     assert check.failing_rows(models).count() == failures
 
 
+def test_repeats_of_a_grouped_key_are_counted_alike(spark):
+    ids = ["a", "a", "a", "b", "", "", None, None]
+    models = {"child": literal_rows(spark, zip(ids), "`The Id` string")}
+    unique, not_null = checks.Unique("child", "The Id"), checks.NotNull("child", "The Id")
+    report = checks.check_report(models, [unique, not_null], grouped=[unique])
+    assert rows(report.select("check_name", "failures")) == [("not_null", 2), ("unique", 2)]
+
+
+def test_a_fresh_facts_ids_are_shuffled_once(spark, capsys):
+    fact = fact_user_events(stg_user_events(raw_rows(spark, [payload(), payload(user="other")])))
+    checks.check_report({"fact_user_events": fact}, [UNIQUE_EVENTS], [UNIQUE_EVENTS]).explain()
+    plan = capsys.readouterr().out
+    assert "Window" in plan
+    assert len(re.findall(r"(?i)Exchange hashpartitioning\(event.id", plan)) == 1
+
+
 def test_gate_passes_exactly_at_its_limit(spark):
     payloads = [payload(user=None)] * 29 + [payload(kind=None)] * 30 + [payload()] * 41
     outcome = invalid_row_gate(parse_events(raw_rows(spark, payloads)), max_share=0.29)
