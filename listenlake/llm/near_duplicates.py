@@ -65,9 +65,24 @@ def duplicate_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their class or none."""
-    classes = duplicate_classes(documents, similarity)
-    return _by_ids(documents, classes.where("NOT kept"), "left_anti")
+    """One row of each class, with all its columns: the one with the smallest id.
+
+    Rows without an id are compared like any other, under a hash of their text that ranks after all
+    ids below 2 ** 62. Of rows that repeat both id and text, the one whose JSON sorts first stays.
+    Different texts under one id stay or go together.
+    """
+    stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62)
+    key = F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("doc_id")
+    keyed = documents.select(key, F.struct("*").alias("document"))
+    classes = duplicate_classes(documents.select(key, "text"), similarity)
+    surplus = materialize(classes.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
+    single = _by_ids(keyed, surplus, "left_anti")
+    repeated = (
+        _by_ids(keyed, surplus.where("kept"), "left_semi")
+        .groupBy("doc_id", F.sha2(or_empty("document.text"), 256))
+        .agg(F.min_by("document", F.to_json("document")).alias("document"))
+    )
+    return single.select("document.*").union(repeated.select("document.*"))
 
 
 def _by_ids(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from listenlake.llm import near_duplicates
 from listenlake.llm.near_duplicates import drop_near_duplicates, duplicate_classes
@@ -98,7 +99,7 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch, block_te
     assert rows(found) == [(n, own, n == own) for n, own in enumerate(plain_classes(texts))]
 
 
-def test_long_texts_are_compared_whole_and_odd_rows_stay(spark):
+def test_long_texts_are_compared_whole_and_repeated_rows_stay_once(spark):
     long = prose(1, 100_000)
     same_start = f"{long[: len(long) // 2]} {prose(2, 50_000)}"
     table = [(5, long), (-7, edited(long, *range(0, 100_000, 5_000))), (8, same_start)]
@@ -107,7 +108,19 @@ def test_long_texts_are_compared_whole_and_odd_rows_stay(spark):
     documents = with_clutter(documents, "listed", "class_id", "kept", "bucket")
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert [doc_id for (doc_id,) in rows(kept.select("doc_id"))] == [None, None, -7, 1, 1, 8]
+    assert [doc_id for (doc_id,) in rows(kept.select("doc_id"))] == [None, -7, 1, 8]
+
+
+def test_rows_without_an_id_of_their_own_are_deduplicated_too(spark):
+    first, second, third, fourth = (prose(seed, 200) for seed in range(4))
+    table = [(1, first, "b"), (1, first, "a"), (None, edited(first, 9), "copy")]
+    table += [(None, second, "nameless"), (None, edited(second, 9), "nameless")]
+    table += [(2, third, "one text"), (2, fourth, "another text")]
+    documents = literal_rows(spark, table, "doc_id long, text string, source string")
+    kept = drop_near_duplicates(documents.withColumn("unordered", F.expr("map('key', 1)")))
+    assert rows(kept.select("doc_id", "source")) == [
+        (None, "nameless"), (1, "a"), (2, "another text"), (2, "one text")
+    ]
 
 
 def test_no_documents_have_no_classes(spark):
