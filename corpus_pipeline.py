@@ -44,7 +44,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact or near copies, keep the document with the smallest id.
 
-    Documents are told apart by id: rows that repeat a kept id, or have none, stay.
+    A repeated row stays once, and a row without an id only if no copy of it has one. Null and empty
+    texts are one group.
     """
     return drop_near_duplicates(docs)
 
