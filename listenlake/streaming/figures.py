@@ -1,26 +1,30 @@
 """Live figures for dashboards and alerts. All are exact, however late an event comes."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions.common import exact
-from listenlake.functions.times import clock_hour, interval, utc_hour
+from listenlake.functions.times import calendar_day, clock_hour, interval, utc_hour
 from listenlake.models.dimensions import with_country
 from listenlake.models.staging import ISSUE_TYPES, valid_events
 from listenlake.operators.joins import lookup, with_nearest
 from listenlake.sources.keyed_table import KeyedTable
 from listenlake.sources.location import Location
-from listenlake.sources.scratch import materialized
+from listenlake.sources.scratch import WorkingCopies, materialized
 from listenlake.streaming.feeds import EventFeed, FactFeed
 
 
 class DailyDashboard(FactFeed):
-    """Feeds the fact, and keeps its events and distinct listeners per day and event type."""
+    """Feeds the fact, and keeps its events and distinct listeners per day and event type.
 
-    def __init__(self, folder: Location):
+    Who has been counted is stored by listener, so a late event does not have its day read again.
+    That table has a number of `buckets`, by default one per core of the cluster.
+    """
+
+    def __init__(self, folder: Location, buckets: int | None = None):
         super().__init__(folder)
         self.figures = KeyedTable(
             folder / "dashboard",
@@ -28,10 +32,27 @@ class DailyDashboard(FactFeed):
             ["event_date", "event_type"],
             buckets=1,
         )
+        self.counted = KeyedTable(
+            folder / "counted_listeners",
+            "user_id string, event_date date, event_type string",
+            ["user_id", *self.figures.keys],
+            sort="event_date",
+            buckets=buckets,
+        )
 
     def update(self, parsed: DataFrame, token: str) -> None:
-        stored = self.fact.read_partitions(self.append(valid_events(parsed), token).days())
-        _add_activity(self.figures, _new_activity(stored, token, self.figures.keys), token)
+        periods = self.append(valid_events(parsed), token)
+        with WorkingCopies() as copies:
+            added = copies.keep(_added_by(self.fact.during(periods), token, self.counted.keys))
+            activity = copies.keep(_mark_new(added, self.counted_among(added, periods.days())))
+            # Listeners are noted last, so that they are still new to a batch that is run again.
+            _add_activity(self.figures, activity, token)
+            self.counted.merge(activity.where("listeners = 1"), token)
+
+    def counted_among(self, listeners: DataFrame, days: Sequence[date]) -> DataFrame:
+        """Those (`user_id`, `event_date`, `event_type`) of some days that the figures include."""
+        on_days = F.col("event_date").isin([calendar_day(day) for day in days])
+        return self.counted.read(on_days, matching=listeners.select(*self.counted.keys))
 
     def read(self) -> DataFrame:
         return self.figures.read()
@@ -151,9 +172,14 @@ class InvalidMonitor(EventFeed):
 def _new_activity(stored: DataFrame, token: str, groups: Sequence[str]) -> DataFrame:
     """Per group and listener, what a batch added to the fact; `listeners` is 1 if they are new."""
     keys = [*groups, "user_id"]
-    in_batch = F.col("batch") == token
-    added = (
-        stored.where(in_batch)
+    added = _added_by(stored, token, keys)
+    earlier = stored.where(F.col("batch") != token).select(*keys)
+    return _mark_new(added, lookup(earlier, added, keys, "left_semi").distinct())
+
+
+def _added_by(stored: DataFrame, token: str, keys: Sequence[str]) -> DataFrame:
+    return (
+        stored.where(F.col("batch") == token)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("events"),
@@ -161,8 +187,10 @@ def _new_activity(stored: DataFrame, token: str, groups: Sequence[str]) -> DataF
             F.count_if(F.col("event_type") == "complete").alias("completes"),
         )
     )
-    counted = lookup(stored.where(~in_batch).select(*keys), added, keys, "left_semi").distinct()
-    marked = added.join(counted.withColumn("listeners", F.lit(0)), keys, "left")
+
+
+def _mark_new(added: DataFrame, counted: DataFrame) -> DataFrame:
+    marked = added.join(counted.withColumn("listeners", F.lit(0)), counted.columns, "left")
     return marked.fillna({"listeners": 1})
 
 

@@ -15,7 +15,7 @@ from listenlake.streaming import feeds, figures
 from listenlake.streaming.flow import RecordsToDashboard
 from listenlake.streaming.ingest import FileIngestion, RecordLanding
 from listenlake.streaming.job import table_stream
-from tests.support import LOADED_AT, data_files, payload, raw_rows, rows, stopped_at
+from tests.support import LOADED_AT, data_files, payload, raw_rows, rows, rows_scanned, stopped_at
 
 TEN, HALF_PAST, ELEVEN = (datetime(2025, 3, 1, *time) for time in [(10,), (10, 30), (11,)])
 FAR_AHEAD = datetime(9999, 12, 31, 23)
@@ -78,6 +78,29 @@ def test_replayed_batch_of_late_events_counts_once(spark, folder, make_job):
     assert rows(resumed.quarantine.read().select("timestamp")) == [("yesterday",)]
 
 
+@pytest.mark.parametrize("call, after", [(1, False), (2, False), (2, True)])
+def test_dashboard_counts_a_listener_once_wherever_it_stops(spark, folder, call, after):
+    job = figures.DailyDashboard(folder)
+    first = raw_rows(spark, [payload(), payload(time="0001-01-01T00:00:00")])
+    with stopped_at(KeyedTable, "merge", after, call):
+        job.apply(first, "first")
+    job.apply(first, "first")
+    later = [payload(user, time=ELEVEN.isoformat()) for user in "uv"]
+    job.apply(raw_rows(spark, later), "later")
+    assert rows(job.read()) == [(date.min, "play", 1, 1), (TEN.date(), "play", 3, 2)]
+
+
+def test_dashboard_looks_up_a_late_listener_without_reading_the_day(spark, folder):
+    job = figures.DailyDashboard(folder, buckets=8)
+    job.apply(raw_rows(spark, [payload(f"u{n}") for n in range(400)]), "crowd")
+    job.apply(raw_rows(spark, [payload(time="yesterday")]), "no-valid-event")
+    listener = ("u7", TEN.date(), "play")
+    late = literal_rows(spark, [listener], "user_id string, event_date date, event_type string")
+    counted = job.counted_among(late, [TEN.date()])
+    assert 0 < rows_scanned(counted) < 100
+    assert rows(counted) == [listener]
+
+
 def test_landing_delivers_each_record_once(spark, folder):
     # The record that is cut short is made up for the test.
     source, job = LogTable(folder / "in", PRODUCER_RECORDS), RecordLanding(folder, folder / "out")
