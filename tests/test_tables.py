@@ -147,12 +147,12 @@ def test_working_copies_lie_in_the_checkpoint_folder_and_are_removed(spark, fram
     assert not file.exists()
 
 
-def test_iterations_keep_only_their_result(spark):
-    root = scratch.checkpoint_root(spark)
-    before = set(root.glob("*"))
+def test_iterations_keep_only_their_result(spark, folder, monkeypatch):
+    # Other applications may be writing to the session's checkpoint folder.
+    monkeypatch.setattr(scratch, "checkpoint_root", lambda spark: folder)
     chain = spark.range(8).selectExpr("id AS one", "id + 1 AS other")
     assert connected_components(chain).count() == 8
-    assert len(set(root.glob("*")) - before) == 1
+    assert len(list(folder.glob("*"))) == 1
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
