@@ -20,7 +20,8 @@ def spark():
         # Off UTC by hours and minutes, with daylight saving: no result may depend on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -12,6 +12,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
@@ -87,6 +88,17 @@ def stopped_at(owner: object, method: str, after: bool = False, call: int = 1) -
             yield
 
 
+def failing_once(frame: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of each task that reads them fails after the last."""
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    return frame.mapInArrow(pass_on, frame.schema)
+
+
 def data_files(folder) -> dict[Path, int]:
     """The visible files below a folder, with their modification times."""
     root = Path(getattr(folder, "path", folder))
