@@ -37,6 +37,11 @@ class EpisodeMart:
         self._pairs.replace(listener_episode_pairs(events))
         self._mart.replace(episode_totals(self._pairs.read()))
 
+    def erase(self, user_ids: DataFrame) -> None:
+        """Forget some listeners, and count the others again."""
+        self._pairs.remove(user_ids)
+        self._mart.replace(episode_totals(self._pairs.read()))
+
     def add_events(self, events: DataFrame, token: str) -> None:
         """Count in staged events. After a stop, repeat the call with the same events and token."""
         if self._pairs.has(token):

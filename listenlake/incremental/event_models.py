@@ -105,12 +105,23 @@ class EventModels:
         return staging.valid_events(self.recovered.read_commits([token]))
 
     def erase(self, user_ids: DataFrame) -> None:
-        """Take some listeners out of the parsed rows, and rebuild the marts from what is left."""
-        through = self._last_step().through
-        self._steps.append(_Step(_MARTS, through))
+        """Take some listeners out of the parsed rows and of every model, which must be caught up.
+
+        If this is stopped, the marts are rebuilt from the parsed rows that are left.
+        """
+        step = _Step(_MARTS, self._last_step().through)
+        self._steps.append(step)
         for table in (self.parsed, self.recovered):
             table.commits.remove(user_ids)
-        self._rebuild_marts(through)
+
+        def erase_sessions() -> None:
+            self.sessions.remove(user_ids)
+            self.listeners.rebuild(self.sessions)
+
+        erase_fact = partial(self.fact.erase, user_ids, staging.spelt_events(self.parsed_events()))
+        erase_plays = partial(self.episodes.erase, user_ids)
+        run_together(self.fact.spark, [erase_fact, erase_sessions, erase_plays])
+        self._steps.append(step._replace(done=True))
 
     def _still_invalid(self) -> DataFrame:
         rows = self.parsed.commits.read().withColumnRenamed("commit", "origin")
@@ -118,7 +129,7 @@ class EventModels:
         return lookup(invalid, self.recovered.read().select(*keys), keys, "left_anti")
 
     def _rebuild_marts(self, through: str | None) -> dict[str, float]:
-        events = staging.valid_events(self.parsed_events())
+        events = staging.spelt_events(self.parsed_events())
 
         def rebuild_listeners() -> None:
             self.sessions.rebuild(events)
@@ -154,7 +165,7 @@ class EventModels:
             self._steps.append(next(old for old in self._steps.newest_first() if _Step(*old).done))
 
     def _update_marts(self, table: LogTable, step: _Step) -> None:
-        events = staging.valid_events(table.read_commits([step.token]))
+        events = staging.spelt_events(table.read_commits([step.token]))
 
         def update_listeners() -> None:
             self.sessions.add_events(events, step.token)

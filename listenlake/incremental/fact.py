@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.incremental.periods import Periods, event_minute
+from listenlake.models import staging
 from listenlake.models.marts import distinct_events, longest_copy_first
 from listenlake.models.staging import EVENT_COLUMNS, mentioning, stg_user_events
-from listenlake.operators.joins import not_stored_yet, stack
+from listenlake.operators.joins import lookup, not_stored_yet, sieve, stack
 from listenlake.operators.ranking import first_per_key
 from listenlake.sources.inputs import literal_rows
 from listenlake.sources.location import Location
-from listenlake.sources.tables import PartitionedTable
+from listenlake.sources.scratch import materialized
+from listenlake.sources.tables import PartitionedTable, as_they_lie
 
 EVENTS = (
     "event_id string, user_id string, episode_id string, event_ts timestamp_ntz, "
@@ -40,6 +42,25 @@ def with_fact_layout(events: DataFrame) -> DataFrame:
     return events.withColumns({"event_date": day, "event_minute": event_minute()})
 
 
+def first_copies(
+    events: DataFrame, prefer: Sequence[str] = (), known: DataFrame | None = None
+) -> DataFrame:
+    """Each event's first copy by `prefer` and then the longest, with the fact's layout.
+
+    Events whose id is in the one column of `known` are left out. A single shuffle by time brings
+    together both the copies of an event and the events of a day, and splits even a busy second.
+    """
+    rows = staging.packed(events)
+    spelt = "timestamp" in rows.columns
+    time, key = ("timestamp", staging.event_key()) if spelt else ("event_ts", F.col("event_id"))
+    if known is not None:
+        rows = rows.join(known.toDF("_known"), key == F.col("_known"), "left_anti")
+    rows = with_fact_layout(staging.unpacked(rows.repartitionByRange(time, key)))
+    # Copies agree in all of these. In this order, the grouping also sorts the rows for their files.
+    shared = dict.fromkeys(["event_date", "event_type", "event_ts", time, "event_id"])
+    return first_per_key(rows, list(shared), [*prefer, longest_copy_first()])
+
+
 class DailyFact(PartitionedTable):
     """Distinct events in one folder per `event_date`, sorted by type and time within each file.
 
@@ -47,6 +68,7 @@ class DailyFact(PartitionedTable):
     minutes that its events fall in, however late they arrive. The files hold the time a second time
     as `event_minute`, because Spark pushes no filter on a zoneless timestamp into Parquet. The
     updating methods read their staged `events` more than once, so these should be stored rows.
+    They shuffle under half as much if these are `spelt_events`.
     """
 
     def __init__(self, location: Location, extra_columns: Sequence[str] = ()):
@@ -62,7 +84,7 @@ class DailyFact(PartitionedTable):
 
     def rebuild(self, events: DataFrame) -> None:
         """Replace the whole table."""
-        self.replace(with_fact_layout(distinct_events(events)))
+        self.replace(first_copies(events), as_they_lie)
 
     def append_new(self, events: DataFrame, prefer: Sequence[str] = ()) -> Periods:
         """Add the events that are not stored yet, and return the periods that were looked at.
@@ -95,6 +117,24 @@ class DailyFact(PartitionedTable):
         self.rewrite(days, lambda stored: distinct_events(stored.union(batch)))
         return days
 
+    def erase(self, user_ids: DataFrame, remaining: DataFrame) -> None:
+        """Take out some listeners' rows, and end where a rebuild from `remaining` events would.
+
+        Listener a-b of episode c shares ids with listener a of episode b-c, so a row that goes may
+        have stood for an event that stays. If this is stopped, the table has to be rebuilt.
+        """
+        pair = F.concat_ws("-", "user_id", "episode_id").alias("pair")
+        hyphened = F.col("user_id").contains("-") | F.col("episode_id").contains("-")
+        self.recover()
+        pairs = self.read().where(hyphened).select("user_id", pair)
+        going = lookup(sieve(pairs, user_ids, user_ids.count()), user_ids, "user_id", "left_semi")
+        with materialized(going.select("pair").distinct()) as gone:
+            self.remove(user_ids)
+            if count := gone.count():
+                near = sieve(remaining.select("*", pair), gone, count)
+                with materialized(lookup(near, gone, "pair", "left_semi").drop("pair")) as hidden:
+                    self.append_new(hidden)
+
     def backfill(self, raw: DataFrame, first: date, last: date) -> None:
         """Rebuild a range of days from the raw event table, whenever their rows were loaded."""
         events = stg_user_events(mentioning(raw, commonprefix([str(first), str(last)])))

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 
 from listenlake.functions.times import time_slot
 
+# So many short keys take about a hundred megabytes as a broadcast.
+BROADCAST_KEYS = 1_000_000
+# With three bits for each of four keys in a 64-bit word, about one other key in 100 gets through.
+_BITS_PER_KEY, _KEYS_PER_WORD = 3, 4
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
@@ -44,6 +49,29 @@ def lookup_as_of(rows: DataFrame, history: DataFrame, key: str, time: str) -> Da
     return lookup(rows, history, key, condition=valid).drop("valid_to")
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether some stored keys are few enough to send to every task."""
+    return keys.count() <= BROADCAST_KEYS
+
+
+def sieve(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """All rows that equal one of about `count` keys in their columns, and a few of the others.
+
+    This narrows a large table ahead of an exact join, without shuffling it. The keys are broadcast
+    as a Bloom filter of at most `BROADCAST_KEYS` words, so very many keys only let more rows
+    through. Null matches null, and the columns must have the same types on both sides.
+    """
+    words = min(count // _KEYS_PER_WORD + 1, BROADCAST_KEYS)
+    code = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(code, 6 * _BITS_PER_KEY), F.lit(words))
+    places = (F.shiftright(code, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
+    marks = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(marks), marked, "left_semi")
+
+
 def not_stored_yet(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is missing from a table that may be far larger than they are.
 

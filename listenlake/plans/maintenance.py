@@ -39,6 +39,11 @@ def replay_quarantine(warehouse: Warehouse, repairs: Repairs = SPELLING_REPAIRS)
     return recovered
 
 
+def with_user_id(raw: DataFrame) -> DataFrame:
+    """Raw event rows with the `user_id` that their payload names, be it valid or not."""
+    return raw.select("*", text_fields(F.col("data"), ["user_id"], ["user_id"]))
+
+
 def erase_listeners(warehouse: Warehouse, user_ids: DataFrame) -> None:
     """Remove the listeners in a one-column table from the raw tables, models and user history.
 
@@ -48,10 +53,6 @@ def erase_listeners(warehouse: Warehouse, user_ids: DataFrame) -> None:
     Not covered are landing files, lines that are not JSON and so name no listener, earlier exports,
     and the folders of the live figures, which have to be started anew.
     """
-
-    def with_user_id(raw: DataFrame) -> DataFrame:
-        return raw.select("*", text_fields(F.col("data"), ["user_id"], ["user_id"]))
-
     warehouse.catch_up()
     with materialized(user_ids.toDF("user_id").dropna().distinct()) as erased:
         users = lookup(warehouse.raw("raw_users"), erased, "user_id", "left_anti")

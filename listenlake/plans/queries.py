@@ -10,12 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenlake.functions.common import total
 from listenlake.incremental.history import nights_of
 from listenlake.models import marts
+from listenlake.models.catalog import define_models
 from listenlake.models.dataset import Dataset
 from listenlake.models.sessions import int_user_sessions
 from listenlake.models.staging import EVENT_COLUMNS
-from listenlake.operators.joins import stack
+from listenlake.operators.comparison import fingerprints, row_digest
+from listenlake.operators.joins import fits_broadcast, lookup, stack
 from listenlake.plans import maintenance, passing
 from listenlake.plans.build import build_and_test
 from listenlake.plans.observability import build_overview, record_build
@@ -27,6 +30,10 @@ from listenlake.sources.location import Location
 from listenlake.sources.scratch import materialize, materialized, output_folder
 from listenlake.sources.tables import publish
 
+# The tables that grow with the events.
+_EVENT_TABLES = ("raw_event_files", "stg_user_events", "int_user_sessions", "fact_user_events")
+_DIGEST_BUCKETS = 64
+
 
 def build_and_test_models(
     spark: SparkSession, data_dir: str, strict: bool = False, out: str | None = None
@@ -103,19 +110,36 @@ def erase_listeners(spark: SparkSession, data_dir: str, out: str | None = None)
     warehouse.histories["users"].apply(extracts)
     latest = F.col("extract_date") == F.lit(max(nights_of(extracts), default=None))
     users = extracts.groupBy("user_id").agg(F.bool_or(latest).alias("listed"))
-
-    before = materialize(_row_digests(warehouse).withColumn("earlier", F.lit(True)))
-    maintenance.erase_listeners(warehouse, users.where("NOT listed").select("user_id"))
-    after = _row_digests(warehouse).withColumn("earlier", F.lit(False))
-    row, earlier = F.isnotnull("digest"), F.col("earlier")
-    tallies = before.union(after).groupBy("name", "digest")
-    copies = tallies.agg(
-        F.count_if(row & earlier).alias("old"), F.count_if(row & ~earlier).alias("new")
-    )
-    return copies.groupBy("name").agg(
-        F.sum("old").alias("rows_before"),
-        F.sum("new").alias("rows_after"),
-        F.sum(F.when(F.col("old") == 0, F.col("new")).otherwise(0)).alias("rows_changed"),
+    erased = materialize(users.where("NOT listed").select("user_id"))
+
+    keys, tables = ["name", "bucket"], _tables(warehouse)
+    marks = erased.withColumn("erased", F.lit(True))
+    marks = F.broadcast(marks) if fits_broadcast(marks) else marks
+    marked = lookup(_row_digests(tables), marks, "user_id")
+    before = materialize(fingerprints(marked, [*keys, "erased"]))
+    earlier = _earlier_digests(tables, Dataset(spark, data_dir))
+    maintenance.erase_listeners(warehouse, erased)
+    tables = _tables(warehouse)
+    after = materialize(fingerprints(_row_digests(tables), keys))
+    counts = [
+        literal_rows(spark, [(name, 0) for name in tables], "name string, changed bigint"),
+        before.select("name", F.col("rows").alias("old")),
+        after.select("name", F.col("rows").alias("new")),
+    ]
+
+    # Single rows are compared only in buckets that hold anything but the other listeners' old rows.
+    differing = after.join(before.where(F.isnull("erased")), [*keys, "fingerprint"], "left_anti")
+    if altered := differing.select(*keys).collect():
+        names = sorted({name for name, _ in altered})
+        buckets = F.broadcast(literal_rows(spark, altered, "name string, bucket bigint"))
+        new = _row_digests({name: tables[name] for name in names}).join(buckets, keys)
+        old = stack(earlier[name] for name in names).join(buckets, keys)
+        unseen = new.join(old, [*keys, "digest"], "left_anti")
+        counts.append(unseen.select("name", F.lit(1).alias("changed")))
+    return stack(counts).groupBy("name").agg(
+        total("old").alias("rows_before"),
+        total("new").alias("rows_after"),
+        total("changed").alias("rows_changed"),
     )
 
 
@@ -128,18 +152,36 @@ def _stored_warehouse(folder: Location, data_dir: str, tables: Sequence[str]) ->
     return warehouse
 
 
-def _row_digests(warehouse: Warehouse) -> DataFrame:
-    """The table `name` and `digest` of every row. A null digest lists each table, even if empty."""
+def _tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     tables = {name: warehouse.raw(name) for name in RAW_TABLES} | warehouse.models()
-    tables["users_history_snapshot"] = warehouse.histories["users"].read()
-    to_the_microsecond = {
-        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    }
-    digest = F.unhex(F.sha1(F.to_json(F.struct("*"), to_the_microsecond))).alias("digest")
-    names = literal_rows(warehouse.spark, [(name,) for name in tables], "name string")
-    digests = (rows.select(F.lit(name).alias("name"), digest) for name, rows in tables.items())
-    return stack([names, *digests])
+    return tables | {"users_history_snapshot": warehouse.histories["users"].read()}
+
+
+def _earlier_digests(tables: dict[str, DataFrame], data: Dataset) -> dict[str, DataFrame]:
+    """The `_row_digests` of each table that was built from `data`, readable after it has changed.
+
+    Those of the large tables are not stored, but derived from `data` again if they are read.
+    """
+    raw = {name: data.table(name) for name in RAW_TABLES}
+    given = raw | define_models(data.parsed_events, raw["raw_users"], raw["raw_episodes"])
+    small = {name: rows for name, rows in tables.items() if name not in _EVENT_TABLES}
+    stored = materialize(_row_digests(small))
+    derived = {name: _row_digests({name: given[name]}) for name in _EVENT_TABLES}
+    return derived | {name: stored.where(F.col("name") == name) for name in small}
+
+
+def _row_digests(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every row's table `name`, `digest`, the `bucket` of that, and `user_id` if it has one."""
+
+    def digests(name: str, rows: DataFrame) -> DataFrame:
+        rows = marts.with_staging_names(rows)
+        digest = row_digest(rows.columns)
+        if name == "raw_event_files":
+            rows = maintenance.with_user_id(rows)
+        return rows.select(F.lit(name).alias("name"), digest, *{"user_id"} & set(rows.columns))
+
+    found = stack(digests(name, rows) for name, rows in tables.items())
+    return found.withColumn("bucket", F.pmod("digest.low", F.lit(_DIGEST_BUCKETS)))
 
 
 def _labelled_export(exports: Location, name: str) -> DataFrame:

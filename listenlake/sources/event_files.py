@@ -14,7 +14,7 @@ from listenlake.sources.keyed_table import KeyedTable
 from listenlake.sources.landing import list_files, read_lines
 from listenlake.sources.location import Location
 from listenlake.sources.scratch import materialized
-from listenlake.sources.tables import LogTable, Table, truncate
+from listenlake.sources.tables import COMPRESSION, LogTable, Table, truncate
 
 logger = logging.getLogger(__name__)
 
@@ -123,7 +123,7 @@ class RawEventTable(LogTable):
             "fate",
         )
         writer = stamped.write.partitionBy("fate").option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._incoming.path)
+        writer.mode("overwrite").parquet(self._incoming.path, compression=COMPRESSION)
         fates = Table(self._incoming, "data string, fate string").read().groupBy("fate").count()
         report = LoadReport(**dict(fates.collect()))
         if report.rejected:

@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.sources.location import Location
+from listenlake.sources.tables import COMPRESSION
 
 
 def checkpoint_root(spark: SparkSession) -> Location:
@@ -92,5 +93,5 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _copy(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").parquet(folder.path, compression=COMPRESSION)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)

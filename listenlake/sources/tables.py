@@ -8,17 +8,29 @@ atomically.
 
 import random
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.operators.joins import lookup
+from listenlake.operators.joins import fits_broadcast, lookup
 from listenlake.sources.inputs import literal_rows, parse_schema
 from listenlake.sources.journal import Journal
 from listenlake.sources.location import Location
 
 Change = Callable[[DataFrame], DataFrame]
 
+# Spark's default codec has no entropy coding, so it leaves hex ids and digits at their full length.
+COMPRESSION = "zstd"
+# From this size on, a partition is worth a write of its own.
+_LARGE_PARTITION_BYTES = 32 << 20
+
+
+def as_they_lie(rows: DataFrame) -> DataFrame:
+    """The arrangement for rows that already lie by partition, and so need no shuffle."""
+    return rows
+
 
 def published(folder: Location, name: str) -> Location:
     """Where `publish` keeps a table. Spark stages only writes to folders named like this."""
@@ -50,6 +62,8 @@ def overwrite_partitions(
     """Replace the partitions that the rows fall in. Those `folders` that get none end up empty."""
     old_files = [file for folder in folders if (file := next(folder.glob("part-*"), None))]
     writer = rows.write.partitionBy(partition).option("partitionOverwriteMode", "dynamic")
+    if "format" not in options:
+        writer = writer.option("compression", COMPRESSION)
     writer.save(table.path, mode="overwrite", **options)
     for file in old_files:
         if file.exists():
@@ -104,26 +118,27 @@ class PartitionedTable(Table):
         """The distinct partition values of some rows: one per folder, so a short list."""
         return sorted(row[0] for row in rows.select(self.partition).distinct().collect())
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, arrange: Change | None = None) -> None:
         self.recover()
-        self._overwrite(self._arrange(self._conform(rows)), self.location.glob("*=*"))
+        self._overwrite((arrange or self._arrange)(self._conform(rows)), self.location.glob("*=*"))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, arrange: Change | None = None) -> None:
         """Add rows. If this is stopped, some of them may be stored."""
         self.recover()
         # Under an attempt id of its own, the write cannot commit files that a killed job left.
         attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(31)}
-        writer = self._sorted(self._arrange(self._conform(rows))).write.options(**attempt)
-        writer.partitionBy(self.partition).mode("append").parquet(self.location.path)
+        arranged = (arrange or self._arrange)(self._conform(rows))
+        writer = self._sorted(arranged).write.options(**attempt)
+        writer.parquet(self.location.path, "append", self.partition, COMPRESSION)
 
-    def insert(self, values: Collection, missing: Change) -> None:
+    def insert(self, values: Collection, missing: Change, arrange: Change | None = None) -> None:
         """Append what `missing` finds lacking in the stored rows of some partitions.
 
         A repeat sees whatever a stopped attempt stored, and so adds only the rest.
         """
         self.recover()
         if values:
-            self.append(missing(self.read_partitions(values)))
+            self.append(missing(self.read_partitions(values)), arrange)
 
     def rewrite(self, values: Collection, change: Change, arrange: Change | None = None) -> None:
         """Replace some partitions by what `change` makes of their rows; leave the others alone.
@@ -138,13 +153,15 @@ class PartitionedTable(Table):
 
     def remove(self, keys: DataFrame, with_keys: Change = lambda rows: rows) -> None:
         """Rewrite the partitions that hold some keys without them. `with_keys` may derive those."""
+        few = fits_broadcast(keys)
 
-        def matching(rows: DataFrame, how: str) -> DataFrame:
-            return lookup(with_keys(rows), keys, keys.columns, how)
+        def matching(how: str, rows: DataFrame) -> DataFrame:
+            return lookup(with_keys(rows), F.broadcast(keys) if few else keys, keys.columns, how)
 
         self.recover()
-        affected = self.partitions_of(matching(self._scan([self.location]), "left_semi"))
-        self.rewrite(affected, lambda stored: matching(stored, "left_anti"))
+        affected = self.partitions_of(matching("left_semi", self._scan([self.location])))
+        rewrite = self._thin_out if few else self.rewrite
+        rewrite(affected, partial(matching, "left_anti"))
 
     def file_sizes(self) -> DataFrame:
         """Per partition, as text: its `files`, their `bytes` and the `largest`. No row is read."""
@@ -166,6 +183,20 @@ class PartitionedTable(Table):
                 if not (self.location / staged.name).exists():
                     staged.move_to(self.location / staged.name)
 
+    def _thin_out(self, values: Collection, keep: Change) -> None:
+        """Rewrite some partitions with fewer rows, each task writing what it read.
+
+        Spark sorts a task's rows by partition unless the value is a constant. Where the table has
+        no order of its own, large partitions are therefore written one at a time.
+        """
+        large = set()
+        if values and not self.sort:
+            sizes = self.file_sizes().where(F.col("bytes") >= _LARGE_PARTITION_BYTES)
+            large = set(self.partitions_of(sizes))
+        self.rewrite([value for value in values if str(value) not in large], keep, as_they_lie)
+        for value in (value for value in values if str(value) in large):
+            self.rewrite([value], keep, methodcaller("withColumn", self.partition, F.lit(value)))
+
     def _overwrite(self, arranged: DataFrame, folders: Iterable[Location]) -> None:
         overwrite_partitions(self._sorted(arranged), self.location, self.partition, folders)
 
@@ -207,7 +238,8 @@ class LogTable(Table):
 
     def append(self, rows: DataFrame, token: str) -> None:
         if not self.has(token):
-            self._conform(rows).write.mode("overwrite").parquet(self._incoming.path)
+            writer = self._conform(rows).write.mode("overwrite")
+            writer.parquet(self._incoming.path, compression=COMPRESSION)
             self.adopt(self._incoming, token)
 
     def adopt(self, written: Location, token: str) -> None:
