@@ -14,11 +14,11 @@ from listenlake.incremental.periods import Periods, event_minute
 from listenlake.models import staging
 from listenlake.models.marts import distinct_events, longest_copy_first
 from listenlake.models.staging import EVENT_COLUMNS, mentioning, stg_user_events
-from listenlake.operators.joins import lookup, not_stored_yet, sieve, stack
+from listenlake.operators.joins import fits_broadcast, lookup, not_stored_yet, sieve, stack
 from listenlake.operators.ranking import first_per_key
 from listenlake.sources.inputs import literal_rows
 from listenlake.sources.location import Location
-from listenlake.sources.scratch import materialized
+from listenlake.sources.scratch import WorkingCopies, materialized
 from listenlake.sources.tables import PartitionedTable, as_they_lie
 
 EVENTS = (
@@ -111,10 +111,23 @@ class DailyFact(PartitionedTable):
         return periods
 
     def upsert(self, events: DataFrame) -> list[date]:
-        """Merge events in as a rebuild would, rewriting only their days, and return those days."""
-        batch = with_fact_layout(events).select(*self.columns)
-        days = self.partitions_of(batch)
-        self.rewrite(days, lambda stored: distinct_events(stored.union(batch)))
+        """Merge events in as a rebuild would, touching only their days, and return those days.
+
+        New events are appended, so a day is rewritten only if a stored event on it is outranked.
+        """
+        periods = Periods.of(events)
+        days = periods.days()
+        self.recover()
+        if not days:
+            return days
+        with WorkingCopies() as copies:
+            stored = copies.keep(_copies_among(self.read_partitions(days), events, periods))
+            known = stored.select("event_id")
+            if count := known.count():
+                rivals = lookup(sieve(events, known, count), known, "event_id", "left_semi")
+                best = distinct_events(stored.union(with_fact_layout(rivals).select(*self.columns)))
+                self._exchange(copies.keep(best.subtract(stored)))
+            self.append(first_copies(events, known=known), as_they_lie)
         return days
 
     def erase(self, user_ids: DataFrame, remaining: DataFrame) -> None:
@@ -167,6 +180,17 @@ class DailyFact(PartitionedTable):
             F.count_if(F.col("event_type") == event_type).alias("typed_events"),
         )
 
+    def _exchange(self, rows: DataFrame) -> None:
+        """Put some rows in place of the stored ones with their ids."""
+        ids, arrange = rows.select("event_id"), None
+        if fits_broadcast(ids):
+            ids, arrange = F.broadcast(ids), as_they_lie
+
+        def exchanged(stored: DataFrame) -> DataFrame:
+            return stored.join(ids, "event_id", "left_anti").unionByName(self._arrange(rows))
+
+        self.rewrite(self.partitions_of(rows), exchanged, arrange)
+
 
 class ListenerFact(PartitionedTable):
     """Distinct events in one folder per hash bucket of `user_id`, sorted by listener and time.
@@ -198,6 +222,14 @@ class ListenerFact(PartitionedTable):
         return rows.repartitionByRange(self.partition, *self.sort)
 
 
+def _copies_among(stored: DataFrame, events: DataFrame, periods: Periods) -> DataFrame:
+    """The stored rows whose id hashes like an event's. Few of the other rows are shuffled."""
+    ids, code = events.select("event_id"), F.xxhash64("event_id")
+    count = sum(span.events for span in periods.spans)
+    near = sieve(stored.where(periods.touch("event_minute")), ids, count)
+    return near.join(ids.select(code.alias("_code")), code == F.col("_code"), "left_semi")
+
+
 def _into_files(files_per_day: dict[date, int], rows: DataFrame) -> DataFrame:
     """Deal the rows to one task per file that their day is to have."""
     *firsts, total = accumulate(files_per_day.values(), initial=0)

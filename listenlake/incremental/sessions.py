@@ -7,6 +7,7 @@ reads the sessions of the listeners with new events, and writes only the rows th
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from listenlake.incremental.periods import Periods, event_minute
 from listenlake.models.marts import USER_SESSION_METRICS, mart_user_session_metrics
@@ -25,21 +26,28 @@ class NumberedSessions(KeyedTable):
     """The sessions under their `session_id`.
 
     Ids count a listener's sessions in time order, so a late event that opens or joins earlier
-    sessions renumbers the later ones.
+    sessions renumbers the later ones. Only the number is stored and shuffled; reads hash it.
     """
 
     def __init__(self, location: Location, gap: timedelta = SESSION_GAP):
-        super().__init__(location, f"session_id string, {_SPANS}", ["user_id", "session_id"])
+        schema = f"{_SPANS}, session_number bigint"
+        super().__init__(location, schema, ["user_id", "session_number"])
+        self.columns = ["session_id", *self.columns]
         self.gap = gap
 
     def rebuild(self, events: DataFrame) -> None:
         """Replace the table by the sessions of some staged events."""
-        self.replace(with_session_id(merge_spans(activity_spans(events, self.gap), self.gap)))
+        self.replace(merge_spans(activity_spans(events, self.gap), self.gap))
 
     def add_events(self, events: DataFrame, token: str) -> None:
         """Merge in staged events, once per token."""
         before = self.read(matching=_listeners(events))
-        self.merge_difference(before, with_session_id(_merged(before, events, self.gap)), token)
+        self.merge_difference(before, _merged(before, events, self.gap), token)
+
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        outdated = F.raise_error("These sessions were stored without their numbers; rebuild them")
+        number = F.coalesce("session_number", outdated)
+        return with_session_id(rows.withColumn("session_number", number))
 
 
 class TimedSessions(KeyedTable):

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from listenlake.operators.joins import sieve
 from listenlake.sources.inputs import parse_schema
 from listenlake.sources.journal import Journal
 from listenlake.sources.location import Location
 from listenlake.sources.tables import Change, PartitionedTable, checked_token
 
 _COMPACTED = 0
+_MANY_KEYS = 10_000
 
 
 class _State(NamedTuple):
@@ -155,16 +157,22 @@ class KeyedTable:
         )
 
     def _around(self, wanted: DataFrame, state: _State) -> DataFrame:
-        """The buckets of some keys. The range of text keys also lets the scan skip pages."""
+        """The buckets of some keys. The range of text keys also lets the scan skip pages.
+
+        Many keys may be too many to broadcast, so for them the rows are sieved ahead of the join.
+        """
         key = F.col(self.keys[0])
         is_text = isinstance(wanted.schema[self.keys[0]].dataType, StringType)
         ends = F.min(key.cast("string")).alias("low"), F.max(key.cast("string")).alias("high")
-        found = wanted.groupBy(self._bucket(state).alias("bucket")).agg(*ends).collect()
+        by_bucket = wanted.groupBy(self._bucket(state).alias("bucket"))
+        found = by_bucket.agg(*ends, F.count("*").alias("wanted")).collect()
         self.recover()
         rows = self._versions.read_partitions([row.bucket for row in found])
         bounds = [end for row in found for end in (row.low, row.high) if end is not None]
         if is_text and bounds:
-            return rows.where(key.between(min(bounds), max(bounds)) | key.isNull())
+            rows = rows.where(key.between(min(bounds), max(bounds)) | key.isNull())
+        if (count := sum(row.wanted for row in found)) >= _MANY_KEYS:
+            return sieve(rows, wanted.to(rows.select(*wanted.columns).schema), count)
         return rows
 
     def _current(self, versions: DataFrame, state: _State, narrowed: bool = False) -> DataFrame:
@@ -177,7 +185,11 @@ class KeyedTable:
             base, changes = rows.where(version <= state.base), rows.where(version > state.base)
             unchanged = _join_null_safe(base, changes.select(*self.keys), "left_anti")
             rows = unchanged.drop("key_bucket").unionByName(self._latest(changes))
-        return rows.where("NOT _deleted").select(*self.columns)
+        return self._completed(rows.where("NOT _deleted")).select(*self.columns)
+
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        """Add those of the `columns` that are not stored."""
+        return rows
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = F.max(F.struct("_version", "_deleted", *self._values)).alias("_latest")
