@@ -93,14 +93,17 @@ class EventModels:
             self._add(parsed, self.parsed, loads[0])
         return bool(loads)
 
+    def recoverable(self, repairs: staging.Repairs) -> DataFrame:
+        """The quarantined rows that are valid once repaired, as parsed. Nothing is changed."""
+        quarantined = self._still_invalid().select("data", "origin")
+        return staging.parse_events(quarantined, repairs=repairs).where(F.isnull("issue_type"))
+
     def replay(self, repairs: staging.Repairs) -> DataFrame:
         """Take in the quarantined rows that are valid once repaired, and return them as staged.
 
         The models must be caught up. A row is recovered once, however often this is called.
         """
-        quarantined = self._still_invalid().select("data", "origin")
-        repaired = staging.parse_events(quarantined, repairs=repairs)
-        valid = repaired.where(F.isnull("issue_type")).hint("rebalance")
+        valid = self.recoverable(repairs).hint("rebalance")
         token = self._add(valid, self.recovered, self._last_step().through)
         return staging.valid_events(self.recovered.read_commits([token]))
 

@@ -82,6 +82,11 @@ class DailyFact(PartitionedTable):
         """At least the events of some periods. Other days and most pages are not read."""
         return self.read_partitions(periods.days()).where(periods.touch("event_minute"))
 
+    def copies_of(self, events: DataFrame) -> DataFrame:
+        """At least the stored rows that have the id of one of some events."""
+        periods = Periods.of(events)
+        return _copies_among(self.read_partitions(periods.days()), events, periods)
+
     def rebuild(self, events: DataFrame) -> None:
         """Replace the whole table."""
         self.replace(first_copies(events), as_they_lie)

@@ -16,7 +16,7 @@ from listenlake.models import marts
 from listenlake.models.catalog import define_models
 from listenlake.models.dataset import Dataset
 from listenlake.models.sessions import int_user_sessions
-from listenlake.models.staging import EVENT_COLUMNS
+from listenlake.models.staging import EVENT_COLUMNS, valid_events
 from listenlake.operators.comparison import fingerprints, row_digest
 from listenlake.operators.joins import fits_broadcast, lookup, stack
 from listenlake.plans import maintenance, passing
@@ -92,9 +92,12 @@ def replay_quarantine(spark: SparkSession, data_dir: str, out: str | None = None
     """Recover the events whose type or time was misspelt, and say what each did to the fact."""
     warehouse = _stored_warehouse(output_folder(spark, out), data_dir, ["raw_event_files"])
     fact, values = warehouse.events.fact, F.struct(*EVENT_COLUMNS[1:])
-    before = materialize(fact.read().select("event_id", values.alias("before")))
-    recovered = maintenance.replay_quarantine(warehouse).groupBy("event_id").count()
-    compared = fact.read().join(recovered, "event_id").join(before, "event_id", "left")
+    mendable = valid_events(warehouse.events.recoverable(maintenance.SPELLING_REPAIRS))
+    with materialized(mendable.select("event_id", "event_ts")) as events:
+        before = materialize(fact.copies_of(events).select("event_id", values.alias("before")))
+    recovered = maintenance.replay_quarantine(warehouse)
+    after = fact.copies_of(recovered).join(recovered.groupBy("event_id").count(), "event_id")
+    compared = after.join(before, "event_id", "left")
     change = F.when(F.isnull("before"), "insert").when(F.col("before") == values, "same")
     return compared.select(
         *EVENT_COLUMNS,
