@@ -27,6 +27,8 @@ _COUNTS = {
     "repeated_values": "count_if(rows > 1)",
     "rows_without_parent": "sum(if(in_parent, 0, rows))",
 }
+# If more hashes than this repeat, a screened check tallies every value after all.
+_LISTED_HASHES = 1_000
 
 
 @dataclass(frozen=True)
@@ -67,14 +69,26 @@ class NotNull(Check):
 
 @dataclass(frozen=True)
 class Unique(Check):
-    """Fails once per non-null value that repeats."""
+    """Fails once per non-null value that repeats.
+
+    Long keys of a large stored model should be `screened`: a report then tallies only those that
+    `may_repeat`, at the price of one more scan.
+    """
 
     name = "unique"
     counts = "repeated_values"
+    screened: bool = False
 
     def suspect(self) -> Column:
         return self.value.isNotNull()
 
+    def may_repeat(self, models: Models) -> Column:
+        """True at least for the values that repeat. Finding out shuffles only their hashes."""
+        code = F.xxhash64(self.value)
+        tally = models[self.model].where(self.suspect()).groupBy(code).count()
+        repeated = [row[0] for row in tally.where("count > 1").take(_LISTED_HASHES + 1)]
+        return code.isin(repeated) if len(repeated) <= _LISTED_HASHES else F.lit(True)
+
     def failing_rows(self, models: Models) -> DataFrame:
         return self._suspect_values(models).where(F.col("n_records") > 1)
 
@@ -148,6 +162,8 @@ def check_report(
             copies = F.count("*").over(Window.partitionBy(check.value))
             models[check.model] = models[check.model].withColumn(f"_copies_{number}", copies)
             suspect &= F.col(f"_copies_{number}") > 1
+        elif isinstance(check, Unique) and check.screened:
+            suspect &= check.may_repeat(models)
         roles[check.model].append(F.when(suspect, _finding(number, check.column)))
         if isinstance(check, Relationships):
             roles[check.parent].append(_finding(number, check.parent_column, is_parent=True))

@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 # Events dated before this come from devices with a wrong clock.
 EARLIEST_EVENT_TIME = datetime(2024, 1, 1)
 
-UNIQUE_EVENTS = Unique("fact_user_events", "Event ID")
+UNIQUE_EVENTS = Unique("fact_user_events", "Event ID", screened=True)
 WAREHOUSE_CHECKS: tuple[Check, ...] = (
     NotNull("stg_user_events", "event_id"),
     NotNull("stg_user_events", "user_id"),
