@@ -14,7 +14,7 @@ from listenlake.incremental.periods import Periods, event_minute
 from listenlake.models import staging
 from listenlake.models.marts import distinct_events, longest_copy_first
 from listenlake.models.staging import EVENT_COLUMNS, mentioning, stg_user_events
-from listenlake.operators.joins import fits_broadcast, lookup, not_stored_yet, sieve, stack
+from listenlake.operators.joins import fits_broadcast, lookup, sieve
 from listenlake.operators.ranking import first_per_key
 from listenlake.sources.inputs import literal_rows
 from listenlake.sources.location import Location
@@ -94,25 +94,16 @@ class DailyFact(PartitionedTable):
     def append_new(self, events: DataFrame, prefer: Sequence[str] = ()) -> Periods:
         """Add the events that are not stored yet, and return the periods that were looked at.
 
-        Stored rows never change. Among new copies, the first by the `prefer` columns is kept. The
-        bulk of a live batch covers a few minutes, and is looked up in just those. The late events
-        are looked up apart: they reach far back, but are few enough not to need a shuffle.
+        Stored rows never change. Among new copies, the first by the `prefer` columns is kept.
         """
         periods = Periods.of(events)
-        order = [*prefer, longest_copy_first()]
-        batch = with_fact_layout(first_per_key(events, ["event_id"], order))
-        minute = "event_minute"
-        bulk, late = periods.split_off_bulk()
-        parts = [(bulk, bulk.touch(minute)), (late, ~bulk.touch(minute))]
-
-        def missing(stored: DataFrame) -> DataFrame:
-            return stack(
-                not_stored_yet(batch.where(chosen), stored.where(part.touch(minute)), ["event_id"])
-                for part, chosen in parts
-                if part.spans
-            )
-
-        self.insert(periods.days(), missing)
+        with WorkingCopies() as copies:
+
+            def missing(stored: DataFrame) -> DataFrame:
+                known = copies.keep(_copies_among(stored, events, periods).select("event_id"))
+                return first_copies(events, prefer, known)
+
+            self.insert(periods.days(), missing, as_they_lie)
         return periods
 
     def upsert(self, events: DataFrame) -> list[date]:

@@ -12,7 +12,6 @@ from listenlake.functions.times import time_slot
 
 MINUTE = timedelta(minutes=1)
 _MINUTES_PER_DAY = 24 * 60
-_BULK_SHARE = 0.2
 
 
 def event_minute(time: str = "event_ts") -> Column:
@@ -44,12 +43,6 @@ class Periods:
         wider = (Span(first - extra, last + extra, events) for first, last, events in self.spans)
         return type(self)(tuple(wider))
 
-    def split_off_bulk(self) -> tuple[Self, Self]:
-        """The few hours that each hold a large share of the events, and the others."""
-        large = _BULK_SHARE * sum(span.events for span in self.spans)
-        bulk = tuple(span for span in self.spans if span.events >= large)
-        return type(self)(bulk), type(self)(tuple(span for span in self.spans if span not in bulk))
-
     def days(self) -> list[date]:
         numbers = {
             day + 1

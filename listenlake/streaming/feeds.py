@@ -60,7 +60,7 @@ class FactFeed(EventFeed):
         self.fact = DailyFact(folder / "fact", ["batch string"])
 
     def update(self, parsed: DataFrame, token: str) -> None:
-        self.append(staging.valid_events(parsed), token)
+        self.append(staging.spelt_events(parsed), token)
 
     def append(self, events: DataFrame, token: str) -> Periods:
         """Add the events that the fact lacks, and return the periods of all of them."""

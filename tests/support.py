@@ -126,6 +126,21 @@ def rows_scanned(frame: DataFrame) -> int:
     return scanned(frame._jdf.queryExecution().executedPlan())
 
 
+def shuffled_columns(frame: DataFrame) -> list[list[str]]:
+    """The names of the columns in each shuffle that a query is planned with."""
+
+    def below(node) -> Iterator[list[str]]:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from below(node.executedPlan())
+        if kind == "ShuffleExchangeExec":
+            yield list(node.schema().fieldNames())
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    return list(below(frame._jdf.queryExecution().executedPlan()))
+
+
 def _arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 
