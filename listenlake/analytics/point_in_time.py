@@ -5,18 +5,26 @@ from pyspark.sql import functions as F
 
 from listenlake.functions.common import total
 from listenlake.models.marts import with_completion_rate
+from listenlake.models.staging import event_key
 from listenlake.operators.joins import lookup_as_of
 
 
 def events_with_dimensions(
     fact: DataFrame, user_history: DataFrame, episode_history: DataFrame
 ) -> DataFrame:
-    """Each event with its valid user and episode versions; nulls before an id's first version."""
-    events = fact.select("event_id", "event_ts", "user_id", "episode_id")
+    """Each event with its valid user and episode versions; nulls before an id's first version.
+
+    `spelt_events` get their ids only after the joins, which then have far less to shuffle.
+    """
+    spelt = "timestamp" in fact.columns
+    carried = ["timestamp", "event_type"] if spelt else ["event_id"]
+    events = fact.select("event_ts", "user_id", "episode_id", *carried)
     events = lookup_as_of(events, user_history.drop("signup_date"), "user_id", "event_ts")
     events = events.withColumnRenamed("valid_from", "user_valid_from")
     events = lookup_as_of(events, episode_history.drop("release_date"), "episode_id", "event_ts")
-    return events.withColumnRenamed("valid_from", "episode_valid_from")
+    events = events.withColumnRenamed("valid_from", "episode_valid_from")
+    event_id = event_key().alias("event_id") if spelt else "event_id"
+    return events.select(event_id, *events.drop(*carried).columns)
 
 
 def country_listening(fact: DataFrame, user_history: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from listenlake.analytics import audiences, engagement, extended, flows, listene
 from listenlake.incremental.history import EPISODES, USERS, versions
 from listenlake.models.dataset import Dataset
 from listenlake.models.dimensions import star_join
-from listenlake.models.marts import distinct_events
-from listenlake.models.staging import mentioning
+from listenlake.models.marts import distinct_events, distinct_spelt_events
+from listenlake.models.staging import mentioning, spelt_events
 from listenlake.sources.scratch import materialize, output_folder
 from listenlake.sources.tables import publish
 
@@ -160,7 +160,8 @@ def events_with_dimensions_as_of(spark: SparkSession, data_dir: str) -> DataFram
     data = Dataset(spark, data_dir)
     users = versions(USERS.reduce(data.table("user_extracts")), USERS)
     episodes = versions(EPISODES.reduce(data.table("episode_extracts")), EPISODES)
-    return point_in_time.events_with_dimensions(data.fact, users, episodes)
+    fact = distinct_spelt_events(spelt_events(data.parsed_events))
+    return point_in_time.events_with_dimensions(fact, users, episodes)
 
 
 def country_listening_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
