@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from listenlake.functions.common import exact
 from listenlake.functions.times import calendar_day, clock_hour, interval, utc_hour
 from listenlake.models.dimensions import with_country
-from listenlake.models.staging import ISSUE_TYPES, valid_events
+from listenlake.models.staging import ISSUE_TYPES, spelt_events
 from listenlake.operators.joins import lookup, with_nearest
 from listenlake.sources.keyed_table import KeyedTable
 from listenlake.sources.location import Location
@@ -41,7 +41,7 @@ class DailyDashboard(FactFeed):
         )
 
     def update(self, parsed: DataFrame, token: str) -> None:
-        periods = self.append(valid_events(parsed), token)
+        periods = self.append(spelt_events(parsed), token)
         with WorkingCopies() as copies:
             added = copies.keep(_added_by(self.fact.during(periods), token, self.counted.keys))
             activity = copies.keep(_mark_new(added, self.counted_among(added, periods.days())))
@@ -76,7 +76,7 @@ class HourlyCountryActivity(FactFeed):
         )
 
     def update(self, parsed: DataFrame, token: str) -> None:
-        periods = self.append(valid_events(parsed), token)
+        periods = self.append(spelt_events(parsed), token)
         stored = self.fact.during(periods.widened(timedelta(hours=1)))
         hourly = stored.withColumn("hour_start", clock_hour(F.col("event_ts")))
         activity = with_country(_new_activity(hourly, token, ["hour_start"]), self.users)
@@ -101,7 +101,7 @@ class PlayMatches(FactFeed):
 
     def update(self, parsed: DataFrame, token: str) -> None:
         pair = ["user_id", "episode_id"]
-        events = valid_events(parsed).where(F.col("event_type").isin("play", "complete"))
+        events = spelt_events(parsed).where(F.col("event_type").isin("play", "complete"))
         periods = self.append(events, token).widened(self.window)
         touched = events.select(*pair).distinct()
         nearby = lookup(self.fact.during(periods), touched, pair, "left_semi")

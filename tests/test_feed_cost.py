@@ -2,7 +2,7 @@
 
 from unittest.mock import patch
 
-from listenlake.streaming import feeds
+from listenlake.streaming import feeds, figures
 from tests.support import payload, raw_rows, rows, shuffled_columns
 
 BATCH = [payload(duration=1), payload(duration=2), payload(time="2025-03-01T10:00:00+02:00")]
@@ -19,3 +19,9 @@ def test_the_fact_feed_shuffles_a_batch_once(folder):
     job = feeds.FactFeed(folder)
     assert_one_shuffle_without_ids(job)
     assert rows(job.read().select("duration")) == [(None,), (2,)]
+
+
+def test_the_hourly_figures_shuffle_a_batch_once_for_their_fact(spark, folder):
+    job = figures.HourlyCountryActivity(folder, spark.sql("SELECT 'u' user_id, 'DE' country"))
+    assert_one_shuffle_without_ids(job)
+    assert rows(job.read().drop("hour_start")) == [("DE", 2, 2, 0, 1)]
