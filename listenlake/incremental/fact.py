@@ -1,7 +1,8 @@
 """The stored fact: laid out by day for dashboards and updates, or by listener for lookups."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
 from functools import partial
 from itertools import accumulate
@@ -42,6 +43,13 @@ def with_fact_layout(events: DataFrame) -> DataFrame:
     return events.withColumns({"event_date": day, "event_minute": event_minute()})
 
 
+@contextmanager
+def stored_events(events: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialized`, for `spelt_events`. The copy does without their ids."""
+    with materialized(events.drop("event_id")) as stored:
+        yield stored.withColumn("event_id", staging.event_key()).select(*events.columns)
+
+
 def first_copies(
     events: DataFrame, prefer: Sequence[str] = (), known: DataFrame | None = None
 ) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions.times import from_epoch_micros
-from listenlake.models.staging import stg_user_events
+from listenlake.incremental.fact import stored_events
+from listenlake.models.staging import parse_events, spelt_events
 from listenlake.sources.inputs import loaded_between
 from listenlake.sources.location import Location
-from listenlake.sources.scratch import materialized
 
 Update = Callable[[DataFrame, str], object]
 
@@ -47,7 +47,7 @@ class LoadProgress:
         for start, end in pairwise([None, *cutoffs]):
             if end not in done:
                 rows = loaded_between(raw, _moment(start), _moment(end))
-                with materialized(stg_user_events(rows, [loaded_at])) as events:
+                with stored_events(spelt_events(parse_events(rows), [loaded_at])) as events:
                     update(events, f"before-{end}")
                 self._note("done", end)
 
