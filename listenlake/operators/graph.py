@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from listenlake.operators.joins import lookup
 from listenlake.sources.scratch import WorkingCopies
 
+# A node's outgoing links are kept in lists of about this length, so a hub's are spread over many.
+_LINKS_PER_LIST = 256
+
 
 def page_rank(
     edges: DataFrame,
@@ -24,6 +27,9 @@ def page_rank(
     alike. The scores are the solution of x = 1 + damping * inflow(x), scaled to add up to 1, which
     spares a global sum in every step. Once the moves of all x in a step lie within `tolerance` of
     each other and of 0, every score is within about that fraction of its exact value.
+
+    Nodes are numbered and their links put in lists once, so a step sorts and joins about one row
+    per node instead of one per edge.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
@@ -33,11 +39,14 @@ def page_rank(
         F.bool_or("passes_on").alias("passes_on"),
     )
     with WorkingCopies() as copies:
-        links = copies.keep(_with_own_links(edges))
-        scores = saved = links.where("own").select("source", F.lit(1.0).alias("score"))
+        edges = copies.keep(edges.select("source", "target", "share"))
+        numbers = copies.keep(_numbered_nodes(edges))
+        links = copies.advance(edges, _link_lists(edges, numbers))
+        scores = saved = numbers.select("number", F.lit(1.0)).toDF("source", "score")
         for _ in range(0, max_steps, steps_per_save):
             for _ in range(steps_per_save):
-                flows = lookup(links, scores.select("source", "score"), "source", "inner")
+                lists = lookup(links, scores.select("source", "score"), "source", "inner")
+                flows = lists.select("score", F.inline("links"))
                 scores = flows.groupBy(F.col("target").alias("source")).agg(*step)
             saved = copies.advance(saved, scores)
             nodes, total, passed_on, movement = saved.agg(
@@ -48,7 +57,8 @@ def page_rank(
             ).first()
             if nodes == 0 or movement <= tolerance:
                 share = F.col("score") / F.lit(total)
-                return copies.hand_over(saved).select("source", share).toDF("node", "score")
+                named = saved.join(numbers.withColumnRenamed("number", "source"), "source")
+                return copies.hand_over(copies.keep(named.select("node", share.alias("score"))))
             # At the solution, what leaks away in a step equals what is put in. Scaling to that
             # balance removes the part of the error that would otherwise fade most slowly.
             balance = nodes / (total - damping * passed_on)
@@ -71,12 +81,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return copies.hand_over(links).withColumnRenamed("other", "component")
 
 
-def _with_own_links(edges: DataFrame) -> DataFrame:
-    """Add a weightless link from each node to itself, which keeps the node in every step."""
-    ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "source"))
-    own = ends.groupBy("source").agg(F.bool_or(F.col("end") == 0).alias("passes_on"))
-    own = own.withColumns({"target": F.col("source"), "share": F.lit(0.0), "own": F.lit(True)})
-    return edges.select("source", "target", "share").unionByName(own, allowMissingColumns=True)
+def _numbered_nodes(edges: DataFrame) -> DataFrame:
+    """Each `node` with its `outgoing` edges and a `number`, which holds only once it is stored."""
+    ends = edges.select(F.posexplode(F.array("source", "target")).alias("end", "node"))
+    nodes = ends.groupBy("node").agg(F.count_if(F.col("end") == 0).alias("outgoing"))
+    return nodes.withColumn("number", F.monotonically_increasing_id())
+
+
+def _link_lists(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The `links` of each numbered `source`. A weightless one to itself keeps it in every step."""
+    sources = numbers.toDF("source", "outgoing", "from")
+    targets = numbers.select("node", "number").toDF("target", "to")
+    part = F.pmod(F.xxhash64("to"), F.ceil(F.col("outgoing") / _LINKS_PER_LIST))
+    numbered = lookup(lookup(edges, sources, "source", "inner"), targets, "target", "inner")
+    links = numbered.select("from", part, "to", "share").toDF("source", "part", "target", "share")
+    own = numbers.selectExpr(
+        *("number AS source", "0L AS part", "number AS target", "0D AS share"),
+        *("true AS own", "outgoing > 0 AS passes_on"),
+    )
+    lists = links.unionByName(own, allowMissingColumns=True).groupBy("source", "part")
+    link = F.struct("target", "share", "own", "passes_on")
+    return lists.agg(F.collect_list(link).alias("links")).drop("part")
 
 
 def _both_directions(links: DataFrame) -> DataFrame:
