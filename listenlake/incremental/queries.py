@@ -15,12 +15,12 @@ from listenlake.functions.common import total
 from listenlake.functions.times import calendar_day
 from listenlake.incremental import history
 from listenlake.incremental.episodes import EpisodeMart
-from listenlake.incremental.fact import LISTENER_BUCKETS, DailyFact, ListenerFact
+from listenlake.incremental.fact import LISTENER_BUCKETS, DailyFact, ListenerFact, stored_events
 from listenlake.incremental.progress import LoadProgress
 from listenlake.incremental.sessions import NumberedSessions
 from listenlake.models.dataset import Dataset
 from listenlake.models.sessions import SESSION_COLUMNS
-from listenlake.models.staging import mentioning, stg_user_events
+from listenlake.models.staging import mentioning, parse_events, spelt_events, stg_user_events
 from listenlake.sources.inputs import loaded_between, read_input
 from listenlake.sources.scratch import materialize, materialized, output_folder
 
@@ -78,7 +78,7 @@ def refresh_changed_days(
     """Upsert the rows loaded from `cutoff` on into the fact, and mark the days that it rewrote."""
     raw = read_input(spark, data_dir, "raw_event_files")
     fact = _stored_fact(loaded_between(raw, before=cutoff), out)
-    with materialized(stg_user_events(loaded_between(raw, since=cutoff))) as events:
+    with stored_events(spelt_events(parse_events(loaded_between(raw, since=cutoff)))) as events:
         days = fact.upsert(events)
     refreshed = F.col("event_date").isin([calendar_day(day) for day in days])
     return fact.read().withColumn("day_refreshed", refreshed)
@@ -192,7 +192,8 @@ def episode_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_fact(raw: DataFrame, out: str | None) -> DailyFact:
     fact = DailyFact(output_folder(raw.sparkSession, out) / "fact_by_day")
-    fact.rebuild(stg_user_events(raw))
+    with stored_events(spelt_events(parse_events(raw))) as events:
+        fact.rebuild(events)
     return fact
 
 
