@@ -11,6 +11,7 @@ from tests.support import shuffled_columns
 BUILDS = [
     queries.publish_passing_rows,
     queries.build_and_test_models,
+    queries.observability_report,
 ]
 
 
