@@ -51,10 +51,10 @@ class EventModels:
     def parsed_events(self) -> DataFrame:
         """Every raw row as parsed, with recovered events in place of their quarantined rows."""
         if not any(self.recovered.tokens()):
-            return self.parsed.read()
+            return staging.spelt_out(self.parsed.read())
         valid = self.parsed.read().where(F.isnull("issue_type"))
         others = self._still_invalid().union(self.recovered.read())
-        return valid.union(others.drop("origin"))
+        return staging.spelt_out(valid.union(others.drop("origin")))
 
     def rebuild(self, raw: DataFrame, through: str | None) -> dict[str, float]:
         """Replace all models from raw rows up to some load; returns the seconds per mart.
@@ -62,7 +62,7 @@ class EventModels:
         The result follows from the raw rows alone, so recovered events are quarantined again.
         """
         self.invalidate()
-        self.parsed.replace(staging.without_valid_payloads(staging.parse_events(raw)), _PARSE)
+        self.parsed.replace(_parsed_for_storage(raw), _PARSE)
         truncate(self.recovered.location)
         self._steps.append(_Step(_MARTS, through))
         return self._rebuild_marts(through)
@@ -89,8 +89,7 @@ class EventModels:
             self.catch_up(raw)
             return True
         if loads:
-            parsed = staging.without_valid_payloads(staging.parse_events(raw.read_commits(loads)))
-            self._add(parsed, self.parsed, loads[0])
+            self._add(_parsed_for_storage(raw.read_commits(loads)), self.parsed, loads[0])
         return bool(loads)
 
     def recoverable(self, repairs: staging.Repairs) -> DataFrame:
@@ -168,7 +167,7 @@ class EventModels:
             self._steps.append(next(old for old in self._steps.newest_first() if _Step(*old).done))
 
     def _update_marts(self, table: LogTable, step: _Step) -> None:
-        events = staging.spelt_events(table.read_commits([step.token]))
+        events = staging.spelt_events(staging.spelt_out(table.read_commits([step.token])))
 
         def update_listeners() -> None:
             self.sessions.add_events(events, step.token)
@@ -180,6 +179,10 @@ class EventModels:
         self._steps.append(step._replace(done=True))
 
 
+def _parsed_for_storage(raw: DataFrame) -> DataFrame:
+    return staging.condensed(staging.without_valid_payloads(staging.parse_events(raw)))
+
+
 def _loads_after(raw: LogTable, token: str | None) -> list[str] | None:
     """The raw table's loads after one, newest first; None if it no longer has that one."""
     later = []

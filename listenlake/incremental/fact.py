@@ -58,15 +58,22 @@ def first_copies(
     Events whose id is in the one column of `known` are left out. A single shuffle by time brings
     together both the copies of an event and the events of a day, and splits even a busy second.
     """
-    rows = staging.packed(events)
-    spelt = "timestamp" in rows.columns
-    time, key = ("timestamp", staging.event_key()) if spelt else ("event_ts", F.col("event_id"))
+    spelt = "timestamp" in events.columns
     if known is not None:
-        rows = rows.join(known.toDF("_known"), key == F.col("_known"), "left_anti")
-    rows = with_fact_layout(staging.unpacked(rows.repartitionByRange(time, key)))
+        same = (staging.event_key() if spelt else F.col("event_id")) == F.col("_known")
+        missing = staging.packed(events).join(known.toDF("_known"), same, "left_anti")
+        events = staging.unpacked(missing)
     # Copies agree in all of these. In this order, the grouping also sorts the rows for their files.
-    shared = dict.fromkeys(["event_date", "event_type", "event_ts", time, "event_id"])
-    return first_per_key(rows, list(shared), [*prefer, longest_copy_first()])
+    shared = ["event_date", "event_type", "event_ts", "event_id"]
+    if spelt:
+        pair = F.xxhash64(F.concat_ws("-", "user_id", "episode_id"))
+        moved = staging.encoded(events).repartitionByRange("moment", pair)
+        rows = staging.decoded(moved).withColumn("_pair", pair)
+        shared += ["timestamp", "moment", "_pair"]
+    else:
+        rows = events.repartitionByRange("event_ts", "event_id")
+    first = first_per_key(with_fact_layout(rows), shared, [*prefer, longest_copy_first()])
+    return first.drop("moment", "_pair")
 
 
 class DailyFact(PartitionedTable):
