@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listenlake.functions.times import clock_time
 from listenlake.incremental.history import EPISODES, USERS, Dimension
 from listenlake.models.staging import parse_events
-from listenlake.operators.joins import lookup, stack
+from listenlake.operators.joins import fits_broadcast, lookup, stack
 from listenlake.operators.ranking import first_per_key
 from listenlake.plans.build import build_and_test
 from listenlake.plans.observability import record_build
@@ -45,7 +45,7 @@ def publish_passing_rows(source: Warehouse, target: Warehouse, exports: Location
             ],
         )
         raw = source.raw("raw_event_files")
-        events = copies.keep(_judged_events(raw, users.where(kept), episodes.where(kept)))
+        events = _judged_events(raw, users.where(kept), episodes.where(kept), copies)
         judged = {"raw_users": users, "raw_episodes": episodes, "raw_event_files": events}
 
         def store(name: str) -> DataFrame:
@@ -84,16 +84,25 @@ def _judged_dimension(
     return copies.keep(marked.select("written.*", outcome.alias("outcome")))
 
 
-def _judged_events(raw: DataFrame, users: DataFrame, episodes: DataFrame) -> DataFrame:
-    rows = parse_events(raw)
-    for dimension, key in ((users, "user_id"), (episodes, "episode_id")):
-        rows = lookup(rows, dimension.select(key, F.lit(True).alias(f"known_{key}")), key)
-    outcome = (
-        F.when(F.isnotnull("issue_type"), "invalid")
-        .when(F.col("event_ts") < clock_time(EARLIEST_EVENT_TIME), "accepted_range")
-        .when(F.col("known_user_id") & F.col("known_episode_id"), KEPT)
-        .otherwise("relationships")
+def _judged_events(
+    raw: DataFrame, users: DataFrame, episodes: DataFrame, copies: WorkingCopies
+) -> DataFrame:
+    """The raw rows with their `outcome`.
+
+    They are joined to the ids that the dimensions lack. These can still be broadcast when the
+    dimensions no longer can, which spares the payloads two shuffles.
+    """
+    early = F.col("event_ts") < clock_time(EARLIEST_EVENT_TIME)
+    flaw = F.when(F.isnotnull("issue_type"), "invalid").when(early, "accepted_range").alias("flaw")
+    rows = parsed = copies.keep(
+        parse_events(raw).select(*raw.columns, "user_id", "episode_id", flaw)
     )
+    for dimension, key in ((users, "user_id"), (episodes, "episode_id")):
+        named = parsed.where(F.isnull("flaw")).select(key).distinct()
+        unknown = copies.keep(named.join(dimension, key, "left_anti"))
+        marks = unknown.withColumn(f"unknown_{key}", F.lit("relationships"))
+        rows = lookup(rows, F.broadcast(marks) if fits_broadcast(unknown) else marks, key)
+    outcome = F.coalesce("flaw", "unknown_user_id", "unknown_episode_id", F.lit(KEPT))
     return rows.select(*raw.columns, outcome.alias("outcome"))
 
 
