@@ -17,6 +17,7 @@ from listenlake.models.marts import distinct_events, longest_copy_first
 from listenlake.models.staging import EVENT_COLUMNS, mentioning, stg_user_events
 from listenlake.operators.joins import fits_broadcast, lookup, sieve
 from listenlake.operators.ranking import first_per_key
+from listenlake.session import run_together
 from listenlake.sources.inputs import literal_rows
 from listenlake.sources.location import Location
 from listenlake.sources.scratch import WorkingCopies, materialized
@@ -45,9 +46,10 @@ def with_fact_layout(events: DataFrame) -> DataFrame:
 
 @contextmanager
 def stored_events(events: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialized`, for `spelt_events`. The copy does without their ids."""
-    with materialized(events.drop("event_id")) as stored:
-        yield stored.withColumn("event_id", staging.event_key()).select(*events.columns)
+    """Like `materialized`, for `spelt_events`. The copy is `condensed`, and without their ids."""
+    with materialized(staging.condensed(events.drop("event_id"))) as stored:
+        keyed = staging.spelt_out(stored).withColumn("event_id", staging.event_key())
+        yield keyed.select(*events.columns)
 
 
 def first_copies(
@@ -179,7 +181,10 @@ class DailyFact(PartitionedTable):
             if not sizes:
                 break
             files = {date.fromisoformat(day): math.ceil(size / target_bytes) for day, size in sizes}
-            self.rewrite(files, lambda stored: stored, partial(_into_files, files))
+            several = {day: count for day, count in files.items() if count > 1}
+            merges = [partial(self._merge_day, day) for day in files if day not in several]
+            run_together(self.spark, merges)
+            self.rewrite(several, lambda stored: stored, partial(_into_files, several))
             rewritten |= files.keys()
         return sorted(rewritten)
 
@@ -191,6 +196,10 @@ class DailyFact(PartitionedTable):
             F.count_if(F.col("event_type") == event_type).alias("typed_events"),
         )
 
+    def _merge_day(self, day: date) -> None:
+        """Rewrite a day that fits one file. One task reads and writes it, without a shuffle."""
+        self._overwrite(self.read_partitions([day]).coalesce(1), [self._folder(day)])
+
     def _exchange(self, rows: DataFrame) -> None:
         """Put some rows in place of the stored ones with their ids."""
         ids, arrange = rows.select("event_id"), None
