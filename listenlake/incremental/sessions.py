@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from listenlake.incremental.periods import Periods, event_minute
 from listenlake.models.marts import USER_SESSION_METRICS, mart_user_session_metrics
 from listenlake.models.sessions import SESSION_GAP, with_session_id
-from listenlake.operators.sessionize import SPAN_COLUMNS, activity_spans, merge_spans
+from listenlake.operators.sessionize import (
+    SPAN_COLUMNS,
+    SPANS,
+    activity_spans,
+    chained_spans,
+    merge_spans,
+)
 from listenlake.sources.keyed_table import KeyedTable
 from listenlake.sources.location import Location
-
-_SPANS = (
-    "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "session_duration bigint, events bigint"
-)
+from listenlake.sources.tables import as_they_lie, sorting_tasks
 
 
 class NumberedSessions(KeyedTable):
@@ -30,14 +32,18 @@ class NumberedSessions(KeyedTable):
     """
 
     def __init__(self, location: Location, gap: timedelta = SESSION_GAP):
-        schema = f"{_SPANS}, session_number bigint"
+        schema = f"{SPANS}, session_number bigint"
         super().__init__(location, schema, ["user_id", "session_number"])
         self.columns = ["session_id", *self.columns]
         self.gap = gap
 
     def rebuild(self, events: DataFrame) -> None:
-        """Replace the table by the sessions of some staged events."""
-        self.replace(merge_spans(activity_spans(events, self.gap), self.gap))
+        """Replace the table by the sessions of some staged events, which are counted first.
+
+        That takes one shuffle, as the tasks that number the sessions also write them.
+        """
+        spans = self.dealt_out(chained_spans(events, self.gap), sorting_tasks(events.count()))
+        self.replace(merge_spans(spans, self.gap, ["key_share", "user_id"]), as_they_lie)
 
     def add_events(self, events: DataFrame, token: str) -> None:
         """Merge in staged events, once per token."""
@@ -58,7 +64,7 @@ class TimedSessions(KeyedTable):
     """
 
     def __init__(self, location: Location, gap: timedelta = SESSION_GAP):
-        schema = f"{_SPANS}, first_minute bigint, last_minute bigint"
+        schema = f"{SPANS}, first_minute bigint, last_minute bigint"
         super().__init__(location, schema, ["user_id", "session_start"], sort="first_minute")
         self.gap = gap
 

@@ -1,5 +1,6 @@
 """A stored table with one current row per key, whose updates cost about what they change."""
 
+import math
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -109,10 +110,20 @@ class KeyedTable:
         sums = [F.sum(name).alias(name) for name in counts.columns if name not in self.keys]
         self.merge(derive(stored.union(counts).groupBy(*self.keys).agg(*sums)), token)
 
-    def replace(self, rows: DataFrame) -> None:
+    def dealt_out(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Shuffle rows to at least so many tasks, each with one `key_share` of one bucket.
+
+        What is then grouped by `key_share` and the first key can be stored as it lies.
+        """
+        buckets = self._state().buckets
+        shares = buckets * math.ceil(tasks / buckets)
+        shared = rows.withColumn("key_share", self._bucket(_State(shares)))
+        return shared.repartitionById(shares, F.col("key_share"))
+
+    def replace(self, rows: DataFrame, arrange: Change | None = None) -> None:
         """Replace the whole table by rows with distinct keys."""
         state, version = self._begin()
-        self._versions.replace(self._versioned(rows, state, _COMPACTED))
+        self._versions.replace(self._versioned(rows, state, _COMPACTED), arrange)
         self._journal.append(state._replace(base=version, latest=version, token="replaced"))
 
     def remove(self, keys: DataFrame) -> None:

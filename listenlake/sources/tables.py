@@ -6,6 +6,7 @@ All tables expect one writer at a time and, like Spark's own checkpoints, a file
 atomically.
 """
 
+import math
 import random
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
@@ -25,6 +26,8 @@ Change = Callable[[DataFrame], DataFrame]
 COMPRESSION = "zstd"
 # From this size on, a partition is worth a write of its own.
 _LARGE_PARTITION_BYTES = 32 << 20
+# A task sorts so many narrow rows in about 250 MB of memory.
+ROWS_PER_TASK = 1_000_000
 
 
 def as_they_lie(rows: DataFrame) -> DataFrame:
@@ -32,6 +35,11 @@ def as_they_lie(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def sorting_tasks(rows: int) -> int:
+    """The number of tasks among which so many rows are sorted without spilling to disk."""
+    return max(1, math.ceil(rows / ROWS_PER_TASK))
+
+
 def published(folder: Location, name: str) -> Location:
     """Where `publish` keeps a table. Spark stages only writes to folders named like this."""
     return folder / f"table={name}"
