@@ -21,7 +21,7 @@ from listenlake.session import run_together
 from listenlake.sources.inputs import literal_rows
 from listenlake.sources.location import Location
 from listenlake.sources.scratch import WorkingCopies, materialized
-from listenlake.sources.tables import PartitionedTable, as_they_lie
+from listenlake.sources.tables import PartitionedTable, as_they_lie, sorting_tasks
 
 EVENTS = (
     "event_id string, user_id string, episode_id string, event_ts timestamp_ntz, "
@@ -53,27 +53,29 @@ def stored_events(events: DataFrame) -> Iterator[DataFrame]:
 
 
 def first_copies(
-    events: DataFrame, prefer: Sequence[str] = (), known: DataFrame | None = None
+    events: DataFrame, prefer: Sequence[str] = (), known: DataFrame | None = None, tasks: int = 1
 ) -> DataFrame:
     """Each event's first copy by `prefer` and then the longest, with the fact's layout.
 
     Events whose id is in the one column of `known` are left out. A single shuffle by time brings
     together both the copies of an event and the events of a day, and splits even a busy second.
+    Spark sizes its tasks by compressed bytes, unless more `tasks` than cores are asked for.
     """
     spelt = "timestamp" in events.columns
     if known is not None:
         same = (staging.event_key() if spelt else F.col("event_id")) == F.col("_known")
         missing = staging.packed(events).join(known.toDF("_known"), same, "left_anti")
         events = staging.unpacked(missing)
+    ranges = [tasks] if tasks > events.sparkSession.sparkContext.defaultParallelism else []
     # Copies agree in all of these. In this order, the grouping also sorts the rows for their files.
     shared = ["event_date", "event_type", "event_ts", "event_id"]
     if spelt:
         pair = F.xxhash64(F.concat_ws("-", "user_id", "episode_id"))
-        moved = staging.encoded(events).repartitionByRange("moment", pair)
+        moved = staging.encoded(events).repartitionByRange(*ranges, "moment", pair)
         rows = staging.decoded(moved).withColumn("_pair", pair)
         shared += ["timestamp", "moment", "_pair"]
     else:
-        rows = events.repartitionByRange("event_ts", "event_id")
+        rows = events.repartitionByRange(*ranges, "event_ts", "event_id")
     first = first_per_key(with_fact_layout(rows), shared, [*prefer, longest_copy_first()])
     return first.drop("moment", "_pair")
 
@@ -105,8 +107,8 @@ class DailyFact(PartitionedTable):
         return _copies_among(self.read_partitions(periods.days()), events, periods)
 
     def rebuild(self, events: DataFrame) -> None:
-        """Replace the whole table."""
-        self.replace(first_copies(events), as_they_lie)
+        """Replace the whole table, in tasks small enough to sort their events in memory."""
+        self.replace(first_copies(events, tasks=sorting_tasks(events.count())), as_they_lie)
 
     def append_new(self, events: DataFrame, prefer: Sequence[str] = ()) -> Periods:
         """Add the events that are not stored yet, and return the periods that were looked at.
