@@ -7,6 +7,7 @@ import pytest
 from listenlake.operators import joins
 from listenlake.plans.passing import publish_passing_rows
 from listenlake.plans.warehouse import Warehouse
+from listenlake.sources import scratch
 from listenlake.sources.inputs import RAW_EPISODES, RAW_USERS, literal_rows
 from listenlake.sources.location import Location
 from tests.support import payload, raw_rows, rows, shuffled_columns, stopped_at
@@ -31,10 +32,12 @@ def test_payloads_are_shuffled_only_for_many_unknown_ids(spark, tmp_path, keys,
     with (
         patch.object(joins, "BROADCAST_KEYS", keys),
         patch.object(target.raw_events, "replace", wraps=target.raw_events.replace) as stored,
+        patch.object(scratch, "_copy", wraps=scratch._copy) as copied,
         stopped_at(target, "rebuild"),
     ):
         publish_passing_rows(source, target, folder / "exports")
-    assert sum("data" in names for names in shuffled_columns(stored.call_args.args[0])) == shuffles
+    writes = [call.args[0] for call in (*copied.call_args_list, stored.call_args)]
+    assert sum("data" in names for own in writes for names in shuffled_columns(own)) == shuffles
     assert rows(target.raw("raw_event_files").select("data")) == [(payload(),)] * 2
     set_aside = session.read.parquet((target.root / "set_aside" / "table=raw_event_files").path)
     assert rows(set_aside.select("data", "outcome")) == sorted(aside.items())
